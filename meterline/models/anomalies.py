@@ -7,21 +7,22 @@ scale, which the anomalies among them hardly move.
 """
 
 import posixpath
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.models.features import size_band, with_place_and_time
+from meterline.models.features import distance_band, driving_effort, with_place_and_time
 from meterline.operators.cleaning import once_per_trip, read_kept_trips
 from meterline.operators.small import broadcast_if_small
+from meterline.operators.zones import ROUTE
 from meterline.sources.sinks import replace_table
 from meterline.sources.tables import read_table
 from meterline.sources.workspace import output_folder
 
 MIN_PEERS = 20
 ANOMALY_SCORE = 5
-MAX_BROADCAST_NORMS_BYTES = 32 * 1024 * 1024
 
 # Values are counted in steps of one percent, which bounds the distinct values of any peer group.
 _STEPS_PER_LOG_UNIT = 100
@@ -31,53 +32,66 @@ _NORMAL_IQR = 1.349
 
 @dataclass(frozen=True)
 class Check:
-    """`peers` go from narrow to broad. `min_spread` keeps near-equal peers from inflating scores."""
+    """Compares `column / scale()` with that of the trip's peers.
+
+    `peers` go from narrow to broad; the scale keeps even the broad ones comparable. `min_spread`
+    stops near-equal peers from turning small differences into large scores.
+    """
 
     name: str
     column: str
+    scale: Callable[[], Column]
     peers: tuple[tuple[str, ...], ...]
     min_spread: float
 
+    def log_ratio(self) -> Column:
+        return F.log(self.column) - F.log(self.scale())
+
     def peer_groups(self) -> list[Column]:
-        """A number that identifies the row's group at each level; null is a value like any other."""
+        """A number that identifies the row's group at each level. Null is a value of its own."""
         return [
-            F.expr(f"xxhash64('{self.name}', {level}{''.join(f', {k}, isnull({k})' for k in keys)})")
+            F.xxhash64(F.lit(f"{self.name} {level}"), *keys, *map(F.isnull, keys))
             for level, keys in enumerate(self.peers)
         ]
 
 
+def _metered_miles() -> Column:
+    """On a typical meter, the start costs about as much as a mile, and so do five minutes."""
+    return 1 + F.col("trip_distance") + F.col("trip_duration_minutes") / 5
+
+
 CHECKS = (
     Check(
         "fare",
         "fare_amount",
-        peers=(("ratecodeid", "miles_band", "minutes_band"), ("ratecodeid", "wide_miles_band"), ()),
+        scale=_metered_miles,
+        peers=(("ratecodeid", "distance_band"), ("ratecodeid",), ()),
         min_spread=0.08,
     ),
     Check(
         "distance",
         "trip_distance",
-        peers=(("pulocationid", "dolocationid"), ("pickup_borough", "dropoff_borough"), ()),
+        scale=lambda: F.lit(1),
+        peers=(ROUTE, ("pickup_borough", "dropoff_borough"), ()),
         min_spread=0.2,
     ),
     Check(
         "duration",
         "trip_duration_minutes",
-        peers=(("wide_miles_band", "pickup_borough", "pickup_hour"), ("wide_miles_band",), ()),
+        scale=driving_effort,
+        peers=(("distance_band", "pickup_borough", "pickup_hour"), ("pickup_hour",), ()),
         min_spread=0.2,
     ),
 )
 
 
 def fit_norms(kept: DataFrame, zones: DataFrame, path: str) -> None:
-    """Store the log median and spread of every peer group with enough trips, from one pass."""
-    observations = [
-        part
-        for check in CHECKS
-        for group in check.peer_groups()
-        for part in (group, F.floor(F.log(check.column) * _STEPS_PER_LOG_UNIT + 0.5))
-    ]
-    stacked = F.stack(F.lit(len(observations) // 2), *observations).alias("peer_group", "step")
-    histogram = _features(kept, zones).select(stacked).groupBy("peer_group", "step").count()
+    """Store the median and spread of every peer group with enough trips, from one pass."""
+    steps = {check.name: F.floor(check.log_ratio() * _STEPS_PER_LOG_UNIT + 0.5) for check in CHECKS}
+    memberships = [(group, F.col(check.name)) for check in CHECKS for group in check.peer_groups()]
+    stacked = F.stack(F.lit(len(memberships)), *(part for pair in memberships for part in pair))
+    observed = _features(kept, zones).withColumns(steps).select(stacked.alias("peer_group", "step"))
+    histogram = observed.groupBy("peer_group", "step").count()
     groups = histogram.groupBy("peer_group").agg(
         F.sum("count").alias("peers"),
         F.percentile("step", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles"),
@@ -92,15 +106,15 @@ def score_trips(kept: DataFrame, zones: DataFrame, path: str) -> DataFrame:
     """Per trip and check, the usual value and how many spreads the trip lies above or below it.
 
     `anomaly_score` is the largest of the three in size, and `finding` says which and in what
-    direction. All are null if the norms come from fewer than `MIN_PEERS` trips.
+    direction, as in `fare_high`. All are null if the norms come from fewer than `MIN_PEERS` trips.
     """
-    norms = broadcast_if_small(kept.sparkSession.read.parquet(path), MAX_BROADCAST_NORMS_BYTES)
+    norms = broadcast_if_small(kept.sparkSession.read.parquet(path))
     scored, findings, shown = _features(kept, zones), [], []
     for check in CHECKS:
         scored = _with_deviation(scored, norms, check)
         deviation = F.col(f"{check.name}_deviation")
-        finding = F.concat(F.lit(check.name), F.when(deviation >= 0, "_high").when(deviation < 0, "_low"))
-        findings.append(F.struct(F.abs(deviation).alias("size"), finding.alias("name")))
+        name = F.when(deviation < 0, f"{check.name}_low").when(deviation >= 0, f"{check.name}_high")
+        findings.append(F.struct(F.abs(deviation).alias("size"), name.alias("name")))
         shown += [f"usual_{check.name}", deviation]
     return scored.withColumn("worst", F.greatest(*findings)).select(
         "trip_id",
@@ -123,14 +137,7 @@ def trip_anomaly_scores(
 
 
 def _features(kept: DataFrame, zones: DataFrame) -> DataFrame:
-    miles, minutes = F.col("trip_distance") + 0.5, F.col("trip_duration_minutes") + 2
-    return with_place_and_time(kept, zones).withColumns(
-        {
-            "miles_band": size_band(miles, per_doubling=4),
-            "wide_miles_band": size_band(miles, per_doubling=2),
-            "minutes_band": size_band(minutes, per_doubling=2),
-        }
-    )
+    return with_place_and_time(kept, zones).withColumn("distance_band", distance_band())
 
 
 def _with_deviation(trips: DataFrame, norms: DataFrame, check: Check) -> DataFrame:
@@ -142,7 +149,7 @@ def _with_deviation(trips: DataFrame, norms: DataFrame, check: Check) -> DataFra
     spread = F.greatest(norm["spread"], F.lit(check.min_spread))
     return trips.withColumns(
         {
-            f"usual_{check.name}": F.exp(norm["median"]),
-            f"{check.name}_deviation": (F.log(check.column) - norm["median"]) / spread,
+            f"usual_{check.name}": F.exp(norm["median"]) * check.scale(),
+            f"{check.name}_deviation": (check.log_ratio() - norm["median"]) / spread,
         }
     ).drop("peer_group", *levels)

@@ -12,6 +12,10 @@ from meterline.operators.zones import with_both_zones
 
 HELD_OUT_FROM = date(2024, 3, 11)
 
+# Pulling out and stopping take about as long as this many miles, and long trips use faster roads.
+_OVERHEAD_MILES = 0.3
+_DISTANCE_EXPONENT = 0.8
+
 
 def split_by_pickup(kept: DataFrame, held_out_from: date) -> tuple[DataFrame, DataFrame]:
     """The trips before a date and those from it on, each once per id."""
@@ -27,3 +31,12 @@ def with_place_and_time(trips: DataFrame, zones: DataFrame) -> DataFrame:
 def size_band(value: Column, per_doubling: int) -> Column:
     """Bands of a positive value that widen in proportion to it."""
     return F.floor(F.log2(value) * per_doubling)
+
+
+def distance_band() -> Column:
+    return size_band(F.col("trip_distance") + _OVERHEAD_MILES, per_doubling=2)
+
+
+def driving_effort() -> Column:
+    """Roughly proportional to a trip's duration. Models learn the factor per distance band."""
+    return (F.col("trip_distance") + _OVERHEAD_MILES) ** _DISTANCE_EXPONENT

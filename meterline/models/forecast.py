@@ -43,10 +43,11 @@ def forecast_week(
     city_trips = _sum_over("city_day", "locationid") / 24
     zone_share = (_sum_over("past_trips", "locationid") + _SMOOTHING_TRIPS) / city_trips
     history_starts = F.min("first_seen").over(Window.partitionBy("locationid"))
+    weeks_seen = F.coalesce(F.floor((F.col("day") - history_starts) / WEEK), F.lit(history_weeks))
     typical = city.repartition("locationid").withColumns(
         {
             "typical_trips": F.col("city_day") * hour_share * zone_share,
-            "weeks": F.greatest(F.floor((F.col("day") - history_starts) / WEEK), F.lit(1)),
+            "weeks": F.greatest(weeks_seen, F.lit(1)),
         }
     )
     seen, expected = (

@@ -9,7 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.models.features import HELD_OUT_FROM, size_band, split_by_pickup, with_place_and_time
+from meterline.models.features import (
+    HELD_OUT_FROM,
+    distance_band,
+    driving_effort,
+    split_by_pickup,
+    with_place_and_time,
+)
 from meterline.models.nested_means import NestedMeans
 from meterline.operators.cleaning import read_kept_trips
 from meterline.sources.tables import read_table
@@ -29,11 +35,6 @@ DURATION_LEVELS = (
     ["dropoff_borough"],
 )
 
-# Pulling out and stopping take about as long as this many miles, and long trips use faster roads.
-# Time is learned relative to that rough shape, which then only has to hold within a distance band.
-_OVERHEAD_MILES = 0.3
-_DISTANCE_EXPONENT = 0.8
-
 
 def fit_fare_model(kept: DataFrame, zones: DataFrame, path: str) -> None:
     examples = _fare_features(kept, zones).withColumn("target", F.log1p("fare_amount"))
@@ -93,7 +94,6 @@ def _fare_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _duration_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    miles = F.col("trip_distance") + _OVERHEAD_MILES
     return with_place_and_time(trips, zones).withColumns(
-        {"distance_band": size_band(miles, per_doubling=2), "effort": miles**_DISTANCE_EXPONENT}
+        {"distance_band": distance_band(), "effort": driving_effort()}
     )

@@ -1,6 +1,7 @@
 """Zones grouped by the daily rhythm of their pickups, such as office, home and nightlife zones."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,13 +55,14 @@ def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_label(profiles: DataFrame, clusters: int) -> DataFrame:
     if len(profiles.select("profile").distinct().take(clusters + 1)) <= clusters:
         return profiles.withColumn("label", F.col("profile"))
+    points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     # An unlucky start can leave a cluster empty, and then another start is tried.
     for seed in _SEEDS:
-        search = KMeans(featuresCol="profile", predictionCol="label", k=clusters, seed=seed)
-        model = search.setInitSteps(2 + seed).setMaxIter(_MAX_ITERATIONS).setTol(1e-9).fit(profiles)
+        search = KMeans(predictionCol="label", k=clusters, seed=seed)
+        model = search.setInitSteps(2 + seed).setMaxIter(_MAX_ITERATIONS).setTol(1e-9).fit(points)
         sizes = model.summary.clusterSizes
         if model.summary.numIter < _MAX_ITERATIONS and sum(size > 0 for size in sizes) == clusters:
-            return model.transform(profiles)
+            return model.transform(points)
     raise ConvergenceError(f"k-means found no {clusters} settled clusters")
 
 

@@ -40,18 +40,20 @@ _HANDOVER_SCHEMA = (
 cloudpickle.register_pickle_by_value(dispatch)
 
 
-def plan_fleet(kept: DataFrame, zones: DataFrame, slot_seconds: int = SLOT_SECONDS) -> DataFrame:
+def plan_fleet(
+    kept: DataFrame, zones: DataFrame, travel: DataFrame, slot_seconds: int = SLOT_SECONDS
+) -> DataFrame:
     """One row per trip, with its cab, its place in the cab's day and the size of that day's fleet.
 
     `cab_id` is the id of the cab's first trip, and `empty_seconds` the drive before this trip, null
-    for the first. Empty drives take the fastest observed path, and no time within a zone. No cab is
-    sent to or from a place that the lookup lacks. A trip belongs to the date of its pickup.
+    for the first. Empty drives take the `best_seconds` that `travel` lists for their pair of zones,
+    and no time within a zone. No cab is sent to or from a place that the lookup lacks. A trip
+    belongs to the date of its pickup.
     """
     needed = kept.select("trip_id", PICKUP_TIME, DROPOFF_TIME, *ROUTE)
     trips = materialize(once_per_trip(needed), "fleet-trips")
     trips = trips.withColumn("day", floor_to(pickup_second(), DAY))
-    travel = within_lookup(fastest_paths(observed_links(trips)), zones, *PAIR)
-    travel = materialize(travel.select(*PAIR, "best_seconds"), "travel-times")
+    travel = materialize(within_lookup(travel.select(*PAIR, "best_seconds"), zones, *PAIR), "travel")
 
     allowance = F.when(F.col("is_pickup"), 0).otherwise(slot_seconds - 1)
     ends = within_lookup(trip_ends(trips, "trip_id", "day"), zones, "locationid")
@@ -79,7 +81,8 @@ def plan_fleet(kept: DataFrame, zones: DataFrame, slot_seconds: int = SLOT_SECON
 
 def minimum_fleet_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's trips assigned to the fewest cabs that could serve them."""
-    return plan_fleet(read_kept_trips(spark, data_dir), read_table(spark, data_dir, "zones"))
+    kept, zones = read_kept_trips(spark, data_dir), read_table(spark, data_dir, "zones")
+    return plan_fleet(kept, zones, fastest_paths(observed_links(kept)))
 
 
 def _solve_days(cells: DataFrame, travel: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.rules import DEFAULT_RULES, TripRules
@@ -41,7 +41,7 @@ class EtlReport:
     zones_loaded: int
     valid_trips: int
     kept_trips: int
-    preview: list[Row]
+    preview: list[dict]
 
 
 def log_table_written(table_name: str) -> None:
@@ -83,7 +83,7 @@ def run_etl(
         zones_loaded=zones_loaded,
         valid_trips=loaded.get["valid"],
         kept_trips=written.get["rows"],
-        preview=stored.select(*PREVIEW_COLUMNS).take(PREVIEW_ROWS),
+        preview=[row.asDict() for row in stored.select(*PREVIEW_COLUMNS).take(PREVIEW_ROWS)],
     )
     log.info("finished: %s", report)
     return report

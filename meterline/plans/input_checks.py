@@ -21,6 +21,13 @@ class ExpectedInput:
     columns: Mapping[str, type]
 
 
+def batch_job_inputs(trips_path: str, zones_path: str) -> list[ExpectedInput]:
+    return [
+        ExpectedInput("trips", trips_path, NEEDED_TRIP_COLUMNS),
+        ExpectedInput("zones", zones_path, NEEDED_ZONE_COLUMNS),
+    ]
+
+
 def require_inputs(spark: SparkSession, inputs: Sequence[ExpectedInput]) -> None:
     """Raise one `InputError` that lists every finding. Only schemas are read."""
     findings = []

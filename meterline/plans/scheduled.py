@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.functions.rules import DEFAULT_RULES, TripRules
 from meterline.plans.etl import EtlReport, log_table_written, run_etl
-from meterline.plans.input_checks import ExpectedInput, require_inputs
+from meterline.plans.input_checks import batch_job_inputs, require_inputs
 from meterline.plans.output_checks import audit_outputs, file_summary
 from meterline.sources.lease import exclusive_use
-from meterline.sources.schemas import NEEDED_TRIP_COLUMNS, NEEDED_ZONE_COLUMNS
 from meterline.sources.tables import inline_table, table_path
 from meterline.sources.workspace import output_folder
 
@@ -56,12 +55,6 @@ class ScheduledJob:
     rules: TripRules = DEFAULT_RULES
     on_table_written: Callable[[str], None] = log_table_written
 
-    def inputs(self) -> list[ExpectedInput]:
-        return [
-            ExpectedInput("trips", self.trips_path, NEEDED_TRIP_COLUMNS),
-            ExpectedInput("zones", self.zones_path, NEEDED_ZONE_COLUMNS),
-        ]
-
     def run(
         self,
         spark: SparkSession,
@@ -80,7 +73,7 @@ class ScheduledJob:
         return self._attempt(spark, run_id)
 
     def _attempt(self, spark: SparkSession, run_id: str) -> RunReport:
-        require_inputs(spark, self.inputs())
+        require_inputs(spark, batch_job_inputs(self.trips_path, self.zones_path))
         paths = (self.trips_path, self.zones_path, self.output_dir)
         with exclusive_use(spark, self.output_dir):
             counts = run_etl(spark, *paths, self.rules, self.on_table_written)
