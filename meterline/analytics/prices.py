@@ -24,7 +24,7 @@ def payment_mix(
 ) -> DataFrame:
     """Trips, fares and tips per pickup borough and way of paying."""
     tip = F.col("tip_amount")
-    is_tipped = is_finite(tip) & (tip > 0)
+    is_tipped = is_finite("tip_amount") & (tip > 0)
     per_code = kept.groupBy("pulocationid", "payment_type").agg(
         F.count("*").alias("trip_count"),
         F.sum("fare_amount").alias("total_fare"),

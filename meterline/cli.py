@@ -84,10 +84,13 @@ def merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """fill the trip store from --trips, and merge --updates into it"""
     with exclusive_use(spark, options.output):
         store = TripStore(spark, options.output)
+        delivery = spark.read.parquet(options.updates) if options.updates else None
         if options.trips:
-            store.load(read_trips(spark, options.trips))
-        if options.updates:
-            store.merge(spark.read.parquet(options.updates))
+            store.load(read_trips(spark, options.trips), delivery)
+        elif delivery is not None:
+            store.merge(delivery)
+        else:
+            raise InputError("merge needs --trips, --updates or both")
 
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -1 +1,5 @@
-"""Column expressions: wall-clock time, money, CSV text, trip measures and cleaning rules."""
+"""Column expressions: wall-clock time, money, CSV text, trip measures and cleaning rules.
+
+Those that nearly every job uses are put together as SQL text. That reaches the JVM in one call,
+where the same expression built from `Column` operators takes hundreds.
+"""

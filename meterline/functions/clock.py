@@ -20,10 +20,14 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 def epoch_second(column: str) -> Column:
     """A timestamp column cut to whole seconds, as a number."""
+    return F.expr(epoch_second_sql(column))
+
+
+def epoch_second_sql(column: str) -> str:
     time = f"CAST(`{column}` AS TIMESTAMP_NTZ)"
     # unix_timestamp cuts toward 1970, which moves earlier times with a fraction forward.
     moved_forward = f"{time} < {_EPOCH} AND extract(SECOND FROM {time}) % 1 > 0"
-    return F.expr(f"unix_timestamp({time}) - IF({moved_forward}, 1, 0)")
+    return f"(unix_timestamp({time}) - IF({moved_forward}, 1, 0))"
 
 
 def wall_clock(second: Column) -> Column:

@@ -3,13 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterline.functions.clock import MINUTE, epoch_second
+from meterline.functions.clock import DAY, HOUR, MINUTE, WEEK, epoch_second, epoch_second_sql
 from meterline.functions.money import round_to_cents
 
 PICKUP_TIME = "tpep_pickup_datetime"
 DROPOFF_TIME = "tpep_dropoff_datetime"
 
-# Sunday and Saturday, as `dayofweek` numbers them.
+# Wall-clock time on the meter; zero or negative when its clock was wrong.
+DURATION_SECONDS = f"({epoch_second_sql(DROPOFF_TIME)} - {epoch_second_sql(PICKUP_TIME)})"
+DURATION_MINUTES = f"({DURATION_SECONDS} / {MINUTE})"
+FARE_PER_MILE = "try_divide(double(fare_amount), trip_distance)"
+
+# Sunday and Saturday, in a week numbered from Sunday 1 to Saturday 7.
 WEEKEND_DAYS = (1, 7)
 
 # The measures whose distributions are reported, under the names that reports give them.
@@ -19,6 +24,9 @@ COLUMN_OF_MEASURE = {
     "duration": "trip_duration_minutes",
 }
 
+# 1970 began on a Thursday.
+_FIRST_SUNDAY = 3 * DAY
+
 
 def pickup_second() -> Column:
     return epoch_second(PICKUP_TIME)
@@ -29,36 +37,35 @@ def dropoff_second() -> Column:
 
 
 def pickup_date() -> Column:
-    return F.col(PICKUP_TIME).cast("date")
+    return F.expr(f"date_from_unix_date(int(floor({epoch_second_sql(PICKUP_TIME)} / {DAY})))")
 
 
 def duration_seconds() -> Column:
-    """Wall-clock time on the meter; zero or negative when its clock was wrong."""
-    return dropoff_second() - pickup_second()
+    return F.expr(DURATION_SECONDS)
 
 
 def duration_minutes() -> Column:
-    return duration_seconds() / MINUTE
-
-
-def fare_per(quantity: Column) -> Column:
-    """The fare divided by a quantity, null where that is zero."""
-    return F.try_divide(F.col("fare_amount").cast("double"), quantity)
+    return F.expr(DURATION_MINUTES)
 
 
 def price_ratios() -> dict[str, Column]:
-    """Fare per mile and per minute, in dollars and whole cents."""
+    """Fare per mile and per `trip_duration_minutes`, to the cent; null where those are zero."""
     return {
-        "fare_per_mile": round_to_cents(fare_per(F.col("trip_distance"))),
-        "fare_per_minute": round_to_cents(fare_per(duration_minutes())),
+        "fare_per_mile": round_to_cents(FARE_PER_MILE),
+        "fare_per_minute": round_to_cents("try_divide(fare_amount, trip_duration_minutes)"),
     }
 
 
 def calendar_fields(time: str = PICKUP_TIME) -> dict[str, Column]:
-    """Hour, weekday (Sunday 1 to Saturday 7) and a weekend flag that is never null."""
-    weekday = F.dayofweek(time)
+    """Hour, weekday and a weekend flag that is never null.
+
+    These equal `hour` and `dayofweek`, which build date objects for every row and would double the
+    cost of a scan.
+    """
+    second = epoch_second_sql(time)
+    weekday = f"int(pmod({second} - {_FIRST_SUNDAY}, {WEEK}) div {DAY} + 1)"
     return {
-        "pickup_hour": F.hour(time),
-        "pickup_day_of_week": weekday,
-        "is_weekend": F.when(weekday.isin(*WEEKEND_DAYS), 1).otherwise(0),
+        "pickup_hour": F.expr(f"int(pmod({second}, {DAY}) div {HOUR})"),
+        "pickup_day_of_week": F.expr(weekday),
+        "is_weekend": F.expr(f"IF({weekday} IN {WEEKEND_DAYS}, 1, 0)"),
     }

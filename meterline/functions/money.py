@@ -1,30 +1,35 @@
-"""Dollar amounts stored as doubles, treated as the decimal numbers they print as."""
+"""Dollar amounts stored as doubles, treated as the decimal numbers they print as.
+
+An amount is given as a column name or SQL expression.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Below this size, a half cent has at most 15 digits and so has a double of its own.
-_EXACT_BELOW = 1e12
+_EXACT_BELOW = 10**12
 
 
-def is_finite(amount: Column) -> Column:
+def is_finite(amount: str) -> Column:
     """False for NaN and the infinities, null for null."""
-    return F.abs(amount) < float("inf")
-
+    return F.abs(F.expr(amount)) < float("inf")
 
-def to_cents(amount: Column) -> Column:
-    """Whole cents, halves away from zero: 2.675 gives 268. For amounts under a trillion.
 
-    `round` gets there by printing every double and parsing it as a decimal. Comparing with the
-    double nearest to the half cent decides the same way in plain arithmetic.
-    """
-    size = F.abs(amount)
-    below = F.floor(size * 100)
-    nearest = below + (size >= (below + 0.5) / 100).cast("long")
-    return F.when(amount < 0, -nearest).otherwise(nearest)
+def to_cents(amount: str) -> Column:
+    """Whole cents, halves away from zero: 2.675 gives 268. Meaningless from a trillion on."""
+    return F.floor(F.expr(_cents(amount)))
 
 
-def round_to_cents(amount: Column) -> Column:
+def round_to_cents(amount: str) -> Column:
     """The same value as `round(amount, 2)` for a double of any size, several times faster."""
-    exact = F.abs(amount) < _EXACT_BELOW
-    return F.when(exact, to_cents(amount) / 100).otherwise(F.round(amount, 2))
+    return F.expr(
+        f"IF(abs({amount}) < {_EXACT_BELOW}, floor({_cents(amount)}) / 100, round({amount}, 2))"
+    )
+
+
+def _cents(amount: str) -> str:
+    """`round` prints every double and parses it as a decimal. Comparing the amount with the double
+    nearest to the half cent decides the same way in plain arithmetic.
+    """
+    half = f"(floor(abs({amount}) * 100) + 0.5D)"
+    return f"signum({amount}) * ({half} + IF(abs({amount}) >= {half} / 100, 0.5D, -0.5D))"

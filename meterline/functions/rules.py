@@ -2,13 +2,11 @@
 
 from dataclasses import dataclass
 from decimal import ROUND_CEILING, Decimal
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterline.functions.measures import DROPOFF_TIME, PICKUP_TIME, duration_minutes, fare_per
+from meterline.functions.measures import DROPOFF_TIME, DURATION_MINUTES, FARE_PER_MILE, PICKUP_TIME
 
 # Each rule with the columns it reads, in the order in which failures are reported.
 RULE_COLUMNS = {
@@ -35,32 +33,28 @@ class TripRules:
     max_minutes: float = 180
     max_fare_per_mile: float = 50
 
-    def tests(self) -> dict[str, Column]:
-        """One test per rule, true where the row passes."""
-        return {**self._recorded_value_tests(), **self._derived_value_tests()}
-
-    def failures(self) -> dict[str, Column]:
-        """One flag per rule, true where the row fails, never null."""
-        return {name: ~test.eqNullSafe(True) for name, test in self.tests().items()}
-
     def is_valid(self) -> Column:
-        return reduce(and_, self._recorded_value_tests().values())
+        return F.expr(" AND ".join(self._recorded_value_tests().values()))
 
     def is_kept(self) -> Column:
-        return reduce(and_, self.tests().values())
+        return F.expr(" AND ".join(self._tests().values()))
+
+    def failures(self) -> dict[str, Column]:
+        """One flag per rule, true where the row fails, never null."""
+        return {name: F.expr(f"({test}) IS NOT TRUE") for name, test in self._tests().items()}
 
-    def _recorded_value_tests(self) -> dict[str, Column]:
-        party = F.col("passenger_count")
+    def _recorded_value_tests(self) -> dict[str, str]:
         return {
-            "distance": _positive_below(F.col("trip_distance"), self.max_distance),
-            "fare": _positive_below(F.col("fare_amount"), self.max_fare),
-            "passengers": (party > 0) & (party <= self.max_passengers),
+            "distance": _positive_below("trip_distance", self.max_distance),
+            "fare": _positive_below("fare_amount", self.max_fare),
+            "passengers": f"passenger_count > 0 AND passenger_count <= {self.max_passengers:d}",
         }
 
-    def _derived_value_tests(self) -> dict[str, Column]:
+    def _tests(self) -> dict[str, str]:
         return {
-            "duration": _positive_below(duration_minutes(), self.max_minutes),
-            "fare_per_mile": fare_per(F.col("trip_distance")) < self._raw_fare_per_mile_bound(),
+            **self._recorded_value_tests(),
+            "duration": _positive_below(DURATION_MINUTES, self.max_minutes),
+            "fare_per_mile": f"{FARE_PER_MILE} < {self._raw_fare_per_mile_bound()}D",
         }
 
     def _raw_fare_per_mile_bound(self) -> float:
@@ -69,8 +63,8 @@ class TripRules:
         return float(bound - Decimal("0.005"))
 
 
-def _positive_below(value: Column, bound: float) -> Column:
-    return (value > 0) & (value < bound)
+def _positive_below(value: str, bound: float) -> str:
+    return f"{value} > 0 AND {value} < {float(bound)}D"
 
 
 DEFAULT_RULES = TripRules()

@@ -1,74 +1,76 @@
 """Will a passenger who pays by card tip? A logistic regression on traits of the trip.
 
-Cash tips aren't recorded, so only card payments can teach or test the model.
+Cash tips aren't recorded, so only card payments can teach or test the model. It is stored as a
+table of traits, such as `is_weekend={1}`, each with what it adds to the log odds of a tip.
 """
 
 import posixpath
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.money import is_finite
 from meterline.models.features import HELD_OUT_FROM, size_band, split_by_pickup, with_place_and_time
 from meterline.operators.cleaning import read_kept_trips
-from meterline.sources.tables import read_table
-from meterline.sources.workspace import materialize, output_folder
+from meterline.operators.small import broadcast_if_small
+from meterline.sources.sinks import replace_table
+from meterline.sources.tables import inline_table, read_table
+from meterline.sources.workspace import cached, materialize, output_folder
 
 CARD_PAYMENT = 1
 
 # Each value of each of these column groups gets a weight of its own.
 TRAITS = (
-    ("vendorid",),
-    ("pickup_borough",),
-    ("vendorid", "pickup_borough"),
-    ("pickup_hour",),
-    ("is_weekend",),
-    ("passenger_count",),
-    ("fare_band",),
+    "vendorid",
+    "pickup_borough",
+    "vendorid, pickup_borough",
+    "pickup_hour",
+    "is_weekend",
+    "passenger_count",
+    "fare_band",
 )
+EVERY_TRIP = "every trip"
 
 # How far a trait is expected to shift the log odds. This holds back the weights of rare traits.
 PRIOR_STDDEV = 0.3
 
+# The most weights that Spark's exact solver fits. Rarer traits count for nothing, like unseen ones.
+_MAX_TRAITS = 4096
+
 
 def card_trips(kept: DataFrame) -> DataFrame:
     """Card payments with a recorded tip amount, and `tipped` as 1 or 0."""
-    tip = F.col("tip_amount")
-    by_card = kept.where((F.col("payment_type") == CARD_PAYMENT) & is_finite(tip))
-    return by_card.withColumn("tipped", (tip > 0).cast("int"))
+    by_card = kept.where((F.col("payment_type") == CARD_PAYMENT) & is_finite("tip_amount"))
+    return by_card.withColumn("tipped", F.expr("int(tip_amount > 0)"))
 
 
 def fit_tip_model(labelled: DataFrame, zones: DataFrame, path: str) -> None:
-    """Store a model fitted on counts of alike trips, which is the same fit as on single trips."""
-    columns = sorted({column for trait in TRAITS for column in trait})
-    alike = _features(labelled, zones).groupBy(*columns, "tipped").count()
-    cells = materialize(alike, "tip-cells").select(_traits().alias("traits"), "tipped", "count")
-    model = PipelineModel([])
-    if examples := cells.agg(F.sum("count")).first()[0]:
-        regression = LogisticRegression(
-            labelCol="tipped",
-            weightCol="count",
-            family="binomial",
-            regParam=1 / (PRIOR_STDDEV**2 * examples),
-            standardization=False,
-            tol=1e-4,
-        )
-        encoder = CountVectorizer(inputCol="traits", outputCol="features")
-        model = Pipeline(stages=[encoder, regression]).fit(cells)
-    model.write().overwrite().save(path)
+    """Store a model fitted on groups of alike trips, which is the same fit as on single trips."""
+    columns = sorted({column for trait in TRAITS for column in trait.split(", ")})
+    alike = _features(labelled, zones).groupBy(*columns)
+    groups = materialize(alike.agg(F.expr("count(*) AS trips"), F.expr("avg(tipped) AS share")), "tips")
+    examples = groups.agg(F.sum("trips")).first()[0]
+    weights = _fit_weights(groups, examples) if examples else []
+    table = inline_table(labelled.sparkSession, weights, "trait string, weight double")
+    replace_table(table.coalesce(1), path)
 
 
 def predict_tips(trips: DataFrame, zones: DataFrame, path: str) -> DataFrame:
     """Add `tip_probability`, which is null only if the model had no examples."""
-    model = PipelineModel.load(path)
-    scored = model.transform(_features(trips, zones).withColumn("traits", _traits()))
-    chance = vector_to_array(F.col("probability"))[1] if model.stages else F.lit(None)
-    return scored.select(*trips.columns, chance.cast("double").alias("tip_probability"))
+    model = trips.sparkSession.read.parquet(path)
+    intercept = model.where(F.col("trait") == EVERY_TRIP).first()
+    weights = broadcast_if_small(model)
+    scored = _features(trips, zones).withColumn("log_odds", F.lit(intercept and intercept.weight))
+    for trait in _traits():
+        scored = (
+            scored.join(weights, F.col("trait") == trait, "left")
+            .withColumn("log_odds", F.expr("log_odds + coalesce(weight, 0)"))
+            .drop("trait", "weight")
+        )
+    return scored.select(*trips.columns, F.expr("1 / (1 + exp(-log_odds)) AS tip_probability"))
 
 
 def tip_prediction(
@@ -78,19 +80,33 @@ def tip_prediction(
     held_out_from: date = HELD_OUT_FROM,
 ) -> DataFrame:
     """Store a tip model learned from the earlier card trips, and score each later one with it."""
-    training, held_out = split_by_pickup(card_trips(read_kept_trips(spark, data_dir)), held_out_from)
+    labelled = card_trips(read_kept_trips(spark, data_dir))
+    training, held_out = split_by_pickup(labelled, held_out_from)
     zones = read_table(spark, data_dir, "zones")
     path = posixpath.join(output_folder(spark, output_dir), "tip_model")
     fit_tip_model(training, zones, path)
     return predict_tips(held_out, zones, path).select("trip_id", "tipped", "tip_probability")
 
 
+def _fit_weights(groups: DataFrame, examples: int) -> list[tuple[str, float]]:
+    described = groups.select(F.array(*_traits()).alias("traits"), "trips", "share")
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
+    encoding = encoder.fit(described)
+    # The solver scales its penalty by the sum of p(1 - p) over the trips, at most a quarter each.
+    penalty = 4 / (PRIOR_STDDEV**2 * examples)
+    regression = GeneralizedLinearRegression(
+        family="binomial", labelCol="share", weightCol="trips", regParam=penalty, tol=1e-3
+    )
+    with cached(encoding.transform(described).drop("traits")) as encoded:
+        fitted = regression.fit(encoded)
+    weights = zip(encoding.vocabulary, fitted.coefficients.tolist(), strict=True)
+    return [(EVERY_TRIP, fitted.intercept), *weights]
+
+
 def _features(trips: DataFrame, zones: DataFrame) -> DataFrame:
     fare_band = size_band(F.col("fare_amount") + 1, per_doubling=1)
     return with_place_and_time(trips, zones).withColumn("fare_band", fare_band)
 
 
-def _traits() -> Column:
-    """A trip's traits as words such as `is_weekend=[1]`. Words unseen in training count for nothing."""
-    words = [f"concat('{'+'.join(t)}=', string(struct({', '.join(t)})))" for t in TRAITS]
-    return F.array(*map(F.expr, words))
+def _traits() -> list[Column]:
+    return [F.expr(f"'{columns}=' || string(struct({columns}))") for columns in TRAITS]

@@ -19,9 +19,8 @@ MEASURE_COLUMNS = (
 
 def with_measures(trips: DataFrame) -> DataFrame:
     """Add `MEASURE_COLUMNS`. Zero, negative and missing durations raise no error."""
-    return trips.withColumns(
-        {"trip_duration_minutes": duration_minutes(), **price_ratios(), **calendar_fields()}
-    )
+    timed = trips.withColumn("trip_duration_minutes", duration_minutes())
+    return timed.withColumns({**price_ratios(), **calendar_fields()})
 
 
 def kept_trips(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:

@@ -1,20 +1,49 @@
-"""Late, corrected and voided records. Per trip, the highest update id wins, whenever it came."""
+"""Late, corrected and voided records. Per trip, the highest update id wins, whenever it came.
 
-from pyspark.sql import DataFrame
+A *version* of a trip is its columns plus `update_id` and `is_void`; the original has a null
+`update_id`. A void is kept as a version too, so that an older update can't bring the trip back.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.operators.cleaning import once_per_trip
+from meterline.operators.first_rows import first_row_per
+
+ID_BLOCK = "id_block"
+_ID_BLOCKS = 256
+_MIN_IDS_PER_BLOCK = 1_000_000
+
 
+def as_versions(trips: DataFrame) -> DataFrame:
+    return trips.withColumns({"update_id": F.lit(None).cast("long"), "is_void": F.lit(False)})
 
-def latest_updates(updates: DataFrame) -> DataFrame:
-    """The winning update of each trip. Each task passes on only its own winner per trip."""
-    details = F.struct(*[name for name in updates.columns if name != "trip_id"])
-    winners = updates.groupBy("trip_id").agg(F.max_by(details, "update_id").alias("winner"))
-    return winners.select("trip_id", "winner.*")
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """The winning version or update of each trip, once."""
+    return first_row_per(versions, ["trip_id"], F.desc_nulls_last("update_id"))
 
 
 def apply_updates(trips: DataFrame, updates: DataFrame) -> DataFrame:
-    """One row per trip that is left once the updates have replaced, added and removed records."""
-    untouched = once_per_trip(trips).join(updates.select("trip_id").distinct(), "trip_id", "anti")
-    replacements = latest_updates(updates).where(~F.col("is_void"))
-    return untouched.unionByName(replacements.select(trips.columns))
+    """The newest version of every trip that either input names, in one shuffle."""
+    originals = as_versions(trips)
+    return newest_versions(originals.unionByName(updates.select(originals.columns)))
+
+
+def overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The newest versions out of two tables that each have one version per trip.
+
+    While the changes are few, this leaves the stored rows where they are instead of shuffling them.
+    """
+    applied = stored.selectExpr("trip_id AS stored_id", "update_id AS applied_id")
+    news = changes.join(applied, F.expr("trip_id = stored_id AND update_id <= applied_id"), "anti")
+    return stored.join(news, "trip_id", "anti").unionByName(news).select(stored.columns)
+
+
+def id_block(trip_count: int) -> Column:
+    """Divides the changes to a table of about that many trips into blocks of neighbouring ids.
+
+    Ids are handed out in order of intake and most updates concern recent trips, so a delivery
+    touches few blocks. Ids beyond the last block wrap around, which bounds the number of folders.
+    """
+    width = max(trip_count // _ID_BLOCKS, _MIN_IDS_PER_BLOCK)
+    return F.expr(f"pmod(trip_id div {width}, {_ID_BLOCKS})")

@@ -52,7 +52,10 @@ class Backfill:
         return months
 
     def load(self, months: Sequence[date]) -> None:
-        """Load or reload the given months in one pass. Other months' files stay untouched."""
+        """Load or reload the given months in one pass. Other months' files stay untouched.
+
+        Monthly files already keep each month's rows together, so nothing is shuffled.
+        """
         if unknown := [str(month) for month in months if month not in self._month_sizes]:
             raise InputError(f"the input has no rows for {', '.join(unknown)}")
         loads = [self._month_sizes[month] for month in months]

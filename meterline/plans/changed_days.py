@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterline.functions.clock import midnight
 from meterline.functions.measures import pickup_date
 from meterline.functions.rules import DEFAULT_RULES
-from meterline.operators.updates import apply_updates, latest_updates
+from meterline.operators.updates import apply_updates, newest_versions
 from meterline.sources.sinks import clustered_by
 from meterline.sources.tables import read_table
 from meterline.sources.versioned import VersionedTable
@@ -24,7 +24,8 @@ def open_days(spark: SparkSession, output_dir: str) -> VersionedTable:
 
 def store_days(table: VersionedTable, trips: DataFrame, updates: DataFrame) -> None:
     """Fill the table with the trips that pass cleaning once the updates are applied."""
-    table.replace(clustered_by(_kept_with_date(apply_updates(trips, updates)), "pickup_date"))
+    current = apply_updates(trips, updates).where("NOT is_void").select(trips.columns)
+    table.replace(clustered_by(_kept_with_date(current), "pickup_date"))
 
 
 def rewrite_changed_days(table: VersionedTable, updates: DataFrame, since: date) -> DataFrame:
@@ -33,7 +34,7 @@ def rewrite_changed_days(table: VersionedTable, updates: DataFrame, since: date)
     `updates` must include the earlier ones too: a newly received update has no effect if one with a
     higher id came before it, even where that one left no row in the table.
     """
-    newly_won = latest_updates(updates).where(F.col("received_at") >= midnight(since))
+    newly_won = newest_versions(updates).where(F.col("received_at") >= midnight(since))
     winners = materialize(newly_won, "winning-updates")
     incoming = _kept_with_date(winners.where(~F.col("is_void"))).select(table.schema.names)
     outgoing = table.read().join(winners, "trip_id", "left_semi")

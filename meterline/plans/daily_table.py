@@ -17,7 +17,7 @@ def publish_by_pickup_date(
     processed: DataFrame, path: str, max_rows_per_file: int = DEFAULT_ROWS_PER_FILE
 ) -> DataFrame:
     """Replace the table at `path` and return it. A quiet day gets one file, a busy one several."""
-    dated = processed.withColumn("pickup_date", pickup_date())
+    dated = clustered_by(processed.withColumn("pickup_date", pickup_date()), "pickup_date")
     return replace_table(dated, path, "pickup_date", max_rows_per_file)
 
 

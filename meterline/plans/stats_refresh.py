@@ -1,8 +1,9 @@
-"""Keep the borough statistics current as deliveries of updates come in.
+"""Keep the borough statistics current as deliveries of updates come in, without a full rerun.
 
-A withdrawn fare can't be subtracted from a minimum or maximum. Totals are therefore stored per
-block of the trip store and zone. A delivery recomputes the totals of the blocks it changed, and the
-statistics are put together from those and the stored totals of all other blocks.
+The opening trips are totalled once, per zone and fare. From then on a table of adjustments holds up
+to two rows for each updated trip: one that takes its opening record out of the totals, and one that
+puts its newest record in. Because the totals are kept per fare, a fare whose last trip is withdrawn
+also leaves the minimum and maximum.
 """
 
 import posixpath
@@ -11,62 +12,80 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import month_of
-from meterline.operators.cleaning import kept_trips
-from meterline.operators.totals import roll_up, trip_totals
+from meterline.functions.measures import DURATION_MINUTES
+from meterline.functions.rules import DEFAULT_RULES
+from meterline.operators.first_rows import first_row_per
+from meterline.operators.totals import summed
+from meterline.operators.updates import ID_BLOCK, id_block
 from meterline.operators.zones import with_zone
-from meterline.plans.statistics import statistics_table
-from meterline.plans.trip_store import BLOCK, TripStore
-from meterline.sources.schemas import NEEDED_TRIP_COLUMNS
-from meterline.sources.sinks import clustered_by, replace_table
+from meterline.sources.sinks import replace_table
 from meterline.sources.tables import read_table
 from meterline.sources.versioned import VersionedTable
 from meterline.sources.workspace import output_folder
 
+_COUNTED = ("trip_id", "pulocationid", "fare_amount", "trip_distance", f"{DURATION_MINUTES} minutes")
+
 
 class BoroughStatsKeeper:
-    """Maintains `<output_dir>/borough_stats`. After a stop, apply the same delivery again."""
+    """Maintains `<output_dir>/borough_stats`. After a stop, repeat the call that was stopped."""
 
     def __init__(self, zones: DataFrame, output_dir: str):
-        self._spark = zones.sparkSession
         self._zones = zones
-        self._opening_path = posixpath.join(output_dir, "opening_trips")
-        self._stats_path = posixpath.join(output_dir, "borough_stats")
-        self.store = TripStore(self._spark, output_dir)
-        self.totals = VersionedTable(self._spark, posixpath.join(output_dir, "block_totals"), BLOCK)
+        self._output_dir = output_dir
+        self._opening_trips = self._table("opening_trips")
+        self._opening_totals = self._table("opening_totals")
 
-    def start(self, trips: DataFrame) -> DataFrame:
+    def start(self, trips: DataFrame) -> None:
         """Start over from these trips, which `trips_change` is counted against."""
-        self.store.load(trips.select("trip_id", *NEEDED_TRIP_COLUMNS))
-        self._refresh_totals()
-        opening = self.totals.read().groupBy("pulocationid").agg(F.sum("trip_count").alias("trips"))
-        replace_table(opening, self._opening_path)
-        return self._publish()
+        counted = trips.where(DEFAULT_RULES.is_kept()).selectExpr(*_COUNTED)
+        size = {"trips_loaded": trips.count()}
+        self._opening_trips.replace(first_row_per(counted, ["trip_id"]), notes=size)
+        totals = _as_totals(self._opening_trips.read().withColumn("weight", F.lit(1)))
+        self._opening_totals.replace(_per_zone_and_fare(totals.withColumn("change", F.lit(0))))
 
     def apply(self, delivery: DataFrame) -> DataFrame:
         """Apply one delivery of updates, and return the statistics as stored after it."""
-        self.store.merge(delivery)
-        self._refresh_totals()
-        return self._publish()
-
-    def _refresh_totals(self) -> None:
-        """The totals note which write of each block they cover, so a stop can't leave any stale."""
-        current, covered = self.store.table.writes, self.totals.notes.get("covers", {})
-        stale = {block for block in {*current, *covered} if current.get(block) != covered.get(block)}
-        if stale or not self.totals.exists:
-            fresh = trip_totals(kept_trips(self.store.trips(stale)), BLOCK, "pulocationid")
-            self.totals.replace(clustered_by(fresh, BLOCK), stale, notes={"covers": current})
-
-    def _publish(self) -> DataFrame:
-        totals = roll_up(with_zone(self.totals.read(), self._zones, "pickup"), "pickup_borough")
-        stats = statistics_table("borough_stats", totals)
-        opening = (
-            with_zone(self._spark.read.parquet(self._opening_path), self._zones, "pickup")
-            .groupBy(F.col("pickup_borough").alias("opening_borough"))
-            .agg(F.sum("trips").alias("opening_trips"))
+        counts = (~F.col("is_void") & DEFAULT_RULES.is_kept()).eqNullSafe(True)
+        newest = delivery.withColumn("weight", counts.cast("int")).selectExpr(
+            *_COUNTED, "weight", "update_id", "false AS is_opening"
+        )
+        replaced = self._opening_trips.read().join(delivery, "trip_id", "left_semi")
+        opening = replaced.selectExpr("*", "-1 AS weight", "NULL AS update_id", "true AS is_opening")
+        block = id_block(self._opening_trips.notes["trips_loaded"])
+        self._adjustments().merge(
+            newest.unionByName(opening).withColumn(ID_BLOCK, block),
+            lambda rows: first_row_per(rows, ["trip_id", "is_opening"], F.desc("update_id")),
         )
-        both = stats.join(opening, F.expr("pickup_borough <=> opening_borough"), "left")
-        change = F.expr("total_trips - coalesce(opening_trips, 0) AS trips_change")
-        return replace_table(both.select(*stats.columns, change).coalesce(1), self._stats_path)
+        return self.publish()
+
+    def publish(self) -> DataFrame:
+        """Store and return the statistics as they now stand."""
+        totals, adjustments = self._opening_totals.read(), self._adjustments()
+        if adjustments.exists:
+            totals = _per_zone_and_fare(totals.unionByName(_as_totals(adjustments.read())))
+        stats = (
+            with_zone(totals, self._zones, "pickup")
+            .groupBy("pickup_borough")
+            .agg(
+                F.expr("sum(trips) AS total_trips"),
+                F.expr("try_divide(sum(miles), sum(trips)) AS avg_trip_distance"),
+                F.expr("try_divide(sum(fare_amount * trips), sum(trips)) AS avg_fare"),
+                F.expr("try_divide(sum(minutes), sum(trips)) AS avg_duration"),
+                F.expr("sum(fare_amount * trips) AS total_revenue"),
+                F.expr("max(fare_amount) FILTER (WHERE trips > 0) AS max_fare"),
+                F.expr("min(fare_amount) FILTER (WHERE trips > 0) AS min_fare"),
+                F.expr("sum(change) AS trips_change"),
+            )
+            .where("total_trips > 0")
+        )
+        return replace_table(stats.coalesce(1), posixpath.join(self._output_dir, "borough_stats"))
+
+    def _adjustments(self) -> VersionedTable:
+        return self._table(f"adjustments_since_{self._opening_trips.version}", ID_BLOCK)
+
+    def _table(self, name: str, partition_column: str | None = None) -> VersionedTable:
+        path = posixpath.join(self._output_dir, name)
+        return VersionedTable(self._zones.sparkSession, path, partition_column)
 
 
 def borough_stats_refresh(
@@ -76,8 +95,25 @@ def borough_stats_refresh(
     updates = read_table(spark, data_dir, "trip_updates")
     zones = read_table(spark, data_dir, "zones")
     keeper = BoroughStatsKeeper(zones, output_folder(spark, output_dir))
-    stats = keeper.start(read_table(spark, data_dir, "trips"))
-    received_in = month_of(F.col("received_at"))
-    for (month,) in sorted(updates.select(received_in.cast("string")).distinct().collect()):
-        stats = keeper.apply(updates.where(received_in == F.lit(month).cast("date")))
-    return stats
+    keeper.start(read_table(spark, data_dir, "trips"))
+    received_in = F.unix_date(month_of(F.col("received_at")))
+    stats = None
+    for (month,) in sorted(updates.select(received_in).distinct().collect()):
+        stats = keeper.apply(updates.where(received_in == month))
+    return keeper.publish() if stats is None else stats
+
+
+def _as_totals(weighted: DataFrame) -> DataFrame:
+    return weighted.where("weight != 0").selectExpr(
+        "pulocationid",
+        "fare_amount",
+        "weight AS trips",
+        "weight * trip_distance AS miles",
+        "weight * minutes AS minutes",
+        "weight AS change",
+    )
+
+
+def _per_zone_and_fare(totals: DataFrame) -> DataFrame:
+    sums = summed("trips", "miles", "minutes", "change")
+    return totals.groupBy("pulocationid", "fare_amount").agg(*sums)

@@ -1,74 +1,78 @@
-"""The stored trip table: one raw record per trip, kept current by merging updates into it.
+"""The stored trip table: one raw record per trip, kept current as updates come in.
 
-Trips are divided into blocks of neighbouring ids. Ids are handed out in order of intake and most
-updates concern recent trips, so a merge rewrites few blocks and leaves the others alone. A voided
-trip leaves a marker behind, which stops an older update that comes later from bringing it back.
+Large deliveries are merged into a new snapshot. Small, frequent ones would spend their time copying
+unchanged trips, so they are upserted into a table of recent changes that is laid over the snapshot
+on reading, and folded into it from time to time.
 """
 
-import math
 import posixpath
-from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from meterline.operators.cleaning import once_per_trip
-from meterline.operators.updates import latest_updates
-from meterline.sources.sinks import clustered_by
+from meterline.operators.updates import (
+    ID_BLOCK,
+    apply_updates,
+    as_versions,
+    id_block,
+    newest_versions,
+    overlay,
+)
 from meterline.sources.tables import read_table
 from meterline.sources.versioned import VersionedTable
-from meterline.sources.workspace import cached, output_folder
+from meterline.sources.workspace import output_folder
 
-BLOCK = "id_block"
-TRIPS_PER_BLOCK = 4_000_000
-MIN_BLOCKS = 8
-MAX_BLOCKS = 4096
+# A day of ten-minute batches.
+UPSERTS_PER_SNAPSHOT = 144
 
 
 class TripStore:
-    """A merge appears whole or not at all, and merging the same updates again changes nothing."""
+    """Every change appears whole or not at all, and repeating one changes no row."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self.table = VersionedTable(spark, posixpath.join(output_dir, "trip_store"), BLOCK)
-
-    def load(self, trips: DataFrame) -> None:
-        """Start over from these trips, once per id."""
-        rows = trips.count()
-        blocks = min(max(rows // TRIPS_PER_BLOCK, MIN_BLOCKS), MAX_BLOCKS)
-        layout = {"blocks": blocks, "ids_per_block": max(math.ceil(rows / blocks), 1)}
-        records = once_per_trip(trips).withColumns(
-            {
-                "last_update_id": F.lit(None).cast("long"),
-                "is_void": F.lit(False),
-                BLOCK: _block_of_trip(layout),
-            }
-        )
-        self.table.replace(clustered_by(records, BLOCK), notes=layout)
+        self._spark = spark
+        self._root = posixpath.join(output_dir, "trip_store")
+        self.snapshot = VersionedTable(spark, posixpath.join(self._root, "snapshot"))
+
+    def recent_changes(self) -> VersionedTable:
+        """Each snapshot has its own, so publishing a snapshot also retires the old changes."""
+        path = posixpath.join(self._root, f"changes_since_{self.snapshot.version}")
+        return VersionedTable(self._spark, path, ID_BLOCK)
+
+    def load(self, trips: DataFrame, updates: DataFrame | None = None) -> None:
+        """Start over from these trips, once per id, with any updates applied in the same pass."""
+        if updates is None:
+            versions = newest_versions(as_versions(trips))
+        else:
+            versions = apply_updates(trips, updates)
+        self.snapshot.replace(versions, notes={"trips_loaded": trips.count()})
 
     def merge(self, updates: DataFrame) -> None:
-        """Apply each trip's winning update, unless the store already has that one or a newer."""
-        columns = self.table.schema.names
-        updates = updates.withColumns(
-            {"last_update_id": F.col("update_id"), BLOCK: _block_of_trip(self.table.notes)}
-        ).select("update_id", *columns)
-        applied = self.table.read(self.table.partitions_of(updates)).select(
-            F.col("trip_id").alias("stored_id"), F.col("last_update_id").alias("applied_id")
-        )
-        outdated = F.expr("trip_id = stored_id AND update_id <= applied_id")
-        news = latest_updates(updates).join(applied, outdated, "left_anti").select(columns)
-        with cached(clustered_by(news, BLOCK)) as news:
-            if blocks := self.table.partitions_of(news):
-                unchanged = self.table.read(blocks).join(news, "trip_id", "left_anti")
-                self.table.replace(unchanged.unionByName(news), blocks)
-
-    def trips(self, blocks: Collection[str] | None = None) -> DataFrame:
-        """The current trips of all or some blocks, with their `last_update_id` and block."""
-        return self.table.read(blocks).where(~F.col("is_void")).drop("is_void")
-
-
-def _block_of_trip(layout: Mapping[str, int]) -> Column:
-    """Ids beyond the last block wrap around, so far-off ids can't multiply the folders."""
-    return F.expr(f"pmod(trip_id div {layout['ids_per_block']}, {layout['blocks']})")
+        """Write a new snapshot that includes these updates and all recent changes."""
+        changes = updates.select(self.snapshot.schema.names)
+        recent = self.recent_changes()
+        if recent.exists:
+            changes = changes.unionByName(recent.read().drop(ID_BLOCK))
+        self.snapshot.replace(overlay(self.snapshot.read(), newest_versions(changes)))
+
+    def upsert(self, updates: DataFrame) -> None:
+        """Apply a small delivery. Most of the time this doesn't touch the snapshot at all."""
+        recent = self.recent_changes()
+        if recent.version >= UPSERTS_PER_SNAPSHOT:
+            self.merge(updates)
+            return
+        changes = updates.select(self.snapshot.schema.names)
+        block = id_block(self.snapshot.notes["trips_loaded"])
+        recent.merge(changes.withColumn(ID_BLOCK, block), newest_versions)
+
+    def versions(self) -> DataFrame:
+        """The newest version of every trip, voids included."""
+        stored, recent = self.snapshot.read(), self.recent_changes()
+        return overlay(stored, recent.read().drop(ID_BLOCK)) if recent.exists else stored
+
+    def trips(self) -> DataFrame:
+        """The current trips, each with the `last_update_id` that set it, or null."""
+        current = self.versions().where("NOT is_void").drop("is_void")
+        return current.withColumnRenamed("update_id", "last_update_id")
 
 
 def trip_updates_merge(
@@ -76,7 +80,9 @@ def trip_updates_merge(
 ) -> DataFrame:
     """Merge late, corrected and voided records into the stored trips, and return the result."""
     store = TripStore(spark, output_folder(spark, output_dir))
-    if not store.table.exists:
-        store.load(read_table(spark, data_dir, "trips"))
-    store.merge(read_table(spark, data_dir, "trip_updates"))
-    return store.trips().drop(BLOCK)
+    updates = read_table(spark, data_dir, "trip_updates")
+    if store.snapshot.exists:
+        store.merge(updates)
+    else:
+        store.load(read_table(spark, data_dir, "trips"), updates)
+    return store.trips()

@@ -18,10 +18,9 @@ def with_charge_gap(trips: DataFrame) -> DataFrame:
 
     It is null for rows that can't be checked: no total, or an amount that is NaN or absurdly large.
     """
-    total = F.col("total_amount")
-    charges = [F.coalesce(name, F.lit(0.0)) for name in CHARGE_COLUMNS]
-    largest = F.greatest(*map(F.abs, [total, *charges]))
-    gap = to_cents(total) - reduce(add, map(to_cents, charges))
+    largest = F.greatest(*map(F.abs, ["total_amount", *CHARGE_COLUMNS]))
+    charged = reduce(add, (to_cents(f"coalesce({name}, 0)") for name in CHARGE_COLUMNS))
+    gap = to_cents("total_amount") - charged
     return trips.withColumn("gap_cents", F.when(largest <= LARGEST_CHECKED_AMOUNT, gap))
 
 

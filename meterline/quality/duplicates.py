@@ -9,7 +9,7 @@ from meterline.functions.measures import DROPOFF_TIME, PICKUP_TIME
 from meterline.operators.zones import ROUTE
 from meterline.sources.sinks import replace_table
 from meterline.sources.tables import read_table
-from meterline.sources.workspace import output_folder
+from meterline.sources.workspace import materialize, output_folder
 
 # Records that agree in these columns describe the same ride. Null equals null, and NaN equals NaN.
 RIDE_COLUMNS = ("vendorid", PICKUP_TIME, DROPOFF_TIME, *ROUTE, "trip_distance", "fare_amount")
@@ -18,17 +18,15 @@ RIDE_COLUMNS = ("vendorid", PICKUP_TIME, DROPOFF_TIME, *ROUTE, "trip_distance",
 def one_record_per_ride(trips: DataFrame) -> DataFrame:
     """Each ride's record with the smallest id, plus the ride's `row_count` and `id_count`.
 
-    Both steps combine rows before they shuffle, so a ride with any number of records reaches its
-    final task as one row per input task.
+    Nearly every ride has a single record. Counting a hash of the ride's columns proves that with a
+    narrow shuffle, and only the records that share a hash are compared in full.
     """
-    others = [name for name in trips.columns if name.lower() not in RIDE_COLUMNS]
-    records = trips.groupBy(*trips.columns).agg(F.count("*").alias("copies"))
-    rides = records.groupBy(*RIDE_COLUMNS).agg(
-        *[F.min_by(name, "trip_id").alias(name) for name in others],
-        F.sum("copies").alias("row_count"),
-        F.count("*").alias("id_count"),
-    )
-    return rides.select(*trips.columns, "row_count", "id_count")
+    hashed = trips.withColumn("ride_hash", F.xxhash64(*RIDE_COLUMNS))
+    repeated = hashed.groupBy("ride_hash").count().where("count > 1").select("ride_hash")
+    shared = materialize(repeated, "shared-ride-hashes")
+    single = hashed.join(shared, "ride_hash", "left_anti").drop("ride_hash")
+    suspects = hashed.join(shared, "ride_hash", "left_semi").drop("ride_hash")
+    return single.selectExpr("*", "1L AS row_count", "1L AS id_count").union(_collapse(suspects))
 
 
 def repeated_rides(rides: DataFrame) -> DataFrame:
@@ -47,3 +45,15 @@ def duplicate_rides(spark: SparkSession, data_dir: str, output_dir: str | None =
     rides = one_record_per_ride(read_table(spark, data_dir, "trips"))
     path = posixpath.join(output_folder(spark, output_dir), "unique_rides")
     return repeated_rides(replace_table(rides, path))
+
+
+def _collapse(trips: DataFrame) -> DataFrame:
+    """Both steps combine rows before they shuffle, so a ride may have any number of records."""
+    others = [name for name in trips.columns if name.lower() not in RIDE_COLUMNS]
+    records = trips.groupBy(*trips.columns).agg(F.count("*").alias("copies"))
+    rides = records.groupBy(*RIDE_COLUMNS).agg(
+        F.min_by(F.struct(*others), "trip_id").alias("first"),
+        F.sum("copies").alias("row_count"),
+        F.count("*").alias("id_count"),
+    )
+    return rides.select("*", "first.*").select(*trips.columns, "row_count", "id_count")

@@ -43,7 +43,7 @@ def find_fare_outliers(kept: DataFrame, spreads: float = FENCE_SPREADS) -> DataF
     none has to be shuffled by route.
     """
     fares = kept.where(has_route()).select(
-        "trip_id", *ROUTE, to_cents(F.col("fare_amount")).alias("fare_cents")
+        "trip_id", *ROUTE, to_cents("fare_amount").alias("fare_cents")
     )
     quartiles = materialize(route_quartiles(once_per_trip(fares)), "route-quartiles")
     fare, q1, q3 = F.col("fare_cents"), F.col("q1_cents"), F.col("q3_cents")

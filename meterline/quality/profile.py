@@ -24,7 +24,7 @@ def profile_columns(trips: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS)
     as_doubles = trips.select("file_month", *[F.col(name).cast("double") for name in columns])
     histogram = (
         as_doubles.unpivot("file_month", list(columns), "column_name", "value")
-        .groupBy("file_month", "column_name", F.when(is_finite(value), value).alias("value"))
+        .groupBy("file_month", "column_name", F.when(is_finite("value"), value).alias("value"))
         .agg(F.count("*").alias("rows"))
     )
 

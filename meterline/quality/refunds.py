@@ -27,7 +27,7 @@ def match_refunds(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFra
     """
     fare, is_refund = F.col("fare_amount"), F.col("is_refund")
     records = (
-        trips.where(is_finite(fare) & (fare != 0))
+        trips.where(is_finite("fare_amount") & (fare != 0))
         .withColumns(
             {
                 "amount": F.abs(fare),

@@ -15,7 +15,7 @@ def replace_table(
     max_rows_per_file: int = DEFAULT_ROWS_PER_FILE,
 ) -> DataFrame:
     """Write a table in place of any earlier one, and return what is now stored."""
-    _writer(frame, partition_by, "static", max_rows_per_file).parquet(path)
+    _writer(frame, "static", max_rows_per_file).parquet(path, partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -27,7 +27,7 @@ def replace_partitions(
     Spark can't tell a partition that lost all its rows from one that wasn't meant, so the values
     of those have to be listed in `emptied`.
     """
-    _writer(frame, partition_by, "dynamic", DEFAULT_ROWS_PER_FILE).parquet(path)
+    _writer(frame, "dynamic", DEFAULT_ROWS_PER_FILE).parquet(path, partitionBy=partition_by)
     no_rows = frame.drop(partition_by).limit(0)
     for value in emptied:
         replace_table(no_rows, posixpath.join(path, f"{partition_by}={value}"))
@@ -41,14 +41,9 @@ def clustered_by(frame: DataFrame, column: str) -> DataFrame:
     return frame.hint("rebalance", column)
 
 
-def _writer(
-    frame: DataFrame, partition_by: str | None, overwrite_mode: str, max_rows_per_file: int
-) -> DataFrameWriter:
+def _writer(frame: DataFrame, overwrite_mode: str, max_rows_per_file: int) -> DataFrameWriter:
     if max_rows_per_file < 1:
         raise ValueError("max_rows_per_file must be at least 1")
-    writer = frame.write
-    if partition_by:
-        writer = clustered_by(frame, partition_by).write.partitionBy(partition_by)
-    return writer.mode("overwrite").options(
+    return frame.write.mode("overwrite").options(
         partitionOverwriteMode=overwrite_mode, maxRecordsPerFile=max_rows_per_file
     )

@@ -1,4 +1,4 @@
-"""Partitioned Parquet for tables that are read, changed and written back.
+"""Parquet for tables that are read, changed and written back.
 
 Overwriting such a table in place would destroy the only copy of its rows if the job stopped half
 way. Here each change writes its partitions to a new folder, then publishes a small list saying
@@ -13,7 +13,7 @@ Until that list appears, readers and reruns see the table as it was.
 import json
 import posixpath
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,17 +21,21 @@ from pyspark.sql.types import StructType
 
 from meterline.errors import InputError, OutputBusyError
 from meterline.sources.files import Location
-from meterline.sources.sinks import DEFAULT_ROWS_PER_FILE
+from meterline.sources.sinks import DEFAULT_ROWS_PER_FILE, clustered_by
+from meterline.sources.workspace import cached
+
+# The only partition of a table without a partition column.
+_WHOLE = ""
 
 
 class VersionedTable:
     """The newest version of a table when it was opened, plus changes made through this object.
 
-    The partition column holds integers or dates, never null. Partitions are named by their value
-    as text. A table has one writer at a time.
+    The partition column, if there is one, holds integers or dates, never null. Partitions are named
+    by their value as text. A table has one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, partition_column: str):
+    def __init__(self, spark: SparkSession, root: str, partition_column: str | None = None):
         self.spark = spark
         self.root = root
         self.partition_column = partition_column
@@ -80,7 +84,7 @@ class VersionedTable:
             if partitions is None or partition in partitions
         ]
         reader = self.spark.read.schema(schema)
-        if folders:
+        if folders and self.partition_column:
             reader = reader.option("basePath", posixpath.join(self.root, "data"))
         return reader.parquet(*folders).select(schema.names)
 
@@ -93,7 +97,7 @@ class VersionedTable:
         """Make `rows` the whole content of the given partitions, or of the table, in one step."""
         write = f"v{self.version + 1}-{uuid.uuid4().hex}"
         writer = rows.write.option("maxRecordsPerFile", DEFAULT_ROWS_PER_FILE)
-        writer.partitionBy(self.partition_column).parquet(self._folder(write))
+        writer.parquet(self._folder(write), partitionBy=self.partition_column)
 
         written = self._partitions_written_by(write)
         untouched = {}
@@ -112,6 +116,18 @@ class VersionedTable:
             raise OutputBusyError(f"another run changed {self.root} in the meantime")
         self._state = state
 
+    def merge(
+        self,
+        changes: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        notes: Mapping | None = None,
+    ) -> None:
+        """Rewrite the partitions that the changes fall in, as `combine(changes and stored rows)`."""
+        with cached(changes):
+            touched = self.partitions_of(changes)
+            rows = combine(changes.unionByName(self.read(touched)) if self.exists else changes)
+            self.replace(clustered_by(rows, self.partition_column), touched, notes)
+
     def superseded_folders(self) -> list[str]:
         """Folders that this version doesn't use, for a retention policy to expire."""
         entries = Location(self.spark, self.root, "data").names()
@@ -122,11 +138,13 @@ class VersionedTable:
             if self.writes.get(partition) != write
         ]
 
-    def _folder(self, write: str, partition: str | None = None) -> str:
+    def _folder(self, write: str, partition: str = _WHOLE) -> str:
         folder = posixpath.join(self.root, "data", f"write={write}")
-        return folder if partition is None else f"{folder}/{self.partition_column}={partition}"
+        return folder if partition == _WHOLE else f"{folder}/{self.partition_column}={partition}"
 
     def _partitions_written_by(self, write: str) -> list[str]:
+        if not self.partition_column:
+            return [_WHOLE]
         prefix = f"{self.partition_column}="
         names = Location(self.spark, self._folder(write)).names()
         return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from meterline.operators.first_rows import first_row_per
 from meterline.sources.files import Location
-from meterline.sources.sinks import clustered_by
 from meterline.sources.versioned import VersionedTable
-from meterline.sources.workspace import cached
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -31,13 +30,8 @@ def merge_into(
     """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.notes.get("batch_id", -1):
-            return
-        with cached(summarise(batch)) as summary:
-            touched = table.partitions_of(summary)
-            merged = combine(summary.unionByName(table.read(touched)) if table.exists else summary)
-            rows = clustered_by(merged, table.partition_column)
-            table.replace(rows, touched, notes={"batch_id": batch_id})
+        if batch_id > table.notes.get("batch_id", -1):
+            table.merge(summarise(batch), combine, notes={"batch_id": batch_id})
 
     return merge_batch
 
@@ -49,7 +43,7 @@ def append_unseen(batch: DataFrame, path: str, id_column: str) -> None:
     id column is read, and only row groups that overlap the batch's range of ids.
     """
     spark = batch.sparkSession
-    unseen = batch.dropDuplicates([id_column])
+    unseen = first_row_per(batch, [id_column])
     if Location(spark, path).exists():
         lowest, highest = batch.agg(F.min(id_column), F.max(id_column)).first()
         if lowest is None:

@@ -25,11 +25,11 @@ CLOSES_AFTER_SECONDS = DAY + 2 * HOUR
 
 
 def upsert_writer(updates: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Merge each batch into the `TripStore` loaded in `output_dir`, and note the updates seen."""
+    """Upsert each batch into the `TripStore` loaded in `output_dir`, and note the updates seen."""
     store = TripStore(updates.sparkSession, output_dir)
 
     def apply_batch(batch: DataFrame, _batch_id: int) -> None:
-        store.merge(batch)
+        store.upsert(batch)
         seen_path = posixpath.join(output_dir, SEEN_UPDATES)
         append_unseen(batch.select("update_id", "trip_id"), seen_path, "update_id")
 
@@ -46,7 +46,7 @@ def update_outcomes(original_trips: DataFrame, output_dir: str) -> DataFrame:
         .groupBy("trip_id")
         .agg(F.first("fare_amount").alias("old_fare"), F.lit(True).alias("was_known"))
     )
-    now = TripStore(spark, output_dir).table.read().where(F.isnotnull("last_update_id"))
+    now = TripStore(spark, output_dir).versions().where(F.isnotnull("update_id"))
     is_void, was_known = F.col("is_void"), F.isnotnull("was_known")
     outcome = (
         F.when(was_known & is_void, "removed")
@@ -58,6 +58,7 @@ def update_outcomes(original_trips: DataFrame, output_dir: str) -> DataFrame:
         now.join(counts, "trip_id")
         .join(before, "trip_id", "left")
         .withColumns({"outcome": outcome, "new_fare": F.when(~is_void, F.col("fare_amount"))})
+        .withColumnRenamed("update_id", "last_update_id")
         .select("trip_id", "last_update_id", "update_count", "outcome", "old_fare", "new_fare")
     )
 
@@ -106,7 +107,7 @@ def stream_updates_upsert(
     output_dir = output_folder(spark, output_dir)
     trips = read_table(spark, data_dir, "trips")
     store = TripStore(spark, output_dir)
-    if not store.table.exists:
+    if not store.snapshot.exists:
         store.load(trips)
     catch_up(upsert_writer(replay_updates(spark, data_dir, output_dir, UPSERTS), output_dir))
     return update_outcomes(trips, output_dir)

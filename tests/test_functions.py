@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import epoch_second, wall_clock
+from meterline.functions.measures import calendar_fields
 from meterline.functions.money import round_to_cents
 from meterline.functions.rules import TripRules
 from meterline.operators.cleaning import kept_trips, with_measures
@@ -33,7 +34,7 @@ def test_rounding_follows_the_printed_decimal(spark, cents, others):
     halves = [(whole + 0.5) / 100 for whole in [*cents, *range(-300, 300)]]
     neighbours = [math.nextafter(half, side) for half in halves for side in (-math.inf, math.inf)]
     amounts = [*halves, *neighbours, *others, 1e300, 1234567890123.456]
-    rounded = evaluate(spark, amounts, "double", round_to_cents(F.col("x")))
+    rounded = evaluate(spark, amounts, "double", round_to_cents("x"))
     assert rounded == [round_as_text(amount) for amount in amounts]
 
 
@@ -44,6 +45,8 @@ def test_times_are_cut_to_seconds_on_the_wall_clock(spark, times):
     times = [*times, in_clock_change, datetime(1969, 12, 31, 23, 59, 59, 1)]
     cut = evaluate(spark, times, "timestamp_ntz", wall_clock(epoch_second("x")))
     assert cut == [time.replace(microsecond=0) for time in times]
+    fields = evaluate(spark, times, "timestamp_ntz", F.array(*calendar_fields("x").values()))
+    assert fields == [[t.hour, t.isoweekday() % 7 + 1, t.isoweekday() > 5] for t in times]
 
 
 BOUNDARY_CASES = [

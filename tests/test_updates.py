@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 
+from meterline.plans import trip_store
 from meterline.plans.changed_days import open_days, rewrite_changed_days, store_days
 from meterline.plans.stats_refresh import BoroughStatsKeeper
 from meterline.plans.trip_store import TripStore
@@ -40,33 +41,42 @@ def stop_at_publication(monkeypatch, table_name: str) -> None:
     monkeypatch.setattr(Location, "publish_text", stop)
 
 
-def test_an_older_update_never_overrides_a_newer_one_or_a_void(store, updates_of):
-    store.merge(updates_of(update(5, trip(1, fare_amount=15.0)), void(6, 2), void(7, 500), void(8, 3)))
-    store.merge(updates_of(*(update(n, trip(t)) for n, t in [(1, 1), (2, 2), (3, 500), (9, 3)])))
-    fares = fares_in(store)
-    assert [fares.get(trip_id) for trip_id in (1, 2, 500, 3)] == [15.0, None, None, 10.0]
-    assert len(fares) == 79
+@pytest.mark.parametrize("first", [TripStore.merge, TripStore.upsert])
+@pytest.mark.parametrize("second", [TripStore.merge, TripStore.upsert])
+def test_an_older_update_never_overrides_a_newer_one_or_a_void(store, updates_of, first, second):
+    first(store, updates_of(update(5, trip(1, fare_amount=15.0)), void(6, 2), void(7, 500), void(8, 3)))
+    for _ in range(2):
+        second(store, updates_of(*(update(n, trip(t)) for n, t in [(1, 1), (2, 2), (3, 500), (9, 3)])))
+        fares = fares_in(store)
+        assert [fares.get(trip_id) for trip_id in (1, 2, 500, 3)] == [15.0, None, None, 10.0]
+        assert store.trips().count() == 79
 
 
-def test_a_merge_rewrites_only_its_blocks_and_a_repeat_writes_nothing(store, updates_of):
-    before = dict(store.table.writes)
-    for _ in range(2):
-        store.merge(updates_of(update(1, trip(78)), void(2, 79)))
-        assert store.table.version == 2
-    assert len(before) == 8
-    assert sum(store.table.writes[block] != write for block, write in before.items()) == 1
+def test_upserts_rewrite_only_their_blocks_until_they_are_folded_in(store, updates_of, monkeypatch):
+    monkeypatch.setattr(trip_store, "UPSERTS_PER_SNAPSHOT", 2)
+    before = fares_in(store)
+    store.upsert(updates_of(update(1, trip(1, fare_amount=11.0))))
+    first_write = dict(store.recent_changes().writes)
+    store.upsert(updates_of(update(2, trip(5_000_000, fare_amount=12.0))))
+    assert first_write.items() < store.recent_changes().writes.items()
+    assert store.snapshot.version == 1
+
+    store.upsert(updates_of(update(3, trip(3, fare_amount=13.0))))
+    assert store.snapshot.version == 2 and not store.recent_changes().exists
+    assert fares_in(store) == before | {1: 11.0, 5_000_000: 12.0, 3: 13.0}
 
 
+@pytest.mark.parametrize("apply", [TripStore.merge, TripStore.upsert])
 def test_a_stopped_merge_leaves_the_earlier_table_and_can_be_repeated(
-    spark, store, updates_of, output_dir, monkeypatch
+    spark, store, updates_of, output_dir, monkeypatch, apply
 ):
     before = fares_in(store)
     stop_at_publication(monkeypatch, "trip_store")
     with pytest.raises(ConnectionError):
-        store.merge(updates_of(update(1, trip(4, fare_amount=44.0))))
+        apply(store, updates_of(update(1, trip(4, fare_amount=44.0))))
     restarted = TripStore(spark, output_dir)
     assert fares_in(restarted) == before
-    restarted.merge(updates_of(update(1, trip(4, fare_amount=44.0))))
+    apply(restarted, updates_of(update(1, trip(4, fare_amount=44.0))))
     assert fares_in(restarted) == before | {4: 44.0}
 
 
@@ -104,7 +114,7 @@ def test_withdrawn_fares_leave_the_extremes_even_across_a_stop(
     trips = [trip(n, fare_amount=10.0 * n) for n in (1, 2, 3, 4)] + [trip(5, pulocationid=6)]
     keeper().start(frame_of(spark, "trips", trips))
     delivery = updates_of(void(1, 1), void(2, 4), update(3, trip(5, pulocationid=None)))
-    stop_at_publication(monkeypatch, "totals")
+    stop_at_publication(monkeypatch, "adjustments")
     with pytest.raises(ConnectionError):
         keeper().apply(delivery)
 
