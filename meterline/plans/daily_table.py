@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterline.functions.measures import pickup_date
 from meterline.operators.cleaning import processed_trips
 from meterline.operators.totals import summed
-from meterline.sources.sinks import DEFAULT_ROWS_PER_FILE, replace_table
+from meterline.sources.sinks import DEFAULT_ROWS_PER_FILE, clustered_by, replace_table
 from meterline.sources.tables import read_table
 from meterline.sources.workspace import output_folder
 
