@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.models.features import distance_band, driving_effort, with_place_and_time
+from meterline.models.features import distance_band, driving_effort, group_key, with_place_and_time
 from meterline.operators.cleaning import once_per_trip, read_kept_trips
 from meterline.operators.small import broadcast_if_small
 from meterline.operators.zones import ROUTE
@@ -44,15 +44,8 @@ class Check:
     peers: tuple[tuple[str, ...], ...]
     min_spread: float
 
-    def log_ratio(self) -> Column:
-        return F.log(self.column) - F.log(self.scale())
-
     def peer_groups(self) -> list[Column]:
-        """A number that identifies the row's group at each level. Null is a value of its own."""
-        return [
-            F.xxhash64(F.lit(f"{self.name} {level}"), *keys, *map(F.isnull, keys))
-            for level, keys in enumerate(self.peers)
-        ]
+        return [group_key(f"{self.name} {level}", keys) for level, keys in enumerate(self.peers)]
 
 
 def _metered_miles() -> Column:
@@ -87,19 +80,21 @@ CHECKS = (
 
 def fit_norms(kept: DataFrame, zones: DataFrame, path: str) -> None:
     """Store the median and spread of every peer group with enough trips, from one pass."""
-    steps = {check.name: F.floor(check.log_ratio() * _STEPS_PER_LOG_UNIT + 0.5) for check in CHECKS}
-    memberships = [(group, F.col(check.name)) for check in CHECKS for group in check.peer_groups()]
+    memberships = [
+        (group, F.floor(F.col(f"{check.name}_log_ratio") * _STEPS_PER_LOG_UNIT + 0.5))
+        for check in CHECKS
+        for group in check.peer_groups()
+    ]
     stacked = F.stack(F.lit(len(memberships)), *(part for pair in memberships for part in pair))
-    observed = _features(kept, zones).withColumns(steps).select(stacked.alias("peer_group", "step"))
+    observed = _features(kept, zones).select(stacked.alias("peer_group", "step"))
     histogram = observed.groupBy("peer_group", "step").count()
     groups = histogram.groupBy("peer_group").agg(
         F.sum("count").alias("peers"),
         F.percentile("step", [0.25, 0.5, 0.75], F.col("count")).alias("quartiles"),
     )
     q1, median, q3 = (F.col("quartiles")[i] / _STEPS_PER_LOG_UNIT for i in range(3))
-    norm = F.struct(median.alias("median"), ((q3 - q1) / _NORMAL_IQR).alias("spread"))
-    usable = groups.where(F.col("peers") >= MIN_PEERS)
-    replace_table(usable.select("peer_group", norm.alias("norm")), path)
+    norm = median.alias("median"), ((q3 - q1) / _NORMAL_IQR).alias("spread")
+    replace_table(groups.where(F.col("peers") >= MIN_PEERS).select("peer_group", *norm), path)
 
 
 def score_trips(kept: DataFrame, zones: DataFrame, path: str) -> DataFrame:
@@ -110,17 +105,19 @@ def score_trips(kept: DataFrame, zones: DataFrame, path: str) -> DataFrame:
     """
     norms = broadcast_if_small(kept.sparkSession.read.parquet(path))
     scored, findings, shown = _features(kept, zones), [], []
+    score = F.col("anomaly_score")
     for check in CHECKS:
         scored = _with_deviation(scored, norms, check)
         deviation = F.col(f"{check.name}_deviation")
-        name = F.when(deviation < 0, f"{check.name}_low").when(deviation >= 0, f"{check.name}_high")
-        findings.append(F.struct(F.abs(deviation).alias("size"), name.alias("name")))
+        too_high = F.when(deviation == score, f"{check.name}_high")
+        findings.append(too_high.when(deviation == -score, f"{check.name}_low"))
         shown += [f"usual_{check.name}", deviation]
-    return scored.withColumn("worst", F.greatest(*findings)).select(
+    largest = F.greatest(*[F.abs(f"{check.name}_deviation") for check in CHECKS])
+    return scored.withColumn("anomaly_score", largest).select(
         "trip_id",
-        F.col("worst.size").alias("anomaly_score"),
-        (F.col("worst.size") >= ANOMALY_SCORE).alias("is_anomaly"),
-        F.col("worst.name").alias("finding"),
+        score,
+        (score >= ANOMALY_SCORE).alias("is_anomaly"),
+        F.coalesce(*findings).alias("finding"),
         *shown,
     )
 
@@ -137,19 +134,29 @@ def trip_anomaly_scores(
 
 
 def _features(kept: DataFrame, zones: DataFrame) -> DataFrame:
-    return with_place_and_time(kept, zones).withColumn("distance_band", distance_band())
+    scales = {f"{check.name}_scale": check.scale() for check in CHECKS}
+    log_ratios = {
+        f"{check.name}_log_ratio": F.log(check.column) - F.log(f"{check.name}_scale")
+        for check in CHECKS
+    }
+    return (
+        with_place_and_time(kept, zones)
+        .withColumns({"distance_band": distance_band(), **scales})
+        .withColumns(log_ratios)
+    )
 
 
 def _with_deviation(trips: DataFrame, norms: DataFrame, check: Check) -> DataFrame:
-    levels = [f"norm_{level}" for level in range(len(check.peers))]
-    for level, group in zip(levels, check.peer_groups(), strict=True):
-        trips = trips.withColumn("peer_group", group)
-        trips = trips.join(norms.toDF("peer_group", level), "peer_group", "left")
-    norm = F.coalesce(*levels)
-    spread = F.greatest(norm["spread"], F.lit(check.min_spread))
+    medians, spreads = [], []
+    for level, group in enumerate(check.peer_groups()):
+        key, median, spread = (f"{check.name}_{column}_{level}" for column in norms.columns)
+        trips = trips.join(norms.toDF(key, median, spread), F.col(key) == group, "left")
+        medians.append(median)
+        spreads.append(spread)
+    median, spread = F.coalesce(*medians), F.greatest(F.coalesce(*spreads), F.lit(check.min_spread))
     return trips.withColumns(
         {
-            f"usual_{check.name}": F.exp(norm["median"]) * check.scale(),
-            f"{check.name}_deviation": (check.log_ratio() - norm["median"]) / spread,
+            f"usual_{check.name}": F.exp(median) * F.col(f"{check.name}_scale"),
+            f"{check.name}_deviation": (F.col(f"{check.name}_log_ratio") - median) / spread,
         }
-    ).drop("peer_group", *levels)
+    )

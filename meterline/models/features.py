@@ -1,9 +1,11 @@
 """Inputs that several models share, and the split into training and held-out trips."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from meterline.functions.clock import midnight
 from meterline.functions.measures import PICKUP_TIME, calendar_fields
@@ -25,7 +27,19 @@ def split_by_pickup(kept: DataFrame, held_out_from: date) -> tuple[DataFrame, Da
 
 def with_place_and_time(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add what follows from the zone ids and the pickup time, which are known before the ride."""
-    return with_both_zones(trips.withColumns(calendar_fields()), zones)
+    codes = [field.name for field in trips.schema if isinstance(field.dataType, IntegralType)]
+    # A code hashes differently in another width, and monthly files don't all use the same.
+    widened = trips.withColumns({code: F.col(code).cast("long") for code in codes})
+    return with_both_zones(widened.withColumns(calendar_fields()), zones)
+
+
+def group_key(label: str, columns: Sequence[str]) -> Column:
+    """A number that stands for a label and the row's values in some columns, null included.
+
+    Models keep groups of all kinds in one table under such keys, which are cheap to join on.
+    """
+    values = "".join(f", {column}, {column} IS NULL" for column in columns)
+    return F.expr(f"xxhash64('{label}'{values})")
 
 
 def size_band(value: Column, per_doubling: int) -> Column:

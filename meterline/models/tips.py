@@ -4,6 +4,7 @@ Cash tips aren't recorded, so only card payments can teach or test the model. It
 table of traits, such as `is_weekend={1}`, each with what it adds to the log odds of a tip.
 """
 
+import math
 import posixpath
 from datetime import date
 
@@ -13,7 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.money import is_finite
-from meterline.models.features import HELD_OUT_FROM, size_band, split_by_pickup, with_place_and_time
+from meterline.models.features import (
+    HELD_OUT_FROM,
+    group_key,
+    size_band,
+    split_by_pickup,
+    with_place_and_time,
+)
 from meterline.operators.cleaning import read_kept_trips
 from meterline.operators.small import broadcast_if_small
 from meterline.sources.sinks import replace_table
@@ -24,13 +31,13 @@ CARD_PAYMENT = 1
 
 # Each value of each of these column groups gets a weight of its own.
 TRAITS = (
-    "vendorid",
-    "pickup_borough",
-    "vendorid, pickup_borough",
-    "pickup_hour",
-    "is_weekend",
-    "passenger_count",
-    "fare_band",
+    ["vendorid"],
+    ["pickup_borough"],
+    ["vendorid", "pickup_borough"],
+    ["pickup_hour"],
+    ["is_weekend"],
+    ["passenger_count"],
+    ["fare_band"],
 )
 EVERY_TRIP = "every trip"
 
@@ -49,26 +56,25 @@ def card_trips(kept: DataFrame) -> DataFrame:
 
 def fit_tip_model(labelled: DataFrame, zones: DataFrame, path: str) -> None:
     """Store a model fitted on groups of alike trips, which is the same fit as on single trips."""
-    columns = sorted({column for trait in TRAITS for column in trait.split(", ")})
+    columns = sorted({column for trait in TRAITS for column in trait})
     alike = _features(labelled, zones).groupBy(*columns)
-    groups = materialize(alike.agg(F.expr("count(*) AS trips"), F.expr("avg(tipped) AS share")), "tips")
-    examples = groups.agg(F.sum("trips")).first()[0]
-    weights = _fit_weights(groups, examples) if examples else []
-    table = inline_table(labelled.sparkSession, weights, "trait string, weight double")
+    shares = alike.agg(F.count("*").alias("trips"), F.avg("tipped").alias("share"))
+    weights = _fit_weights(materialize(shares, "tip-shares"))
+    table = inline_table(labelled.sparkSession, weights, "key long, trait string, weight double")
     replace_table(table.coalesce(1), path)
 
 
 def predict_tips(trips: DataFrame, zones: DataFrame, path: str) -> DataFrame:
     """Add `tip_probability`, which is null only if the model had no examples."""
     model = trips.sparkSession.read.parquet(path)
-    intercept = model.where(F.col("trait") == EVERY_TRIP).first()
-    weights = broadcast_if_small(model)
-    scored = _features(trips, zones).withColumn("log_odds", F.lit(intercept and intercept.weight))
-    for trait in _traits():
+    intercept = model.where(F.col("trait") == EVERY_TRIP).select("weight").scalar()
+    weights = broadcast_if_small(model.select("key", "weight"))
+    scored = _features(trips, zones).withColumn("log_odds", intercept)
+    for columns in TRAITS:
         scored = (
-            scored.join(weights, F.col("trait") == trait, "left")
+            scored.join(weights, F.col("key") == _key_of(columns), "left")
             .withColumn("log_odds", F.expr("log_odds + coalesce(weight, 0)"))
-            .drop("trait", "weight")
+            .drop("key", "weight")
         )
     return scored.select(*trips.columns, F.expr("1 / (1 + exp(-log_odds)) AS tip_probability"))
 
@@ -88,8 +94,16 @@ def tip_prediction(
     return predict_tips(held_out, zones, path).select("trip_id", "tipped", "tip_probability")
 
 
-def _fit_weights(groups: DataFrame, examples: int) -> list[tuple[str, float]]:
-    described = groups.select(F.array(*_traits()).alias("traits"), "trips", "share")
+def _fit_weights(groups: DataFrame) -> list[tuple[int | None, str, float]]:
+    examples, lowest, highest = groups.agg(F.sum("trips"), F.min("share"), F.max("share")).first()
+    if not examples:
+        return []
+    if highest == 0 or lowest == 1:
+        # When nobody tips, or everybody does, the solver would chase an infinite intercept.
+        return [(None, EVERY_TRIP, math.inf if highest else -math.inf)]
+
+    traits = F.array(*[F.concat_ws(" ", _key_of(trait), _text_of(trait)) for trait in TRAITS])
+    described = groups.select(traits.alias("traits"), "trips", "share")
     encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
     encoding = encoder.fit(described)
     # The solver scales its penalty by the sum of p(1 - p) over the trips, at most a quarter each.
@@ -99,8 +113,11 @@ def _fit_weights(groups: DataFrame, examples: int) -> list[tuple[str, float]]:
     )
     with cached(encoding.transform(described).drop("traits")) as encoded:
         fitted = regression.fit(encoded)
-    weights = zip(encoding.vocabulary, fitted.coefficients.tolist(), strict=True)
-    return [(EVERY_TRIP, fitted.intercept), *weights]
+    weights = [(None, EVERY_TRIP, fitted.intercept)]
+    for term, weight in zip(encoding.vocabulary, fitted.coefficients.tolist(), strict=True):
+        key, text = term.split(" ", 1)
+        weights.append((int(key), text, weight))
+    return weights
 
 
 def _features(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -108,5 +125,10 @@ def _features(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return with_place_and_time(trips, zones).withColumn("fare_band", fare_band)
 
 
-def _traits() -> list[Column]:
-    return [F.expr(f"'{columns}=' || string(struct({columns}))") for columns in TRAITS]
+def _key_of(columns: list[str]) -> Column:
+    return group_key(", ".join(columns), columns)
+
+
+def _text_of(columns: list[str]) -> Column:
+    listed = ", ".join(columns)
+    return F.expr(f"'{listed}=' || string(struct({listed}))")

@@ -5,7 +5,8 @@ are never listed: a cab that can reach a zone by some time can serve any later p
 search needs to look only at the longest-waiting cabs of each zone.
 """
 
-from collections import Counter, defaultdict
+from collections import defaultdict
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -57,7 +58,11 @@ class Dispatch:
         self._travel_to = np.ascontiguousarray(travel.T)
         self._spare = freed.count.tolist()
         self._unmet = wanted.count.tolist()
-        self._serves = [Counter() for _ in self._spare]
+        self._serves = [defaultdict(int) for _ in self._spare]
+        # The cells of one level and zone queue up by time, ending in a cell that is never ready.
+        self._queue_end = len(self._spare)
+        self._ready_at = np.append(freed.time, np.inf)
+        self._behind = np.full(len(self._spare), self._queue_end)
 
     def solve(self) -> np.ndarray:
         """Rows of (freed cell, wanted cell, cabs), with the greatest possible sum of cabs."""
@@ -67,8 +72,10 @@ class Dispatch:
         return self._handovers()
 
     def _handovers(self) -> np.ndarray:
-        rows = [(f, w, cabs) for f, served in enumerate(self._serves) for w, cabs in served.items()]
-        return np.array(rows, dtype=np.int64).reshape(-1, 3)
+        givers = np.arange(len(self._serves)).repeat(np.fromiter(map(len, self._serves), int))
+        takers = np.fromiter(chain.from_iterable(self._serves), int)
+        cabs = np.fromiter(chain.from_iterable(map(dict.values, self._serves)), int)
+        return np.column_stack([givers, takers, cabs])
 
     def _assign_levels(self) -> list[int]:
         """Level 0 holds the spare cabs, and level n+1 those that level n could stand in for.
@@ -80,23 +87,29 @@ class Dispatch:
         wanted_level = np.full(len(self._unmet), _UNREACHED)
         seen = np.array(self._spare) > 0
         frontier = np.flatnonzero(seen)
-        self._queues, self._first_ready = [], []
+        self._first, self._first_ready = [], []
         while frontier.size:
-            queues = defaultdict(list)
-            for cell, zone in zip(frontier[::-1].tolist(), freed.zone[frontier[::-1]].tolist()):
-                queues[zone].append(cell)
-            ready = np.full(len(self._travel_to), np.inf)
-            np.minimum.at(ready, freed.zone[frontier], freed.time[frontier])
-            arrival = (self._travel_to + ready).min(axis=1)
+            first = self._line_up(frontier)
+            arrival = (self._travel_to + self._ready_at[first]).min(axis=1)
             reached = (wanted_level == _UNREACHED) & (arrival[wanted.zone] <= wanted.time)
-            wanted_level[reached] = len(self._queues)
-            self._queues.append(queues)
-            self._first_ready.append(ready)
+            wanted_level[reached] = len(self._first)
+            self._first.append(first)
+            self._first_ready.append(self._ready_at[first])
             frontier = np.unique(giver[reached[taker] & ~seen[giver]])
             seen[frontier] = True
         self._wanted_level = wanted_level.tolist()
         return np.flatnonzero((wanted_level >= 0) & (np.array(self._unmet) > 0)).tolist()
 
+    def _line_up(self, cells: np.ndarray) -> np.ndarray:
+        """Queue freed cells, given in order of time, in their zones. Returns each zone's first."""
+        cells = cells[np.argsort(self._freed.zone[cells], kind="stable")]
+        zones = self._freed.zone[cells]
+        is_last = np.diff(zones, append=-1) != 0
+        self._behind[cells] = np.where(is_last, self._queue_end, np.roll(cells, -1))
+        first = np.full(len(self._travel_to), self._queue_end)
+        np.minimum.at(first, zones, cells)
+        return first
+
     def _find_cabs_for(self, start: int) -> None:
         """Walk down the levels to a spare cab, dropping dead ends for the rest of the phase."""
         takers, givers = [start], []
@@ -118,12 +131,11 @@ class Dispatch:
     def _nearest_in_time(self, level: int, taker: int) -> int | None:
         travel = self._travel_to[self._wanted.zone[taker]]
         (in_time,) = (self._first_ready[level] + travel <= self._wanted.time[taker]).nonzero()
-        return self._queues[level][in_time[travel[in_time].argmin()]][-1] if in_time.size else None
+        return self._first[level][in_time[travel[in_time].argmin()]] if in_time.size else None
 
     def _drop_first(self, level: int, zone: int) -> None:
-        queue = self._queues[level][zone]
-        queue.pop()
-        self._first_ready[level][zone] = self._freed.time[queue[-1]] if queue else np.inf
+        self._first[level][zone] = following = self._behind[self._first[level][zone]]
+        self._first_ready[level][zone] = self._ready_at[following]
 
     def _shift_cabs(self, takers: list[int], givers: list[int]) -> None:
         """Each giver turns to its taker and leaves the next taker to the next giver."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.functions.measures import calendar_fields, duration_minutes, price_ratios
 from meterline.functions.rules import DEFAULT_RULES, TripRules
+from meterline.operators.first_rows import first_row_per
 from meterline.operators.zones import with_both_zones
 from meterline.sources.tables import read_table
 
@@ -39,7 +40,7 @@ def processed_trips(
 
 def once_per_trip(trips: DataFrame) -> DataFrame:
     """Drop resent records. Rows that share an id are whole copies, so any one of them will do."""
-    return trips.dropDuplicates(["trip_id"])
+    return first_row_per(trips, ["trip_id"])
 
 
 def read_kept_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ def first_row_per(frame: DataFrame, keys: Sequence[str], *order: Column) -> Data
     """Each key's first row in the given order, or any one of its rows without an order.
 
     A hot key is harmless: Spark applies a limit on `row_number` in every task before the shuffle,
-    so each sends one row per key. On wide rows with text columns this takes about half the time of
-    `dropDuplicates` or `max_by`.
+    so each sends one row per key. This shuffles far fewer bytes than `dropDuplicates` or `max_by`,
+    and takes about half their time on rows with text columns.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*(order or keys)))
     return frame.withColumn("_place", place).where("_place = 1").drop("_place")

@@ -1,6 +1,5 @@
 """Older trip files, kept as CSV text, turned into a table that the batch job accepts."""
 
-import posixpath
 from functools import reduce
 from operator import or_
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions import csv_text
-from meterline.sources.sinks import replace_table
+from meterline.sources.sinks import replace_tables
 from meterline.sources.tables import read_table
 from meterline.sources.workspace import materialize, output_folder
 
@@ -55,15 +54,14 @@ def parse_archive_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest_archive(lines: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
+def ingest_archive(lines: DataFrame, output_dir: str) -> list[DataFrame]:
     """Write and return `archive_trips` and `archive_quarantine`. Each line is parsed once."""
     parsed = materialize(parse_archive_lines(lines), "archive-lines")
     is_ok = F.col("status") == "ok"
-    trips = parsed.where(is_ok).select("line_id", *FIELDS)
-    quarantine = parsed.where(~is_ok).select(*_ORIGIN, "line_text", "status")
-    return (
-        replace_table(trips, posixpath.join(output_dir, "archive_trips")),
-        replace_table(quarantine, posixpath.join(output_dir, "archive_quarantine")),
+    return replace_tables(
+        output_dir,
+        archive_trips=parsed.where(is_ok).select("line_id", *FIELDS),
+        archive_quarantine=parsed.where(~is_ok).select(*_ORIGIN, "line_text", "status"),
     )
 
 

@@ -17,9 +17,8 @@ from meterline.functions.clock import month_of
 from meterline.functions.measures import pickup_date
 from meterline.functions.rules import DEFAULT_RULES, TripRules
 from meterline.operators.cleaning import processed_trips
-from meterline.sources.files import Location
 from meterline.sources.sinks import replace_partitions
-from meterline.sources.tables import inline_table, read_table
+from meterline.sources.tables import inline_table, read_or_empty, read_table
 from meterline.sources.workspace import output_folder
 
 MONTHS_PER_STEP = 12
@@ -75,7 +74,7 @@ class Backfill:
             F.count("*").cast("int").alias("times_loaded"),
         )
         outside_month = month_of(pickup_date()) != month_of(F.col("file_month"))
-        table = self._read_or_empty(self.table_path, self._processed.schema.toDDL())
+        table = read_or_empty(self._spark, self.table_path, self._processed.schema)
         stored = table.groupBy("file_month").agg(
             F.count("*").alias("rows_stored"),
             F.sum("fare_amount").alias("total_fare"),
@@ -93,11 +92,7 @@ class Backfill:
         return {row.file_month: row for row in sizes.collect()}
 
     def _finished_loads(self) -> DataFrame:
-        return self._read_or_empty(self.loads_path, f"{_LOAD_SCHEMA}, finished_at timestamp")
-
-    def _read_or_empty(self, path: str, schema: str) -> DataFrame:
-        paths = [path] if Location(self._spark, path).exists() else []
-        return self._spark.read.schema(schema).parquet(*paths)
+        return read_or_empty(self._spark, self.loads_path, f"{_LOAD_SCHEMA}, finished_at timestamp")
 
 
 def monthly_backfill(

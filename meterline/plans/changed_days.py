@@ -43,9 +43,10 @@ def rewrite_changed_days(table: VersionedTable, updates: DataFrame, since: date)
     days = table.partitions_of(changes)
     before = table.read(days)
     if days:
-        unchanged = before.join(winners, "trip_id", "left_anti")
+        unchanged = before.join(winners, "trip_id", "left_anti").select(before.columns)
         replacements = incoming.join(changes, "pickup_date", "left_semi")
-        table.replace(clustered_by(unchanged.unionByName(replacements), "pickup_date"), days)
+        # The stored rows are read date by date, so only the replacements need gathering.
+        table.replace(unchanged.unionByName(clustered_by(replacements, "pickup_date")), days)
     return (
         changes.join(_trips_per_date(before, "trips_before"), "pickup_date", "left")
         .join(_trips_per_date(table.read(days), "trips_after"), "pickup_date", "left")

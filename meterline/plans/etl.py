@@ -16,8 +16,8 @@ from meterline.functions.rules import DEFAULT_RULES, TripRules
 from meterline.operators.cleaning import processed_trips
 from meterline.operators.totals import trip_totals
 from meterline.operators.zones import count_unique_zones
-from meterline.plans.statistics import STATISTICS_COLUMNS, publish_statistics
-from meterline.sources.sinks import replace_table
+from meterline.plans.statistics import STATISTICS_COLUMNS, statistics_table
+from meterline.sources.sinks import replace_table, replace_tables
 from meterline.sources.tables import read_trips, read_zones, table_path
 from meterline.sources.workspace import cached, output_folder
 
@@ -55,14 +55,23 @@ def run_etl(
     output_dir: str,
     rules: TripRules = DEFAULT_RULES,
     on_table_written: Callable[[str], None] = log_table_written,
+) -> EtlReport:
+    """Run the job on Parquet trips and a lookup that is Parquet or a `.csv` file with a header."""
+    trips, zones = read_trips(spark, trips_path), read_zones(spark, zones_path)
+    return publish_trips(trips, zones, output_dir, rules, on_table_written)
+
+
+def publish_trips(
+    trips: DataFrame,
+    zones: DataFrame,
+    output_dir: str,
+    rules: TripRules = DEFAULT_RULES,
+    on_table_written: Callable[[str], None] = log_table_written,
 ) -> EtlReport:
     """Replace the four tables in `output_dir`. Any error, also one in the callback, ends the run.
 
-    The zone lookup may be Parquet or a `.csv` file with a header. Nothing is written unless both
-    inputs have their columns and the zone ids are unique.
+    Nothing is written unless the zone ids are unique.
     """
-    trips = read_trips(spark, trips_path)
-    zones = read_zones(spark, zones_path)
     zones_loaded = count_unique_zones(zones)
 
     loaded, written = Observation(), Observation()
@@ -74,9 +83,10 @@ def run_etl(
 
     keys = [columns[0] for columns in STATISTICS_COLUMNS.values()]
     with cached(trip_totals(stored, *keys).coalesce(1)) as totals:
-        for name in STATISTICS_COLUMNS:
-            publish_statistics(name, totals, output_dir)
-            on_table_written(name)
+        statistics = {name: statistics_table(name, totals) for name in STATISTICS_COLUMNS}
+        replace_tables(output_dir, **statistics)
+    for name in statistics:
+        on_table_written(name)
 
     report = EtlReport(
         trips_loaded=loaded.get["rows"],

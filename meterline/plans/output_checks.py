@@ -3,6 +3,7 @@
 import logging
 import posixpath
 from dataclasses import astuple, dataclass, replace
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -14,6 +15,7 @@ from meterline.operators.cleaning import MEASURE_COLUMNS
 from meterline.operators.zones import ZONE_NAME_COLUMNS
 from meterline.plans.etl import PROCESSED_TRIPS
 from meterline.plans.statistics import STATISTICS_COLUMNS
+from meterline.session import side_by_side
 from meterline.sources.schemas import NEEDED_TRIP_COLUMNS
 from meterline.sources.tables import inline_table, missing_columns, read_if_present
 
@@ -42,7 +44,7 @@ def audit_outputs(
 
     Each table must account for `expected_trips`, by default the rows of the processed trips.
     """
-    audits = [_examine(spark, output_dir, name) for name in OUTPUT_COLUMNS]
+    audits = side_by_side(spark, partial(_examine, spark, output_dir), OUTPUT_COLUMNS)
     if expected_trips is None:
         expected_trips = audits[0].trips_covered
     audits = [

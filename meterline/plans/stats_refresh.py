@@ -1,9 +1,9 @@
 """Keep the borough statistics current as deliveries of updates come in, without a full rerun.
 
-The opening trips are totalled once, per zone and fare. From then on a table of adjustments holds up
-to two rows for each updated trip: one that takes its opening record out of the totals, and one that
-puts its newest record in. Because the totals are kept per fare, a fare whose last trip is withdrawn
-also leaves the minimum and maximum.
+The opening trips are totalled once, per zone and fare. From then on each delivery adds adjustments,
+of which two count for each updated trip: one that takes its opening record out of the totals, and
+one that puts its newest record in. Because the totals are kept per fare, a fare whose last trip is
+withdrawn also leaves the minimum and maximum.
 """
 
 import posixpath
@@ -14,16 +14,25 @@ from pyspark.sql import functions as F
 from meterline.functions.clock import month_of
 from meterline.functions.measures import DURATION_MINUTES
 from meterline.functions.rules import DEFAULT_RULES
+from meterline.operators.cleaning import once_per_trip
 from meterline.operators.first_rows import first_row_per
 from meterline.operators.totals import summed
-from meterline.operators.updates import ID_BLOCK, id_block
 from meterline.operators.zones import with_zone
 from meterline.sources.sinks import replace_table
 from meterline.sources.tables import read_table
 from meterline.sources.versioned import VersionedTable
 from meterline.sources.workspace import output_folder
 
-_COUNTED = ("trip_id", "pulocationid", "fare_amount", "trip_distance", f"{DURATION_MINUTES} minutes")
+# After this many deliveries, the adjustments that no longer count are dropped.
+DELIVERIES_PER_COMPACTION = 50
+
+_COUNTED = (
+    "trip_id",
+    "pulocationid",
+    "fare_amount",
+    "trip_distance",
+    f"{DURATION_MINUTES} AS minutes",
+)
 
 
 class BoroughStatsKeeper:
@@ -38,8 +47,7 @@ class BoroughStatsKeeper:
     def start(self, trips: DataFrame) -> None:
         """Start over from these trips, which `trips_change` is counted against."""
         counted = trips.where(DEFAULT_RULES.is_kept()).selectExpr(*_COUNTED)
-        size = {"trips_loaded": trips.count()}
-        self._opening_trips.replace(first_row_per(counted, ["trip_id"]), notes=size)
+        self._opening_trips.replace(once_per_trip(counted))
         totals = _as_totals(self._opening_trips.read().withColumn("weight", F.lit(1)))
         self._opening_totals.replace(_per_zone_and_fare(totals.withColumn("change", F.lit(0))))
 
@@ -50,19 +58,21 @@ class BoroughStatsKeeper:
             *_COUNTED, "weight", "update_id", "false AS is_opening"
         )
         replaced = self._opening_trips.read().join(delivery, "trip_id", "left_semi")
-        opening = replaced.selectExpr("*", "-1 AS weight", "NULL AS update_id", "true AS is_opening")
-        block = id_block(self._opening_trips.notes["trips_loaded"])
-        self._adjustments().merge(
-            newest.unionByName(opening).withColumn(ID_BLOCK, block),
-            lambda rows: first_row_per(rows, ["trip_id", "is_opening"], F.desc("update_id")),
+        opening = replaced.selectExpr(
+            "*", "-1 AS weight", "NULL AS update_id", "true AS is_opening"
         )
+        adjustments = self._adjustments()
+        adjustments.append(newest.unionByName(opening))
+        if len(adjustments.folders()) >= DELIVERIES_PER_COMPACTION:
+            adjustments.replace(_in_force(adjustments.read()))
         return self.publish()
 
     def publish(self) -> DataFrame:
         """Store and return the statistics as they now stand."""
         totals, adjustments = self._opening_totals.read(), self._adjustments()
         if adjustments.exists:
-            totals = _per_zone_and_fare(totals.unionByName(_as_totals(adjustments.read())))
+            changes = _as_totals(_in_force(adjustments.read()))
+            totals = _per_zone_and_fare(totals.unionByName(changes))
         stats = (
             with_zone(totals, self._zones, "pickup")
             .groupBy("pickup_borough")
@@ -81,11 +91,10 @@ class BoroughStatsKeeper:
         return replace_table(stats.coalesce(1), posixpath.join(self._output_dir, "borough_stats"))
 
     def _adjustments(self) -> VersionedTable:
-        return self._table(f"adjustments_since_{self._opening_trips.version}", ID_BLOCK)
+        return self._table(f"adjustments_since_{self._opening_trips.version}")
 
-    def _table(self, name: str, partition_column: str | None = None) -> VersionedTable:
-        path = posixpath.join(self._output_dir, name)
-        return VersionedTable(self._zones.sparkSession, path, partition_column)
+    def _table(self, name: str) -> VersionedTable:
+        return VersionedTable(self._zones.sparkSession, posixpath.join(self._output_dir, name))
 
 
 def borough_stats_refresh(
@@ -103,6 +112,10 @@ def borough_stats_refresh(
     return keeper.publish() if stats is None else stats
 
 
+def _in_force(adjustments: DataFrame) -> DataFrame:
+    return first_row_per(adjustments, ["trip_id", "is_opening"], F.desc("update_id"))
+
+
 def _as_totals(weighted: DataFrame) -> DataFrame:
     return weighted.where("weight != 0").selectExpr(
         "pulocationid",

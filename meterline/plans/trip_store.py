@@ -1,22 +1,15 @@
 """The stored trip table: one raw record per trip, kept current as updates come in.
 
 Large deliveries are merged into a new snapshot. Small, frequent ones would spend their time copying
-unchanged trips, so they are upserted into a table of recent changes that is laid over the snapshot
-on reading, and folded into it from time to time.
+unchanged trips, so they are added to a table of recent changes that is laid over the snapshot on
+reading, and folded into it from time to time.
 """
 
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.operators.updates import (
-    ID_BLOCK,
-    apply_updates,
-    as_versions,
-    id_block,
-    newest_versions,
-    overlay,
-)
+from meterline.operators.updates import apply_updates, as_versions, newest_versions, overlay
 from meterline.sources.tables import read_table
 from meterline.sources.versioned import VersionedTable
 from meterline.sources.workspace import output_folder
@@ -36,38 +29,35 @@ class TripStore:
     def recent_changes(self) -> VersionedTable:
         """Each snapshot has its own, so publishing a snapshot also retires the old changes."""
         path = posixpath.join(self._root, f"changes_since_{self.snapshot.version}")
-        return VersionedTable(self._spark, path, ID_BLOCK)
+        return VersionedTable(self._spark, path)
 
     def load(self, trips: DataFrame, updates: DataFrame | None = None) -> None:
         """Start over from these trips, once per id, with any updates applied in the same pass."""
         if updates is None:
-            versions = newest_versions(as_versions(trips))
+            self.snapshot.replace(newest_versions(as_versions(trips)))
         else:
-            versions = apply_updates(trips, updates)
-        self.snapshot.replace(versions, notes={"trips_loaded": trips.count()})
+            self.snapshot.replace(apply_updates(trips, updates))
 
     def merge(self, updates: DataFrame) -> None:
         """Write a new snapshot that includes these updates and all recent changes."""
         changes = updates.select(self.snapshot.schema.names)
         recent = self.recent_changes()
         if recent.exists:
-            changes = changes.unionByName(recent.read().drop(ID_BLOCK))
+            changes = changes.unionByName(recent.read())
         self.snapshot.replace(overlay(self.snapshot.read(), newest_versions(changes)))
 
     def upsert(self, updates: DataFrame) -> None:
-        """Apply a small delivery. Most of the time this doesn't touch the snapshot at all."""
+        """Apply a small delivery. Most of the time this reads nothing but the delivery."""
         recent = self.recent_changes()
-        if recent.version >= UPSERTS_PER_SNAPSHOT:
+        if recent.version < UPSERTS_PER_SNAPSHOT:
+            recent.append(newest_versions(updates.select(self.snapshot.schema.names)))
+        else:
             self.merge(updates)
-            return
-        changes = updates.select(self.snapshot.schema.names)
-        block = id_block(self.snapshot.notes["trips_loaded"])
-        recent.merge(changes.withColumn(ID_BLOCK, block), newest_versions)
 
     def versions(self) -> DataFrame:
         """The newest version of every trip, voids included."""
         stored, recent = self.snapshot.read(), self.recent_changes()
-        return overlay(stored, recent.read().drop(ID_BLOCK)) if recent.exists else stored
+        return overlay(stored, newest_versions(recent.read())) if recent.exists else stored
 
     def trips(self) -> DataFrame:
         """The current trips, each with the `last_update_id` that set it, or null."""

@@ -1,6 +1,5 @@
 """Which rows cleaning drops, and why."""
 
-import posixpath
 from functools import reduce
 from operator import add, or_
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.rules import DEFAULT_RULES, RULE_COLUMNS, TripRules
-from meterline.sources.sinks import replace_table
+from meterline.sources.sinks import replace_tables
 from meterline.sources.tables import read_table
 from meterline.sources.workspace import output_folder
 
@@ -25,8 +24,9 @@ def quarantine_rejects(
     trips: DataFrame, output_dir: str, rules: TripRules = DEFAULT_RULES
 ) -> DataFrame:
     """Split the input into the tables `clean_trips` and `quarantine`, and return the latter."""
-    replace_table(trips.where(rules.is_kept()), posixpath.join(output_dir, "clean_trips"))
-    return replace_table(rejected_trips(trips, rules), posixpath.join(output_dir, "quarantine"))
+    clean, rejected = trips.where(rules.is_kept()), rejected_trips(trips, rules)
+    _, quarantine = replace_tables(output_dir, clean_trips=clean, quarantine=rejected)
+    return quarantine
 
 
 def count_rule_failures(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:

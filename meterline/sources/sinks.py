@@ -5,6 +5,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from meterline.session import side_by_side
+
 DEFAULT_ROWS_PER_FILE = 1_000_000
 
 
@@ -19,6 +21,14 @@ def replace_table(
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def replace_tables(output_dir: str, **tables: DataFrame) -> list[DataFrame]:
+    """Write several tables into a folder at once, each under its name, and return them in order."""
+    spark = next(iter(tables.values())).sparkSession
+    return side_by_side(
+        spark, lambda name: replace_table(tables[name], posixpath.join(output_dir, name)), tables
+    )
+
+
 def replace_partitions(
     frame: DataFrame, path: str, partition_by: str, emptied: Iterable[str] = ()
 ) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.errors import InputError
+from meterline.sources.files import Location
 from meterline.sources.schemas import NEEDED_TRIP_COLUMNS, NEEDED_ZONE_COLUMNS
 
 _CSV_SUFFIXES = (".csv", ".csv.gz")
@@ -37,6 +38,12 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table that a job adds to, which has no rows until it is first written."""
+    paths = [path] if Location(spark, path).exists() else []
+    return spark.read.schema(schema).parquet(*paths)
+
+
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
     """Trips from Parquet. The seven columns in use must be there; others pass through."""
     return _read_with_columns(spark, path, NEEDED_TRIP_COLUMNS)

@@ -1,8 +1,8 @@
 """Parquet for tables that are read, changed and written back.
 
 Overwriting such a table in place would destroy the only copy of its rows if the job stopped half
-way. Here each change writes its partitions to a new folder, then publishes a small list saying
-which folder holds the current rows of every partition::
+way. Here each change writes its rows to a new folder, then publishes a small list of the folders
+that now make up the table::
 
     <root>/data/write=<id>/<column>=<value>/*.parquet
     <root>/versions/<number>.json
@@ -13,7 +13,7 @@ Until that list appears, readers and reruns see the table as it was.
 import json
 import posixpath
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +21,7 @@ from pyspark.sql.types import StructType
 
 from meterline.errors import InputError, OutputBusyError
 from meterline.sources.files import Location
-from meterline.sources.sinks import DEFAULT_ROWS_PER_FILE, clustered_by
-from meterline.sources.workspace import cached
-
-# The only partition of a table without a partition column.
-_WHOLE = ""
+from meterline.sources.sinks import DEFAULT_ROWS_PER_FILE
 
 
 class VersionedTable:
@@ -39,7 +35,8 @@ class VersionedTable:
         self.spark = spark
         self.root = root
         self.partition_column = partition_column
-        self._state = {"version": 0, "schema": None, "writes": {}, "notes": {}}
+        self._data = posixpath.join(root, "data")
+        self._state = {"version": 0, "schema": None, "partition_of_folder": {}, "notes": {}}
         published = [n for n in Location(spark, root, "versions").names() if n.endswith(".json")]
         if published:
             self._state = json.loads(Location(spark, root, "versions", max(published)).read_text())
@@ -59,16 +56,25 @@ class VersionedTable:
             raise InputError(f"no table at {self.root}")
         return StructType.fromJson(self._state["schema"])
 
-    @property
-    def writes(self) -> Mapping[str, str]:
-        """Every partition that has rows, with the id of the write that stored them."""
-        return self._state["writes"]
-
     @property
     def notes(self) -> Mapping:
         """Facts published together with the rows, such as the last stream batch they include."""
         return self._state["notes"]
 
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """Where the rows of the given partitions, or of all, are stored."""
+        return [
+            posixpath.join(self._data, folder)
+            for folder, partition in self._state["partition_of_folder"].items()
+            if partitions is None or partition in partitions
+        ]
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that this version doesn't use, for a retention policy to expire."""
+        writes = Location(self.spark, self._data).names()
+        stored = {posixpath.join(self._data, f) for w in writes for f in self._folders_of(w)}
+        return sorted(stored.difference(self.folders()))
+
     def partitions_of(self, frame: DataFrame) -> set[str]:
         """The partitions that the frame's rows belong in."""
         values = frame.select(self.partition_column).distinct()
@@ -77,16 +83,15 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Later changes don't affect the frame."""
-        schema = self.schema
-        folders = [
-            self._folder(write, partition)
-            for partition, write in self.writes.items()
-            if partitions is None or partition in partitions
-        ]
+        schema, folders = self.schema, self.folders(partitions)
         reader = self.spark.read.schema(schema)
         if folders and self.partition_column:
-            reader = reader.option("basePath", posixpath.join(self.root, "data"))
-        return reader.parquet(*folders).select(schema.names)
+            return reader.option("basePath", self._data).parquet(*folders).select(schema.names)
+        return reader.parquet(*folders)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in one step, without reading or rewriting the stored ones."""
+        self._publish(rows.schema, {**self._state["partition_of_folder"], **self._write(rows)})
 
     def replace(
         self,
@@ -95,56 +100,35 @@ class VersionedTable:
         notes: Mapping | None = None,
     ) -> None:
         """Make `rows` the whole content of the given partitions, or of the table, in one step."""
-        write = f"v{self.version + 1}-{uuid.uuid4().hex}"
-        writer = rows.write.option("maxRecordsPerFile", DEFAULT_ROWS_PER_FILE)
-        writer.parquet(self._folder(write), partitionBy=self.partition_column)
-
-        written = self._partitions_written_by(write)
-        untouched = {}
+        folders = self._write(rows)
         if partitions is not None:
-            if strays := set(written) - set(partitions):
+            if strays := set(folders.values()).difference(partitions):
                 raise ValueError(f"rows fall outside the replaced partitions: {sorted(strays)}")
-            untouched = {p: w for p, w in self.writes.items() if p not in partitions}
+            current = self._state["partition_of_folder"]
+            folders |= {folder: p for folder, p in current.items() if p not in partitions}
+        self._publish(rows.schema, folders, notes)
+
+    def _write(self, rows: DataFrame) -> dict[str, str | None]:
+        write = f"write=v{self.version + 1}-{uuid.uuid4().hex}"
+        writer = rows.write.option("maxRecordsPerFile", DEFAULT_ROWS_PER_FILE)
+        writer.parquet(posixpath.join(self._data, write), partitionBy=self.partition_column)
+        return self._folders_of(write)
+
+    def _folders_of(self, write: str) -> dict[str, str | None]:
+        if not self.partition_column:
+            return {write: None}
+        prefix = f"{self.partition_column}="
+        names = Location(self.spark, self._data, write).names()
+        return {f"{write}/{n}": n.removeprefix(prefix) for n in names if n.startswith(prefix)}
+
+    def _publish(self, schema: StructType, folders: Mapping, notes: Mapping | None = None) -> None:
         state = {
             "version": self.version + 1,
-            "schema": rows.schema.jsonValue(),
-            "writes": {**untouched, **dict.fromkeys(written, write)},
+            "schema": schema.jsonValue(),
+            "partition_of_folder": folders,
             "notes": {**self.notes, **(notes or {})},
         }
         listing = Location(self.spark, self.root, "versions", f"{state['version']:012d}.json")
         if not listing.publish_text(json.dumps(state)):
             raise OutputBusyError(f"another run changed {self.root} in the meantime")
         self._state = state
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        notes: Mapping | None = None,
-    ) -> None:
-        """Rewrite the partitions that the changes fall in, as `combine(changes and stored rows)`."""
-        with cached(changes):
-            touched = self.partitions_of(changes)
-            rows = combine(changes.unionByName(self.read(touched)) if self.exists else changes)
-            self.replace(clustered_by(rows, self.partition_column), touched, notes)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that this version doesn't use, for a retention policy to expire."""
-        entries = Location(self.spark, self.root, "data").names()
-        return [
-            self._folder(write, partition)
-            for write in sorted(entry.removeprefix("write=") for entry in entries)
-            for partition in self._partitions_written_by(write)
-            if self.writes.get(partition) != write
-        ]
-
-    def _folder(self, write: str, partition: str = _WHOLE) -> str:
-        folder = posixpath.join(self.root, "data", f"write={write}")
-        return folder if partition == _WHOLE else f"{folder}/{self.partition_column}={partition}"
-
-    def _partitions_written_by(self, write: str) -> list[str]:
-        if not self.partition_column:
-            return [_WHOLE]
-        prefix = f"{self.partition_column}="
-        names = Location(self.spark, self._folder(write)).names()
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]

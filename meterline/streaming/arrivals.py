@@ -10,11 +10,11 @@ from pyspark.sql.types import StructType
 
 from meterline.sources.files import Location
 from meterline.sources.schemas import TRIP_SCHEMA, UPDATE_SCHEMA
-from meterline.sources.sinks import replace_table
+from meterline.sources.sinks import DEFAULT_ROWS_PER_FILE, replace_table
 from meterline.sources.tables import table_path
 
 REPLAY_BATCHES = 3
-_MAX_ROWS_PER_PIECE = 250_000
+_MIN_ROWS_PER_TASK = 25_000
 
 
 def read_arrivals(
@@ -44,11 +44,12 @@ def replay(
     if Location(spark, pieces_dir, "_SUCCESS").exists():
         path = pieces_dir
     elif len(table.inputFiles()) < max(batches, 2):
-        rows_per_file = min(math.ceil(table.count() / batches), _MAX_ROWS_PER_PIECE)
-        replace_table(table, pieces_dir, max_rows_per_file=max(rows_per_file, 1))
+        replace_table(table, pieces_dir, max_rows_per_file=_rows_per_piece(table, batches))
         path = pieces_dir
     files = len(reader.parquet(path).inputFiles())
-    return read_arrivals(spark, path, schema, max(round(files / batches), 1))
+    leaving_one_for_the_last = (files - 1) // max(batches - 1, 1)
+    files_per_batch = min(math.ceil(files / batches), leaving_one_for_the_last)
+    return read_arrivals(spark, path, schema, max(files_per_batch, 1))
 
 
 def replay_trips(
@@ -78,5 +79,12 @@ def catch_up(writer: DataStreamWriter) -> StreamingQuery:
     return query
 
 
+def _rows_per_piece(table: DataFrame, batches: int) -> int:
+    """Small enough that every core has a piece of each batch, as far as that is worth a task."""
+    per_batch = max(math.ceil(table.count() / batches), 1)
+    per_core = math.ceil(per_batch / table.sparkSession.sparkContext.defaultParallelism)
+    return min(max(per_core, _MIN_ROWS_PER_TASK), per_batch, DEFAULT_ROWS_PER_FILE)
+
+
 def _pieces_dir(output_dir: str, job: str) -> str:
     return posixpath.join(output_dir, "replayed", job)

@@ -9,7 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meterline.operators.first_rows import first_row_per
 from meterline.sources.files import Location
+from meterline.sources.sinks import clustered_by
 from meterline.sources.versioned import VersionedTable
+from meterline.sources.workspace import cached
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -30,8 +32,13 @@ def merge_into(
     """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > table.notes.get("batch_id", -1):
-            table.merge(summarise(batch), combine, notes={"batch_id": batch_id})
+        if batch_id <= table.notes.get("batch_id", -1):
+            return
+        with cached(summarise(batch)) as changes:
+            touched = table.partitions_of(changes)
+            rows = combine(changes.unionByName(table.read(touched)) if table.exists else changes)
+            rows = clustered_by(rows, table.partition_column)
+            table.replace(rows, touched, notes={"batch_id": batch_id})
 
     return merge_batch
 

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from meterline.functions.clock import DAY, HOUR, epoch_second, floor_to
 from meterline.functions.measures import DROPOFF_TIME, dropoff_second
 from meterline.plans.trip_store import TripStore
+from meterline.session import side_by_side
+from meterline.sources.sinks import replace_table
 from meterline.sources.tables import read_table
 from meterline.sources.workspace import output_folder
 from meterline.streaming.arrivals import catch_up, replay_updates
@@ -28,10 +30,10 @@ def upsert_writer(updates: DataFrame, output_dir: str) -> DataStreamWriter:
     """Upsert each batch into the `TripStore` loaded in `output_dir`, and note the updates seen."""
     store = TripStore(updates.sparkSession, output_dir)
 
-    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch)
-        seen_path = posixpath.join(output_dir, SEEN_UPDATES)
-        append_unseen(batch.select("update_id", "trip_id"), seen_path, "update_id")
+        seen_path = posixpath.join(output_dir, SEEN_UPDATES, f"batch={batch_id}")
+        replace_table(batch.select("update_id", "trip_id"), seen_path)
 
     return checkpointed(updates, output_dir, UPSERTS).foreachBatch(apply_batch)
 
@@ -40,7 +42,7 @@ def update_outcomes(original_trips: DataFrame, output_dir: str) -> DataFrame:
     """What became of each updated trip, compared with the trips that the store started from."""
     spark = original_trips.sparkSession
     seen = spark.read.parquet(posixpath.join(output_dir, SEEN_UPDATES))
-    counts = seen.groupBy("trip_id").agg(F.count("*").alias("update_count"))
+    counts = seen.groupBy("trip_id").agg(F.count_distinct("update_id").alias("update_count"))
     before = (
         original_trips.join(counts, "trip_id", "left_semi")
         .groupBy("trip_id")
@@ -75,8 +77,12 @@ def late_split_writer(updates: DataFrame, output_dir: str) -> DataStreamWriter:
     records = records.withColumn("service_date", F.col(DROPOFF_TIME).cast("date"))
 
     def file_batch(batch: DataFrame, _batch_id: int) -> None:
-        for table, belongs in ((ON_TIME_RECORDS, on_time), (LATE_RECORDS, ~on_time)):
-            append_unseen(batch.where(belongs), posixpath.join(output_dir, table), "update_id")
+        parts = {ON_TIME_RECORDS: batch.where(on_time), LATE_RECORDS: batch.where(~on_time)}
+
+        def append_to(table: str) -> None:
+            append_unseen(parts[table], posixpath.join(output_dir, table), "update_id")
+
+        side_by_side(batch.sparkSession, append_to, parts)
 
     return checkpointed(records, output_dir, LATE_SPLIT).foreachBatch(file_batch)
 

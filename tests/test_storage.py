@@ -34,11 +34,19 @@ def test_a_change_touches_only_its_partitions(rows, reopen):
     assert sorted(after.read().collect()) == [(1, "a"), (2, "B"), (4, "D")]
     assert sorted(before.read().collect()) == [(-3, "c"), (1, "a"), (2, "b")]
     assert after.read({"4", "-3"}).collect() == [(4, "D")]
-    assert after.writes["1"] == before.writes["1"]
+    assert after.folders({"1"}) == before.folders({"1"}) != []
     assert after.notes == {"batch_id": 5}
     assert sorted(Path(folder).name for folder in after.superseded_folders()) == ["part=-3", "part=2"]
 
 
+def test_appended_rows_join_their_partition_and_are_replaced_with_it(rows, reopen):
+    reopen().append(rows((1, "a"), (2, "b")))
+    reopen().append(rows((1, "c")))
+    assert sorted(reopen().read({"1"}).collect()) == [(1, "a"), (1, "c")]
+    reopen().replace(rows((1, "d")), {"1"})
+    assert sorted(reopen().read().collect()) == [(1, "d"), (2, "b")]
+
+
 def test_a_failed_change_leaves_the_table_as_it_was(rows, reopen):
     reopen().replace(rows((1, "a")))
     failing = rows((1, "b")).repartition(2).withColumn("value", F.raise_error("lost").cast("string"))

@@ -4,12 +4,13 @@ from datetime import date, datetime
 
 import pytest
 
-from meterline.plans import trip_store
+from meterline.plans import stats_refresh, trip_store
 from meterline.plans.changed_days import open_days, rewrite_changed_days, store_days
 from meterline.plans.stats_refresh import BoroughStatsKeeper
 from meterline.plans.trip_store import TripStore
 from meterline.sources.files import Location
-from tests.support import ZONES, frame_of, trip, update, void
+from meterline.sql import load_sql
+from tests.support import ZONES, assert_same_rows, frame_of, run_sql, trip, update, void
 
 
 @pytest.fixture
@@ -52,13 +53,13 @@ def test_an_older_update_never_overrides_a_newer_one_or_a_void(store, updates_of
         assert store.trips().count() == 79
 
 
-def test_upserts_rewrite_only_their_blocks_until_they_are_folded_in(store, updates_of, monkeypatch):
+def test_upserts_rewrite_nothing_until_they_are_folded_in(store, updates_of, monkeypatch):
     monkeypatch.setattr(trip_store, "UPSERTS_PER_SNAPSHOT", 2)
     before = fares_in(store)
     store.upsert(updates_of(update(1, trip(1, fare_amount=11.0))))
-    first_write = dict(store.recent_changes().writes)
+    first_write = set(store.recent_changes().folders())
     store.upsert(updates_of(update(2, trip(5_000_000, fare_amount=12.0))))
-    assert first_write.items() < store.recent_changes().writes.items()
+    assert first_write < set(store.recent_changes().folders())
     assert store.snapshot.version == 1
 
     store.upsert(updates_of(update(3, trip(3, fare_amount=13.0))))
@@ -91,7 +92,7 @@ def test_only_dates_that_differ_are_rewritten(spark, updates_of, output_dir):
     ]
     table = open_days(spark, output_dir)
     store_days(table, frame_of(spark, "trips", list(on_day.values())), updates_of(*earlier))
-    first_write = table.writes["2024-01-01"]
+    first_write = table.folders()
 
     changes = rewrite_changed_days(table, updates_of(*earlier, *later), date(2024, 3, 1))
     assert {row[0].day: row[1:] for row in changes.collect()} == {
@@ -99,12 +100,18 @@ def test_only_dates_that_differ_are_rewritten(spark, updates_of, output_dir):
         3: (1, 2, 1, 0, 0),
         4: (1, 1, 0, 0, 1),
     }
-    untouched = {day: write == first_write for day, write in table.writes.items()}
+    untouched = {folder.rpartition("=")[2]: folder in first_write for folder in table.folders()}
     assert untouched == {"2024-01-01": True, "2024-01-03": False, "2024-01-04": False}
     assert rewrite_changed_days(table, updates_of(*earlier, *later), date(2024, 3, 1)).isEmpty()
     assert table.version == 2
 
 
+def test_compacting_the_adjustments_changes_no_statistic(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(stats_refresh, "DELIVERIES_PER_COMPACTION", 1)
+    expected = run_sql(awkward_dir, load_sql("plans", "borough_stats_refresh"))
+    assert_same_rows(stats_refresh.borough_stats_refresh(spark, awkward_dir), expected)
+
+
 def test_withdrawn_fares_leave_the_extremes_even_across_a_stop(
     spark, updates_of, output_dir, monkeypatch
 ):
