@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from meterline.operators.cleaning import once_per_trip, read_kept_trips
 from meterline.operators.repeat import repeat_rows
 from meterline.operators.running import with_rank
+from meterline.operators.small import broadcast_if_small
 from meterline.sources.sinks import replace_table
 from meterline.sources.workspace import materialize, output_folder
 
@@ -32,16 +33,16 @@ def sample_by_hour(kept: DataFrame, seed: int = 0) -> DataFrame:
     sizes = {hour: sample_size(count) for hour, count in counts.items()}
     cutoffs = {hour: _safe_cutoff(sizes[hour], count) for hour, count in counts.items()}
 
+    first_draw_is_low = _draw(seed, F.lit(1)) <= _per_hour(cutoffs)
     copies = kept.groupBy("pickup_hour", "trip_id").agg(F.count("*").alias("copies"))
-    has_a_chance = (F.col("copies") > 1) | (_draw(seed, F.lit(1)) <= _per_hour(cutoffs))
-    contenders = materialize(copies.where(has_a_chance), "sample-contenders")
+    contenders = materialize(copies.where(first_draw_is_low | (F.col("copies") > 1)), "contenders")
     draws = repeat_rows(contenders, "copies").withColumn("draw", _draw(seed, F.col("copy")))
     low_draws = draws.where(F.col("draw") <= _per_hour(cutoffs))
     ranked = with_rank(low_draws, ["pickup_hour"], ["draw", "trip_id", "copy"])
-    winners = ranked.where(F.col("rank") <= _per_hour(sizes)).groupBy("trip_id")
+    winners = ranked.where(F.col("rank") <= _per_hour(sizes)).groupBy("pickup_hour", "trip_id")
     picks = materialize(winners.agg(F.count("*").alias("times")), "sample-picks")
 
-    picked = materialize(once_per_trip(kept.join(picks, "trip_id")), "sampled-trips")
+    picked = materialize(_whole_records(kept, picks, first_draw_is_low), "sampled-trips")
     weights = {hour: count / sizes[hour] for hour, count in counts.items()}
     return repeat_rows(picked, "times").select(*kept.columns, _per_hour(weights).alias("weight"))
 
@@ -65,6 +66,18 @@ def sampled_hourly_stats(
     return estimate_hourly_stats(replace_table(sample, path))
 
 
+def _whole_records(kept: DataFrame, picks: DataFrame, first_draw_is_low: Column) -> DataFrame:
+    """Each picked trip once, with the `times` it was picked.
+
+    Nearly all of them can be told by their own first draw while the trips are scanned. Only the
+    rare ones that a later copy won have to be looked up by id.
+    """
+    by_later_copy = picks.where(~first_draw_is_low).selectExpr("trip_id", "true AS by_later_copy")
+    rare = broadcast_if_small(materialize(by_later_copy, "sample-later-picks"))
+    candidates = kept.join(rare, "trip_id", "left").where(first_draw_is_low | F.col("by_later_copy"))
+    return once_per_trip(candidates).join(picks.drop("pickup_hour"), "trip_id")
+
+
 def _draw(seed: int, copy: Column) -> Column:
     """A uniform number from 0 to 1."""
     return F.xxhash64(F.lit(seed), "trip_id", copy.cast("long")) / 2.0**64 + 0.5

@@ -2,14 +2,16 @@
 
 `from_csv` repairs stray and unclosed quotes without saying so, and casts accept `1e3` or padded
 numbers. Intake has to tell damaged lines from sound ones, so these expressions accept only the
-exact forms and give null for anything else.
+exact forms.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive quantifiers keep matching linear, and off the stack, on fields of any length.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^,"]*+'
+# Any well-formed field. Possessive quantifiers keep matching linear, and off the stack.
+ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
 # The only spellings accepted for each kind of value.
 IDENTIFIER = r"[0-9]{1,18}"
@@ -18,20 +20,29 @@ DECIMAL = rf"{INTEGER}(?:\.[0-9]++)?"
 DATE_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 
+def field_of(spelling: str) -> str:
+    """The pattern of a field, quoted or not, that is empty or has the given spelling."""
+    return f'(?:{spelling}|"(?:{spelling})?")?'
+
+
 def without_carriage_return(line: Column) -> Column:
     """The line less one trailing carriage return."""
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
+def has_fields(line: Column, patterns: Sequence[str]) -> Column:
+    """Whether the line consists of exactly these fields."""
+    return line.rlike(rf"\A{','.join(patterns)}\z")
+
+
 def split_fields(line: Column, count: int) -> Column:
     """The line's fields, still quoted, or null unless it has exactly `count` well-formed ones."""
-    well_formed = line.rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{count - 1}}}\z")
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(well_formed, F.when(line.contains('"'), quoted).otherwise(F.split(line, ",")))
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({ANY_FIELD}),"))
+    return F.when(has_fields(line, [ANY_FIELD] * count), fields)
 
 
 def unquote(field: Column) -> Column:
-    """The text of one field from `split_fields`; null if it is empty."""
+    """The text of one well-formed field; null if it is empty."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 

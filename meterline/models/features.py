@@ -5,7 +5,6 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
 from meterline.functions.clock import midnight
 from meterline.functions.measures import PICKUP_TIME, calendar_fields
@@ -14,6 +13,9 @@ from meterline.operators.zones import with_both_zones
 
 HELD_OUT_FROM = date(2024, 3, 11)
 
+# These hash differently in another integer width, and monthly files don't all use the same.
+_CODE_COLUMNS = ("vendorid", "ratecodeid", "passenger_count", "pulocationid", "dolocationid")
+
 # Pulling out and stopping take about as long as this many miles, and long trips use faster roads.
 _OVERHEAD_MILES = 0.3
 _DISTANCE_EXPONENT = 0.8
@@ -27,8 +29,7 @@ def split_by_pickup(kept: DataFrame, held_out_from: date) -> tuple[DataFrame, Da
 
 def with_place_and_time(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Add what follows from the zone ids and the pickup time, which are known before the ride."""
-    codes = [field.name for field in trips.schema if isinstance(field.dataType, IntegralType)]
-    # A code hashes differently in another width, and monthly files don't all use the same.
+    codes = [name for name in trips.columns if name.lower() in _CODE_COLUMNS]
     widened = trips.withColumns({code: F.col(code).cast("long") for code in codes})
     return with_both_zones(widened.withColumns(calendar_fields()), zones)
 

@@ -3,8 +3,13 @@
 A zone's hour is expected to get the city's trips on that weekday, times the city's share for that
 hour of a weekday or weekend day, times the zone's share of the city. That is then corrected by the
 zone's own daily rhythm, as far as the zone has enough trips to show one.
+
+A freak day, such as a festival or a flood of resent records, says little about next week. Its trips
+are weighted down until it counts no more than a busy ordinary day.
 """
 
+import statistics
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,11 +18,15 @@ from pyspark.sql import functions as F
 from meterline.functions.clock import DAY, HOUR, WEEK, floor_to, wall_clock
 from meterline.functions.measures import calendar_fields, pickup_second
 from meterline.operators.cleaning import read_kept_trips
-from meterline.sources.tables import read_table
+from meterline.operators.zones import within_lookup
+from meterline.sources.tables import inline_table, read_table
+from meterline.sources.workspace import materialize
 
 FORECAST_FROM = date(2024, 3, 25)
 HISTORY_WEEKS = 12
 
+# The most that one day counts for, as a multiple of the median day.
+_BUSIEST_ORDINARY_DAY = 1.5
 # Trips added to every total, so that nothing is forecast as impossible.
 _SMOOTHING_TRIPS = 0.5
 # The expected trips at which a zone's own rhythm counts as much as the city's.
@@ -29,32 +38,30 @@ def forecast_week(
 ) -> DataFrame:
     """One row per zone and hour of the week from `first_day`, with actual and predicted pickups.
 
-    Trips are counted once, per zone and hour of the week. The windows run over that grid.
+    Trips are counted once, per zone and hour. The windows run over a grid of zones and 168 hours.
     """
-    grid = _weekly_grid(kept, zones, (first_day - date(1970, 1, 1)).days * DAY, history_weeks)
-    city = grid.withColumns(
+    start = (first_day - date(1970, 1, 1)).days * DAY
+    hours = _hourly_pickups(kept, zones, start - history_weeks * WEEK, start + WEEK)
+    past_days = dict(hours.where(F.col("day") < start).groupBy("day").sum("trips").collect())
+    city = _weekly_grid(hours, zones, start, _day_weights(past_days)).withColumns(
         {
             "city_hour": _sum_over("past_trips", "is_weekend", "pickup_hour") + _SMOOTHING_TRIPS,
             "city_day": _sum_over("past_trips", "day") + _SMOOTHING_TRIPS,
-            "first_seen": F.min("first_seen").over(Window.partitionBy("day")),
         }
     )
     hour_share = F.col("city_hour") / _sum_over("city_hour", "locationid", "day")
     city_trips = _sum_over("city_day", "locationid") / 24
     zone_share = (_sum_over("past_trips", "locationid") + _SMOOTHING_TRIPS) / city_trips
-    history_starts = F.min("first_seen").over(Window.partitionBy("locationid"))
-    weeks_seen = F.coalesce(F.floor((F.col("day") - history_starts) / WEEK), F.lit(history_weeks))
-    typical = city.repartition("locationid").withColumns(
-        {
-            "typical_trips": F.col("city_day") * hour_share * zone_share,
-            "weeks": F.greatest(weeks_seen, F.lit(1)),
-        }
-    )
+    typical_trips = F.col("city_day") * hour_share * zone_share
+    typical = city.repartition("locationid").withColumn("typical_trips", typical_trips)
+
     seen, expected = (
         _sum_over(trips, "locationid", "is_weekend", "pickup_hour") + _RHYTHM_PRIOR_TRIPS
         for trips in ("past_trips", "typical_trips")
     )
-    predicted = F.col("typical_trips") / F.col("weeks") * seen / expected
+    history_starts = min(past_days, default=start - history_weeks * WEEK)
+    weeks_seen = F.greatest(F.floor((F.col("day") - history_starts) / WEEK), F.lit(1))
+    predicted = F.col("typical_trips") / weeks_seen * seen / expected
     return typical.select(
         "locationid", "hour_start", "actual_trips", predicted.alias("predicted_trips")
     )
@@ -68,23 +75,37 @@ def demand_forecast(
     return forecast_week(read_kept_trips(spark, data_dir), zones, first_day)
 
 
-def _weekly_grid(kept: DataFrame, zones: DataFrame, start: int, history_weeks: int) -> DataFrame:
+def _hourly_pickups(kept: DataFrame, zones: DataFrame, start: int, end: int) -> DataFrame:
+    zone = F.col("pulocationid").alias("locationid")
+    pickups = kept.select(zone, floor_to(pickup_second(), HOUR).alias("hour"))
+    in_period = pickups.where(F.col("hour").between(start, end - 1))
+    counts = in_period.groupBy("locationid", "hour").agg(F.count("*").alias("trips"))
+    stored = materialize(within_lookup(counts, zones, "locationid"), "hourly-pickups")
+    return stored.withColumn("day", floor_to(F.col("hour"), DAY))
+
+
+def _day_weights(trips_of_day: Mapping[int, int]) -> dict[int, float]:
+    most = _BUSIEST_ORDINARY_DAY * statistics.median(trips_of_day.values() or [0])
+    return {day: min(1.0, most / trips) for day, trips in trips_of_day.items()}
+
+
+def _weekly_grid(
+    hours: DataFrame, zones: DataFrame, start: int, day_weights: Mapping[int, float]
+) -> DataFrame:
     """Every zone and forecast hour, with its trips and those of the same hour in earlier weeks."""
-    second, hour = F.col("second"), F.col("hour")
-    pickups = kept.select(F.col("pulocationid").alias("locationid"), pickup_second().alias("second"))
-    same_hour_in_forecast = start + floor_to(F.pmod(second - start, F.lit(WEEK)), HOUR)
+    hour = F.col("hour")
+    weights = inline_table(hours.sparkSession, day_weights.items(), "day long, weight double")
     counts = (
-        pickups.where(second.between(start - history_weeks * WEEK, start + WEEK - 1))
-        .groupBy("locationid", same_hour_in_forecast.alias("hour"))
+        hours.join(weights, "day", "left")
+        .groupBy("locationid", (start + F.pmod(hour - start, F.lit(WEEK))).alias("hour"))
         .agg(
-            F.count_if(second < start).alias("past_trips"),
-            F.count_if(second >= start).alias("actual_trips"),
-            floor_to(F.min(F.when(second < start, second)), DAY).alias("first_seen"),
+            F.expr("sum(trips * weight) AS past_trips"),
+            F.sum(F.when(hour >= start, F.col("trips"))).alias("actual_trips"),
         )
     )
-    hours = F.expr(f"sequence({start}L, {start + WEEK - HOUR}L, {HOUR})")
+    week = F.expr(f"sequence({start}L, {start + WEEK - HOUR}L, {HOUR})")
     return (
-        zones.select("locationid", F.explode(hours).alias("hour"))
+        zones.select("locationid", F.explode(week).alias("hour"))
         .join(counts, ["locationid", "hour"], "left")
         .fillna(0, ["past_trips", "actual_trips"])
         .withColumns({"hour_start": wall_clock(hour), "day": floor_to(hour, DAY)})

@@ -24,11 +24,14 @@ def with_measures(trips: DataFrame) -> DataFrame:
     return timed.withColumns({**price_ratios(), **calendar_fields()})
 
 
+def with_time_measures(trips: DataFrame) -> DataFrame:
+    """Add the duration and the calendar fields, which is all that most reports need."""
+    return trips.withColumns({"trip_duration_minutes": duration_minutes(), **calendar_fields()})
+
+
 def kept_trips(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Trips that pass every rule, with their duration and calendar fields: what reports count."""
-    return trips.where(rules.is_kept()).withColumns(
-        {"trip_duration_minutes": duration_minutes(), **calendar_fields()}
-    )
+    return with_time_measures(trips.where(rules.is_kept()))
 
 
 def processed_trips(

@@ -1,0 +1,14 @@
+"""Costly columns that later steps use several times."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_computed_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add new columns that are evaluated once per row, however often later filters name them.
+
+    After `withColumns`, Spark would push such a filter down with a copy of the whole expression
+    for each mention. It can't push one below a generator, here one that yields a single row.
+    """
+    values = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return frame.select("*", F.inline_outer(F.array(values)))

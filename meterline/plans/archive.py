@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions import csv_text
+from meterline.operators.computed import with_computed_once
 from meterline.sources.sinks import replace_tables
 from meterline.sources.tables import read_table
-from meterline.sources.workspace import materialize, output_folder
+from meterline.sources.workspace import output_folder
 
 # The typed fields of a line, in order, each with its spelling and type. A free-text remark follows.
 TYPED_FIELDS = {
@@ -22,47 +23,40 @@ TYPED_FIELDS = {
     "fare_amount": (csv_text.DECIMAL, "double"),
 }
 FIELDS = (*TYPED_FIELDS, "remark")
-_ORIGIN = ("line_id", "file_name", "line_no")
 
 
-def parse_archive_lines(lines: DataFrame) -> DataFrame:
-    """One row per data line. Headers, wherever they stand, and empty lines are skipped.
+def parse_archive_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that can be read, as typed rows, and the others as they are, with a `status`.
 
-    `status` is `bad_shape` without eight well-formed fields, `bad_value` if a field doesn't hold
-    its type, else `ok`. Good lines carry their values and bad ones their `line_text`.
+    That is `bad_shape` without eight well-formed fields, and `bad_value` if a field doesn't hold
+    its type. Headers, wherever they stand, and empty lines are skipped.
     """
-    raw = F.col("line_text")
-    fields = csv_text.split_fields(csv_text.without_carriage_return(raw), len(FIELDS))
-    split = lines.where(~raw.isin("", "\r") & ~raw.startswith(FIELDS[0])).withColumn("parts", fields)
-    texts = split.withColumns(
-        {f"{name}_text": csv_text.unquote(F.col("parts")[i]) for i, name in enumerate(FIELDS)}
-    )
-    typed = texts.withColumnRenamed("remark_text", "remark").withColumns(
-        {
-            name: csv_text.parse_as(F.col(f"{name}_text"), spelling, data_type)
-            for name, (spelling, data_type) in TYPED_FIELDS.items()
-        }
-    )
-    unreadable = reduce(or_, (F.isnull(name) & F.isnotnull(f"{name}_text") for name in TYPED_FIELDS))
-    status = F.when(F.isnull("parts"), "bad_shape").when(unreadable, "bad_value").otherwise("ok")
-    is_ok = F.col("status") == "ok"
-    return typed.withColumn("status", status).select(
-        *_ORIGIN,
-        "status",
-        F.when(~is_ok, raw).alias("line_text"),
-        *[F.when(is_ok, F.col(name)).alias(name) for name in FIELDS],
+    raw, line = F.col("line_text"), F.col("line")
+    data = lines.where(~raw.isin("", "\r") & ~raw.startswith(FIELDS[0]))
+    data = with_computed_once(data, line=csv_text.without_carriage_return(raw))
+
+    # One pattern checks all spellings. Only the last field of such a line can hold a comma.
+    patterns = [csv_text.field_of(spelling) for spelling, _ in TYPED_FIELDS.values()]
+    well_spelled = csv_text.has_fields(line, [*patterns, csv_text.ANY_FIELD])
+    data = with_computed_once(data, parts=F.when(well_spelled, F.split(line, ",", len(FIELDS))))
+    texts = {name: csv_text.unquote(F.col("parts")[i]) for i, name in enumerate(FIELDS)}
+    values = {name: texts[name].try_cast(kind) for name, (_, kind) in TYPED_FIELDS.items()}
+    data = with_computed_once(data, **values, remark=texts["remark"])
+
+    no_such_value = [F.isnull(name) & texts[name].isNotNull() for name in TYPED_FIELDS]
+    is_bad = reduce(or_, no_such_value, F.isnull("parts"))
+    well_formed = csv_text.has_fields(line, [csv_text.ANY_FIELD] * len(FIELDS))
+    status = F.when(well_formed, "bad_value").otherwise("bad_shape").alias("status")
+    return (
+        data.where(~is_bad).select("line_id", *FIELDS),
+        data.where(is_bad).select("line_id", "file_name", "line_no", "line_text", status),
     )
 
 
 def ingest_archive(lines: DataFrame, output_dir: str) -> list[DataFrame]:
-    """Write and return `archive_trips` and `archive_quarantine`. Each line is parsed once."""
-    parsed = materialize(parse_archive_lines(lines), "archive-lines")
-    is_ok = F.col("status") == "ok"
-    return replace_tables(
-        output_dir,
-        archive_trips=parsed.where(is_ok).select("line_id", *FIELDS),
-        archive_quarantine=parsed.where(~is_ok).select(*_ORIGIN, "line_text", "status"),
-    )
+    """Write and return the tables `archive_trips` and `archive_quarantine`."""
+    trips, quarantine = parse_archive_lines(lines)
+    return replace_tables(output_dir, archive_trips=trips, archive_quarantine=quarantine)
 
 
 def archive_csv_ingest(

@@ -17,7 +17,7 @@ from meterline.functions.clock import month_of
 from meterline.functions.measures import pickup_date
 from meterline.functions.rules import DEFAULT_RULES, TripRules
 from meterline.operators.cleaning import processed_trips
-from meterline.sources.sinks import replace_partitions
+from meterline.sources.sinks import append_rows, replace_partitions
 from meterline.sources.tables import inline_table, read_or_empty, read_table
 from meterline.sources.workspace import output_folder
 
@@ -26,7 +26,7 @@ _LOAD_SCHEMA = "file_month date, rows_read long, rows_kept long"
 
 
 class Backfill:
-    """Fills `<output_dir>/trips_by_month` and records each load in `<output_dir>/finished_loads`."""
+    """Fills the table `trips_by_month` and records each load in `finished_loads` beside it."""
 
     def __init__(
         self, trips: DataFrame, zones: DataFrame, output_dir: str, rules: TripRules = DEFAULT_RULES
@@ -63,8 +63,7 @@ class Backfill:
         replace_partitions(rows, self.table_path, "file_month", emptied=nothing_kept)
 
         record = inline_table(self._spark, loads, _LOAD_SCHEMA).coalesce(1)
-        record = record.withColumn("finished_at", F.current_timestamp())
-        record.write.mode("append").parquet(self.loads_path)
+        append_rows(record.withColumn("finished_at", F.current_timestamp()), self.loads_path)
 
     def status(self) -> DataFrame:
         """One row per finished month: what the record says and what the table now holds."""

@@ -1,7 +1,8 @@
 """The batch job: clean the trips, add measures and zones, and publish them with their statistics.
 
-Raw trips are read once and never shuffled. The row counts are taken during that pass, and the three
-statistics tables come from one more pass over six columns of what was written.
+Trips are never shuffled. One pass writes them, and a second over just six columns gives the row
+counts and all three statistics tables. Both passes start from the raw trips, so a later audit that
+compares the tables with each other compares two independent results.
 """
 
 import logging
@@ -9,13 +10,12 @@ import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from meterline.functions.rules import DEFAULT_RULES, TripRules
-from meterline.operators.cleaning import processed_trips
+from meterline.operators.cleaning import processed_trips, with_time_measures
 from meterline.operators.totals import trip_totals
-from meterline.operators.zones import count_unique_zones
+from meterline.operators.zones import count_unique_zones, with_zone
 from meterline.plans.statistics import STATISTICS_COLUMNS, statistics_table
 from meterline.sources.sinks import replace_table, replace_tables
 from meterline.sources.tables import read_trips, read_zones, table_path
@@ -73,28 +73,23 @@ def publish_trips(
     Nothing is written unless the zone ids are unique.
     """
     zones_loaded = count_unique_zones(zones)
-
-    loaded, written = Observation(), Observation()
-    rows = F.count("*").alias("rows")
-    counted = trips.observe(loaded, rows, F.count_if(rules.is_valid()).alias("valid"))
-    processed = processed_trips(counted, zones, rules).observe(written, rows)
+    processed = processed_trips(trips, zones, rules)
     stored = replace_table(processed, posixpath.join(output_dir, PROCESSED_TRIPS))
     on_table_written(PROCESSED_TRIPS)
 
-    keys = [columns[0] for columns in STATISTICS_COLUMNS.values()]
-    with cached(trip_totals(stored, *keys).coalesce(1)) as totals:
-        statistics = {name: statistics_table(name, totals) for name in STATISTICS_COLUMNS}
-        replace_tables(output_dir, **statistics)
-    for name in statistics:
+    with cached(_totals_by_outcome(trips, zones, rules)) as totals:
+        counts = totals.selectExpr(
+            "coalesce(sum(trip_count), 0) AS trips_loaded",
+            "coalesce(sum(trip_count) FILTER (WHERE is_valid), 0) AS valid_trips",
+            "coalesce(sum(trip_count) FILTER (WHERE is_kept), 0) AS kept_trips",
+        ).first()
+        kept = totals.where("is_kept")
+        replace_tables(output_dir, **{n: statistics_table(n, kept) for n in STATISTICS_COLUMNS})
+    for name in STATISTICS_COLUMNS:
         on_table_written(name)
 
-    report = EtlReport(
-        trips_loaded=loaded.get["rows"],
-        zones_loaded=zones_loaded,
-        valid_trips=loaded.get["valid"],
-        kept_trips=written.get["rows"],
-        preview=[row.asDict() for row in stored.select(*PREVIEW_COLUMNS).take(PREVIEW_ROWS)],
-    )
+    preview = [row.asDict() for row in stored.select(*PREVIEW_COLUMNS).take(PREVIEW_ROWS)]
+    report = EtlReport(zones_loaded=zones_loaded, preview=preview, **counts.asDict())
     log.info("finished: %s", report)
     return report
 
@@ -104,3 +99,11 @@ def trip_etl_run(spark: SparkSession, data_dir: str, output_dir: str | None = No
     output_dir = output_folder(spark, output_dir)
     run_etl(spark, table_path(data_dir, "trips"), table_path(data_dir, "zones"), output_dir)
     return spark.read.parquet(posixpath.join(output_dir, PROCESSED_TRIPS))
+
+
+def _totals_by_outcome(trips: DataFrame, zones: DataFrame, rules: TripRules) -> DataFrame:
+    """All rows, totalled by the cleaning steps they pass and the keys of the statistics tables."""
+    outcomes = {"is_valid": rules.is_valid(), "is_kept": rules.is_kept()}
+    judged = with_zone(with_time_measures(trips), zones, "pickup").withColumns(outcomes)
+    keys = [columns[0] for columns in STATISTICS_COLUMNS.values()]
+    return trip_totals(judged, *outcomes, *keys).coalesce(1)

@@ -57,7 +57,8 @@ class BoroughStatsKeeper:
         newest = delivery.withColumn("weight", counts.cast("int")).selectExpr(
             *_COUNTED, "weight", "update_id", "false AS is_opening"
         )
-        replaced = self._opening_trips.read().join(delivery, "trip_id", "left_semi")
+        updated_ids = delivery.select("trip_id").distinct()
+        replaced = self._opening_trips.read().join(updated_ids, "trip_id", "left_semi")
         opening = replaced.selectExpr(
             "*", "-1 AS weight", "NULL AS update_id", "true AS is_opening"
         )

@@ -43,6 +43,12 @@ def replace_partitions(
         replace_table(no_rows, posixpath.join(path, f"{partition_by}={value}"))
 
 
+def append_rows(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Add rows to a table, which is created if it is absent."""
+    writer = frame.write.mode("append").option("maxRecordsPerFile", DEFAULT_ROWS_PER_FILE)
+    writer.parquet(path, partitionBy=partition_by)
+
+
 def clustered_by(frame: DataFrame, column: str) -> DataFrame:
     """Gather each value's rows for a partitioned write, which then makes few files per folder.
 

@@ -44,6 +44,14 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     return spark.read.schema(schema).parquet(*paths)
 
 
+def partition_folders(
+    spark: SparkSession, path: str, column: str, values: Iterable[str]
+) -> list[str]:
+    """The folders that a partitioned table has for these values. Its other folders aren't listed."""
+    wanted = {f"{column}={value}" for value in values}
+    return [posixpath.join(path, name) for name in Location(spark, path).names() if name in wanted]
+
+
 def read_trips(spark: SparkSession, path: str) -> DataFrame:
     """Trips from Parquet. The seven columns in use must be there; others pass through."""
     return _read_with_columns(spark, path, NEEDED_TRIP_COLUMNS)

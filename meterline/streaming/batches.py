@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterline.operators.first_rows import first_row_per
-from meterline.sources.files import Location
-from meterline.sources.sinks import clustered_by
+from meterline.sources.sinks import append_rows, clustered_by
+from meterline.sources.tables import partition_folders
 from meterline.sources.versioned import VersionedTable
 from meterline.sources.workspace import cached
 
+MAX_BROADCAST_IDS = 500_000
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -43,19 +45,23 @@ def merge_into(
     return merge_batch
 
 
-def append_unseen(batch: DataFrame, path: str, id_column: str) -> None:
+def append_unseen(batch: DataFrame, path: str, id_column: str, month_column: str) -> None:
     """Append one row for each id that the Parquet table at `path` doesn't hold yet.
 
-    The table is its own memory, so this holds across restarts and half-finished appends. Only its
-    id column is read, and only row groups that overlap the batch's range of ids.
+    The table is its own memory, so this holds across restarts and half-finished appends. It has a
+    folder per value of `month_column`, which copies share. A batch therefore reads only the ids of
+    its own months, however long the history grows.
     """
-    spark = batch.sparkSession
+    spark, ids = batch.sparkSession, F.col(id_column)
+    rows, lowest, highest, months = batch.agg(
+        F.count("*"), F.min(ids), F.max(ids), F.collect_set(F.col(month_column).cast("string"))
+    ).first()
     unseen = first_row_per(batch, [id_column])
-    if Location(spark, path).exists():
-        lowest, highest = batch.agg(F.min(id_column), F.max(id_column)).first()
-        if lowest is None:
-            return
-        stored = spark.read.schema(batch.select(id_column).schema).parquet(path)
-        seen = stored.where(F.col(id_column).between(lowest, highest))
+    if folders := partition_folders(spark, path, month_column, months):
+        stored = spark.read.schema(batch.select(ids).schema).parquet(*folders)
+        seen = stored.where(ids.between(lowest, highest))
+        if rows <= MAX_BROADCAST_IDS:
+            # The stored ids are sifted where they lie, and only the matches are shuffled.
+            seen = seen.join(F.broadcast(batch.select(ids)), id_column, "left_semi")
         unseen = unseen.join(seen, id_column, "left_anti").select(batch.columns)
-    unseen.write.mode("append").parquet(path)
+    append_rows(unseen, path, month_column)

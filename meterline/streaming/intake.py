@@ -9,7 +9,7 @@ from meterline.functions.rules import DEFAULT_RULES, TripRules
 from meterline.operators.cleaning import MEASURE_COLUMNS, processed_trips
 from meterline.operators.zones import ZONE_NAME_COLUMNS
 from meterline.sources.schemas import NEEDED_TRIP_COLUMNS
-from meterline.sources.tables import read_table
+from meterline.sources.tables import read_or_empty, read_table
 from meterline.sources.workspace import output_folder
 from meterline.streaming.arrivals import catch_up, replay_trips
 from meterline.streaming.batches import append_unseen, checkpointed
@@ -30,7 +30,7 @@ def unique_trips_writer(trips: DataFrame, output_dir: str) -> DataStreamWriter:
     """Append each raw trip the first time its id is seen, however much later a copy comes."""
 
     def store_batch(batch: DataFrame, _batch_id: int) -> None:
-        append_unseen(batch, posixpath.join(output_dir, UNIQUE_TRIPS), "trip_id")
+        append_unseen(batch, posixpath.join(output_dir, UNIQUE_TRIPS), "trip_id", "file_month")
 
     return checkpointed(trips, output_dir, UNIQUE_TRIPS).foreachBatch(store_batch)
 
@@ -53,5 +53,5 @@ def stream_resend_filter(
     output_dir = output_folder(spark, output_dir)
     trips = replay_trips(spark, data_dir, output_dir, UNIQUE_TRIPS)
     catch_up(unique_trips_writer(trips, output_dir))
-    stored = spark.read.parquet(posixpath.join(output_dir, UNIQUE_TRIPS))
+    stored = read_or_empty(spark, posixpath.join(output_dir, UNIQUE_TRIPS), trips.schema)
     return stored.select("trip_id", *NEEDED_TRIP_COLUMNS, "file_month")

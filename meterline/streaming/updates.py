@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from meterline.functions.clock import DAY, HOUR, epoch_second, floor_to
+from meterline.functions.clock import DAY, HOUR, epoch_second, floor_to, month_of
 from meterline.functions.measures import DROPOFF_TIME, dropoff_second
 from meterline.plans.trip_store import TripStore
 from meterline.session import side_by_side
 from meterline.sources.sinks import replace_table
-from meterline.sources.tables import read_table
-from meterline.sources.workspace import output_folder
+from meterline.sources.tables import read_or_empty, read_table
+from meterline.sources.workspace import materialize, output_folder
 from meterline.streaming.arrivals import catch_up, replay_updates
 from meterline.streaming.batches import append_unseen, checkpointed
 
@@ -42,7 +42,8 @@ def update_outcomes(original_trips: DataFrame, output_dir: str) -> DataFrame:
     """What became of each updated trip, compared with the trips that the store started from."""
     spark = original_trips.sparkSession
     seen = spark.read.parquet(posixpath.join(output_dir, SEEN_UPDATES))
-    counts = seen.groupBy("trip_id").agg(F.count_distinct("update_id").alias("update_count"))
+    per_trip = seen.groupBy("trip_id").agg(F.count_distinct("update_id").alias("update_count"))
+    counts = materialize(per_trip, "update-counts")
     before = (
         original_trips.join(counts, "trip_id", "left_semi")
         .groupBy("trip_id")
@@ -73,14 +74,19 @@ def late_split_writer(updates: DataFrame, output_dir: str) -> DataStreamWriter:
     """
     closes_at = floor_to(dropoff_second(), DAY) + CLOSES_AFTER_SECONDS
     on_time = (epoch_second("received_at") < closes_at).eqNullSafe(True)
-    records = updates.where(~F.col("is_void"))
-    records = records.withColumn("service_date", F.col(DROPOFF_TIME).cast("date"))
+    records = updates.where(~F.col("is_void")).withColumns(
+        {
+            "service_date": F.col(DROPOFF_TIME).cast("date"),
+            "received_month": month_of(F.col("received_at")),
+        }
+    )
 
     def file_batch(batch: DataFrame, _batch_id: int) -> None:
         parts = {ON_TIME_RECORDS: batch.where(on_time), LATE_RECORDS: batch.where(~on_time)}
 
         def append_to(table: str) -> None:
-            append_unseen(parts[table], posixpath.join(output_dir, table), "update_id")
+            path = posixpath.join(output_dir, table)
+            append_unseen(parts[table], path, "update_id", "received_month")
 
         side_by_side(batch.sparkSession, append_to, parts)
 
@@ -90,12 +96,14 @@ def late_split_writer(updates: DataFrame, output_dir: str) -> DataStreamWriter:
 def lateness_by_date(spark: SparkSession, output_dir: str) -> DataFrame:
     """On-time and late records per service date, from the two stored tables."""
     is_late = F.col("is_late")
+    schema = "service_date date, trip_id long, received_at timestamp_ntz"
     on_time, late = (
-        spark.read.parquet(posixpath.join(output_dir, table)).withColumn("is_late", F.lit(flag))
-        for table, flag in ((ON_TIME_RECORDS, False), (LATE_RECORDS, True))
+        read_or_empty(spark, posixpath.join(output_dir, table), schema)
+        for table in (ON_TIME_RECORDS, LATE_RECORDS)
     )
     return (
-        on_time.unionByName(late)
+        on_time.withColumn("is_late", F.lit(False))
+        .unionByName(late.withColumn("is_late", F.lit(True)), allowMissingColumns=True)
         .groupBy("service_date")
         .agg(
             F.count_if(~is_late).alias("on_time_records"),

@@ -81,6 +81,7 @@ def test_durations_are_no_worse_than_the_mean_of_hour_and_miles(spark, data_dir)
 def test_tip_probabilities_are_no_worse_than_the_share_of_vendor_and_borough(spark, data_dir):
     result = tips.tip_prediction(spark, data_dir)
     rows = beside_baseline(result, ask(data_dir, CARD_TRIPS), "tipped", ["vendorid", "pickup_borough"])
+    assert dict(result.dtypes)["tipped"] == "int"
     assert rows.tip_probability.between(0, 1).all()
     error, baseline = (sum((rows[p] - rows.tipped) ** 2) for p in ("tip_probability", "baseline"))
     assert error <= 1.02 * baseline
@@ -118,7 +119,7 @@ def poisson_deviance(actual: pd.Series, predicted: pd.Series) -> float:
     return 2 * (actual * np.log(actual.clip(lower=1) / predicted) - actual + predicted).sum()
 
 
-def test_the_forecast_is_no_worse_than_zone_share_times_hour_share(spark, data_dir):
+def assert_forecast_beats_zone_share_times_hour_share(spark, data_dir: str) -> None:
     start = datetime(2024, 3, 25)
     trips = ask(data_dir, "FROM kept WHERE pickup_zone_id IS NOT NULL")
     history = trips[trips.tpep_pickup_datetime.between(start - timedelta(84), start, "left")]
@@ -138,8 +139,25 @@ def test_the_forecast_is_no_worse_than_zone_share_times_hour_share(spark, data_d
     assert poisson_deviance(actual, forecast.predicted_trips) <= 1.02 * poisson_deviance(actual, baseline)
 
 
+def records_in(data_dir: str) -> dict[str, list[dict]]:
+    return {n: pq.read_table(table_path(data_dir, n)).to_pylist() for n in ("trips", "zones")}
+
+
+def test_the_forecast_is_no_worse_than_zone_share_times_hour_share(spark, data_dir):
+    assert_forecast_beats_zone_share_times_hour_share(spark, data_dir)
+
+
+def test_a_day_with_a_third_of_all_trips_doesnt_distort_the_forecast(spark, sample_dir, make_data):
+    tables = records_in(sample_dir)
+    for record in tables["trips"][::3]:
+        if pickup := record["tpep_pickup_datetime"]:
+            festival = pickup.replace(year=2024, month=2, day=14)
+            record.update(trip(record["trip_id"], festival, pulocationid=record["pulocationid"]))
+    assert_forecast_beats_zone_share_times_hour_share(spark, make_data(**tables))
+
+
 def test_the_forecast_doesnt_see_its_own_week(spark, tiny_dir, make_data):
-    tables = {n: pq.read_table(table_path(tiny_dir, n)).to_pylist() for n in ("trips", "zones")}
+    tables = records_in(tiny_dir)
     start = datetime(2024, 3, 25)
     tables["trips"] = [t for t in tables["trips"] if (t["tpep_pickup_datetime"] or start) < start]
     blind, sighted = demand_forecast(spark, make_data(**tables)), demand_forecast(spark, tiny_dir)
