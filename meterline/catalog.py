@@ -33,12 +33,15 @@ from meterline.plans import (
     zone_lookup,
 )
 from meterline.quality import (
+    bounds,
     charges,
+    corrections,
     drift,
     duplicates,
     fare_outliers,
     funnel,
     lineage,
+    net_revenue,
     profile,
     refunds,
     rejects,
@@ -76,6 +79,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         lineage.borough_stats_lineage,
         drift.monthly_drift,
         fare_outliers.route_fare_outliers,
+        net_revenue.revenue_bridge,
+        bounds.rule_bound_sweep,
+        corrections.corrected_fields,
         boroughs.top_boroughs,
         prices.payment_type_stats,
         dashboard.dashboard_cube,

@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, fields
 from datetime import date
 
@@ -16,6 +16,7 @@ from meterline.errors import InputError, MeterlineError
 from meterline.functions.rules import TripRules
 from meterline.plans.backfill import Backfill
 from meterline.plans.input_checks import batch_job_inputs, check_inputs
+from meterline.plans.monthly_files import import_monthly_files
 from meterline.plans.output_checks import audit_report
 from meterline.plans.scheduled import RETRIES, RETRY_DELAY_SECONDS, ScheduledJob
 from meterline.plans.trip_store import TripStore
@@ -45,6 +46,7 @@ _LOCATIONS = {
     "zones": "the zone lookup, as Parquet or as a .csv file with a header",
     "output": "the folder that holds the job's tables",
     "data": "a folder with one <table>.parquet per input table",
+    "files": "a folder of published monthly files, named like trips_2024-01.parquet",
     "landing": "the folder in which Parquet files arrive",
     "updates": "late, corrected and voided records as Parquet",
     "result": "where to store the returned rows as Parquet",
@@ -68,6 +70,12 @@ def verify(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(audit_report(spark, options.output, strict=True))
 
 
+def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """import published monthly files into the trips of a data folder"""
+    trips = import_monthly_files(spark, options.files, options.data)
+    _show(trips.groupBy("file_month").count().orderBy("file_month"))
+
+
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """load the monthly files that aren't loaded yet, or reload some"""
     trips, zones = read_trips(spark, options.trips), read_zones(spark, options.zones)
@@ -111,8 +119,11 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
 def job(spark: SparkSession, options: argparse.Namespace) -> None:
     """run any job on a data folder and show its first rows"""
     chosen = JOBS[options.name]
-    writes_tables = "output_dir" in inspect.signature(chosen).parameters
-    result = chosen(spark, options.data, *([options.output] if writes_tables else []))
+    parameters = inspect.signature(chosen).parameters
+    settings = dict(_job_setting(parameters, text) for text in options.set)
+    if "output_dir" in parameters:
+        settings["output_dir"] = options.output
+    result = chosen(spark, options.data, **settings)
     _show(replace_table(result, options.result) if options.result else result)
 
 
@@ -137,6 +148,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(check, ["trips", "zones"])
     add(verify, ["output"])
+    add(ingest, ["files", "data"])
 
     command = add(backfill, ["trips", "zones", "output"])
     command.add_argument("--reload", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-01")
@@ -152,6 +164,9 @@ def build_parser() -> argparse.ArgumentParser:
     command = add(job, ["data"], ["output", "result"])
     purposes = (f"{name}: {inspect.getdoc(JOBS[name]).splitlines()[0]}" for name in JOBS)
     command.add_argument("name", choices=JOBS, metavar="name", help="\n".join(purposes))
+    command.add_argument(
+        "--set", nargs="+", default=[], metavar="NAME=VALUE", help="such as first_day=2024-04-01"
+    )
     return parser
 
 
@@ -174,7 +189,19 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _add_rule_options(command: argparse.ArgumentParser) -> None:
     for bound in fields(TripRules):
         flag = f"--{bound.name.replace('_', '-')}"
-        command.add_argument(flag, type=bound.type, default=bound.default, help="default %(default)s")
+        command.add_argument(flag, type=bound.type, default=bound.default, help="(%(default)s)")
+
+
+def _job_setting(parameters: Mapping[str, inspect.Parameter], text: str) -> tuple[str, object]:
+    """One `NAME=VALUE`, read as the type of the job's parameter of that name."""
+    readers = {date: date.fromisoformat, int: int}
+    settable = {n: readers[p.annotation] for n, p in parameters.items() if p.annotation in readers}
+    name, _, value = text.partition("=")
+    try:
+        return name, settable[name](value)
+    except (KeyError, ValueError):
+        known = ", ".join(settable) or "nothing"
+        raise InputError(f"can't use {text}; this job lets you set {known}") from None
 
 
 def _rules(options: argparse.Namespace) -> TripRules:

@@ -13,11 +13,20 @@ from pyspark.sql import functions as F
 # Any well-formed field. Possessive quantifiers keep matching linear, and off the stack.
 ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
-# The only spellings accepted for each kind of value.
+# The days that every year has, and the years that also have a 29th of February.
+_DAY_OF_YEAR = (
+    "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])"
+    "|(?:0[13-9]|1[0-2])-(?:29|30)"
+    "|(?:0[13578]|1[02])-31"
+)
+_LEAP_YEAR = "[0-9]{2}(?:0[48]|[2468][048]|[13579][26])|(?:[02468][048]|[13579][26])00"
+
+# The only spellings accepted for each kind of value. A text that matches can always be cast.
 IDENTIFIER = r"[0-9]{1,18}"
 INTEGER = rf"-?{IDENTIFIER}"
 DECIMAL = rf"{INTEGER}(?:\.[0-9]++)?"
-DATE_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+DATE = rf"(?!0000)(?:[0-9]{{4}}-(?:{_DAY_OF_YEAR})|(?:{_LEAP_YEAR})-02-29)"
+DATE_TIME = rf"{DATE} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
 def field_of(spelling: str) -> str:
@@ -31,13 +40,14 @@ def without_carriage_return(line: Column) -> Column:
 
 
 def has_fields(line: Column, patterns: Sequence[str]) -> Column:
-    """Whether the line consists of exactly these fields."""
-    return line.rlike(rf"\A{','.join(patterns)}\z")
+    """Whether the line, less one trailing carriage return, consists of exactly these fields."""
+    return line.rlike(rf"\A{','.join(patterns)}\r?\z")
 
 
 def split_fields(line: Column, count: int) -> Column:
     """The line's fields, still quoted, or null unless it has exactly `count` well-formed ones."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({ANY_FIELD}),"))
+    terminated = F.concat(without_carriage_return(line), F.lit(","))
+    fields = F.regexp_extract_all(terminated, F.lit(f"({ANY_FIELD}),"))
     return F.when(has_fields(line, [ANY_FIELD] * count), fields)
 
 
@@ -48,5 +58,5 @@ def unquote(field: Column) -> Column:
 
 
 def parse_as(text: Column, spelling: str, data_type: str) -> Column:
-    """The typed value, or null unless the whole text has that spelling and is a real value."""
+    """The typed value, or null unless the whole text has that spelling."""
     return F.when(text.rlike(rf"\A{spelling}\z"), text.try_cast(data_type))

@@ -17,6 +17,15 @@ RULE_COLUMNS = {
     "fare_per_mile": ("fare_amount", "trip_distance"),
 }
 
+# The field of `TripRules` that bounds each rule.
+BOUND_OF_RULE = {
+    "distance": "max_distance",
+    "fare": "max_fare",
+    "passengers": "max_passengers",
+    "duration": "max_minutes",
+    "fare_per_mile": "max_fare_per_mile",
+}
+
 
 @dataclass(frozen=True)
 class TripRules:

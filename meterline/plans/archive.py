@@ -1,13 +1,9 @@
 """Older trip files, kept as CSV text, turned into a table that the batch job accepts."""
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions import csv_text
-from meterline.operators.computed import with_computed_once
 from meterline.sources.sinks import replace_tables
 from meterline.sources.tables import read_table
 from meterline.sources.workspace import output_folder
@@ -31,25 +27,15 @@ def parse_archive_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     That is `bad_shape` without eight well-formed fields, and `bad_value` if a field doesn't hold
     its type. Headers, wherever they stand, and empty lines are skipped.
     """
-    raw, line = F.col("line_text"), F.col("line")
-    data = lines.where(~raw.isin("", "\r") & ~raw.startswith(FIELDS[0]))
-    data = with_computed_once(data, line=csv_text.without_carriage_return(raw))
-
-    # One pattern checks all spellings. Only the last field of such a line can hold a comma.
-    patterns = [csv_text.field_of(spelling) for spelling, _ in TYPED_FIELDS.values()]
-    well_spelled = csv_text.has_fields(line, [*patterns, csv_text.ANY_FIELD])
-    data = with_computed_once(data, parts=F.when(well_spelled, F.split(line, ",", len(FIELDS))))
-    texts = {name: csv_text.unquote(F.col("parts")[i]) for i, name in enumerate(FIELDS)}
-    values = {name: texts[name].try_cast(kind) for name, (_, kind) in TYPED_FIELDS.items()}
-    data = with_computed_once(data, **values, remark=texts["remark"])
-
-    no_such_value = [F.isnull(name) & texts[name].isNotNull() for name in TYPED_FIELDS]
-    is_bad = reduce(or_, no_such_value, F.isnull("parts"))
+    line = F.col("line_text")
+    data = lines.where(~line.isin("", "\r") & ~line.startswith(FIELDS[0]))
     well_formed = csv_text.has_fields(line, [csv_text.ANY_FIELD] * len(FIELDS))
     status = F.when(well_formed, "bad_value").otherwise("bad_shape").alias("status")
+    typed_fields = [csv_text.field_of(spelling) for spelling, _ in TYPED_FIELDS.values()]
+    readable = csv_text.has_fields(line, [*typed_fields, csv_text.ANY_FIELD])
     return (
-        data.where(~is_bad).select("line_id", *FIELDS),
-        data.where(is_bad).select("line_id", "file_name", "line_no", "line_text", status),
+        data.where(readable).select("line_id", *_values(line)),
+        data.where(~readable).select("line_id", "file_name", "line_no", line, status),
     )
 
 
@@ -67,3 +53,14 @@ def archive_csv_ingest(
     trips, quarantine = ingest_archive(lines, output_folder(spark, output_dir))
     accepted = trips.select("line_id", F.lit("ok").alias("status"), *FIELDS)
     return accepted.unionByName(quarantine.select("line_id", "status"), allowMissingColumns=True)
+
+
+def _values(readable_line: Column) -> list[Column]:
+    """Only the remark can hold a comma, so the first commas are exactly the separators."""
+    fields = F.split(readable_line, ",", len(FIELDS))
+    typed = [
+        csv_text.unquote(fields[index]).try_cast(data_type).alias(name)
+        for index, (name, (_, data_type)) in enumerate(TYPED_FIELDS.items())
+    ]
+    remark = csv_text.unquote(csv_text.without_carriage_return(fields[len(typed)]))
+    return [*typed, remark.alias("remark")]

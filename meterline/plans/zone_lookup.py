@@ -16,13 +16,15 @@ from meterline.sources.workspace import materialize, output_folder
 log = logging.getLogger(__name__)
 
 _DETAILS = ZONE_COLUMNS[1:]
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def check_zone_header(lines: DataFrame, strict: bool = False) -> bool:
     """Whether line 1 names the four columns in order, in any case. If not, warn or raise."""
     first = lines.where(F.col("line_no") == 1).select("line_text", _fields()).first()
     text, names = first or (None, None)
-    if tuple((name or "").lstrip("﻿").lower() for name in names or ()) == ZONE_COLUMNS:
+    found = tuple((name or "").lstrip(_BYTE_ORDER_MARK).lower() for name in names or ())
+    if found == ZONE_COLUMNS:
         return True
     problem = f"the zone lookup should start with {','.join(ZONE_COLUMNS)}, not {text!r}"
     if strict:
@@ -100,5 +102,5 @@ def zone_lookup_upsert(
 
 
 def _fields() -> Column:
-    line = csv_text.without_carriage_return(F.col("line_text"))
-    return F.transform(csv_text.split_fields(line, len(ZONE_COLUMNS)), csv_text.unquote)
+    quoted = csv_text.split_fields(F.col("line_text"), len(ZONE_COLUMNS))
+    return F.transform(quoted, csv_text.unquote)

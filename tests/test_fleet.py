@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from meterline.network import fleet
-from meterline.network.dispatch import Cells, Dispatch
+from meterline.network.dispatch import Cells, most_handovers
 from meterline.network.paths import fastest_zone_paths
 from meterline.operators import repeat, running
 from tests.support import ask, trip
@@ -71,7 +71,7 @@ def test_dispatch_hands_over_as_many_cabs_as_possible(seed):
     )
     possible = freed.time[:, None] + travel[np.ix_(freed.zone, wanted.zone)] <= wanted.time
 
-    giver, taker, cabs = Dispatch(freed, wanted, travel).solve().T
+    giver, taker, cabs = most_handovers(freed, wanted, travel).T
     assert possible[giver, taker].all() and (cabs > 0).all()
     assert (np.bincount(giver, cabs, 40) <= freed.count).all()
     assert (np.bincount(taker, cabs, 40) <= wanted.count).all()

@@ -1,7 +1,9 @@
 """Rounding, wall-clock arithmetic and the bounds of the cleaning rules."""
 
+import itertools
 import math
-from datetime import datetime, timedelta
+import re
+from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Context, Decimal
 
 import pytest
@@ -9,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from meterline.functions import csv_text
 from meterline.functions.clock import epoch_second, wall_clock
 from meterline.functions.measures import calendar_fields
 from meterline.functions.money import round_to_cents
@@ -107,3 +110,16 @@ def test_measures_of_known_trips(spark):
         (120.0, 5.0, 0.08, 1, 1, 1),
         (None, 5.0, None, None, None, 0),
     ]
+
+
+def test_the_date_pattern_accepts_exactly_the_dates_that_exist():
+    def exists(year, month, day):
+        try:
+            return bool(date(year, month, day))
+        except ValueError:
+            return False
+
+    whole_years = itertools.product([0, 2023, 2024], range(14), range(33))
+    for year, month, day in [*whole_years, *((year, 2, 29) for year in range(10_000))]:
+        matches = re.fullmatch(csv_text.DATE, f"{year:04d}-{month:02d}-{day:02d}")
+        assert bool(matches) == exists(year, month, day), (year, month, day)
