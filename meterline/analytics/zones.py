@@ -27,9 +27,9 @@ def rank_zones(kept: DataFrame, zones: DataFrame) -> DataFrame:
             F.max_by("pickup_hour", busiest_then_earliest).alias("peak_hour"),
         )
     )
-    all_zones = zones.join(per_zone, "locationid", "left").fillna(0, ["trip_count", "total_revenue"])
+    all_zones = zones.join(per_zone, "locationid", "left")
     borough = Window.partitionBy("borough")
-    return all_zones.select(
+    return all_zones.fillna(0, ["trip_count", "total_revenue"]).select(
         "locationid",
         "borough",
         "zone",

@@ -74,7 +74,8 @@ def _whole_records(kept: DataFrame, picks: DataFrame, first_draw_is_low: Column)
     """
     by_later_copy = picks.where(~first_draw_is_low).selectExpr("trip_id", "true AS by_later_copy")
     rare = broadcast_if_small(materialize(by_later_copy, "sample-later-picks"))
-    candidates = kept.join(rare, "trip_id", "left").where(first_draw_is_low | F.col("by_later_copy"))
+    marked = kept.join(rare, "trip_id", "left")
+    candidates = marked.where(first_draw_is_low | F.col("by_later_copy"))
     return once_per_trip(candidates).join(picks.drop("pickup_hour"), "trip_id")
 
 

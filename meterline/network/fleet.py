@@ -53,7 +53,7 @@ def plan_fleet(
     needed = kept.select("trip_id", PICKUP_TIME, DROPOFF_TIME, *ROUTE)
     trips = materialize(once_per_trip(needed), "fleet-trips")
     trips = trips.withColumn("day", floor_to(pickup_second(), DAY))
-    travel = materialize(within_lookup(travel.select(*PAIR, "best_seconds"), zones, *PAIR), "travel")
+    travel = materialize(within_lookup(travel, zones, *PAIR), "travel")
 
     allowance = F.when(F.col("is_pickup"), 0).otherwise(slot_seconds - 1)
     ends = within_lookup(trip_ends(trips, "trip_id", "day"), zones, "locationid")
@@ -91,7 +91,9 @@ def _solve_days(cells: DataFrame, travel: DataFrame) -> DataFrame:
     days = cells.repartition(4 * context.defaultParallelism, "day").groupBy("day")
     if travel.count() <= MAX_BROADCAST_PAIRS:
         shared = context.broadcast(travel.toArrow().to_pandas())
-        return days.applyInPandas(lambda day: dispatch.plan_day(day, shared.value), _HANDOVER_SCHEMA)
+        return days.applyInPandas(
+            lambda day: dispatch.plan_day(day, shared.value), _HANDOVER_SCHEMA
+        )
     origins = cells.selectExpr("day", "locationid AS from_zone").distinct()
     travel_per_day = materialize(origins.join(travel, "from_zone"), "daily-travel").groupBy("day")
     return days.cogroup(travel_per_day).applyInPandas(dispatch.plan_day, _HANDOVER_SCHEMA)

@@ -48,7 +48,7 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _solve_scores(flows: DataFrame, ids: list[int], damping: float) -> DataFrame:
     """All jumps land evenly, so the scores are proportional to the x with x = 1 + damping P'x."""
-    origin, target, trips = (column.to_numpy() for column in flows.select(*ROUTE, "trips").toArrow())
+    origin, target, trips = map(np.asarray, flows.select(*ROUTE, "trips").toArrow())
     moves = np.zeros((len(ids), len(ids)))
     moves[np.searchsorted(ids, origin), np.searchsorted(ids, target)] = trips
     moves /= np.maximum(moves.sum(axis=1, keepdims=True), 1)

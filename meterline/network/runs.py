@@ -39,7 +39,7 @@ def link_trips(kept: DataFrame, max_idle: int = MAX_IDLE_SECONDS) -> DataFrame:
 
 
 def chain_trips(kept: DataFrame, max_idle: int = MAX_IDLE_SECONDS) -> DataFrame:
-    """One row per trip, with its successor, its chain, its position there and the chain's length."""
+    """One row per trip, with its successor, its chain, its position and the chain's length."""
     links = materialize(link_trips(kept, max_idle), "trip-links")
     traced = trace_chains(links)
     per_chain = traced.groupBy("chain_id").agg(F.max("chain_position").alias("chain_length"))

@@ -43,7 +43,7 @@ def trace_chains(links: DataFrame) -> DataFrame:
 
 
 def with_chain(trips: DataFrame, traced: DataFrame) -> DataFrame:
-    """Add the result of `trace_chains` to all trips. Those it doesn't list start their own chain."""
+    """Add the result of `trace_chains` to all trips. Those it doesn't list start a chain."""
     return trips.join(traced, "trip_id", "left").withColumns(
         {
             "chain_id": F.coalesce("chain_id", "trip_id"),

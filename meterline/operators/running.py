@@ -45,7 +45,9 @@ def with_running_totals(
     so_far = _rows_so_far(["_part"], order)
     return (
         sliced.join(offsets, "_part")
-        .withColumns({f"{w}_so_far": F.col(f"_before_{w}") + F.sum(w).over(so_far) for w in weights})
+        .withColumns(
+            {f"{w}_so_far": F.col(f"_before_{w}") + F.sum(w).over(so_far) for w in weights}
+        )
         .drop("_part", "_slice", *[f"_before_{w}" for w in weights])
     )
 

@@ -8,7 +8,7 @@ from meterline.functions.measures import dropoff_second, pickup_second
 
 
 def trip_ends(kept: DataFrame, *carried: str) -> DataFrame:
-    """Each trip as two events, `(is_pickup, locationid, second)`. Ends without a zone are left out."""
+    """Each end of a trip that has a zone id, as an event `(is_pickup, locationid, second)`."""
     pickup = (F.lit(True), F.col("pulocationid"), pickup_second())
     dropoff = (F.lit(False), F.col("dolocationid"), dropoff_second())
     ends = F.stack(F.lit(2), *pickup, *dropoff).alias("is_pickup", "locationid", "second")

@@ -26,7 +26,8 @@ def trip_totals(kept: DataFrame, *keys: str | Column) -> DataFrame:
 def combined_totals() -> list[Column]:
     """The aggregates that combine rows of `trip_totals` into one."""
     sums = ("trip_count", "total_revenue", "total_miles", "total_minutes")
-    return [*summed(*sums), F.expr("min(min_fare) AS min_fare"), F.expr("max(max_fare) AS max_fare")]
+    extremes = F.expr("min(min_fare) AS min_fare"), F.expr("max(max_fare) AS max_fare")
+    return [*summed(*sums), *extremes]
 
 
 def summed(*columns: str) -> list[Column]:

@@ -47,7 +47,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
 def partition_folders(
     spark: SparkSession, path: str, column: str, values: Iterable[str]
 ) -> list[str]:
-    """The folders that a partitioned table has for these values. Its other folders aren't listed."""
+    """The folders that a partitioned table has for these values, found without entering any."""
     wanted = {f"{column}={value}" for value in values}
     return [posixpath.join(path, name) for name in Location(spark, path).names() if name in wanted]
 

@@ -8,7 +8,7 @@ from importlib.resources import files
 
 
 def load_sql(package: str, name: str) -> str:
-    """A self-contained statement over the input tables, such as `load_sql("plans", "hourly_stats")`."""
+    """A whole statement over the input tables, such as `load_sql("plans", "hourly_stats")`."""
     return with_shared_views(files("meterline").joinpath(package, "sql", f"{name}.sql").read_text())
 
 

@@ -1,4 +1,4 @@
-"""A data folder made up for the tests: crowded with ties, and full of deliberately broken values."""
+"""A data folder made up for the tests: full of ties and of deliberately broken values."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -142,7 +142,9 @@ def _trips(rng: random.Random) -> list[dict]:
     for ride in rng.choices(trips[:120], k=500):
         fare = ride["fare_amount"] and ride["fare_amount"] * rng.choice([1, -1])
         party = rng.choice([1, None])
-        trips.append(ride | {"trip_id": next(new_ids), "fare_amount": fare, "passenger_count": party})
+        trips.append(
+            ride | {"trip_id": next(new_ids), "fare_amount": fare, "passenger_count": party}
+        )
     for leg in range(300):
         start = datetime(2024, 1, 30, 12) + timedelta(seconds=600 * leg)
         trips.append(trip(next(new_ids), start, 500, pulocationid=77, dolocationid=77))
@@ -159,7 +161,9 @@ def _updates(rng: random.Random, trips: list[dict]) -> list[dict]:
     for update_id in range(-3, 600):
         original = rng.choice(known)
         trip_id = rng.choice([original["trip_id"], 2**40 + rng.randrange(100)])
-        closing = rng.choice([datetime(2024, 2, 1, 2), datetime(2024, 3, 11, 2), datetime(2024, 3, 25)])
+        closing = rng.choice(
+            [datetime(2024, 2, 1, 2), datetime(2024, 3, 11, 2), datetime(2024, 3, 25)]
+        )
         received_at = closing + timedelta(seconds=rng.choice([0, -0.000001, 3600]))
         record = rng.choice([None, original, original | {"extra": 0.5}, _random_trip(rng, trip_id)])
         make, subject = (update, record) if record else (void, trip_id)

@@ -1,4 +1,4 @@
-"""Building small data folders, and comparing results. All records here are made up for the tests."""
+"""Building small data folders, and comparing results. All records are made up for the tests."""
 
 import math
 from datetime import date, datetime, timedelta

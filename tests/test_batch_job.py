@@ -39,7 +39,9 @@ def assert_output_of_one_clean_run(spark, data_dir, output_dir):
         assert_same_rows(spark.read.parquet(f"{output_dir}/{table}"), expected)
 
 
-def test_the_job_runs_on_a_csv_lookup_and_reports_its_counts(spark, awkward_dir, tmp_path, output_dir):
+def test_the_job_runs_on_a_csv_lookup_and_reports_its_counts(
+    spark, awkward_dir, tmp_path, output_dir
+):
     zones_path = write_zone_csv(tmp_path / "zones.csv", ZONES)
     report = run_etl(spark, table_path(awkward_dir, "trips"), zones_path, output_dir)
 
@@ -60,7 +62,9 @@ def test_seven_columns_in_any_case_are_enough(spark, make_data, tmp_path, output
     assert (row.PULocationID, row.Note, row.pickup_borough) == (1, "as is", "Harbour")
 
 
-def test_a_repeated_zone_id_is_named_before_anything_is_written(spark, tiny_dir, tmp_path, output_dir):
+def test_a_repeated_zone_id_is_named_before_anything_is_written(
+    spark, tiny_dir, tmp_path, output_dir
+):
     zones_path = write_zone_csv(tmp_path / "zones.csv", [*ZONES, ZONES[6]])
     with pytest.raises(InputError, match="ids: 7$"):
         run_etl(spark, table_path(tiny_dir, "trips"), zones_path, output_dir)
@@ -90,14 +94,16 @@ def test_statistics_are_single_sorted_files_that_replace_earlier_ones(
 
 def test_input_findings_dont_hide_each_other(spark, awkward_dir):
     found = {(row[0], row[1]): row[2:] for row in input_check(spark, awkward_dir).collect()}
-    rows, nulls = ask(awkward_dir, "SELECT count(*), count(*) - count(fare_amount) FROM trips").iloc[0]
+    counts = ask(awkward_dir, "SELECT count(*), count(*) - count(fare_amount) FROM trips")
+    rows, nulls = counts.iloc[0]
     assert len(found) == 24
     assert found["trips", "fare_amount"] == ("ok", rows, nulls)
     assert found["zones", "borough"] == ("ok", len(ZONES), 1)
     assert found["outer_trips", "tpep_pickup_datetime"] == ("missing_column", 300, None)
     assert found["outer_trips", "passenger_count"] == ("wrong_type", 300, None)
     assert found["outer_trips", "fare_amount"][0] == "ok"
-    assert {found["absent", name] for name in NEEDED_TRIP_COLUMNS} == {("missing_input", None, None)}
+    for name in NEEDED_TRIP_COLUMNS:
+        assert found["absent", name] == ("missing_input", None, None)
 
 
 def test_strict_input_check_lists_every_finding(spark, tiny_dir, tmp_path):
@@ -129,7 +135,9 @@ def test_the_run_report_describes_what_is_stored(spark, data_dir, output_dir):
         assert table[1:] == (rows, kept, True, len(files), sum(f.stat().st_size for f in files))
 
 
-def test_a_retry_repairs_a_run_that_stopped_over_older_output(spark, tiny_dir, awkward_dir, output_dir):
+def test_a_retry_repairs_a_run_that_stopped_over_older_output(
+    spark, tiny_dir, awkward_dir, output_dir
+):
     ScheduledJob(*inputs_in(tiny_dir), output_dir).run(spark, retries=0)
     stops = ["hourly_stats", "processed_trips"]
 

@@ -52,7 +52,8 @@ def test_sample_means_are_within_six_standard_errors(spark, data_dir):
         trips = hours[row.pickup_hour]
         size = min(len(trips), max(200, math.ceil(len(trips) / 100)))
         assert (row.trip_count, row.sample_size) == (len(trips), size)
-        for mean, values in ((row.avg_fare, trips.fare_amount), (row.avg_distance, trips.trip_distance)):
+        estimates = (row.avg_fare, trips.fare_amount), (row.avg_distance, trips.trip_distance)
+        for mean, values in estimates:
             error = 0 if size == len(trips) else 6 * values.std(ddof=0) / math.sqrt(size)
             assert mean == pytest.approx(values.mean(), abs=error + 1e-9)
 

@@ -92,14 +92,17 @@ def test_a_reload_replaces_only_its_own_months_even_with_nothing(backfill_of):
 
 
 def test_archive_lines_go_to_the_batch_job_or_the_quarantine(spark, awkward_dir, output_dir):
-    lines = {row.line_id: row for row in archive_csv_ingest(spark, awkward_dir, output_dir).collect()}
+    ingested = archive_csv_ingest(spark, awkward_dir, output_dir)
+    lines = {row.line_id: row for row in ingested.collect()}
     expected = {n: status for n, status in enumerate(ARCHIVE_LINES.values(), 1) if status}
     assert {n: row.status for n, row in lines.items()} == expected
     assert lines[2][4:] == (-1, 7.0, 0, 0, -10.2, ' a "quoted", remark ')
     assert lines[3].remark == 'é",' * 20_000
 
     quarantine = spark.read.parquet(f"{output_dir}/archive_quarantine")
-    bad_lines = {text: status for text, status in ARCHIVE_LINES.items() if status not in ("ok", None)}
+    bad_lines = {
+        text: status for text, status in ARCHIVE_LINES.items() if status not in ("ok", None)
+    }
     assert dict(quarantine.select("line_text", "status").collect()) == bad_lines
     assert {"file_name", "line_no"} <= set(quarantine.columns)
 

@@ -30,9 +30,13 @@ def test_tariffs_equal_a_least_squares_fit(spark, data_dir):
     assert fitted.keys() == {name for name, rows in boroughs if len(rows) >= 30}
     for name, row in fitted.items():
         rows = boroughs.get_group(name)
-        inputs = np.column_stack([np.ones(len(rows)), rows.trip_distance, rows.trip_duration_minutes])
+        inputs = np.column_stack(
+            [np.ones(len(rows)), rows.trip_distance, rows.trip_duration_minutes]
+        )
         prices, (squares,), *_ = np.linalg.lstsq(inputs, rows.fare_amount)
-        assert row[1:] == pytest.approx((len(rows), *prices, np.sqrt(squares / len(rows))), rel=1e-8)
+        assert row[1:] == pytest.approx(
+            (len(rows), *prices, np.sqrt(squares / len(rows))), rel=1e-8
+        )
 
 
 def test_a_tariff_is_null_unless_miles_and_minutes_can_be_told_apart(spark, make_data):
@@ -80,7 +84,9 @@ def test_durations_are_no_worse_than_the_mean_of_hour_and_miles(spark, data_dir)
 
 def test_tip_probabilities_are_no_worse_than_the_share_of_vendor_and_borough(spark, data_dir):
     result = tips.tip_prediction(spark, data_dir)
-    rows = beside_baseline(result, ask(data_dir, CARD_TRIPS), "tipped", ["vendorid", "pickup_borough"])
+    rows = beside_baseline(
+        result, ask(data_dir, CARD_TRIPS), "tipped", ["vendorid", "pickup_borough"]
+    )
     assert dict(result.dtypes)["tipped"] == "int"
     assert rows.tip_probability.between(0, 1).all()
     error, baseline = (sum((rows[p] - rows.tipped) ** 2) for p in ("tip_probability", "baseline"))
@@ -90,7 +96,12 @@ def test_tip_probabilities_are_no_worse_than_the_share_of_vendor_and_borough(spa
 PREDICTORS = [
     (quotes.upfront_fare_prediction, quotes.predict_fares, "fare_model", []),
     (quotes.duration_prediction, quotes.predict_durations, "duration_model", ["trip_distance"]),
-    (tips.tip_prediction, tips.predict_tips, "tip_model", ["vendorid", "passenger_count", "fare_amount"]),
+    (
+        tips.tip_prediction,
+        tips.predict_tips,
+        "tip_model",
+        ["vendorid", "passenger_count", "fare_amount"],
+    ),
 ]
 
 
@@ -126,7 +137,8 @@ def assert_forecast_beats_zone_share_times_hour_share(spark, data_dir: str) -> N
     forecast = demand_forecast(spark, data_dir).toArrow().to_pandas()
     hours = pd.date_range(start, periods=168, freq="h")
     grid = pd.MultiIndex.from_product([ask(data_dir, "FROM zones").locationid, hours])
-    counts = trips.groupby(["pickup_zone_id", trips.tpep_pickup_datetime.dt.floor("h")]).size().to_dict()
+    cells = trips.groupby(["pickup_zone_id", trips.tpep_pickup_datetime.dt.floor("h")])
+    counts = cells.size().to_dict()
     assert sorted(forecast.iloc[:, :3].itertuples(index=False)) == sorted(
         (*cell, counts.get(cell, 0)) for cell in grid
     )
@@ -135,8 +147,8 @@ def assert_forecast_beats_zone_share_times_hour_share(spark, data_dir: str) -> N
     at_hour = forecast.hour_start.dt.hour.map(history.pickup_hour.value_counts()).fillna(0)
     baseline = (in_zone + 1) * (at_hour + 1) / (84 * (len(history) + 24))
     assert forecast.predicted_trips.between(0, np.inf, inclusive="neither").all()
-    actual = forecast.actual_trips
-    assert poisson_deviance(actual, forecast.predicted_trips) <= 1.02 * poisson_deviance(actual, baseline)
+    actual, predicted = forecast.actual_trips, forecast.predicted_trips
+    assert poisson_deviance(actual, predicted) <= 1.02 * poisson_deviance(actual, baseline)
 
 
 def records_in(data_dir: str) -> dict[str, list[dict]]:
@@ -182,7 +194,9 @@ def test_every_zone_is_nearest_to_its_own_cluster(spark, data_dir):
 
 
 @pytest.mark.parametrize(("rhythms", "clusters"), [(1, 1), (3, 3), (5, 4)])
-def test_there_are_fewer_clusters_only_if_fewer_profiles_differ(spark, make_data, rhythms, clusters):
+def test_there_are_fewer_clusters_only_if_fewer_profiles_differ(
+    spark, make_data, rhythms, clusters
+):
     trips = [trip(z, datetime(2024, 1, 8, z % rhythms), pulocationid=z) for z in range(12)] * 20
     found = zone_profile_clusters(spark, make_data(trips=trips)).collect()
     assert len({row.cluster_id for row in found}) == clusters

@@ -15,7 +15,8 @@ from tests.support import ask, assert_same_rows, trip
 LINKS = """
 SELECT pulocationid, dolocationid,
     list_sort(list(dropoff_second - pickup_second))[(count(*) + 1) // 2]
-FROM kept WHERE pulocationid <> dolocationid GROUP BY pulocationid, dolocationid HAVING count(*) >= 3
+FROM kept WHERE pulocationid <> dolocationid
+GROUP BY pulocationid, dolocationid HAVING count(*) >= 3
 """
 
 
@@ -107,7 +108,9 @@ def test_no_move_or_merge_improves_the_communities(spark, data_dir):
 
 
 @pytest.mark.parametrize("matrix_limit", [1000, 0])
-def test_service_areas_that_cut_across_boroughs_are_found(spark, make_data, monkeypatch, matrix_limit):
+def test_service_areas_that_cut_across_boroughs_are_found(
+    spark, make_data, monkeypatch, matrix_limit
+):
     monkeypatch.setattr(communities, "MAX_ZONES_IN_MATRIX", matrix_limit)
     rng = random.Random(5)
     routes = [rng.sample(area, 2) for area in ([1, 4, 7], [2, 5, 8], [3, 6, 9]) for _ in range(100)]

@@ -41,7 +41,9 @@ def test_sliced_running_totals_equal_a_plain_window(spark, monkeypatch):
         ("analytics", "route_travel_times"),
     ],
 )
-def test_jobs_stay_exact_when_their_groups_are_sliced(spark, awkward_dir, monkeypatch, package, name):
+def test_jobs_stay_exact_when_their_groups_are_sliced(
+    spark, awkward_dir, monkeypatch, package, name
+):
     monkeypatch.setattr(running, "MAX_WINDOW_ROWS", 3)
     assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(awkward_dir, load_sql(package, name)))
 

@@ -36,7 +36,8 @@ def test_a_change_touches_only_its_partitions(rows, reopen):
     assert after.read({"4", "-3"}).collect() == [(4, "D")]
     assert after.folders({"1"}) == before.folders({"1"}) != []
     assert after.notes == {"batch_id": 5}
-    assert sorted(Path(folder).name for folder in after.superseded_folders()) == ["part=-3", "part=2"]
+    superseded = [Path(folder).name for folder in after.superseded_folders()]
+    assert sorted(superseded) == ["part=-3", "part=2"]
 
 
 def test_appended_rows_join_their_partition_and_are_replaced_with_it(rows, reopen):
@@ -49,7 +50,9 @@ def test_appended_rows_join_their_partition_and_are_replaced_with_it(rows, reope
 
 def test_a_failed_change_leaves_the_table_as_it_was(rows, reopen):
     reopen().replace(rows((1, "a")))
-    failing = rows((1, "b")).repartition(2).withColumn("value", F.raise_error("lost").cast("string"))
+    failing = rows((1, "b")).repartition(2).withColumn(
+        "value", F.raise_error("lost").cast("string")
+    )
     with pytest.raises(Exception, match="lost"):
         reopen().replace(failing)
     with pytest.raises(ValueError, match="outside"):

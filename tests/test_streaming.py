@@ -67,7 +67,9 @@ def expected(awkward_dir):
 
 
 def test_processed_trips_survive_a_restart(spark, trip_feed, zones, output_dir, expected):
-    trip_feed.run_with_restart(lambda s: intake.processed_trips_writer(s, zones, output_dir), output_dir)
+    trip_feed.run_with_restart(
+        lambda s: intake.processed_trips_writer(s, zones, output_dir), output_dir
+    )
     stored = spark.read.parquet(f"{output_dir}/{intake.PROCESSED_TRIPS}")
     assert_same_rows(stored, expected("trip_etl_run", "plans"))
 
@@ -79,7 +81,9 @@ def test_seen_trips_are_remembered_across_a_restart(spark, trip_feed, awkward_di
 
 
 def test_running_statistics_survive_a_restart(spark, trip_feed, zones, output_dir, expected):
-    trip_feed.run_with_restart(lambda s: monitors.running_stats_writer(s, zones, output_dir), output_dir)
+    trip_feed.run_with_restart(
+        lambda s: monitors.running_stats_writer(s, zones, output_dir), output_dir
+    )
     stored = spark.read.parquet(f"{output_dir}/{monitors.RUNNING_STATS}")
     assert_same_rows(stored, expected("stream_running_stats"))
 
@@ -91,14 +95,20 @@ def test_quality_alerts_survive_a_restart(spark, trip_feed, output_dir, expected
 
 
 def test_ten_minute_demand_survives_a_restart(spark, trip_feed, output_dir, expected):
-    trip_feed.run_with_restart(lambda s: windows.ten_minute_demand_writer(s, output_dir), output_dir)
+    trip_feed.run_with_restart(
+        lambda s: windows.ten_minute_demand_writer(s, output_dir), output_dir
+    )
     stored = windows.read_ten_minute_demand(spark, output_dir)
     assert_same_rows(stored, expected("stream_ten_minute_demand"))
 
 
 def test_the_trailing_hour_survives_a_restart(spark, trip_feed, zones, output_dir, expected):
-    trip_feed.run_with_restart(lambda s: windows.trailing_hour_writer(s, zones, output_dir), output_dir)
-    assert_same_rows(windows.read_trailing_hour(spark, output_dir), expected("stream_trailing_hour"))
+    trip_feed.run_with_restart(
+        lambda s: windows.trailing_hour_writer(s, zones, output_dir), output_dir
+    )
+    assert_same_rows(
+        windows.read_trailing_hour(spark, output_dir), expected("stream_trailing_hour")
+    )
 
 
 def test_busy_spells_survive_a_restart(spark, trip_feed, output_dir, expected):
@@ -133,13 +143,17 @@ def test_late_rows_raise_an_alert_and_clear_it(spark, trip_feed, output_dir):
 
 def test_a_replay_delivers_the_whole_table_in_several_batches(spark, tiny_dir, tmp_path):
     stream = replay(spark, table_path(tiny_dir, "trips"), TRIP_SCHEMA, str(tmp_path / "pieces"))
-    writer = stream.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "progress"))
+    writer = stream.writeStream.format("noop").option(
+        "checkpointLocation", str(tmp_path / "progress")
+    )
     sizes = [progress.numInputRows for progress in catch_up(writer).recentProgress]
     assert len(sizes) >= 3
     assert sum(sizes) == read_table(spark, tiny_dir, "trips").count()
 
 
-def test_replaying_into_the_same_folder_again_adds_nothing(spark, awkward_dir, output_dir, expected):
+def test_replaying_into_the_same_folder_again_adds_nothing(
+    spark, awkward_dir, output_dir, expected
+):
     for _ in range(2):
         demand = windows.stream_ten_minute_demand(spark, awkward_dir, output_dir)
     assert_same_rows(demand, expected("stream_ten_minute_demand"))

@@ -47,7 +47,9 @@ def stop_at_publication(monkeypatch, table_name: str) -> None:
 def test_an_older_update_never_overrides_a_newer_one_or_a_void(store, updates_of, first, second):
     first(store, updates_of(update(5, trip(1, fare_amount=15.0)), void(6, 2), void(7, 500), void(8, 3)))
     for _ in range(2):
-        second(store, updates_of(*(update(n, trip(t)) for n, t in [(1, 1), (2, 2), (3, 500), (9, 3)])))
+        second(
+            store, updates_of(*(update(n, trip(t)) for n, t in [(1, 1), (2, 2), (3, 500), (9, 3)]))
+        )
         fares = fares_in(store)
         assert [fares.get(trip_id) for trip_id in (1, 2, 500, 3)] == [15.0, None, None, 10.0]
         assert store.trips().count() == 79
