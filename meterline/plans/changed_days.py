@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from meterline.functions.clock import midnight
 from meterline.functions.measures import pickup_date
 from meterline.functions.rules import DEFAULT_RULES
+from meterline.operators.keys import KeySet
 from meterline.operators.updates import apply_updates, newest_versions
 from meterline.sources.sinks import clustered_by
 from meterline.sources.tables import read_table
@@ -37,13 +38,14 @@ def rewrite_changed_days(table: VersionedTable, updates: DataFrame, since: date)
     newly_won = newest_versions(updates).where(F.col("received_at") >= midnight(since))
     winners = materialize(newly_won, "winning-updates")
     incoming = _kept_with_date(winners.where(~F.col("is_void"))).select(table.schema.names)
-    outgoing = table.read().join(winners, "trip_id", "left_semi")
+    updated = KeySet(winners, "trip_id")
+    outgoing = updated.matches_in(table.read())
     changes = materialize(_differences_per_date(outgoing, incoming), "changed-days")
 
     days = table.partitions_of(changes)
     before = table.read(days)
     if days:
-        unchanged = before.join(winners, "trip_id", "left_anti").select(before.columns)
+        unchanged = updated.others_in(before)
         replacements = incoming.join(changes, "pickup_date", "left_semi")
         # The stored rows are read date by date, so only the replacements need gathering.
         table.replace(unchanged.unionByName(clustered_by(replacements, "pickup_date")), days)

@@ -16,6 +16,7 @@ from meterline.functions.measures import DURATION_MINUTES
 from meterline.functions.rules import DEFAULT_RULES
 from meterline.operators.cleaning import once_per_trip
 from meterline.operators.first_rows import first_row_per
+from meterline.operators.keys import KeySet
 from meterline.operators.totals import summed
 from meterline.operators.zones import with_zone
 from meterline.sources.sinks import replace_table
@@ -57,8 +58,7 @@ class BoroughStatsKeeper:
         newest = delivery.withColumn("weight", counts.cast("int")).selectExpr(
             *_COUNTED, "weight", "update_id", "false AS is_opening"
         )
-        updated_ids = delivery.select("trip_id").distinct()
-        replaced = self._opening_trips.read().join(updated_ids, "trip_id", "left_semi")
+        replaced = KeySet(delivery, "trip_id").matches_in(self._opening_trips.read())
         opening = replaced.selectExpr(
             "*", "-1 AS weight", "NULL AS update_id", "true AS is_opening"
         )

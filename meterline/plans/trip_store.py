@@ -1,18 +1,20 @@
 """The stored trip table: one raw record per trip, kept current as updates come in.
 
-Large deliveries are merged into a new snapshot. Small, frequent ones would spend their time copying
-unchanged trips, so they are added to a table of recent changes that is laid over the snapshot on
-reading, and folded into it from time to time.
+Trips are stored by file month, and a merge rewrites only the months that its updates touch. Small,
+frequent deliveries would still spend their time copying unchanged trips. They are added to a table
+of recent changes that is laid over the snapshot on reading, and folded into it from time to time.
 """
 
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterline.operators.first_rows import first_row_per
+from meterline.operators.keys import KeySet
 from meterline.operators.updates import apply_updates, as_versions, newest_versions, overlay
 from meterline.sources.tables import read_table
 from meterline.sources.versioned import VersionedTable
-from meterline.sources.workspace import output_folder
+from meterline.sources.workspace import materialize, output_folder
 
 # A day of ten-minute batches.
 UPSERTS_PER_SNAPSHOT = 144
@@ -24,7 +26,7 @@ class TripStore:
     def __init__(self, spark: SparkSession, output_dir: str):
         self._spark = spark
         self._root = posixpath.join(output_dir, "trip_store")
-        self.snapshot = VersionedTable(spark, posixpath.join(self._root, "snapshot"))
+        self.snapshot = VersionedTable(spark, posixpath.join(self._root, "snapshot"), "file_month")
 
     def recent_changes(self) -> VersionedTable:
         """Each snapshot has its own, so publishing a snapshot also retires the old changes."""
@@ -34,7 +36,7 @@ class TripStore:
     def load(self, trips: DataFrame, updates: DataFrame | None = None) -> None:
         """Start over from these trips, once per id, with any updates applied in the same pass."""
         if updates is None:
-            self.snapshot.replace(newest_versions(as_versions(trips)))
+            self.snapshot.replace(as_versions(first_row_per(trips, ["file_month", "trip_id"])))
         else:
             self.snapshot.replace(apply_updates(trips, updates))
 
@@ -44,7 +46,11 @@ class TripStore:
         recent = self.recent_changes()
         if recent.exists:
             changes = changes.unionByName(recent.read())
-        self.snapshot.replace(overlay(self.snapshot.read(), newest_versions(changes)))
+        changes = materialize(newest_versions(changes), "trip-changes")
+        # An update can move a trip to another month, so its old month has to be looked up.
+        replaced = KeySet(changes, "trip_id").matches_in(self.snapshot.read())
+        months = self.snapshot.partitions_of(replaced.unionByName(changes))
+        self.snapshot.replace(overlay(self.snapshot.read(months), changes), months)
 
     def upsert(self, updates: DataFrame) -> None:
         """Apply a small delivery. Most of the time this reads nothing but the delivery."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.functions.measures import DROPOFF_TIME, PICKUP_TIME
+from meterline.operators.keys import KeySet
 from meterline.operators.zones import ROUTE
 from meterline.sources.sinks import replace_table
 from meterline.sources.tables import read_table
@@ -23,9 +24,9 @@ def one_record_per_ride(trips: DataFrame) -> DataFrame:
     """
     hashed = trips.withColumn("ride_hash", F.xxhash64(*RIDE_COLUMNS))
     repeated = hashed.groupBy("ride_hash").count().where("count > 1").select("ride_hash")
-    shared = materialize(repeated, "shared-ride-hashes")
-    single = hashed.join(shared, "ride_hash", "left_anti").drop("ride_hash")
-    suspects = hashed.join(shared, "ride_hash", "left_semi").drop("ride_hash")
+    shared = KeySet(materialize(repeated, "shared-ride-hashes"), "ride_hash")
+    single = shared.others_in(hashed).drop("ride_hash")
+    suspects = shared.matches_in(hashed).drop("ride_hash")
     return single.selectExpr("*", "1L AS row_count", "1L AS id_count").union(_collapse(suspects))
 
 

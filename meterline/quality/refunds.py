@@ -10,6 +10,7 @@ from meterline.functions.measures import DROPOFF_TIME, PICKUP_TIME
 from meterline.functions.money import is_finite
 from meterline.functions.rules import DEFAULT_RULES, TripRules
 from meterline.operators.cleaning import once_per_trip
+from meterline.operators.keys import KeySet
 from meterline.operators.running import with_rank
 from meterline.operators.zones import ROUTE
 from meterline.sources.tables import read_table
@@ -36,10 +37,12 @@ def match_refunds(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFra
             }
         )
         .select("trip_id", *MATCH_COLUMNS, "is_refund", "is_kept")
+        .withColumn("match_hash", F.xxhash64(*MATCH_COLUMNS))
     )
     refunds = materialize(records.where(is_refund), "refunds")
-    refunded = materialize(refunds.select(MATCH_COLUMNS).distinct(), "refunded-rides")
-    charges = records.where(~is_refund).join(refunded, MATCH_COLUMNS, "left_semi")
+    # The hash only narrows the charges down. Whether two records fit is decided on their values.
+    could_fit = records.where(~is_refund).dropna(subset=MATCH_COLUMNS)
+    charges = KeySet(refunds, "match_hash").matches_in(could_fit)
 
     sides = once_per_trip(refunds.unionByName(charges))
     pairs = with_rank(sides, [*MATCH_COLUMNS, "is_refund"], ["trip_id"]).groupBy(

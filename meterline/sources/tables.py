@@ -14,6 +14,7 @@ from meterline.sources.files import Location
 from meterline.sources.schemas import NEEDED_TRIP_COLUMNS, NEEDED_ZONE_COLUMNS
 
 _CSV_SUFFIXES = (".csv", ".csv.gz")
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
@@ -44,12 +45,18 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
     return spark.read.schema(schema).parquet(*paths)
 
 
-def partition_folders(
-    spark: SparkSession, path: str, column: str, values: Iterable[str]
-) -> list[str]:
-    """The folders that a partitioned table has for these values, found without entering any."""
-    wanted = {f"{column}={value}" for value in values}
-    return [posixpath.join(path, name) for name in Location(spark, path).names() if name in wanted]
+def partition_names(frame: DataFrame, column: str) -> set[str]:
+    """The values of a partition column of integers or dates, as Spark spells them in paths."""
+    names = frame.select(column).distinct().select(F.col(column).cast("string"))
+    return {name or _NULL_PARTITION for (name,) in names.collect()}
+
+
+def partition_folders(frame: DataFrame, path: str, column: str) -> list[str]:
+    """Those folders of the partitioned table at `path` that the frame's rows would be added to."""
+    stored = set(Location(frame.sparkSession, path).names())
+    if stored:
+        stored &= {f"{column}={name}" for name in partition_names(frame, column)}
+    return [posixpath.join(path, name) for name in sorted(stored)]
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:

@@ -16,19 +16,19 @@ import uuid
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meterline.errors import InputError, OutputBusyError
 from meterline.sources.files import Location
 from meterline.sources.sinks import DEFAULT_ROWS_PER_FILE
+from meterline.sources.tables import partition_names
 
 
 class VersionedTable:
     """The newest version of a table when it was opened, plus changes made through this object.
 
-    The partition column, if there is one, holds integers or dates, never null. Partitions are named
-    by their value as text. A table has one writer at a time.
+    The partition column, if there is one, holds integers or dates. Partitions are named by their
+    value as text. A table has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, partition_column: str | None = None):
@@ -77,9 +77,7 @@ class VersionedTable:
 
     def partitions_of(self, frame: DataFrame) -> set[str]:
         """The partitions that the frame's rows belong in."""
-        values = frame.select(self.partition_column).distinct()
-        names = values.select(F.col(self.partition_column).cast("string"))
-        return {row[0] for row in names.collect()}
+        return partition_names(frame, self.partition_column)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Later changes don't affect the frame."""

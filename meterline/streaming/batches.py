@@ -4,17 +4,15 @@ import posixpath
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterline.operators.first_rows import first_row_per
+from meterline.operators.keys import KeySet
 from meterline.sources.sinks import append_rows, clustered_by
 from meterline.sources.tables import partition_folders
 from meterline.sources.versioned import VersionedTable
 from meterline.sources.workspace import cached
 
-MAX_BROADCAST_IDS = 500_000
-
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -52,16 +50,10 @@ def append_unseen(batch: DataFrame, path: str, id_column: str, month_column: str
     folder per value of `month_column`, which copies share. A batch therefore reads only the ids of
     its own months, however long the history grows.
     """
-    spark, ids = batch.sparkSession, F.col(id_column)
-    rows, lowest, highest, months = batch.agg(
-        F.count("*"), F.min(ids), F.max(ids), F.collect_set(F.col(month_column).cast("string"))
-    ).first()
-    unseen = first_row_per(batch, [id_column])
-    if folders := partition_folders(spark, path, month_column, months):
-        stored = spark.read.schema(batch.select(ids).schema).parquet(*folders)
-        seen = stored.where(ids.between(lowest, highest))
-        if rows <= MAX_BROADCAST_IDS:
-            # The stored ids are sifted where they lie, and only the matches are shuffled.
-            seen = seen.join(F.broadcast(batch.select(ids)), id_column, "left_semi")
-        unseen = unseen.join(seen, id_column, "left_anti").select(batch.columns)
+    spark = batch.sparkSession
+    unseen = first_row_per(batch, [month_column, id_column])
+    if folders := partition_folders(batch, path, month_column):
+        stored = spark.read.schema(batch.schema).option("basePath", path).parquet(*folders)
+        seen = KeySet(batch, id_column).matches_in(stored.select(month_column, id_column))
+        unseen = unseen.join(seen, seen.columns, "left_anti").select(batch.columns)
     append_rows(unseen, path, month_column)

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meterline.functions.clock import DAY, HOUR, epoch_second, floor_to, month_of
 from meterline.functions.measures import DROPOFF_TIME, dropoff_second
+from meterline.operators.keys import KeySet
 from meterline.plans.trip_store import TripStore
 from meterline.session import side_by_side
 from meterline.sources.sinks import replace_table
 from meterline.sources.tables import read_or_empty, read_table
-from meterline.sources.workspace import materialize, output_folder
+from meterline.sources.workspace import output_folder
 from meterline.streaming.arrivals import catch_up, replay_updates
 from meterline.streaming.batches import append_unseen, checkpointed
 
@@ -42,10 +43,10 @@ def update_outcomes(original_trips: DataFrame, output_dir: str) -> DataFrame:
     """What became of each updated trip, compared with the trips that the store started from."""
     spark = original_trips.sparkSession
     seen = spark.read.parquet(posixpath.join(output_dir, SEEN_UPDATES))
-    per_trip = seen.groupBy("trip_id").agg(F.count_distinct("update_id").alias("update_count"))
-    counts = materialize(per_trip, "update-counts")
+    counts = seen.groupBy("trip_id").agg(F.count_distinct("update_id").alias("update_count"))
     before = (
-        original_trips.join(counts, "trip_id", "left_semi")
+        KeySet(seen, "trip_id")
+        .matches_in(original_trips)
         .groupBy("trip_id")
         .agg(F.first("fare_amount").alias("old_fare"), F.lit(True).alias("was_known"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from meterline.catalog import JOBS
-from meterline.operators import repeat, running
+from meterline.operators import keys, repeat, running
 from meterline.operators.chains import trace_chains
 from meterline.operators.small import broadcast_if_small
 from meterline.sources.tables import inline_table, read_table
@@ -48,6 +48,28 @@ def test_jobs_stay_exact_when_their_groups_are_sliced(
     assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(awkward_dir, load_sql(package, name)))
 
 
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize(
+    ("package", "name"),
+    [
+        ("quality", "refund_matching"),
+        ("quality", "duplicate_rides"),
+        ("plans", "changed_days_rewrite"),
+        ("streaming", "stream_resend_filter"),
+    ],
+)
+def test_jobs_stay_exact_with_too_many_keys_to_broadcast(spark, awkward_dir, package, name):
+    assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(awkward_dir, load_sql(package, name)))
+
+
 def test_rows_repeat_exactly_across_chunks(spark, monkeypatch):
     monkeypatch.setattr(repeat, "COPIES_PER_CHUNK", 10)
     counts = [0, 1, 10, 11, 20, 35]

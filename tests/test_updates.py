@@ -45,7 +45,8 @@ def stop_at_publication(monkeypatch, table_name: str) -> None:
 @pytest.mark.parametrize("first", [TripStore.merge, TripStore.upsert])
 @pytest.mark.parametrize("second", [TripStore.merge, TripStore.upsert])
 def test_an_older_update_never_overrides_a_newer_one_or_a_void(store, updates_of, first, second):
-    first(store, updates_of(update(5, trip(1, fare_amount=15.0)), void(6, 2), void(7, 500), void(8, 3)))
+    voids = void(6, 2), void(7, 500), void(8, 3)
+    first(store, updates_of(update(5, trip(1, fare_amount=15.0)), *voids))
     for _ in range(2):
         second(
             store, updates_of(*(update(n, trip(t)) for n, t in [(1, 1), (2, 2), (3, 500), (9, 3)]))
@@ -55,6 +56,18 @@ def test_an_older_update_never_overrides_a_newer_one_or_a_void(store, updates_of
         assert store.trips().count() == 79
 
 
+def test_a_merge_rewrites_only_the_months_that_trips_leave_or_enter(spark, updates_of, output_dir):
+    in_month = {month: trip(month, file_month=date(2024, month, 1)) for month in (1, 2, 3)}
+    store = TripStore(spark, output_dir)
+    store.load(frame_of(spark, "trips", list(in_month.values())))
+    first_write = store.snapshot.folders()
+
+    store.merge(updates_of(update(1, in_month[2] | {"trip_id": 1})))
+    assert set(first_write) & set(store.snapshot.folders()) == {max(first_write)}
+    months = store.trips().selectExpr("trip_id", "month(file_month)").collect()
+    assert sorted(months) == [(1, 2), (2, 2), (3, 3)]
+
+
 def test_upserts_rewrite_nothing_until_they_are_folded_in(store, updates_of, monkeypatch):
     monkeypatch.setattr(trip_store, "UPSERTS_PER_SNAPSHOT", 2)
     before = fares_in(store)
