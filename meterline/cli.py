@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meterline.catalog import JOBS
 from meterline.errors import InputError, MeterlineError
 from meterline.functions.rules import TripRules
+from meterline.operators.zones import count_unique_zones
 from meterline.plans.backfill import Backfill
 from meterline.plans.input_checks import batch_job_inputs, check_inputs
 from meterline.plans.monthly_files import import_monthly_files
@@ -78,7 +79,7 @@ def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """load the monthly files that aren't loaded yet, or reload some"""
-    trips, zones = read_trips(spark, options.trips), read_zones(spark, options.zones)
+    trips, zones = read_trips(spark, options.trips), _checked_zones(spark, options.zones)
     job = Backfill(trips, zones, options.output, _rules(options))
     with exclusive_use(spark, options.output):
         if options.reload:
@@ -108,7 +109,7 @@ def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if "zones" in inspect.signature(make_writer).parameters:
         if not options.zones:
             raise InputError(f"{options.name} needs --zones")
-        inputs.append(read_zones(spark, options.zones))
+        inputs.append(_checked_zones(spark, options.zones))
     writer = make_writer(*inputs, options.output)
     if options.every:
         writer.trigger(processingTime=options.every).start().awaitTermination()
@@ -192,6 +193,12 @@ def _add_rule_options(command: argparse.ArgumentParser) -> None:
         command.add_argument(flag, type=bound.type, default=bound.default, help="(%(default)s)")
 
 
+def _checked_zones(spark: SparkSession, path: str) -> DataFrame:
+    zones = read_zones(spark, path)
+    count_unique_zones(zones)
+    return zones
+
+
 def _job_setting(parameters: Mapping[str, inspect.Parameter], text: str) -> tuple[str, object]:
     """One `NAME=VALUE`, read as the type of the job's parameter of that name."""
     readers = {date: date.fromisoformat, int: int}

@@ -22,7 +22,7 @@ from meterline.sources.tables import inline_table, read_or_empty, read_table
 from meterline.sources.workspace import output_folder
 
 MONTHS_PER_STEP = 12
-_LOAD_SCHEMA = "file_month date, rows_read long, rows_kept long"
+_LOAD_SCHEMA = "file_month date, rows_read long"
 
 
 class Backfill:
@@ -35,13 +35,12 @@ class Backfill:
         self.loads_path = posixpath.join(output_dir, "finished_loads")
         self._spark = trips.sparkSession
         self._trips = trips
-        self._rules = rules
         self._processed = processed_trips(trips, zones, rules)
 
     def pending_months(self) -> list[date]:
         """The months of the input that the stored record doesn't list, oldest first."""
         finished = self._finished_loads().select("file_month").distinct().collect()
-        return sorted(self._month_sizes.keys() - {row.file_month for row in finished})
+        return sorted(self._rows_of_month.keys() - {row.file_month for row in finished})
 
     def resume(self, stop_after: int | None = None) -> list[date]:
         """Load the pending months, or only the oldest `stop_after` of them, and return them."""
@@ -55,13 +54,12 @@ class Backfill:
 
         Monthly files already keep each month's rows together, so nothing is shuffled.
         """
-        if unknown := [str(month) for month in months if month not in self._month_sizes]:
+        if unknown := [str(month) for month in months if month not in self._rows_of_month]:
             raise InputError(f"the input has no rows for {', '.join(unknown)}")
-        loads = [self._month_sizes[month] for month in months]
         rows = self._processed.where(F.col("file_month").isin(list(months)))
-        nothing_kept = [load.file_month.isoformat() for load in loads if not load.rows_kept]
-        replace_partitions(rows, self.table_path, "file_month", emptied=nothing_kept)
+        replace_partitions(rows, self.table_path, "file_month", map(str, months))
 
+        loads = [(month, self._rows_of_month[month]) for month in months]
         record = inline_table(self._spark, loads, _LOAD_SCHEMA).coalesce(1)
         append_rows(record.withColumn("finished_at", F.current_timestamp()), self.loads_path)
 
@@ -84,11 +82,8 @@ class Backfill:
         return both.select("file_month", "rows_read", *stored.columns[1:], "times_loaded")
 
     @cached_property
-    def _month_sizes(self) -> dict:
-        sizes = self._trips.groupBy("file_month").agg(
-            F.count("*").alias("rows_read"), F.count_if(self._rules.is_kept()).alias("rows_kept")
-        )
-        return {row.file_month: row for row in sizes.collect()}
+    def _rows_of_month(self) -> dict[date, int]:
+        return dict(self._trips.groupBy("file_month").count().collect())
 
     def _finished_loads(self) -> DataFrame:
         return read_or_empty(self._spark, self.loads_path, f"{_LOAD_SCHEMA}, finished_at timestamp")

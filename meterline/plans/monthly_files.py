@@ -38,8 +38,8 @@ def find_monthly_files(spark: SparkSession, folder: str) -> dict[str, date]:
 def import_monthly_files(spark: SparkSession, folder: str, data_dir: str) -> DataFrame:
     """Store a folder's monthly files in the table `trips` of a data folder, and return the table.
 
-    Each month that has rows replaces the same month in the table, and other months stay. Ids go by
-    a record's position in its month's files, so importing those again gives the same ids.
+    Each month replaces the same month in the table, and other months stay. Ids go by a record's
+    position in its month's files, so importing those again gives the same ids.
     """
     month_of_path = find_monthly_files(spark, folder)
     if not month_of_path:
@@ -49,8 +49,8 @@ def import_monthly_files(spark: SparkSession, folder: str, data_dir: str) -> Dat
         return _aligned(read_trips(spark, path), month_of_path[path])
 
     records = reduce(DataFrame.union, side_by_side(spark, read_month, month_of_path))
-    path = table_path(data_dir, "trips")
-    replace_partitions(_with_trip_id(records).select(TRIP_SCHEMA.names), path, "file_month")
+    trips, path = _with_trip_id(records).select(TRIP_SCHEMA.names), table_path(data_dir, "trips")
+    replace_partitions(trips, path, "file_month", map(str, month_of_path.values()))
     return read_or_empty(spark, path, TRIP_SCHEMA)
 
 

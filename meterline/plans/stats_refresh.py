@@ -1,8 +1,8 @@
 """Keep the borough statistics current as deliveries of updates come in, without a full rerun.
 
-The opening trips are totalled once, per zone and fare. From then on each delivery adds adjustments,
-of which two count for each updated trip: one that takes its opening record out of the totals, and
-one that puts its newest record in. Because the totals are kept per fare, a fare whose last trip is
+Trips are booked in a ledger that only grows. For each trip that a delivery changes, one entry
+reverses what the trip counted for so far and another books its new record. Only those entries are
+then added to the stored totals. The totals are kept per zone and fare, so a fare whose last trip is
 withdrawn also leaves the minimum and maximum.
 """
 
@@ -11,91 +11,71 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.errors import OutputError
 from meterline.functions.clock import month_of
-from meterline.functions.measures import DURATION_MINUTES
-from meterline.functions.rules import DEFAULT_RULES
-from meterline.operators.cleaning import once_per_trip
-from meterline.operators.first_rows import first_row_per
+from meterline.functions.measures import duration_seconds
+from meterline.functions.rules import DEFAULT_RULES, TripRules
 from meterline.operators.keys import KeySet
 from meterline.operators.totals import summed
+from meterline.operators.updates import as_versions, newest_versions
 from meterline.operators.zones import with_zone
 from meterline.sources.sinks import replace_table
 from meterline.sources.tables import read_table
 from meterline.sources.versioned import VersionedTable
 from meterline.sources.workspace import output_folder
 
-# After this many deliveries, the adjustments that no longer count are dropped.
-DELIVERIES_PER_COMPACTION = 50
-
-_COUNTED = (
-    "trip_id",
-    "pulocationid",
-    "fare_amount",
-    "trip_distance",
-    f"{DURATION_MINUTES} AS minutes",
-)
-
 
 class BoroughStatsKeeper:
     """Maintains `<output_dir>/borough_stats`. After a stop, repeat the call that was stopped."""
 
-    def __init__(self, zones: DataFrame, output_dir: str):
+    def __init__(self, zones: DataFrame, output_dir: str, rules: TripRules = DEFAULT_RULES):
         self._zones = zones
-        self._output_dir = output_dir
-        self._opening_trips = self._table("opening_trips")
-        self._opening_totals = self._table("opening_totals")
+        self._rules = rules
+        self._stats_path = posixpath.join(output_dir, "borough_stats")
+        self._ledger = VersionedTable(zones.sparkSession, posixpath.join(output_dir, "trip_ledger"))
+        self._totals = VersionedTable(zones.sparkSession, posixpath.join(output_dir, "fare_totals"))
+
+    @property
+    def is_started(self) -> bool:
+        return self._ledger.exists
 
     def start(self, trips: DataFrame) -> None:
-        """Start over from these trips, which `trips_change` is counted against."""
-        counted = trips.where(DEFAULT_RULES.is_kept()).selectExpr(*_COUNTED)
-        self._opening_trips.replace(once_per_trip(counted))
-        totals = _as_totals(self._opening_trips.read().withColumn("weight", F.lit(1)))
-        self._opening_totals.replace(_per_zone_and_fare(totals.withColumn("change", F.lit(0))))
+        """Book the opening trips, once per id. `trips_change` is counted against them."""
+        if self.is_started:
+            raise OutputError(f"{self._ledger.root} already holds its opening trips")
+        counted = as_versions(trips.where(self._rules.is_kept()))
+        self._ledger.append(newest_versions(self._as_entries(counted)))
 
     def apply(self, delivery: DataFrame) -> DataFrame:
         """Apply one delivery of updates, and return the statistics as stored after it."""
-        counts = (~F.col("is_void") & DEFAULT_RULES.is_kept()).eqNullSafe(True)
-        newest = delivery.withColumn("weight", counts.cast("int")).selectExpr(
-            *_COUNTED, "weight", "update_id", "false AS is_opening"
-        )
-        replaced = KeySet(delivery, "trip_id").matches_in(self._opening_trips.read())
-        opening = replaced.selectExpr(
-            "*", "-1 AS weight", "NULL AS update_id", "true AS is_opening"
-        )
-        adjustments = self._adjustments()
-        adjustments.append(newest.unionByName(opening))
-        if len(adjustments.folders()) >= DELIVERIES_PER_COMPACTION:
-            adjustments.replace(_in_force(adjustments.read()))
+        booked = KeySet(delivery, "trip_id").matches_in(self._ledger.read())
+        self._ledger.append(_corrections(booked, self._as_entries(delivery)))
         return self.publish()
 
     def publish(self) -> DataFrame:
-        """Store and return the statistics as they now stand."""
-        totals, adjustments = self._opening_totals.read(), self._adjustments()
-        if adjustments.exists:
-            changes = _as_totals(_in_force(adjustments.read()))
-            totals = _per_zone_and_fare(totals.unionByName(changes))
-        stats = (
-            with_zone(totals, self._zones, "pickup")
-            .groupBy("pickup_borough")
-            .agg(
-                F.expr("sum(trips) AS total_trips"),
-                F.expr("try_divide(sum(miles), sum(trips)) AS avg_trip_distance"),
-                F.expr("try_divide(sum(fare_amount * trips), sum(trips)) AS avg_fare"),
-                F.expr("try_divide(sum(minutes), sum(trips)) AS avg_duration"),
-                F.expr("sum(fare_amount * trips) AS total_revenue"),
-                F.expr("max(fare_amount) FILTER (WHERE trips > 0) AS max_fare"),
-                F.expr("min(fare_amount) FILTER (WHERE trips > 0) AS min_fare"),
-                F.expr("sum(change) AS trips_change"),
-            )
-            .where("total_trips > 0")
+        """Add the entries that the totals lack, then store and return the statistics."""
+        included = self._totals.notes.get("ledger_version", 0)
+        if included < self._ledger.version:
+            totals = _as_totals(self._ledger.read_appended_after(included))
+            if self._totals.exists:
+                totals = totals.unionByName(self._totals.read())
+            sums = summed("trips", "miles", "seconds", "opening_trips")
+            per_fare = totals.groupBy("pulocationid", "fare_amount").agg(*sums)
+            self._totals.replace(per_fare, notes={"ledger_version": self._ledger.version})
+        return replace_table(_statistics(self._totals.read(), self._zones), self._stats_path)
+
+    def _as_entries(self, versions: DataFrame) -> DataFrame:
+        """A void or rejected record is booked too, with weight 0, to outrank older ones."""
+        counts = (~F.col("is_void") & self._rules.is_kept()).eqNullSafe(True)
+        return versions.select(
+            "trip_id",
+            "update_id",
+            "pulocationid",
+            "fare_amount",
+            "trip_distance",
+            duration_seconds().alias("seconds"),
+            counts.cast("int").alias("weight"),
         )
-        return replace_table(stats.coalesce(1), posixpath.join(self._output_dir, "borough_stats"))
-
-    def _adjustments(self) -> VersionedTable:
-        return self._table(f"adjustments_since_{self._opening_trips.version}")
-
-    def _table(self, name: str) -> VersionedTable:
-        return VersionedTable(self._zones.sparkSession, posixpath.join(self._output_dir, name))
 
 
 def borough_stats_refresh(
@@ -105,7 +85,8 @@ def borough_stats_refresh(
     updates = read_table(spark, data_dir, "trip_updates")
     zones = read_table(spark, data_dir, "zones")
     keeper = BoroughStatsKeeper(zones, output_folder(spark, output_dir))
-    keeper.start(read_table(spark, data_dir, "trips"))
+    if not keeper.is_started:
+        keeper.start(read_table(spark, data_dir, "trips"))
     received_in = F.unix_date(month_of(F.col("received_at")))
     stats = None
     for (month,) in sorted(updates.select(received_in).distinct().collect()):
@@ -113,21 +94,39 @@ def borough_stats_refresh(
     return keeper.publish() if stats is None else stats
 
 
-def _in_force(adjustments: DataFrame) -> DataFrame:
-    return first_row_per(adjustments, ["trip_id", "is_opening"], F.desc("update_id"))
+def _corrections(booked: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The delivered entries that are newer than the booked ones, and the reversals of those."""
+    old, new = F.col("old"), F.col("new")
+    entry = F.struct(*booked.columns)
+    current = newest_versions(booked).select("trip_id", entry.alias("old"))
+    offered = newest_versions(delivered).select("trip_id", entry.alias("new"))
+    is_newer = old.update_id.isNull() | (new.update_id > old.update_id)
+    changes = offered.join(current, "trip_id", "left").where(is_newer)
+    reversal = old.withField("weight", -old.weight)
+    return changes.select(F.inline(F.array(reversal, new))).where(F.isnotnull("trip_id"))
 
 
-def _as_totals(weighted: DataFrame) -> DataFrame:
-    return weighted.where("weight != 0").selectExpr(
+def _as_totals(entries: DataFrame) -> DataFrame:
+    return entries.where("weight != 0").selectExpr(
         "pulocationid",
         "fare_amount",
         "weight AS trips",
         "weight * trip_distance AS miles",
-        "weight * minutes AS minutes",
-        "weight AS change",
+        "weight * seconds AS seconds",
+        "int(weight = 1 AND update_id IS NULL) AS opening_trips",
     )
 
 
-def _per_zone_and_fare(totals: DataFrame) -> DataFrame:
-    sums = summed("trips", "miles", "minutes", "change")
-    return totals.groupBy("pulocationid", "fare_amount").agg(*sums)
+def _statistics(totals: DataFrame, zones: DataFrame) -> DataFrame:
+    boroughs = with_zone(totals, zones, "pickup").groupBy("pickup_borough")
+    stats = boroughs.agg(
+        F.expr("sum(trips) AS total_trips"),
+        F.expr("try_divide(sum(miles), sum(trips)) AS avg_trip_distance"),
+        F.expr("try_divide(sum(fare_amount * trips), sum(trips)) AS avg_fare"),
+        F.expr("try_divide(sum(seconds) / 60, sum(trips)) AS avg_duration"),
+        F.expr("sum(fare_amount * trips) AS total_revenue"),
+        F.expr("max(fare_amount) FILTER (WHERE trips > 0) AS max_fare"),
+        F.expr("min(fare_amount) FILTER (WHERE trips > 0) AS min_fare"),
+        F.expr("sum(trips - opening_trips) AS trips_change"),
+    )
+    return stats.where("total_trips > 0").coalesce(1)

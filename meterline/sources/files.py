@@ -24,6 +24,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def has_matches(self) -> bool:
+        """Like `exists`, but the path may hold wildcards."""
+        return bool(self._file_system.globStatus(self._hadoop_path))
+
     def size(self) -> int:
         """The length of a file in bytes."""
         return self._file_system.getFileStatus(self._hadoop_path).getLen()

@@ -6,6 +6,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from meterline.session import side_by_side
+from meterline.sources.files import Location
+from meterline.sources.tables import partition_names
 
 DEFAULT_ROWS_PER_FILE = 1_000_000
 
@@ -30,17 +32,17 @@ def replace_tables(output_dir: str, **tables: DataFrame) -> list[DataFrame]:
 
 
 def replace_partitions(
-    frame: DataFrame, path: str, partition_by: str, emptied: Iterable[str] = ()
+    frame: DataFrame, path: str, partition_by: str, values: Iterable[str]
 ) -> None:
-    """Replace the partitions that the frame has rows for, and leave the others as they are.
-
-    Spark can't tell a partition that lost all its rows from one that wasn't meant, so the values
-    of those have to be listed in `emptied`.
-    """
+    """Make the frame the whole content of the partitions with these values. The others stay."""
+    stored = set(Location(frame.sparkSession, path).names())
+    replaced = {value for value in values if f"{partition_by}={value}" in stored}
     _writer(frame, "dynamic", DEFAULT_ROWS_PER_FILE).parquet(path, partitionBy=partition_by)
-    no_rows = frame.drop(partition_by).limit(0)
-    for value in emptied:
-        replace_table(no_rows, posixpath.join(path, f"{partition_by}={value}"))
+    if replaced:
+        # Spark leaves a partition as it was if no rows are written to it.
+        no_rows = frame.drop(partition_by).limit(0)
+        for value in replaced - partition_names(frame, partition_by):
+            replace_table(no_rows, posixpath.join(path, f"{partition_by}={value}"))
 
 
 def append_rows(frame: DataFrame, path: str, partition_by: str | None = None) -> None:

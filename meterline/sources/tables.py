@@ -15,7 +15,6 @@ from meterline.sources.schemas import NEEDED_TRIP_COLUMNS, NEEDED_ZONE_COLUMNS
 
 _CSV_SUFFIXES = (".csv", ".csv.gz")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_NOTHING_STORED = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,12 +28,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
     """A Parquet table or a `.csv` lookup with its own schema; None where no data is stored."""
+    if not Location(spark, path).has_matches():
+        return None
     try:
         if path.lower().rstrip("/").endswith(_CSV_SUFFIXES):
             return _read_lookup_csv(spark, path)
         return spark.read.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() in _NOTHING_STORED:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return None
         raise
 

@@ -36,10 +36,8 @@ class VersionedTable:
         self.root = root
         self.partition_column = partition_column
         self._data = posixpath.join(root, "data")
-        self._state = {"version": 0, "schema": None, "partition_of_folder": {}, "notes": {}}
         published = [n for n in Location(spark, root, "versions").names() if n.endswith(".json")]
-        if published:
-            self._state = json.loads(Location(spark, root, "versions", max(published)).read_text())
+        self._state = self._state_of(int(max(published, default="0").removesuffix(".json")))
 
     @property
     def version(self) -> int:
@@ -81,11 +79,13 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Later changes don't affect the frame."""
-        schema, folders = self.schema, self.folders(partitions)
-        reader = self.spark.read.schema(schema)
-        if folders and self.partition_column:
-            return reader.option("basePath", self._data).parquet(*folders).select(schema.names)
-        return reader.parquet(*folders)
+        return self._read(self.folders(partitions))
+
+    def read_appended_after(self, version: int) -> DataFrame:
+        """The rows that were written after an earlier version."""
+        earlier = self._state_of(version)["partition_of_folder"]
+        added = [folder for folder in self._state["partition_of_folder"] if folder not in earlier]
+        return self._read([posixpath.join(self._data, folder) for folder in added])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in one step, without reading or rewriting the stored ones."""
@@ -106,6 +106,20 @@ class VersionedTable:
             folders |= {folder: p for folder, p in current.items() if p not in partitions}
         self._publish(rows.schema, folders, notes)
 
+    def _listing(self, version: int) -> Location:
+        return Location(self.spark, self.root, "versions", f"{version:012d}.json")
+
+    def _state_of(self, version: int) -> dict:
+        if not version:
+            return {"version": 0, "schema": None, "partition_of_folder": {}, "notes": {}}
+        return json.loads(self._listing(version).read_text())
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        if folders and self.partition_column:
+            return reader.option("basePath", self._data).parquet(*folders).select(self.schema.names)
+        return reader.parquet(*folders)
+
     def _write(self, rows: DataFrame) -> dict[str, str | None]:
         write = f"write=v{self.version + 1}-{uuid.uuid4().hex}"
         writer = rows.write.option("maxRecordsPerFile", DEFAULT_ROWS_PER_FILE)
@@ -126,7 +140,6 @@ class VersionedTable:
             "partition_of_folder": folders,
             "notes": {**self.notes, **(notes or {})},
         }
-        listing = Location(self.spark, self.root, "versions", f"{state['version']:012d}.json")
-        if not listing.publish_text(json.dumps(state)):
+        if not self._listing(state["version"]).publish_text(json.dumps(state)):
             raise OutputBusyError(f"another run changed {self.root} in the meantime")
         self._state = state

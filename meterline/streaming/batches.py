@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from meterline.errors import OutputError
 from meterline.operators.first_rows import first_row_per
 from meterline.operators.keys import KeySet
 from meterline.sources.sinks import append_rows, clustered_by
@@ -32,8 +33,11 @@ def merge_into(
     """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.notes.get("batch_id", -1):
+        last_stored = table.notes.get("batch_id", -1)
+        if batch_id == last_stored:
             return
+        if batch_id != last_stored + 1:
+            raise OutputError(f"{table.root} doesn't belong to this stream's checkpoint")
         with cached(summarise(batch)) as changes:
             touched = table.partitions_of(changes)
             rows = combine(changes.unionByName(table.read(touched)) if table.exists else changes)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from meterline.errors import InputError
 from meterline.functions.clock import DAY, HOUR, epoch_second, floor_to, month_of
 from meterline.functions.measures import DROPOFF_TIME, dropoff_second
 from meterline.operators.keys import KeySet
@@ -30,6 +31,8 @@ CLOSES_AFTER_SECONDS = DAY + 2 * HOUR
 def upsert_writer(updates: DataFrame, output_dir: str) -> DataStreamWriter:
     """Upsert each batch into the `TripStore` loaded in `output_dir`, and note the updates seen."""
     store = TripStore(updates.sparkSession, output_dir)
+    if not store.snapshot.exists:
+        raise InputError(f"load the trips into {output_dir} before streaming their updates")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         store.upsert(batch)

@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from meterline.plans.trip_store import TripStore
 from meterline.sources.schemas import TRIP_SCHEMA, UPDATE_SCHEMA
@@ -141,6 +142,15 @@ def test_late_rows_raise_an_alert_and_clear_it(spark, trip_feed, output_dir):
     assert not alert_after([trip()])
 
 
+def test_a_table_refuses_a_stream_with_another_checkpoint(trip_feed, tmp_path, output_dir):
+    for trip_id in (1, 2):
+        trip_feed.deliver([trip(trip_id)])
+    writer = windows.ten_minute_demand_writer(trip_feed.stream, output_dir)
+    catch_up(writer)
+    with pytest.raises(StreamingQueryException, match="doesn't belong"):
+        catch_up(writer.option("checkpointLocation", str(tmp_path / "from-scratch")))
+
+
 def test_a_replay_delivers_the_whole_table_in_several_batches(spark, tiny_dir, tmp_path):
     stream = replay(spark, table_path(tiny_dir, "trips"), TRIP_SCHEMA, str(tmp_path / "pieces"))
     writer = stream.writeStream.format("noop").option(

@@ -4,9 +4,9 @@ from datetime import date, datetime
 
 import pytest
 
-from meterline.plans import stats_refresh, trip_store
+from meterline.plans import trip_store
 from meterline.plans.changed_days import open_days, rewrite_changed_days, store_days
-from meterline.plans.stats_refresh import BoroughStatsKeeper
+from meterline.plans.stats_refresh import BoroughStatsKeeper, borough_stats_refresh
 from meterline.plans.trip_store import TripStore
 from meterline.sources.files import Location
 from meterline.sql import load_sql
@@ -121,14 +121,15 @@ def test_only_dates_that_differ_are_rewritten(spark, updates_of, output_dir):
     assert table.version == 2
 
 
-def test_compacting_the_adjustments_changes_no_statistic(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(stats_refresh, "DELIVERIES_PER_COMPACTION", 1)
+def test_applying_all_deliveries_again_changes_no_statistic(spark, awkward_dir, output_dir):
     expected = run_sql(awkward_dir, load_sql("plans", "borough_stats_refresh"))
-    assert_same_rows(stats_refresh.borough_stats_refresh(spark, awkward_dir), expected)
+    for _ in range(2):
+        assert_same_rows(borough_stats_refresh(spark, awkward_dir, output_dir), expected)
 
 
+@pytest.mark.parametrize("stopped_table", ["trip_ledger", "fare_totals"])
 def test_withdrawn_fares_leave_the_extremes_even_across_a_stop(
-    spark, updates_of, output_dir, monkeypatch
+    spark, updates_of, output_dir, monkeypatch, stopped_table
 ):
     def keeper():
         return BoroughStatsKeeper(frame_of(spark, "zones", ZONES), output_dir)
@@ -136,7 +137,7 @@ def test_withdrawn_fares_leave_the_extremes_even_across_a_stop(
     trips = [trip(n, fare_amount=10.0 * n) for n in (1, 2, 3, 4)] + [trip(5, pulocationid=6)]
     keeper().start(frame_of(spark, "trips", trips))
     delivery = updates_of(void(1, 1), void(2, 4), update(3, trip(5, pulocationid=None)))
-    stop_at_publication(monkeypatch, "adjustments")
+    stop_at_publication(monkeypatch, stopped_table)
     with pytest.raises(ConnectionError):
         keeper().apply(delivery)
 
