@@ -5,11 +5,13 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, fields
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from meterline.catalog import JOBS
 from meterline.errors import InputError, MeterlineError
@@ -21,25 +23,35 @@ from meterline.plans.monthly_files import import_monthly_files
 from meterline.plans.output_checks import audit_report
 from meterline.plans.scheduled import RETRIES, RETRY_DELAY_SECONDS, ScheduledJob
 from meterline.plans.trip_store import TripStore
-from meterline.session import build_session
+from meterline.session import build_session, temporary_settings
 from meterline.sources.lease import exclusive_use
 from meterline.sources.schemas import TRIP_SCHEMA, UPDATE_SCHEMA
 from meterline.sources.sinks import replace_table
 from meterline.sources.tables import read_trips, read_zones
 from meterline.streaming import intake, monitors, spells, updates, windows
 from meterline.streaming.arrivals import catch_up, read_arrivals
+from meterline.streaming.monitors import SMALL_STATE_SETTINGS
 
-# The live jobs, each with the schema of the files it waits for.
-STREAMS = {
-    "processed_trips": (intake.processed_trips_writer, TRIP_SCHEMA),
-    "unique_trips": (intake.unique_trips_writer, TRIP_SCHEMA),
-    "running_stats": (monitors.running_stats_writer, TRIP_SCHEMA),
-    "quality_alerts": (monitors.quality_alerts_writer, TRIP_SCHEMA),
-    "ten_minute_demand": (windows.ten_minute_demand_writer, TRIP_SCHEMA),
-    "trailing_hour": (windows.trailing_hour_writer, TRIP_SCHEMA),
-    "busy_spells": (spells.busy_spells_writer, TRIP_SCHEMA),
-    "trip_upserts": (updates.upsert_writer, UPDATE_SCHEMA),
-    "late_split": (updates.late_split_writer, UPDATE_SCHEMA),
+
+@dataclass(frozen=True)
+class LiveJob:
+    """How to build a stream's writer, the schema of the files it waits for, and its settings."""
+
+    make_writer: Callable[..., DataStreamWriter]
+    schema: StructType
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+
+LIVE_JOBS = {
+    "processed_trips": LiveJob(intake.processed_trips_writer, TRIP_SCHEMA),
+    "unique_trips": LiveJob(intake.unique_trips_writer, TRIP_SCHEMA),
+    "running_stats": LiveJob(monitors.running_stats_writer, TRIP_SCHEMA, SMALL_STATE_SETTINGS),
+    "quality_alerts": LiveJob(monitors.quality_alerts_writer, TRIP_SCHEMA, SMALL_STATE_SETTINGS),
+    "ten_minute_demand": LiveJob(windows.ten_minute_demand_writer, TRIP_SCHEMA),
+    "trailing_hour": LiveJob(windows.trailing_hour_writer, TRIP_SCHEMA),
+    "busy_spells": LiveJob(spells.busy_spells_writer, TRIP_SCHEMA),
+    "trip_upserts": LiveJob(updates.upsert_writer, UPDATE_SCHEMA),
+    "late_split": LiveJob(updates.late_split_writer, UPDATE_SCHEMA),
 }
 
 _LOCATIONS = {
@@ -104,17 +116,18 @@ def merge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """run a live job on the files that have arrived since its last run"""
-    make_writer, schema = STREAMS[options.name]
-    inputs = [read_arrivals(spark, options.landing, schema, options.files_per_batch)]
-    if "zones" in inspect.signature(make_writer).parameters:
+    live = LIVE_JOBS[options.name]
+    inputs = [read_arrivals(spark, options.landing, live.schema, options.files_per_batch)]
+    if "zones" in inspect.signature(live.make_writer).parameters:
         if not options.zones:
             raise InputError(f"{options.name} needs --zones")
         inputs.append(_checked_zones(spark, options.zones))
-    writer = make_writer(*inputs, options.output)
-    if options.every:
-        writer.trigger(processingTime=options.every).start().awaitTermination()
-    else:
-        catch_up(writer)
+    writer = live.make_writer(*inputs, options.output)
+    with temporary_settings(spark, live.settings):
+        if options.every:
+            writer.trigger(processingTime=options.every).start().awaitTermination()
+        else:
+            catch_up(writer)
 
 
 def job(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -158,7 +171,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(merge, ["output"], ["trips", "updates"])
 
     command = add(stream, ["landing", "output"], ["zones"])
-    command.add_argument("name", choices=STREAMS)
+    command.add_argument("name", choices=LIVE_JOBS)
     command.add_argument("--files-per-batch", type=int)
     command.add_argument("--every", help="keep running with this interval, such as '10 minutes'")
 

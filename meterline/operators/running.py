@@ -1,9 +1,9 @@
 """Exact running totals and ranks within groups of any size.
 
-A window sends each group to one task. When some group is too large for that, the ordering column is
-cut at its quantiles into slices of similar size. Each slice of a group is summed by a task of its
-own and starts from the total of the slices before it. The cuts only balance the work; they don't
-affect the result.
+A window sends each group to one task. Groups that are too large for that are cut into slices of
+similar size, at the quantiles of the ordering column. Each slice is summed by a task of its own and
+starts from the total of the slices before it. The cuts only balance the work; they don't affect the
+result.
 """
 
 import math
@@ -13,12 +13,15 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterline.operators.small import broadcast_if_small
 from meterline.operators.totals import summed
 from meterline.sources.workspace import materialize
 
 MAX_WINDOW_ROWS = 200_000
 _MAX_SLICES = 4096
 
+_SLICE = ["_group", "_slice"]
+
 
 def with_running_totals(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], weights: Sequence[str]
@@ -29,27 +32,25 @@ def with_running_totals(
     does so nearly alone. Null keys form groups like any other.
     """
     stored = materialize(frame, "running-totals")
-    sizes = stored.groupBy(*keys).agg(F.count("*").alias("size"))
-    largest, rows = sizes.agg(F.max("size"), F.sum("size")).first()
-    if not rows or largest <= MAX_WINDOW_ROWS:
+    large = stored.groupBy(*keys).count().where(F.col("count") > MAX_WINDOW_ROWS)
+    large_rows = large.agg(F.sum("count")).first()[0]
+    if not large_rows:
         return _windowed(stored, keys, order, weights)
 
-    slices = min(math.ceil(rows / MAX_WINDOW_ROWS), _MAX_SLICES)
-    sliced = _with_slice(stored, order[0], slices).withColumn("_part", F.struct(*keys, "_slice"))
-    per_slice = sliced.groupBy(*keys, "_slice").agg(*summed(*weights))
-    offsets = _windowed(per_slice, keys, ["_slice"], weights).select(
-        F.struct(*keys, "_slice").alias("_part"),
-        *[(F.col(f"{w}_so_far") - F.col(w)).alias(f"_before_{w}") for w in weights],
-        *[f"{w}_total" for w in weights],
-    )
-    so_far = _rows_so_far(["_part"], order)
-    return (
-        sliced.join(offsets, "_part")
-        .withColumns(
-            {f"{w}_so_far": F.col(f"_before_{w}") + F.sum(w).over(so_far) for w in weights}
+    group = F.struct(*keys).alias("_group")
+    listed = materialize(large.select(group, F.lit(True).alias("_is_large")), "large-groups")
+    marked = stored.select("*", group).join(broadcast_if_small(listed), "_group", "left")
+    sliced = _with_slice(marked, order[0], math.ceil(large_rows / MAX_WINDOW_ROWS))
+    offsets = broadcast_if_small(materialize(_slice_offsets(sliced, weights), "slice-offsets"))
+    totals = _windowed(sliced, _SLICE, order, weights).join(offsets, _SLICE, "left")
+    for weight in weights:
+        totals = totals.withColumns(
+            {
+                f"{weight}_so_far": F.expr(f"{weight}_so_far + coalesce(_before_{weight}, 0)"),
+                f"{weight}_total": F.coalesce(f"_whole_{weight}", f"{weight}_total"),
+            }
         )
-        .drop("_part", "_slice", *[f"_before_{w}" for w in weights])
-    )
+    return totals.drop("_is_large", *offsets.columns)
 
 
 def with_rank(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -61,8 +62,9 @@ def with_rank(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 def _windowed(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], weights: Sequence[str]
 ) -> DataFrame:
-    so_far = _rows_so_far(keys, order)
-    whole_group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ordered = Window.partitionBy(*keys).orderBy(*order)
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_group = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return frame.withColumns(
         {
             **{f"{w}_so_far": F.sum(w).over(so_far) for w in weights},
@@ -71,13 +73,20 @@ def _windowed(
     )
 
 
-def _rows_so_far(keys: Sequence[str], order: Sequence[str]):
-    ordered = Window.partitionBy(*keys).orderBy(*order)
-    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _with_slice(frame: DataFrame, column: str, slices: int) -> DataFrame:
+def _with_slice(marked: DataFrame, column: str, slices: int) -> DataFrame:
+    """Number the slices of the large groups. Every other group is one slice."""
+    slices = min(slices, _MAX_SLICES)
     shares = [index / slices for index in range(1, slices + 1)]
-    cuts = sorted(set(frame.approxQuantile(column, shares, 0.25 / slices)))
+    cuts = sorted(set(marked.where("_is_large").approxQuantile(column, shares, 0.25 / slices)))
     slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol="_slice")
-    return slicer.transform(frame)
+    return slicer.transform(marked).withColumn("_slice", F.expr("if(_is_large, int(_slice), 0)"))
+
+
+def _slice_offsets(sliced: DataFrame, weights: Sequence[str]) -> DataFrame:
+    """For each slice of a large group, the totals of the slices before it and of the group."""
+    per_slice = sliced.where("_is_large").groupBy(_SLICE).agg(*summed(*weights))
+    return _windowed(per_slice, ["_group"], ["_slice"], weights).selectExpr(
+        *_SLICE,
+        *[f"{weight}_so_far - {weight} AS _before_{weight}" for weight in weights],
+        *[f"{weight}_total AS _whole_{weight}" for weight in weights],
+    )

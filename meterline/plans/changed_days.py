@@ -35,8 +35,9 @@ def rewrite_changed_days(table: VersionedTable, updates: DataFrame, since: date)
     `updates` must include the earlier ones too: a newly received update has no effect if one with a
     higher id came before it, even where that one left no row in the table.
     """
-    newly_won = newest_versions(updates).where(F.col("received_at") >= midnight(since))
-    winners = materialize(newly_won, "winning-updates")
+    is_new = F.col("received_at") >= midnight(since)
+    rivals = KeySet(updates.where(is_new), "trip_id").matches_in(updates)
+    winners = materialize(newest_versions(rivals).where(is_new), "winning-updates")
     incoming = _kept_with_date(winners.where(~F.col("is_void"))).select(table.schema.names)
     updated = KeySet(winners, "trip_id")
     outgoing = updated.matches_in(table.read())

@@ -9,6 +9,8 @@ import logging
 import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +19,7 @@ from meterline.operators.cleaning import processed_trips, with_time_measures
 from meterline.operators.totals import trip_totals
 from meterline.operators.zones import count_unique_zones, with_zone
 from meterline.plans.statistics import STATISTICS_COLUMNS, statistics_table
+from meterline.session import side_by_side
 from meterline.sources.sinks import replace_table, replace_tables
 from meterline.sources.tables import read_trips, read_zones, table_path
 from meterline.sources.workspace import cached, output_folder
@@ -74,15 +77,12 @@ def publish_trips(
     """
     zones_loaded = count_unique_zones(zones)
     processed = processed_trips(trips, zones, rules)
-    stored = replace_table(processed, posixpath.join(output_dir, PROCESSED_TRIPS))
-    on_table_written(PROCESSED_TRIPS)
+    write_trips = partial(replace_table, processed, posixpath.join(output_dir, PROCESSED_TRIPS))
 
     with cached(_totals_by_outcome(trips, zones, rules)) as totals:
-        counts = totals.selectExpr(
-            "coalesce(sum(trip_count), 0) AS trips_loaded",
-            "coalesce(sum(trip_count) FILTER (WHERE is_valid), 0) AS valid_trips",
-            "coalesce(sum(trip_count) FILTER (WHERE is_kept), 0) AS kept_trips",
-        ).first()
+        both_passes = write_trips, _row_counts(totals).first
+        stored, counts = side_by_side(trips.sparkSession, call, both_passes)
+        on_table_written(PROCESSED_TRIPS)
         kept = totals.where("is_kept")
         replace_tables(output_dir, **{n: statistics_table(n, kept) for n in STATISTICS_COLUMNS})
     for name in STATISTICS_COLUMNS:
@@ -107,3 +107,11 @@ def _totals_by_outcome(trips: DataFrame, zones: DataFrame, rules: TripRules) ->
     judged = with_zone(with_time_measures(trips), zones, "pickup").withColumns(outcomes)
     keys = [columns[0] for columns in STATISTICS_COLUMNS.values()]
     return trip_totals(judged, *outcomes, *keys).coalesce(1)
+
+
+def _row_counts(totals: DataFrame) -> DataFrame:
+    return totals.selectExpr(
+        "coalesce(sum(trip_count), 0) AS trips_loaded",
+        "coalesce(sum(trip_count) FILTER (WHERE is_valid), 0) AS valid_trips",
+        "coalesce(sum(trip_count) FILTER (WHERE is_kept), 0) AS kept_trips",
+    )

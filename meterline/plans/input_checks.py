@@ -11,6 +11,9 @@ from meterline.errors import InputError
 from meterline.sources.schemas import NEEDED_TRIP_COLUMNS, NEEDED_ZONE_COLUMNS
 from meterline.sources.tables import read_if_present, table_path
 
+# The trip tables checked by default. The last names no table, and shows how a missing one reads.
+TRIP_TABLES = ("trips", "outer_trips", "absent")
+
 
 @dataclass(frozen=True)
 class ExpectedInput:
@@ -55,9 +58,11 @@ def check_inputs(
     return reduce(DataFrame.unionByName, (_report(spark, expected) for expected in inputs))
 
 
-def input_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the trip tables `trips`, `outer_trips` and `absent` the batch job could run on."""
-    needs = dict.fromkeys(("trips", "outer_trips", "absent"), NEEDED_TRIP_COLUMNS)
+def input_check(
+    spark: SparkSession, data_dir: str, trip_tables: Sequence[str] = TRIP_TABLES
+) -> DataFrame:
+    """Whether the batch job could run on each trip table and the lookup, column by column."""
+    needs = dict.fromkeys(trip_tables, NEEDED_TRIP_COLUMNS)
     needs["zones"] = NEEDED_ZONE_COLUMNS
     inputs = [ExpectedInput(name, table_path(data_dir, name), needs[name]) for name in needs]
     return check_inputs(spark, inputs)

@@ -21,17 +21,12 @@ def profile_columns(trips: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS)
     Every figure, the exact distinct count included, is read off one histogram of the values.
     """
     value, rows = F.col("value"), F.col("rows")
-    as_doubles = trips.select("file_month", *[F.col(name).cast("double") for name in columns])
-    histogram = (
-        as_doubles.unpivot("file_month", list(columns), "column_name", "value")
-        .groupBy("file_month", "column_name", F.when(is_finite("value"), value).alias("value"))
-        .agg(F.count("*").alias("rows"))
-    )
 
     def rows_where(condition):
         return F.sum(F.when(condition, rows).otherwise(0))
 
     scaled_mean = F.try_divide(F.sum(value * _SUM_SCALE * rows), rows_where(value.isNotNull()))
+    histogram = _value_histogram(trips, columns)
     return histogram.groupBy("file_month", "column_name").agg(
         F.sum(rows).alias("row_count"),
         rows_where(value.isNull()).alias("missing_count"),
@@ -47,3 +42,15 @@ def profile_columns(trips: DataFrame, columns: Sequence[str] = PROFILED_COLUMNS)
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, zero, negative and distinct values, extremes and mean per month and measure."""
     return profile_columns(read_table(spark, data_dir, "trips"))
+
+
+def _value_histogram(trips: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows per month, column and value. Columns are counted by position and named afterwards."""
+    values = F.array(*[F.expr(f"coalesce(double(`{name}`), double('NaN'))") for name in columns])
+    long = trips.select("file_month", F.posexplode(values).alias("position", "value"))
+    return (
+        long.groupBy(long.columns)
+        .agg(F.count("*").alias("rows"))
+        .withColumn("column_name", F.lit(list(columns))[F.col("position")])
+        .withColumn("value", F.when(is_finite("value"), F.col("value")))
+    )

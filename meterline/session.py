@@ -1,19 +1,24 @@
 """The Spark session used by the command line. Every job also runs in a session of your own."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Applied unless `spark-submit` or the cluster's defaults say otherwise.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.compression.codec": "zstd",
-    "spark.hadoop.parquet.compression.codec.zstd.level": "1",
     "spark.sql.session.timeZone": "UTC",
+}
+
+_STARTUP_SETTINGS = {
+    "spark.hadoop.parquet.compression.codec.zstd.level": "1",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -25,7 +30,25 @@ def build_session(
 ) -> SparkSession:
     """Start a session. Master, memory and `spark.checkpoint.dir` come from `spark-submit`."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in DEFAULT_SETTINGS.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's SQL settings for a `with` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:

@@ -38,7 +38,9 @@ def merge_into(
             return
         if batch_id != last_stored + 1:
             raise OutputError(f"{table.root} doesn't belong to this stream's checkpoint")
-        with cached(summarise(batch)) as changes:
+        # Adaptive execution doesn't merge the partitions of a cached frame.
+        cores = batch.sparkSession.sparkContext.defaultParallelism
+        with cached(summarise(batch).coalesce(cores)) as changes:
             touched = table.partitions_of(changes)
             rows = combine(changes.unionByName(table.read(touched)) if table.exists else changes)
             rows = clustered_by(rows, table.partition_column)

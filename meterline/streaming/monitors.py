@@ -14,6 +14,7 @@ from meterline.functions.rules import DEFAULT_RULES, TripRules
 from meterline.operators.cleaning import kept_trips
 from meterline.operators.totals import roll_up, trip_totals, with_means
 from meterline.operators.zones import with_zone
+from meterline.session import temporary_settings
 from meterline.sources.schemas import NEEDED_TRIP_COLUMNS
 from meterline.sources.sinks import replace_table
 from meterline.sources.tables import read_table
@@ -28,6 +29,10 @@ QUALITY_ALERTS = "quality_alerts"
 ALERT_MIN_ROWS = 5
 ALERT_REJECT_RATE = 0.5
 
+# Start the writers with these. Each batch commits state files for every shuffle partition, and a
+# cluster's usual thousands would take far longer than these few groups do.
+SMALL_STATE_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
+
 
 def running_stats_writer(
     trips: DataFrame, zones: DataFrame, output_dir: str, rules: TripRules = DEFAULT_RULES
@@ -55,7 +60,8 @@ def stream_running_stats(
     """Stream the trips, and return the borough, hourly and weekend statistics as last published."""
     output_dir = output_folder(spark, output_dir)
     trips = replay_trips(spark, data_dir, output_dir, RUNNING_STATS, NEEDED_TRIP_COLUMNS)
-    catch_up(running_stats_writer(trips, read_table(spark, data_dir, "zones"), output_dir))
+    with temporary_settings(spark, SMALL_STATE_SETTINGS):
+        catch_up(running_stats_writer(trips, read_table(spark, data_dir, "zones"), output_dir))
     return spark.read.parquet(posixpath.join(output_dir, RUNNING_STATS))
 
 
@@ -66,7 +72,8 @@ def stream_quality_alerts(
     output_dir = output_folder(spark, output_dir)
     columns = ["vendorid", *NEEDED_TRIP_COLUMNS]
     trips = replay_trips(spark, data_dir, output_dir, QUALITY_ALERTS, columns)
-    catch_up(quality_alerts_writer(trips, output_dir))
+    with temporary_settings(spark, SMALL_STATE_SETTINGS):
+        catch_up(quality_alerts_writer(trips, output_dir))
     return spark.read.parquet(posixpath.join(output_dir, QUALITY_ALERTS))
 
 
@@ -74,7 +81,7 @@ def _publishing_writer(
     aggregation: DataFrame, present: Transform, output_dir: str, name: str
 ) -> DataStreamWriter:
     def publish(state: DataFrame, _batch_id: int) -> None:
-        replace_table(present(state).hint("rebalance"), posixpath.join(output_dir, name))
+        replace_table(present(state), posixpath.join(output_dir, name))
 
     return checkpointed(aggregation, output_dir, name).outputMode("complete").foreachBatch(publish)
 

@@ -10,6 +10,7 @@ from meterline.catalog import JOBS
 from meterline.operators import keys, repeat, running
 from meterline.operators.chains import trace_chains
 from meterline.operators.small import broadcast_if_small
+from meterline.session import temporary_settings
 from meterline.sources.tables import inline_table, read_table
 from meterline.sql import load_sql
 from tests.support import assert_same_rows, run_sql
@@ -51,9 +52,8 @@ def test_jobs_stay_exact_when_their_groups_are_sliced(
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", 0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.mark.usefixtures("nothing_is_small")

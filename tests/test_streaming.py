@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterline.plans.trip_store import TripStore
+from meterline.session import temporary_settings
 from meterline.sources.schemas import TRIP_SCHEMA, UPDATE_SCHEMA
 from meterline.sources.tables import read_table, table_path
 from meterline.sql import load_sql
@@ -142,6 +143,13 @@ def test_late_rows_raise_an_alert_and_clear_it(spark, trip_feed, output_dir):
     assert not alert_after([trip()])
 
 
+def test_a_monitor_keeps_few_state_partitions_in_a_session_with_many(spark, tiny_dir, output_dir):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        monitors.stream_quality_alerts(spark, tiny_dir, output_dir)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert len(list(Path(output_dir).glob("checkpoints/*/state/0/[0-9]*"))) == 4
+
+
 def test_a_table_refuses_a_stream_with_another_checkpoint(trip_feed, tmp_path, output_dir):
     for trip_id in (1, 2):
         trip_feed.deliver([trip(trip_id)])
