@@ -45,6 +45,7 @@ from meterline.quality import (
     profile,
     refunds,
     rejects,
+    timing,
     zone_coverage,
 )
 from meterline.streaming import intake, monitors, spells, updates, windows
@@ -82,6 +83,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         net_revenue.revenue_bridge,
         bounds.rule_bound_sweep,
         corrections.corrected_fields,
+        timing.clock_faults,
+        timing.update_delays,
         boroughs.top_boroughs,
         prices.payment_type_stats,
         dashboard.dashboard_cube,

@@ -40,9 +40,14 @@ def floor_to(second: Column, period: int) -> Column:
     return second - F.pmod(second, F.lit(period))
 
 
+def date_literal(day: date) -> Column:
+    """Like `lit`, which can't take the dates of a badly set clock, such as the year 1."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def midnight(day: date) -> Column:
     """The wall-clock start of a calendar day."""
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
+    return date_literal(day).cast("timestamp_ntz")
 
 
 def month_of(time: Column) -> Column:

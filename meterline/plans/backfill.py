@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.errors import InputError
-from meterline.functions.clock import month_of
+from meterline.functions.clock import date_literal, month_of
 from meterline.functions.measures import pickup_date
 from meterline.functions.rules import DEFAULT_RULES, TripRules
 from meterline.operators.cleaning import processed_trips
@@ -56,7 +56,7 @@ class Backfill:
         """
         if unknown := [str(month) for month in months if month not in self._rows_of_month]:
             raise InputError(f"the input has no rows for {', '.join(unknown)}")
-        rows = self._processed.where(F.col("file_month").isin(list(months)))
+        rows = self._processed.where(F.col("file_month").isin(*map(date_literal, months)))
         replace_partitions(rows, self.table_path, "file_month", map(str, months))
 
         loads = [(month, self._rows_of_month[month]) for month in months]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.errors import InputError
+from meterline.functions.clock import date_literal
 from meterline.operators.small import broadcast_if_small
 from meterline.session import side_by_side
 from meterline.sources.files import Location
@@ -62,7 +63,7 @@ def _aligned(published: DataFrame, month: date) -> DataFrame:
         .alias(field.name)
         for field in _PUBLISHED_FIELDS
     ]
-    origin = F.lit(month).alias("file_month"), "_metadata.file_path", "_metadata.row_index"
+    origin = date_literal(month).alias("file_month"), "_metadata.file_path", "_metadata.row_index"
     return published.select(*values, *origin)
 
 

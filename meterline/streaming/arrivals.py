@@ -3,6 +3,7 @@
 import math
 import posixpath
 from collections.abc import Iterable
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -69,9 +70,15 @@ def replay_updates(spark: SparkSession, data_dir: str, output_dir: str, job: str
     return replay(spark, path, UPDATE_SCHEMA, _pieces_dir(output_dir, job))
 
 
-def catch_up(writer: DataStreamWriter) -> StreamingQuery:
-    """Process what has arrived since the writer's checkpoint, then stop. Failures are raised."""
-    query = writer.trigger(availableNow=True).start()
+def catch_up(
+    writer: DataStreamWriter, while_starting: AbstractContextManager | None = None
+) -> StreamingQuery:
+    """Process what has arrived since the writer's checkpoint, then stop. Failures are raised.
+
+    A stream keeps the settings that it started with, so `while_starting` can give it its own.
+    """
+    with while_starting or nullcontext():
+        query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -60,8 +60,8 @@ def stream_running_stats(
     """Stream the trips, and return the borough, hourly and weekend statistics as last published."""
     output_dir = output_folder(spark, output_dir)
     trips = replay_trips(spark, data_dir, output_dir, RUNNING_STATS, NEEDED_TRIP_COLUMNS)
-    with temporary_settings(spark, SMALL_STATE_SETTINGS):
-        catch_up(running_stats_writer(trips, read_table(spark, data_dir, "zones"), output_dir))
+    writer = running_stats_writer(trips, read_table(spark, data_dir, "zones"), output_dir)
+    catch_up(writer, temporary_settings(spark, SMALL_STATE_SETTINGS))
     return spark.read.parquet(posixpath.join(output_dir, RUNNING_STATS))
 
 
@@ -72,8 +72,8 @@ def stream_quality_alerts(
     output_dir = output_folder(spark, output_dir)
     columns = ["vendorid", *NEEDED_TRIP_COLUMNS]
     trips = replay_trips(spark, data_dir, output_dir, QUALITY_ALERTS, columns)
-    with temporary_settings(spark, SMALL_STATE_SETTINGS):
-        catch_up(quality_alerts_writer(trips, output_dir))
+    writer = quality_alerts_writer(trips, output_dir)
+    catch_up(writer, temporary_settings(spark, SMALL_STATE_SETTINGS))
     return spark.read.parquet(posixpath.join(output_dir, QUALITY_ALERTS))
 
 

@@ -37,7 +37,9 @@ def largest_matching(can_follow: np.ndarray) -> int:
 def empty_drives(spark, data_dir):
     """The seconds from one zone to another, infinite where no cab can be sent."""
     known = {row[:2]: row.best_seconds for row in fastest_zone_paths(spark, data_dir).collect()}
-    return np.vectorize(lambda a, b: 0 if a == b else known.get((a, b), math.inf), otypes=[float])
+    drive = np.vectorize(lambda a, b: 0 if a == b else known.get((a, b), math.inf), otypes=[float])
+    # Unknown zones arrive as NaN, which equals nothing.
+    return np.errstate(invalid="ignore")(drive)
 
 
 def checked_plan(spark, data_dir):

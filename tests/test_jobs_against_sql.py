@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from meterline.catalog import JOBS
+from meterline.session import side_by_side
 from meterline.sql import load_sql
 from tests.support import assert_same_rows, run_sql
 
@@ -13,6 +14,9 @@ STATEMENTS = {path.stem: path.parts[-3] for path in Path(files("meterline")).glo
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))
-def test_job_matches_its_sql(spark, data_dir, name):
-    expected = run_sql(data_dir, load_sql(STATEMENTS[name], name))
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+def test_job_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+    def compare_on(data_dir: str) -> None:
+        expected = run_sql(data_dir, load_sql(STATEMENTS[name], name))
+        assert_same_rows(JOBS[name](spark, data_dir), expected)
+
+    side_by_side(spark, compare_on, [sample_dir, awkward_dir, empty_dir])

@@ -78,6 +78,13 @@ def test_a_backfill_resumes_after_stopping_between_rows_and_record(backfill_of,
     assert loads_of(job) == {month: (fare, 1) for month, fare in fares.items()}
 
 
+def test_a_backfill_takes_months_from_either_end_of_the_calendar(backfill_of):
+    fares = {date(1, 1, 1): 11.0, date(1582, 10, 1): 12.0, date(9999, 12, 1): 13.0}
+    job = backfill_of(fares)
+    job.resume()
+    assert loads_of(job) == {month: (fare, 1) for month, fare in fares.items()}
+
+
 def test_a_reload_replaces_only_its_own_months_even_with_nothing(backfill_of):
     first = backfill_of({JANUARY: 11.0, FEBRUARY: 12.0, MARCH: 13.0})
     first.resume()
