@@ -28,9 +28,15 @@ class KeySet:
 
     def matches_in(self, table: DataFrame) -> DataFrame:
         """The rows with one of the keys. Parquet skips the pages outside the keys' range."""
-        in_range = table.where(self._in_range)
-        return in_range.join(self._keys, self._column, "left_semi").select(table.columns)
+        return self._join(table.where(self._in_range), "left_semi")
 
     def others_in(self, table: DataFrame) -> DataFrame:
         """The rows with none of the keys."""
-        return table.join(self._keys, self._column, "left_anti").select(table.columns)
+        return self._join(table, "left_anti")
+
+    def split(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The matches and the others. A query that uses both shuffles the table at most once."""
+        return self._join(table, "left_semi"), self._join(table, "left_anti")
+
+    def _join(self, table: DataFrame, how: str) -> DataFrame:
+        return table.join(self._keys, self._column, how).select(table.columns)

@@ -40,7 +40,9 @@ def rewrite_changed_days(table: VersionedTable, updates: DataFrame, since: date)
     winners = materialize(newest_versions(rivals).where(is_new), "winning-updates")
     incoming = _kept_with_date(winners.where(~F.col("is_void"))).select(table.schema.names)
     updated = KeySet(winners, "trip_id")
-    outgoing = updated.matches_in(table.read())
+    # The ids alone show which dates hold updated trips, and only those are read in full.
+    holding = table.partitions_of(updated.matches_in(table.read()))
+    outgoing = updated.matches_in(table.read(holding))
     changes = materialize(_differences_per_date(outgoing, incoming), "changed-days")
 
     days = table.partitions_of(changes)

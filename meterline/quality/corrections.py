@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators.cleaning import once_per_trip
+from meterline.operators.keys import KeySet
 from meterline.operators.updates import newest_versions
 from meterline.sources.tables import read_table
 
@@ -17,7 +18,8 @@ def count_corrected_fields(trips: DataFrame, updates: DataFrame) -> DataFrame:
     """
     columns = [name for name in trips.columns if name != "trip_id"]
     record = F.struct(*columns)
-    first = once_per_trip(trips).select("trip_id", record.alias("old"))
+    updated = KeySet(updates, "trip_id").matches_in(trips)
+    first = once_per_trip(updated).select("trip_id", record.alias("old"))
     newest = newest_versions(updates).where("NOT is_void").select("trip_id", record.alias("new"))
     return (
         first.join(newest, "trip_id")

@@ -25,8 +25,7 @@ def one_record_per_ride(trips: DataFrame) -> DataFrame:
     hashed = trips.withColumn("ride_hash", F.xxhash64(*RIDE_COLUMNS))
     repeated = hashed.groupBy("ride_hash").count().where("count > 1").select("ride_hash")
     shared = KeySet(materialize(repeated, "shared-ride-hashes"), "ride_hash")
-    single = shared.others_in(hashed).drop("ride_hash")
-    suspects = shared.matches_in(hashed).drop("ride_hash")
+    suspects, single = (part.drop("ride_hash") for part in shared.split(hashed))
     return single.selectExpr("*", "1L AS row_count", "1L AS id_count").union(_collapse(suspects))
 
 

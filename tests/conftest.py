@@ -12,7 +12,8 @@ from tests.support import write_data_folder
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, on which no result may depend."""
     settings = {
-        "spark.master": "local[4]",
+        # Four cores, and two attempts per task.
+        "spark.master": "local[4, 2]",
         "spark.driver.memory": "4g",
         # Thousands of tiny queries gain nothing from the JVM's optimising compiler or large pages.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

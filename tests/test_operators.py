@@ -10,6 +10,7 @@ from meterline.catalog import JOBS
 from meterline.operators import keys, repeat, running
 from meterline.operators.chains import trace_chains
 from meterline.operators.small import broadcast_if_small
+from meterline.quality.duplicates import one_record_per_ride
 from meterline.session import temporary_settings
 from meterline.sources.tables import inline_table, read_table
 from meterline.sql import load_sql
@@ -70,6 +71,15 @@ def test_jobs_stay_exact_with_too_many_keys_to_broadcast(spark, awkward_dir, pac
     assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(awkward_dir, load_sql(package, name)))
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_both_sides_of_a_split_share_one_shuffle(spark, awkward_dir, capsys):
+    rides = one_record_per_ride(read_table(spark, awkward_dir, "trips"))
+    rides.toArrow()
+    rides.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    assert final_plan.count("FileScan parquet [trip_id") == 1
+
+
 def test_rows_repeat_exactly_across_chunks(spark, monkeypatch):
     monkeypatch.setattr(repeat, "COPIES_PER_CHUNK", 10)
     counts = [0, 1, 10, 11, 20, 35]
