@@ -1,5 +1,7 @@
 """Finding the rows of a large table that a much smaller one names."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,19 +19,19 @@ class KeySet:
 
     def __init__(self, stored: DataFrame, column: str):
         self._column = column
-        keys = stored.select(column)
-        rows, lowest, highest = keys.agg(F.count("*"), F.min(column), F.max(column)).first()
-        if rows <= MAX_BROADCAST_KEYS:
-            self._keys = F.broadcast(keys)
-        else:
-            # Stored, because Spark can split a hot key's join only if neither side is an aggregate.
-            self._keys = materialize(keys.distinct(), "keys")
+        self._values = stored.select(column)
+        rows, lowest, highest = stored.agg(F.count("*"), F.min(column), F.max(column)).first()
+        self._are_few = rows <= MAX_BROADCAST_KEYS
         self._in_range = F.col(column).between(lowest, highest)
 
     def matches_in(self, table: DataFrame) -> DataFrame:
         """The rows with one of the keys. Parquet skips the pages outside the keys' range."""
         return self._join(table.where(self._in_range), "left_semi")
 
+    def candidates_in(self, table: DataFrame) -> DataFrame:
+        """The matches, and any other rows that only a shuffle could rule out."""
+        return self.matches_in(table) if self._are_few else table.where(self._in_range)
+
     def others_in(self, table: DataFrame) -> DataFrame:
         """The rows with none of the keys."""
         return self._join(table, "left_anti")
@@ -38,5 +40,12 @@ class KeySet:
         """The matches and the others. A query that uses both shuffles the table at most once."""
         return self._join(table, "left_semi"), self._join(table, "left_anti")
 
+    @cached_property
+    def _keys(self) -> DataFrame:
+        if self._are_few:
+            return F.broadcast(self._values)
+        # Stored, because Spark can split a hot key's join only if neither side is an aggregate.
+        return materialize(self._values.distinct(), "keys")
+
     def _join(self, table: DataFrame, how: str) -> DataFrame:
         return table.join(self._keys, self._column, how).select(table.columns)

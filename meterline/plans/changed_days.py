@@ -36,7 +36,7 @@ def rewrite_changed_days(table: VersionedTable, updates: DataFrame, since: date)
     higher id came before it, even where that one left no row in the table.
     """
     is_new = F.col("received_at") >= midnight(since)
-    rivals = KeySet(updates.where(is_new), "trip_id").matches_in(updates)
+    rivals = KeySet(updates.where(is_new), "trip_id").candidates_in(updates)
     winners = materialize(newest_versions(rivals).where(is_new), "winning-updates")
     incoming = _kept_with_date(winners.where(~F.col("is_void"))).select(table.schema.names)
     updated = KeySet(winners, "trip_id")

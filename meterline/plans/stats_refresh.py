@@ -48,7 +48,7 @@ class BoroughStatsKeeper:
 
     def apply(self, delivery: DataFrame) -> DataFrame:
         """Apply one delivery of updates, and return the statistics as stored after it."""
-        booked = KeySet(delivery, "trip_id").matches_in(self._ledger.read())
+        booked = KeySet(delivery, "trip_id").candidates_in(self._ledger.read())
         self._ledger.append(_corrections(booked, self._as_entries(delivery)))
         return self.publish()
 

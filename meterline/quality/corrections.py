@@ -18,7 +18,7 @@ def count_corrected_fields(trips: DataFrame, updates: DataFrame) -> DataFrame:
     """
     columns = [name for name in trips.columns if name != "trip_id"]
     record = F.struct(*columns)
-    updated = KeySet(updates, "trip_id").matches_in(trips)
+    updated = KeySet(updates, "trip_id").candidates_in(trips)
     first = once_per_trip(updated).select("trip_id", record.alias("old"))
     newest = newest_versions(updates).where("NOT is_void").select("trip_id", record.alias("new"))
     return (

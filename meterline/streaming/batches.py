@@ -60,6 +60,6 @@ def append_unseen(batch: DataFrame, path: str, id_column: str, month_column: str
     unseen = first_row_per(batch, [month_column, id_column])
     if folders := partition_folders(batch, path, month_column):
         stored = spark.read.schema(batch.schema).option("basePath", path).parquet(*folders)
-        seen = KeySet(batch, id_column).matches_in(stored.select(month_column, id_column))
+        seen = KeySet(batch, id_column).candidates_in(stored.select(month_column, id_column))
         unseen = unseen.join(seen, seen.columns, "left_anti").select(batch.columns)
     append_rows(unseen, path, month_column)

@@ -49,7 +49,7 @@ def update_outcomes(original_trips: DataFrame, output_dir: str) -> DataFrame:
     counts = seen.groupBy("trip_id").agg(F.count_distinct("update_id").alias("update_count"))
     before = (
         KeySet(seen, "trip_id")
-        .matches_in(original_trips)
+        .candidates_in(original_trips)
         .groupBy("trip_id")
         .agg(F.first("fare_amount").alias("old_fare"), F.lit(True).alias("was_known"))
     )

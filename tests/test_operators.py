@@ -63,8 +63,11 @@ def nothing_is_small(spark, monkeypatch):
     [
         ("quality", "refund_matching"),
         ("quality", "duplicate_rides"),
+        ("quality", "corrected_fields"),
         ("plans", "changed_days_rewrite"),
+        ("plans", "borough_stats_refresh"),
         ("streaming", "stream_resend_filter"),
+        ("streaming", "stream_updates_upsert"),
     ],
 )
 def test_jobs_stay_exact_with_too_many_keys_to_broadcast(spark, awkward_dir, package, name):
