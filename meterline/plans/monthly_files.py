@@ -24,7 +24,8 @@ from meterline.sources.tables import missing_columns, read_or_empty, read_trips,
 from meterline.sources.workspace import materialize
 
 # A trip id is the file's month, written yyyymm, followed by this many digits of record number.
-RECORD_NUMBER_DIGITS = 13
+# More would overflow 64 bits for the latest years that a file name can hold.
+RECORD_NUMBER_DIGITS = 12
 
 _MONTHLY_FILE = re.compile(r"(?![._]).*?([0-9]{4})-(0[1-9]|1[0-2])\.parquet")
 _PUBLISHED_FIELDS = [field for field in TRIP_SCHEMA if field.name not in ("trip_id", "file_month")]

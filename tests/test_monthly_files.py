@@ -11,7 +11,7 @@ from meterline.plans.monthly_files import import_monthly_files
 from meterline.streaming.monitors import stream_quality_alerts
 from tests.support import SCHEMAS, assert_same_rows, trip
 
-JANUARY_IDS, FEBRUARY_IDS = 202401 * 10**13, 202402 * 10**13
+JANUARY_IDS, FEBRUARY_IDS = 202401 * 10**12, 202402 * 10**12
 
 
 def publish(path, records, older_layout=False):
@@ -42,6 +42,13 @@ def test_months_are_aligned_numbered_and_replaced_one_by_one(spark, tmp_path, ou
     assert stream_quality_alerts(spark, output_dir).first().row_count == 9
 
 
+def test_ids_fit_for_every_month_that_a_name_can_hold(spark, tmp_path, output_dir):
+    for month in ("0001-01", "9999-12"):
+        publish(tmp_path / "all" / f"cabs_{month}.parquet", [trip()])
+    imported = import_monthly_files(spark, str(tmp_path / "all"), output_dir)
+    assert sorted(imported.select("trip_id").collect()) == [(101 * 10**12,), (999912 * 10**12,)]
+
+
 def test_a_folder_without_monthly_files_is_refused(spark, tmp_path, output_dir):
     with pytest.raises(InputError, match="no files named"):
         import_monthly_files(spark, str(tmp_path), output_dir)
