@@ -146,11 +146,8 @@ def word_hashes(texts: Ragged) -> Ragged:
     return Ragged(hashes, bounds)
 
 
-def gram_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
-    """A hash of each `length` consecutive 64-bit symbols, doubling the length at every step."""
-    if len(symbols) < length:
-        return symbols[:0]
-    hashes, covered = symbols, 1
+def gram_hashes(hashes: np.ndarray, length: int, covered: int = 1) -> np.ndarray:
+    """From 64-bit values for each `covered` consecutive symbols, hashes for each `length`."""
     while covered < length:
         step = min(covered, length - covered)
         left = hashes[:-step] * _MIX_1
@@ -158,3 +155,31 @@ def gram_hashes(symbols: np.ndarray, length: int) -> np.ndarray:
         left += hashes[step:]
         hashes, covered = left, covered + step
     return hashes * GOLDEN
+
+
+def sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
+def chunks(starts: np.ndarray, lengths: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
+    """Cut stretches into chunks of at most `size`: each one's stretch, start and length."""
+    counts = -(-np.maximum(lengths, 0) // size)
+    owners = np.repeat(np.arange(len(starts)), counts)
+    offsets = size * ranges(np.zeros_like(counts), counts)
+    return owners, starts[owners] + offsets, np.minimum(lengths[owners] - offsets, size)
+
+
+def merge_spans(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Sort the spans of each row, and unite those that overlap or touch."""
+    if not len(rows):
+        return rows, starts, ends
+    shift = rows * (int(ends.max()) + 1)
+    order = np.argsort(shift + starts, kind="stable")
+    rows, starts, ends, shift = rows[order], starts[order], ends[order], shift[order]
+    reach = np.maximum.accumulate(shift + ends)
+    firsts = np.flatnonzero(np.append(True, (shift + starts)[1:] > reach[:-1]))
+    return rows[firsts], starts[firsts], np.maximum.reduceat(ends, firsts)

@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-LAST_ID = 2**63 - 1
+# What results are joined back by. The digest of the text tells apart rows that share an id.
+ROW_KEY = ["doc_id", "digest"]
+
+_LAST_ID = 2**63 - 1
 
 
 def whole_text() -> Column:
@@ -26,19 +29,12 @@ def whole_text() -> Column:
 
 
 def ordering_id() -> Column:
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
-
-
-def row_key() -> Column:
-    """What results are joined back by. Unlike the id, it tells apart rows with different texts."""
-    return F.xxhash64(ordering_id(), whole_text())
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
-    """Only `row_key`, `doc_id` and `text`, none of them null."""
-    return docs.select(
-        row_key().alias("row_key"), ordering_id().alias("doc_id"), whole_text().alias("text")
-    )
+    """Only the columns of `ROW_KEY` and `text`, none of them null."""
+    return docs.select(*_row_key(), whole_text().alias("text"))
 
 
 def words(text: Column, pattern: str = WORD) -> Column:
@@ -71,3 +67,13 @@ def with_lookup(
     found, found_key = spare_name(frame, "_found"), spare_name(frame, "_key")
     packed = table.select(F.col(table_key).alias(found_key), F.struct(*table.columns).alias(found))
     return frame.join(packed, key == F.col(found_key), "left").drop(found_key), found
+
+
+def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
+    """Like `with_lookup`, for a table with at most one row per `ROW_KEY`."""
+    keyed = findings.withColumn("row_key", F.struct(*ROW_KEY))
+    return with_lookup(docs, F.struct(*_row_key()), keyed, "row_key")
+
+
+def _row_key() -> list[Column]:
+    return [ordering_id().alias("doc_id"), F.xxhash64(whole_text()).alias("digest")]

@@ -7,8 +7,11 @@ can be compared cheaply. Call the operators themselves for the texts and spans.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.llm.byte_dedup import remove_repeated_bytes
+from meterline.llm.documents import words
 from meterline.llm.language import identify_languages, train_language_model
 from meterline.llm.mixing import Mixture, allot_words
+from meterline.llm.substring_dedup import remove_repeated_words
 from meterline.sources.tables import read_table
 
 TRAINING_MIXTURE = Mixture(weights=(3, 1, 2), total_share=1.5, max_epochs=2)
@@ -27,3 +30,27 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_language_model(docs.where("NOT held_out"))
     identified = identify_languages(docs, model)
     return identified.select("doc_id", "held_out", "lang_pred", "score", "languages")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 13 words that an earlier one has."""
+    deduplicated = remove_repeated_words(read_table(spark, data_dir, "documents"), min_words=13)
+    kept = deduplicated.select("doc_id", "n_removed", words(F.col("kept_text")).alias("words"))
+    return kept.select(
+        "doc_id",
+        (F.size("words") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.array_join("words", " "), 256).alias("kept_sha256"),
+    )
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 100 bytes that occurred before."""
+    deduplicated = remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes=100)
+    return deduplicated.select(
+        "doc_id",
+        (F.octet_length("kept_bytes") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
