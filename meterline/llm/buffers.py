@@ -83,6 +83,16 @@ def binary_array(rows: Ragged) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(rows.bounds) - 1, buffers)
 
 
+def matrix_to_binary(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as one binary value."""
+    data = np.ascontiguousarray(matrix).view(np.uint8)
+    return binary_array(Ragged(data.ravel(), np.arange(len(data) + 1) * data.shape[1]))
+
+
+def binary_to_matrix(values: pa.Array, dtype: type) -> np.ndarray:
+    return byte_rows(values).values.view(dtype).reshape(len(values), -1)
+
+
 def slices(bounds: np.ndarray, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive rows in groups of at most `size` values. A longer row is a group of its own."""
     first, rows = 0, len(bounds) - 1

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.byte_dedup import remove_repeated_bytes
+from meterline.llm.decontamination import find_contamination
 from meterline.llm.documents import words
 from meterline.llm.language import identify_languages, train_language_model
+from meterline.llm.minhash import MinHash
 from meterline.llm.mixing import Mixture, allot_words
+from meterline.llm.near_duplicates import group_near_duplicates
 from meterline.llm.substring_dedup import remove_repeated_words
 from meterline.sources.tables import read_table
 
@@ -54,3 +57,22 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, linking those whose 3-word shingles are at least 85 % alike."""
+    minhash = MinHash(shingle_words=3, threshold=0.85, bands=40, band_rows=7)
+    grouped = group_near_duplicates(read_table(spark, data_dir, "documents"), minhash)
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and how close the closest copy is."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "contaminated",
+        F.size("matches").cast("long").alias("n_items"),
+        F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("similarity"),
+        "matches",
+    )

@@ -24,13 +24,13 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
         return materialize(frame, purpose)
 
 
-def lookup(frame: DataFrame, purpose: str) -> DataFrame:
+def lookup(frame: DataFrame, purpose: str, max_bytes: int = MAX_LOOKUP_BYTES) -> DataFrame:
     """Store the smaller side of a join, and broadcast it if it proves small.
 
     Otherwise both sides are shuffled. Spark then splits the partitions of a hot key, which it can
     do only because this side is a plain table and no longer an aggregate.
     """
-    return broadcast_if_small(stored(frame, purpose), MAX_LOOKUP_BYTES)
+    return broadcast_if_small(stored(frame, purpose), max_bytes)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
