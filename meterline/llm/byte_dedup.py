@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from meterline.llm import buffers, repeats
 from meterline.llm.buffers import Ragged
-from meterline.llm.documents import with_fields
 from meterline.llm.run_length_index import RunLengthIndex
 from meterline.llm.units import ByteUnit
 
@@ -40,12 +39,12 @@ def remove_repeated_bytes(
         shard_bytes=shard_bytes,
     )
     cut, found = repeats.cut_repeats(docs, search)
-    result = F.struct(
-        F.col(found)["kept"].alias("kept_bytes"),
-        F.col(found)["spans"].alias("removed_spans"),
-        repeats.covered_length(F.col(found)["spans"]).alias("n_removed"),
-    )
-    return with_fields(cut, result, ["kept_bytes", "removed_spans", "n_removed"]).drop(found)
+    added = {
+        "kept_bytes": F.col(found)["kept"],
+        "removed_spans": F.col(found)["spans"],
+        "n_removed": repeats.covered_length(F.col(found)["spans"]),
+    }
+    return cut.withColumns(added).drop(found)
 
 
 def _match(window: int, passages: DataFrame) -> DataFrame:

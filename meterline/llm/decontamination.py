@@ -15,14 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm import simhash
-from meterline.llm.documents import (
-    ROW_KEY,
-    keyed_texts,
-    whole_text,
-    with_fields,
-    with_findings,
-    words,
-)
+from meterline.llm.documents import ROW_KEY, keyed_texts, whole_text, with_findings, words
 from meterline.llm.stages import lookup, stored
 
 # Beyond this, the windows of all documents are shuffled, so the bound is a generous one.
@@ -58,11 +51,11 @@ def find_contamination(
     listed = F.sort_array(F.collect_list(F.struct("item_id", "start_word", "similarity")))
     matches = _matches(docs, benchmark, overlap).groupBy(ROW_KEY).agg(listed.alias("matches"))
     joined, found = with_findings(docs, lookup(matches, "contaminated"))
-    result = F.struct(
-        F.col(found).isNotNull().alias("contaminated"),
-        F.coalesce(F.col(found)["matches"], F.array()).alias("matches"),
-    )
-    return with_fields(joined, result, ["contaminated", "matches"]).drop(found)
+    added = {
+        "contaminated": F.col(found).isNotNull(),
+        "matches": F.coalesce(F.col(found)["matches"], F.array()),
+    }
+    return joined.withColumns(added).drop(found)
 
 
 def drop_contaminated(

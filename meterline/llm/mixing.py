@@ -14,21 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm.documents import (
-    WORD,
-    ordering_id,
-    spare_name,
-    whole_text,
-    with_fields,
-    with_lookup,
-    words,
-)
+from meterline.llm.documents import WORD, ordering_id, spare_name, whole_text, with_lookup, words
 from meterline.llm.prefix_sums import with_prefix_sums
 from meterline.llm.stages import lookup, stored
 from meterline.sources.tables import inline_table
 
-_ADDED = ("size", "source_size", "target", "taken")
-
 
 @dataclass(frozen=True)
 class Mixture:
@@ -65,7 +55,7 @@ def allot_words(docs: DataFrame, mixture: Mixture) -> DataFrame:
     draws = stored(draws.withColumn("words", F.col("size") * F.col("count")), "mixture-draws")
     cuts = lookup(_cut_points(draws, _budgets(draws, mixture)), "mixture-cuts")
     joined, found = with_lookup(drawn, F.col(held)["source_key"], cuts, "source_key")
-    return with_fields(joined, _allotment(F.col(held), F.col(found)), _ADDED).drop(held, found)
+    return joined.withColumns(_allotment(F.col(held), F.col(found))).drop(held, found)
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -164,10 +154,13 @@ def _cut_points(draws: DataFrame, budgets: DataFrame) -> DataFrame:
     return cuts.unionByName(budgets.where("source_size = 0"), allowMissingColumns=True)
 
 
-def _allotment(draw: Column, plan: Column) -> Column:
+def _allotment(draw: Column, plan: Column) -> dict[str, Column]:
     size = draw["size"]
     place = F.struct(draw["key"].alias("key"), size.alias("size"))
     last_epoch = F.when(place < plan["cut"], size).when(place == plan["cut"], plan["part"])
-    taken = plan["epochs"] * size + last_epoch.otherwise(0)
-    values = (size, plan["source_size"], plan["target"], taken)
-    return F.struct(*[value.alias(name) for name, value in zip(_ADDED, values)])
+    return {
+        "size": size,
+        "source_size": plan["source_size"],
+        "target": plan["target"],
+        "taken": plan["epochs"] * size + last_epoch.otherwise(0),
+    }

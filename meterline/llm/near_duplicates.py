@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm import buffers
 from meterline.llm.components import connected_components
-from meterline.llm.documents import ROW_KEY, keyed_texts, with_fields, with_findings
+from meterline.llm.documents import ROW_KEY, keyed_texts, with_findings
 from meterline.llm.minhash import MinHash
 from meterline.llm.stages import lookup, stored
 
@@ -48,12 +48,12 @@ def group_near_duplicates(
     """
     grouped, found = with_findings(docs, _memberships(docs, minhash, block_shingles))
     component = F.coalesce(F.col(found)["component"], F.col("doc_id").cast("long"))
-    result = F.struct(
-        F.coalesce(F.col(found)["n_shingles"], F.lit(0)).alias("n_shingles"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"),
-    )
-    return with_fields(grouped, result, ["n_shingles", "component_id", "kept"]).drop(found)
+    added = {
+        "n_shingles": F.coalesce(F.col(found)["n_shingles"], F.lit(0)),
+        "component_id": component,
+        "kept": component.eqNullSafe(F.col("doc_id")),
+    }
+    return grouped.withColumns(added).drop(found)
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:

@@ -4,21 +4,37 @@ These are reports with one narrow row per document or page: texts appear as dige
 can be compared cheaply. Call the operators themselves for the texts and spans.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.llm.byte_dedup import remove_repeated_bytes
 from meterline.llm.decontamination import find_contamination
-from meterline.llm.documents import words
+from meterline.llm.documents import whole_text, words
 from meterline.llm.language import identify_languages, train_language_model
+from meterline.llm.licenses import distinct_labels, scan_licenses
 from meterline.llm.minhash import MinHash
 from meterline.llm.mixing import Mixture, allot_words
 from meterline.llm.near_duplicates import group_near_duplicates
+from meterline.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from meterline.llm.substring_dedup import remove_repeated_words
+from meterline.llm.url_filter import ALLOW, BLOCK, UrlPolicy, UrlRule, judge_urls, url_path
 from meterline.sources.tables import read_table
 
 TRAINING_MIXTURE = Mixture(weights=(3, 1, 2), total_share=1.5, max_epochs=2)
 
+CRAWL_POLICY = UrlPolicy(
+    rules=(
+        UrlRule(ALLOW, "org", "/"),
+        UrlRule(BLOCK, "example.org", "/es/"),
+        UrlRule(BLOCK, "example.org", "/en/1"),
+        UrlRule(ALLOW, "com", "/fr/"),
+        UrlRule(BLOCK, "com", "/de/"),
+    )
+)
+
+# The plain names of the three commonest licenses. They are reported wherever they stand.
+BASE_PHRASES = ("mit license", "apache license", "general public license")
+
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mixture takes of each document."""
@@ -76,3 +92,54 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("similarity"),
         "matches",
     )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licenses, and where it names one of the three commonest."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    base = F.filter("detections", lambda detection: detection.phrase.isin(*BASE_PHRASES))
+    labels = F.sort_array(F.array_union("licenses", base["label"]))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start_word"]).alias("first_word"),
+        F.array_max(base["start_word"]).alias("last_word"),
+        F.array_join(distinct_labels(base), ",").alias("base_labels"),
+        F.array_join(labels, ",").alias("labels"),
+        "score",
+        "licenses",
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to crawl each page. A page is bad if its document is labelled poor or toxic.
+
+    The last segment of a page's path is the id of the document that it shows.
+    """
+    pages, labels = (read_table(spark, data_dir, name) for name in ("pages", "labels"))
+    shown = F.regexp_extract(url_path(F.col("url")), r"/(\d+)(?:\.html?|/)?$", 1).try_cast("long")
+    is_bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    outcomes = pages.select("url", shown.alias("doc_id")).join(
+        labels.select("doc_id", is_bad.alias("is_bad")), "doc_id"
+    )
+    judged = judge_urls(pages, outcomes, CRAWL_POLICY)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_rate", "bad_rate_bound")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of the plain patterns' matches."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
+
+    def listed(secrets: Column) -> Column:
+        spans = F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start, s.end))
+        return F.array_join(spans, ",")
+
+    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS],
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from meterline.llm import buffers, repeats
 from meterline.llm.buffers import Ragged
-from meterline.llm.documents import with_fields
 from meterline.llm.suffix_automaton import SuffixAutomaton
 from meterline.llm.units import WordUnit
 
@@ -55,12 +54,12 @@ def remove_repeated_words(
         shard_bytes=shard_bytes,
     )
     cut, found = repeats.cut_repeats(docs, search)
-    result = F.struct(
-        F.col(found)["kept"].cast("string").alias("kept_text"),
-        F.col(found)["spans"].alias("removed_spans"),
-        repeats.covered_length(F.col(found)["spans"]).alias("n_removed"),
-    )
-    return with_fields(cut, result, ["kept_text", "removed_spans", "n_removed"]).drop(found)
+    added = {
+        "kept_text": F.col(found)["kept"].cast("string"),
+        "removed_spans": F.col(found)["spans"],
+        "n_removed": repeats.covered_length(F.col(found)["spans"]),
+    }
+    return cut.withColumns(added).drop(found)
 
 
 class _Reference(NamedTuple):
