@@ -14,6 +14,9 @@ from typing import NamedTuple
 _JUDGED_CHARACTERS = 256
 _LONGEST_TARGET = 160
 
+# A value can hold statements of its own, as a connection string or a URL does.
+_MAX_NESTING = 2
+
 _NAME = r"[A-Za-z_][\w.-]*+"
 
 # Each statement is found by its rarest part, so prose is skipped at the speed of one scan.
@@ -56,9 +59,13 @@ class Value(NamedTuple):
 
 def assignments(text: str) -> Iterator[tuple[str, Value]]:
     """Each name that is given a value, in text order. A later assignment replaces an earlier."""
-    constants: dict[str, Value] = {}
-    position = 0
-    while statement := _STATEMENT.search(text, position):
+    return _statements(text, 0, len(text), constants={}, depth=0)
+
+
+def _statements(
+    text: str, position: int, end: int, constants: dict[str, Value], depth: int
+) -> Iterator[tuple[str, Value]]:
+    while statement := _STATEMENT.search(text, position, end):
         position = statement.end()
         name = _target(text, statement)
         if not name:
@@ -72,6 +79,8 @@ def assignments(text: str) -> Iterator[tuple[str, Value]]:
             yield name, value
         else:
             constants.pop(name, None)
+        if depth < _MAX_NESTING:
+            yield from _statements(text, statement.end(), position, constants, depth + 1)
 
 
 def _target(text: str, statement: re.Match) -> str | None:

@@ -24,6 +24,7 @@ NO_LICENSE = "-"
 _SHORTHANDS = {
     "{V}": r"(?:version |ver |v ?)?",
     "{LATER}": r"(?:of the licen[cs]e )?or (?:at your option )?(?:any )?(?:later|newer|higher)",
+    "{FSF}": r"(?:as published by the free software foundation )?(?:either )?",
     "{GAP}": r"(?:[^ ]+ ){0,12}?",
 }
 

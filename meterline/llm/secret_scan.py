@@ -42,10 +42,12 @@ _SENSITIVITY = {
 _QUALIFIERS = {"value", "str", "string", "hex", "base", "b", "prod", "live", "old", "new"}
 _NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
+# Values that stand for a credential, say where one is, or are code between two string literals.
 _PLACEHOLDER = re.compile(
-    r"""^(?:null|none|nil|true|false|undefined|password|secret|[<\[{].*[>\]}]|%.*[%s]|\$[{(]?\w+[})]?)$
-      | ^(?:\w+://|[.~]{0,2}/[a-z]+/) | change.?me | your[_ -] | example | placeholder | redacted
-      | x{4} | \*{3} | \.{3}""",
+    r"""^(?: null | none | true | false | undefined | password | secret )$
+      | ^(?: [<\[{].*[>\]}] | %.*[%s] | \$[{(]?\w+[})]? | \+[\w.]+\+ )$
+      | ^(?: \w+:// | [.~]{0,2}/[a-z]+/ )
+      | change.?me | your[_ -] | example | placeholder | redacted | x{4} | \*{3} | \.{3}""",
     re.VERBOSE | re.IGNORECASE,
 )
 _PLAIN_WORD = re.compile(r"\W*(?:[^\W\d_][^\W\dA-Z_]*|[A-Z_]+|[a-z]+(?:[._][a-z]+)+)\W*")

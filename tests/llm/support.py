@@ -2,9 +2,15 @@
 
 import random
 import re
+from collections.abc import Callable
+from contextlib import redirect_stdout
+from io import StringIO
+from unittest.mock import patch
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from meterline.llm import stages
 from meterline.sources.tables import inline_table
 
 DOCUMENT_COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -49,5 +55,29 @@ def by_id(frame: DataFrame, key: str = "doc_id") -> dict:
     return {row[key]: row for row in rows}
 
 
-def plan_of(frame: DataFrame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+def odd_documents(spark) -> DataFrame:
+    """Nulls in each column, texts from empty to very long, a repeated row and a shared id."""
+    twice = (7, prose(7, 60), "en", "web", 1)
+    rows = [(0, None, None, None, None), (1, "", "en", "web", 0), (2, " \t\n", "en", "", 3)]
+    rows += [(3, "x", None, "web", None), (4, "\x00 😀 İß \u2028 ;", "de", None, 9), twice, twice]
+    rows += [(8, prose(8, 40), "en", "web", 1), (8, prose(9, 40, "de"), "de", "web", 1)]
+    rows += [(9, twice[1], "en", "web", 1), (None, prose(5, 30), "en", "web", 1)]
+    rows += [(10, f"{prose(10, 150_000)} {'z' * 100_000}", "en", "books", 1)]
+    return inline_table(spark, rows, DOCUMENT_COLUMNS)
+
+
+def with_clashing_columns(docs: DataFrame, *more: str) -> DataFrame:
+    """Add columns named like those that the operators use on the way."""
+    names = "_found _KEY _result _draw _prediction row_key digest key row result words start a.b"
+    return docs.select("*", *[F.lit("foreign").alias(name) for name in (*names.split(), *more)])
+
+
+def assert_runs_no_python(operator: Callable[[], DataFrame]) -> DataFrame:
+    """Check the plans of an operator's result and of all tables that it stores on the way."""
+    with patch.object(stages, "materialize", wraps=stages.materialize) as materialize:
+        result = operator()
+    for frame in [result, *(call.args[0] for call in materialize.call_args_list)]:
+        with redirect_stdout(StringIO()) as plan:
+            frame.explain()
+        assert not re.search("Python|Pandas|Arrow|RDD|Cartesian|NestedLoop", plan.getvalue())
+    return result
