@@ -107,13 +107,15 @@ def _prior_strength(nodes: DataFrame) -> float:
 
     With a correlation r between pages of one node, the squared deviation of its n pages is expected
     to be `1 + (n - 1) * r` times the binomial one. A node that makes up its whole parent cannot
-    deviate, so each counts only by the share of its siblings.
+    deviate, so each counts only by the share of its siblings. One standard error is added to r,
+    because a prior that is too strong would make the bounds overconfident.
     """
     rate, pages = F.col("parent_alpha") / F.col("parent_mass"), F.col("labelled")
     scatter = (F.col("bad") - pages * rate) ** 2 / pages
     binomial = rate * (1 - rate) * (1 - pages / F.col("parent_labelled"))
     informative = nodes.where("labelled > 0 AND labelled < parent_labelled")
-    excess, scale = informative.agg(F.sum(scatter - binomial), F.sum(binomial * (pages - 1))).first()
+    excess = F.sum(scatter - binomial) + F.sqrt(2 * F.sum(binomial**2))
+    excess, scale = informative.agg(excess, F.sum(binomial * (pages - 1))).first()
     if not scale:
         return _UNFITTED_PRIOR
     if excess <= 0:
