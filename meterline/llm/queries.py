@@ -4,6 +4,8 @@ These are reports with one narrow row per document or page: texts appear as dige
 can be compared cheaply. Call the operators themselves for the texts and spans.
 """
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,11 @@ CRAWL_POLICY = UrlPolicy(
 BASE_PHRASES = ("mit license", "apache license", "general public license")
 
 
+def statement(query: str) -> str:
+    """Plain SQL for what a query returns, in DuckDB's dialect. Only some queries have it."""
+    return files(__package__).joinpath("sql", f"{query}.sql").read_text()
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mixture takes of each document."""
     allotted = allot_words(read_table(spark, data_dir, "documents"), TRAINING_MIXTURE)
