@@ -2,50 +2,79 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.sources.workspace import materialize
 
 MAX_BROADCAST_KEYS = 2_000_000
 
+# The Bloom filter has up to this many 64-bit words, and each key sets a few bits of one. It passes
+# 0.5 % of the other rows at 4 keys per word, and is given up where it would pass most.
+MAX_FILTER_WORDS = 2_000_000
+_BEST_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 32
+_BITS_PER_KEY = 4
+
 
 class KeySet:
     """The values of an integer column, measured once so that tables are cheap to search for them.
 
-    Few keys are broadcast, and the searched table stays where it is. Many are shuffled with it. The
-    frame is read again by each search, so it should be a stored table.
+    Few keys are broadcast, and the searched table stays where it is. Of many, a Bloom filter of
+    bounded size is broadcast, and only the rows that pass it are shuffled. The frame is read again
+    by each search, so it should be a stored table.
     """
 
     def __init__(self, stored: DataFrame, column: str):
         self._column = column
         self._values = stored.select(column)
-        rows, lowest, highest = stored.agg(F.count("*"), F.min(column), F.max(column)).first()
-        self._are_few = rows <= MAX_BROADCAST_KEYS
+        measured = stored.agg(F.count("*"), F.min(column), F.max(column))
+        self._count, lowest, highest = measured.first()
+        self._are_few = self._count <= MAX_BROADCAST_KEYS
         self._in_range = F.col(column).between(lowest, highest)
 
     def matches_in(self, table: DataFrame) -> DataFrame:
-        """The rows with one of the keys. Parquet skips the pages outside the keys' range."""
-        return self._join(table.where(self._in_range), "left_semi")
+        """The rows with one of the keys."""
+        return self.split(table)[0]
 
     def candidates_in(self, table: DataFrame) -> DataFrame:
         """The matches, and any other rows that only a shuffle could rule out."""
-        return self.matches_in(table) if self._are_few else table.where(self._in_range)
+        return self.sift(table)[0]
 
-    def others_in(self, table: DataFrame) -> DataFrame:
-        """The rows with none of the keys."""
-        return self._join(table, "left_anti")
+    def sift(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The candidates, for which only the keys' range is read, and the rest. No shuffle."""
+        in_range = table.where(self._in_range)
+        if self._are_few:
+            small = F.broadcast(self._values.toDF("_key"))
+            passes = F.col(self._column) == F.col("_key")
+        elif self._count <= MAX_FILTER_WORDS * _MOST_KEYS_PER_WORD:
+            small, passes = self._bloom_filter()
+        else:
+            return in_range, table.where(~self._in_range.eqNullSafe(True))
+        rest = table.join(small, passes & self._in_range, "left_anti")
+        return in_range.join(small, passes, "left_semi"), rest
 
     def split(self, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The matches and the others. A query that uses both shuffles the table at most once."""
-        return self._join(table, "left_semi"), self._join(table, "left_anti")
+        """The matches and the others. A query that uses both shuffles the candidates once."""
+        candidates, rest = self.sift(table)
+        if self._are_few:
+            return candidates, rest
+        matches, strays = (
+            candidates.join(self._distinct, self._column, how).select(table.columns)
+            for how in ("left_semi", "left_anti")
+        )
+        return matches, rest.union(strays)
 
     @cached_property
-    def _keys(self) -> DataFrame:
-        if self._are_few:
-            return F.broadcast(self._values)
+    def _distinct(self) -> DataFrame:
         # Stored, because Spark can split a hot key's join only if neither side is an aggregate.
         return materialize(self._values.distinct(), "keys")
 
-    def _join(self, table: DataFrame, how: str) -> DataFrame:
-        return table.join(self._keys, self._column, how).select(table.columns)
+    def _bloom_filter(self) -> tuple[DataFrame, Column]:
+        words = min(self._count // _BEST_KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+        hashed = f"xxhash64(bigint(`{self._column}`))"
+        word = F.expr(f"pmod(shiftright({hashed}, 32), {words})")
+        places = (f"int(shiftright({hashed}, {6 * n}) & 63)" for n in range(_BITS_PER_KEY))
+        mask = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+        table = self._values.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+        passes = (word == F.col("_word")) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
+        return F.broadcast(table), passes

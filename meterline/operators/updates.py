@@ -23,13 +23,3 @@ def apply_updates(trips: DataFrame, updates: DataFrame) -> DataFrame:
     """The newest version of every trip that either input names, in one shuffle."""
     originals = as_versions(trips)
     return newest_versions(originals.unionByName(updates.select(originals.columns)))
-
-
-def overlay(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The newest versions out of two tables that each have one version per trip.
-
-    While the changes are few, this leaves the stored rows where they are instead of shuffling them.
-    """
-    applied = stored.selectExpr("trip_id AS stored_id", "update_id AS applied_id")
-    news = changes.join(applied, F.expr("trip_id = stored_id AND update_id <= applied_id"), "anti")
-    return stored.join(news, "trip_id", "anti").unionByName(news).select(stored.columns)

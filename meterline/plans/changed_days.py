@@ -48,10 +48,11 @@ def rewrite_changed_days(table: VersionedTable, updates: DataFrame, since: date)
     days = table.partitions_of(changes)
     before = table.read(days)
     if days:
-        unchanged = updated.others_in(before)
-        replacements = incoming.join(changes, "pickup_date", "left_semi")
-        # The stored rows are read date by date, so only the replacements need gathering.
-        table.replace(unchanged.unionByName(clustered_by(replacements, "pickup_date")), days)
+        candidates, unchanged = updated.sift(before)
+        spared = candidates.join(winners, "trip_id", "left_anti")
+        moved = incoming.join(changes, "pickup_date", "left_semi").unionByName(spared)
+        # Unchanged rows are read date by date and never shuffled, so only the others need gathering.
+        table.replace(unchanged.unionByName(clustered_by(moved, "pickup_date")), days)
     return (
         changes.join(_trips_per_date(before, "trips_before"), "pickup_date", "left")
         .join(_trips_per_date(table.read(days), "trips_after"), "pickup_date", "left")

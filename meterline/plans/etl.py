@@ -20,6 +20,7 @@ from meterline.operators.totals import trip_totals
 from meterline.operators.zones import count_unique_zones, with_zone
 from meterline.plans.statistics import STATISTICS_COLUMNS, statistics_table
 from meterline.session import side_by_side
+from meterline.sources.lease import exclusive_use
 from meterline.sources.sinks import replace_table, replace_tables
 from meterline.sources.tables import read_trips, read_zones, table_path
 from meterline.sources.workspace import cached, output_folder
@@ -73,7 +74,7 @@ def publish_trips(
 ) -> EtlReport:
     """Replace the four tables in `output_dir`. Any error, also one in the callback, ends the run.
 
-    Nothing is written unless the zone ids are unique.
+    Nothing is written unless the zone ids are unique. The caller holds the folder's lease.
     """
     zones_loaded = count_unique_zones(zones)
     processed = processed_trips(trips, zones, rules)
@@ -97,7 +98,8 @@ def publish_trips(
 def trip_etl_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole batch job and return the processed trips as written."""
     output_dir = output_folder(spark, output_dir)
-    run_etl(spark, table_path(data_dir, "trips"), table_path(data_dir, "zones"), output_dir)
+    with exclusive_use(spark, output_dir):
+        run_etl(spark, table_path(data_dir, "trips"), table_path(data_dir, "zones"), output_dir)
     return spark.read.parquet(posixpath.join(output_dir, PROCESSED_TRIPS))
 
 

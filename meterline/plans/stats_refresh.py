@@ -1,9 +1,9 @@
 """Keep the borough statistics current as deliveries of updates come in, without a full rerun.
 
-Trips are booked in a ledger that only grows. For each trip that a delivery changes, one entry
-reverses what the trip counted for so far and another books its new record. Only those entries are
-then added to the stored totals. The totals are kept per zone and fare, so a fare whose last trip is
-withdrawn also leaves the minimum and maximum.
+Trips are booked in a ledger that only grows, stored by ranges of ids. For each trip that a delivery
+changes, one entry reverses what the trip counted for so far and another books its new record. Only
+those entries are then added to the stored totals. The totals are kept per zone and fare, so a fare
+whose last trip is withdrawn also leaves the minimum and maximum.
 """
 
 import posixpath
@@ -19,21 +19,24 @@ from meterline.operators.keys import KeySet
 from meterline.operators.totals import summed
 from meterline.operators.updates import as_versions, newest_versions
 from meterline.operators.zones import with_zone
-from meterline.sources.sinks import replace_table
+from meterline.sources.id_ranges import ID_RANGE, in_id_order, with_id_range
 from meterline.sources.tables import read_table
 from meterline.sources.versioned import VersionedTable
 from meterline.sources.workspace import output_folder
 
+CURRENT_STATS = "current_borough_stats"
+
 
 class BoroughStatsKeeper:
-    """Maintains `<output_dir>/borough_stats`. After a stop, repeat the call that was stopped."""
+    """Maintains the table of `read_current_stats`. After a stop, repeat the stopped call."""
 
     def __init__(self, zones: DataFrame, output_dir: str, rules: TripRules = DEFAULT_RULES):
         self._zones = zones
         self._rules = rules
-        self._stats_path = posixpath.join(output_dir, "borough_stats")
-        self._ledger = VersionedTable(zones.sparkSession, posixpath.join(output_dir, "trip_ledger"))
-        self._totals = VersionedTable(zones.sparkSession, posixpath.join(output_dir, "fare_totals"))
+        spark = zones.sparkSession
+        self._ledger = VersionedTable(spark, posixpath.join(output_dir, "trip_ledger"), ID_RANGE)
+        self._totals = VersionedTable(spark, posixpath.join(output_dir, "fare_totals"))
+        self._stats = VersionedTable(spark, posixpath.join(output_dir, CURRENT_STATS))
 
     @property
     def is_started(self) -> bool:
@@ -44,12 +47,13 @@ class BoroughStatsKeeper:
         if self.is_started:
             raise OutputError(f"{self._ledger.root} already holds its opening trips")
         counted = as_versions(trips.where(self._rules.is_kept()))
-        self._ledger.append(newest_versions(self._as_entries(counted)))
+        self._book(newest_versions(self._as_entries(counted)))
 
     def apply(self, delivery: DataFrame) -> DataFrame:
         """Apply one delivery of updates, and return the statistics as stored after it."""
-        booked = KeySet(delivery, "trip_id").candidates_in(self._ledger.read())
-        self._ledger.append(_corrections(booked, self._as_entries(delivery)))
+        ranges = self._ledger.partitions_of(with_id_range(delivery, "trip_id"))
+        booked = KeySet(delivery, "trip_id").candidates_in(self._ledger.read(ranges).drop(ID_RANGE))
+        self._book(_corrections(booked, self._as_entries(delivery)))
         return self.publish()
 
     def publish(self) -> DataFrame:
@@ -62,7 +66,11 @@ class BoroughStatsKeeper:
             sums = summed("trips", "miles", "seconds", "opening_trips")
             per_fare = totals.groupBy("pulocationid", "fare_amount").agg(*sums)
             self._totals.replace(per_fare, notes={"ledger_version": self._ledger.version})
-        return replace_table(_statistics(self._totals.read(), self._zones), self._stats_path)
+        self._stats.replace(_statistics(self._totals.read(), self._zones))
+        return self._stats.read()
+
+    def _book(self, entries: DataFrame) -> None:
+        self._ledger.append(in_id_order(with_id_range(entries, "trip_id"), "trip_id"))
 
     def _as_entries(self, versions: DataFrame) -> DataFrame:
         """A void or rejected record is booked too, with weight 0, to outrank older ones."""
@@ -78,6 +86,11 @@ class BoroughStatsKeeper:
         )
 
 
+def read_current_stats(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The statistics as last published. They stay readable while a delivery is applied."""
+    return VersionedTable(spark, posixpath.join(output_dir, CURRENT_STATS)).read()
+
+
 def borough_stats_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -1,20 +1,22 @@
 """The stored trip table: one raw record per trip, kept current as updates come in.
 
-Trips are stored by file month, and a merge rewrites only the months that its updates touch. Small,
-frequent deliveries would still spend their time copying unchanged trips. They are added to a table
-of recent changes that is laid over the snapshot on reading, and folded into it from time to time.
+Trips are stored by ranges of ids. A merge rewrites only the ranges that its updates fall in, and
+shuffles only the rows that they may concern. Small, frequent deliveries would still spend their time
+copying unchanged trips. They are added to a table of recent changes that is laid over the snapshot
+on reading, and folded into it from time to time.
 """
 
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterline.operators.first_rows import first_row_per
 from meterline.operators.keys import KeySet
-from meterline.operators.updates import apply_updates, as_versions, newest_versions, overlay
+from meterline.operators.updates import apply_updates, as_versions, newest_versions
+from meterline.sources.compaction import compact_when_due
+from meterline.sources.id_ranges import ID_RANGE, in_id_order, with_id_range
 from meterline.sources.tables import read_table
 from meterline.sources.versioned import VersionedTable
-from meterline.sources.workspace import materialize, output_folder
+from meterline.sources.workspace import output_folder
 
 # A day of ten-minute batches.
 UPSERTS_PER_SNAPSHOT = 144
@@ -24,61 +26,83 @@ class TripStore:
     """Every change appears whole or not at all, and repeating one changes no row."""
 
     def __init__(self, spark: SparkSession, output_dir: str):
-        self._spark = spark
-        self._root = posixpath.join(output_dir, "trip_store")
-        self.snapshot = VersionedTable(spark, posixpath.join(self._root, "snapshot"), "file_month")
-
-    def recent_changes(self) -> VersionedTable:
-        """Each snapshot has its own, so publishing a snapshot also retires the old changes."""
-        path = posixpath.join(self._root, f"changes_since_{self.snapshot.version}")
-        return VersionedTable(self._spark, path)
+        root = posixpath.join(output_dir, "trip_store")
+        # A merge empties the changes last, so a reader that opens them first misses none.
+        self.recent_changes = VersionedTable(spark, posixpath.join(root, "recent_changes"))
+        self.snapshot = VersionedTable(spark, posixpath.join(root, "snapshot"), ID_RANGE)
 
     def load(self, trips: DataFrame, updates: DataFrame | None = None) -> None:
         """Start over from these trips, once per id, with any updates applied in the same pass."""
-        if updates is None:
-            self.snapshot.replace(as_versions(first_row_per(trips, ["file_month", "trip_id"])))
-        else:
-            self.snapshot.replace(apply_updates(trips, updates))
+        originals = as_versions(trips)
+        versions = newest_versions(originals) if updates is None else apply_updates(trips, updates)
+        rows = in_id_order(with_id_range(versions, "trip_id"), "trip_id")
+        self.snapshot.replace(rows, notes=self._all_changes_included())
+        self._empty_recent_changes()
 
     def merge(self, updates: DataFrame) -> None:
         """Write a new snapshot that includes these updates and all recent changes."""
-        changes = updates.select(self.snapshot.schema.names)
-        recent = self.recent_changes()
-        if recent.exists:
-            changes = changes.unionByName(recent.read())
-        changes = materialize(newest_versions(changes), "trip-changes")
-        # An update can move a trip to another month, so its old month has to be looked up.
-        replaced = KeySet(changes, "trip_id").matches_in(self.snapshot.read())
-        months = self.snapshot.partitions_of(replaced.unionByName(changes))
-        self.snapshot.replace(overlay(self.snapshot.read(months), changes), months)
+        changes = self._as_stored(updates)
+        if self._has_recent_changes:
+            changes = changes.unionByName(self._read_recent_changes())
+        ranges, unchanged, changed = self._overlay(changes)
+        rows = unchanged.unionByName(in_id_order(changed, "trip_id"))
+        self.snapshot.replace(rows, ranges, self._all_changes_included())
+        self._empty_recent_changes()
+        compact_when_due(self.snapshot)
 
     def upsert(self, updates: DataFrame) -> None:
         """Apply a small delivery. Most of the time this reads nothing but the delivery."""
-        recent = self.recent_changes()
-        if recent.version < UPSERTS_PER_SNAPSHOT:
-            recent.append(newest_versions(updates.select(self.snapshot.schema.names)))
+        if len(self.recent_changes.folders()) < UPSERTS_PER_SNAPSHOT:
+            self.recent_changes.append(newest_versions(self._as_stored(updates)))
         else:
             self.merge(updates)
 
     def versions(self) -> DataFrame:
         """The newest version of every trip, voids included."""
-        stored, recent = self.snapshot.read(), self.recent_changes()
-        return overlay(stored, newest_versions(recent.read())) if recent.exists else stored
+        if not self._has_recent_changes:
+            return self.snapshot.read().drop(ID_RANGE)
+        ranges, unchanged, changed = self._overlay(self._read_recent_changes())
+        elsewhere = self.snapshot.read(set(self.snapshot.partition_of_folder.values()) - ranges)
+        return elsewhere.union(unchanged).unionByName(changed).drop(ID_RANGE)
 
     def trips(self) -> DataFrame:
         """The current trips, each with the `last_update_id` that set it, or null."""
         current = self.versions().where("NOT is_void").drop("is_void")
         return current.withColumnRenamed("update_id", "last_update_id")
 
+    @property
+    def _has_recent_changes(self) -> bool:
+        emptied_at = self.recent_changes.notes.get("emptied_at", 0)
+        return self.recent_changes.version > max(self.snapshot.notes.get("includes", 0), emptied_at)
+
+    def _read_recent_changes(self) -> DataFrame:
+        return self.recent_changes.read_appended_after(self.snapshot.notes["includes"])
+
+    def _all_changes_included(self) -> dict[str, int]:
+        """Published with a snapshot, this retires the changes in the same step."""
+        return {"includes": self.recent_changes.version}
+
+    def _empty_recent_changes(self) -> None:
+        table = self.recent_changes
+        if table.exists:
+            table.replace(table.read().limit(0), notes={"emptied_at": table.version + 1})
+
+    def _as_stored(self, updates: DataFrame) -> DataFrame:
+        return with_id_range(updates, "trip_id").select(self.snapshot.schema.names)
+
+    def _overlay(self, changes: DataFrame) -> tuple[set[str], DataFrame, DataFrame]:
+        """The ranges touched, their rows that no change concerns, and the newest of all others."""
+        ranges = self.snapshot.partitions_of(changes)
+        candidates, unchanged = KeySet(changes, "trip_id").sift(self.snapshot.read(ranges))
+        return ranges, unchanged, newest_versions(candidates.unionByName(changes))
+
 
 def trip_updates_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge late, corrected and voided records into the stored trips, and return the result."""
     store = TripStore(spark, output_folder(spark, output_dir))
-    updates = read_table(spark, data_dir, "trip_updates")
-    if store.snapshot.exists:
-        store.merge(updates)
-    else:
-        store.load(read_table(spark, data_dir, "trips"), updates)
+    if not store.snapshot.exists:
+        store.load(read_table(spark, data_dir, "trips"))
+    store.merge(read_table(spark, data_dir, "trip_updates"))
     return store.trips()

@@ -28,9 +28,15 @@ class Location:
         """Like `exists`, but the path may hold wildcards."""
         return bool(self._file_system.globStatus(self._hadoop_path))
 
+    def is_file(self) -> bool:
+        return self._file_system.getFileStatus(self._hadoop_path).isFile()
+
     def size(self) -> int:
-        """The length of a file in bytes."""
-        return self._file_system.getFileStatus(self._hadoop_path).getLen()
+        """The bytes in a file, or in all files under a folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
+    def modification_time(self) -> float:
+        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime() / 1000
 
     def names(self) -> list[str]:
         """The names of a folder's entries; none if the folder is absent."""
@@ -80,6 +86,12 @@ class OwnLocation(Location):
     def remove(self) -> None:
         self._file_system.delete(self._hadoop_path, True)
 
+    def remove_entry(self, name: str) -> None:
+        """Remove one entry of this folder."""
+        for status in self._entries():
+            if status.getPath().getName() == name:
+                self._file_system.delete(status.getPath(), True)
+
     def remove_at_exit(self) -> None:
         """Remove what has been written here when the Spark application ends."""
         self._file_system.deleteOnExit(self._hadoop_path)

@@ -2,16 +2,19 @@
 
 A run leaves a claim file of its own in the folder and then looks for others. Of two runs that start
 together, at least one sees the other's claim and backs off. The holder keeps its claim fresh; the
-claim of a run that was killed goes stale and is ignored from then on.
+claim of a run that was killed goes stale and is ignored from then on. A holder that cannot renew its
+claim has its Spark jobs cancelled, well before another run could take the folder.
 """
 
 import logging
 import posixpath
 import threading
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from meterline.errors import OutputBusyError
@@ -21,37 +24,52 @@ log = logging.getLogger(__name__)
 
 CLAIMS_FOLDER = "_claims"
 STALE_AFTER_SECONDS = 180
+_CANCEL_EVERY_SECONDS = 0.05
 
 
 @contextmanager
 def exclusive_use(
     spark: SparkSession, folder: str, stale_after: float = STALE_AFTER_SECONDS
 ) -> Iterator[None]:
-    """Hold the folder for a `with` block, or raise `OutputBusyError` if another run does."""
+    """Hold the folder for a `with` block. Raises `OutputBusyError` if it is taken, or gets lost."""
     claims = posixpath.join(folder, CLAIMS_FOLDER)
     claim = OwnLocation(spark, claims, "run")
-    holder = spark.sparkContext.applicationId
-    claim.write_text(holder)
-    released = threading.Event()
-    heartbeat = threading.Thread(
-        target=_keep_fresh, args=(claim, holder, stale_after / 6, released), daemon=True
-    )
+    claim.write_text(spark.sparkContext.applicationId)
+    heartbeat = _Heartbeat(spark.sparkContext, claim, stale_after)
     heartbeat.start()
+    spark.sparkContext.addJobTag(claim.name)
     try:
         claimed_at = Location(spark, claims).modification_times()
         now = claimed_at.pop(claim.name)
-        if rivals := [name for name, time in claimed_at.items() if now - time < stale_after]:
+        if rivals := [name for name, moment in claimed_at.items() if now - moment < stale_after]:
             raise OutputBusyError(f"{folder} is in use by {', '.join(rivals)}")
         yield
     finally:
-        released.set()
+        spark.sparkContext.removeJobTag(claim.name)
+        heartbeat.released.set()
         heartbeat.join()
         claim.remove()
+        if heartbeat.is_lost:
+            raise OutputBusyError(f"could not keep the claim on {folder}")
 
 
-def _keep_fresh(claim: Location, holder: str, every: float, released: threading.Event) -> None:
-    while not released.wait(every):
-        try:
-            claim.write_text(holder)
-        except Py4JJavaError:
-            log.warning("could not renew the claim %s", claim.path, exc_info=True)
+class _Heartbeat(threading.Thread):
+    def __init__(self, context: SparkContext, claim: OwnLocation, stale_after: float):
+        super().__init__(daemon=True)
+        self._spark_context, self._claim, self._stale_after = context, claim, stale_after
+        self.released = threading.Event()
+        self.is_lost = False
+
+    def run(self) -> None:
+        renewed_at = time.monotonic()
+        while not self.is_lost and not self.released.wait(self._stale_after / 6):
+            try:
+                self._claim.write_text(self._spark_context.applicationId)
+            except Py4JJavaError:
+                log.warning("could not renew the claim %s", self._claim.path, exc_info=True)
+                self.is_lost = time.monotonic() - renewed_at > self._stale_after / 2
+            else:
+                self.is_lost = time.monotonic() - renewed_at > self._stale_after
+                renewed_at = time.monotonic()
+        while self.is_lost and not self.released.wait(_CANCEL_EVERY_SECONDS):
+            self._spark_context.cancelJobsWithTag(self._claim.name)

@@ -13,6 +13,9 @@ from meterline.errors import InputError
 from meterline.sources.files import Location
 from meterline.sources.schemas import NEEDED_TRIP_COLUMNS, NEEDED_ZONE_COLUMNS
 
+# More than 250 years of dates.
+MAX_PARTITIONS = 100_000
+
 _CSV_SUFFIXES = (".csv", ".csv.gz")
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -49,15 +52,10 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
 def partition_names(frame: DataFrame, column: str) -> set[str]:
     """The values of a partition column of integers or dates, as Spark spells them in paths."""
     names = frame.select(column).distinct().select(F.col(column).cast("string"))
-    return {name or _NULL_PARTITION for (name,) in names.collect()}
-
-
-def partition_folders(frame: DataFrame, path: str, column: str) -> list[str]:
-    """Those folders of the partitioned table at `path` that the frame's rows would be added to."""
-    stored = set(Location(frame.sparkSession, path).names())
-    if stored:
-        stored &= {f"{column}={name}" for name in partition_names(frame, column)}
-    return [posixpath.join(path, name) for name in sorted(stored)]
+    rows = names.orderBy(column).take(MAX_PARTITIONS + 1)
+    if len(rows) > MAX_PARTITIONS:
+        raise InputError(f"{column} has more than {MAX_PARTITIONS} values, too many for folders")
+    return {name or _NULL_PARTITION for (name,) in rows}
 
 
 def read_trips(spark: SparkSession, path: str) -> DataFrame:

@@ -7,22 +7,27 @@ that now make up the table::
     <root>/data/write=<id>/<column>=<value>/*.parquet
     <root>/versions/<number>.json
 
-Until that list appears, readers and reruns see the table as it was.
+Until that list appears, readers and reruns see the table as it was. A writer later removes the
+folders that it has both written and replaced, once readers have had time to finish. It never removes
+what an earlier run wrote.
 """
 
 import json
 import posixpath
-import uuid
-from collections.abc import Collection, Mapping
+import time
+from collections import deque
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from meterline.errors import InputError, OutputBusyError
-from meterline.sources.files import Location
+from meterline.sources.files import Location, OwnLocation
 from meterline.sources.sinks import DEFAULT_ROWS_PER_FILE
 from meterline.sources.tables import partition_names
 
+READER_GRACE_SECONDS = 3600
+
 
 class VersionedTable:
     """The newest version of a table when it was opened, plus changes made through this object.
@@ -36,6 +41,8 @@ class VersionedTable:
         self.root = root
         self.partition_column = partition_column
         self._data = posixpath.join(root, "data")
+        self._own_writes: dict[str, OwnLocation] = {}
+        self._replaced: deque[tuple[float, str]] = deque()
         published = [n for n in Location(spark, root, "versions").names() if n.endswith(".json")]
         self._state = self._state_of(int(max(published, default="0").removesuffix(".json")))
 
@@ -59,16 +66,17 @@ class VersionedTable:
         """Facts published together with the rows, such as the last stream batch they include."""
         return self._state["notes"]
 
+    @property
+    def partition_of_folder(self) -> Mapping[str, str | None]:
+        """The folders of this version, named from the table's data folder."""
+        return self._state["partition_of_folder"]
+
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """Where the rows of the given partitions, or of all, are stored."""
-        return [
-            posixpath.join(self._data, folder)
-            for folder, partition in self._state["partition_of_folder"].items()
-            if partitions is None or partition in partitions
-        ]
+        return [posixpath.join(self._data, folder) for folder in self._folders_in(partitions)]
 
     def superseded_folders(self) -> list[str]:
-        """Folders that this version doesn't use, for a retention policy to expire."""
+        """Folders that this version doesn't use, those of earlier runs included."""
         writes = Location(self.spark, self._data).names()
         stored = {posixpath.join(self._data, f) for w in writes for f in self._folders_of(w)}
         return sorted(stored.difference(self.folders()))
@@ -79,17 +87,20 @@ class VersionedTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Later changes don't affect the frame."""
-        return self._read(self.folders(partitions))
+        return self.read_folders(self._folders_in(partitions))
 
     def read_appended_after(self, version: int) -> DataFrame:
         """The rows that were written after an earlier version."""
         earlier = self._state_of(version)["partition_of_folder"]
-        added = [folder for folder in self._state["partition_of_folder"] if folder not in earlier]
-        return self._read([posixpath.join(self._data, folder) for folder in added])
+        return self.read_folders(self.partition_of_folder.keys() - earlier.keys())
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        return self._read(folders, self.schema)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows in one step, without reading or rewriting the stored ones."""
-        self._publish(rows.schema, {**self._state["partition_of_folder"], **self._write(rows)})
+    def append(self, rows: DataFrame, notes: Callable[[DataFrame], Mapping] | None = None) -> None:
+        """Add rows in one step, without touching the stored ones. `notes` sees them as written."""
+        written = self._write(rows)
+        self._publish(rows.schema, written, (), notes and notes(self._read(written, rows.schema)))
 
     def replace(
         self,
@@ -98,13 +109,32 @@ class VersionedTable:
         notes: Mapping | None = None,
     ) -> None:
         """Make `rows` the whole content of the given partitions, or of the table, in one step."""
-        folders = self._write(rows)
-        if partitions is not None:
-            if strays := set(folders.values()).difference(partitions):
-                raise ValueError(f"rows fall outside the replaced partitions: {sorted(strays)}")
-            current = self._state["partition_of_folder"]
-            folders |= {folder: p for folder, p in current.items() if p not in partitions}
-        self._publish(rows.schema, folders, notes)
+        written = self._write(rows)
+        if partitions is not None and (strays := set(written.values()).difference(partitions)):
+            raise ValueError(f"rows fall outside the replaced partitions: {sorted(strays)}")
+        self._publish(rows.schema, written, self._folders_in(partitions), notes)
+
+    def replace_folders(
+        self, rows: DataFrame, folders: Collection[str], notes: Mapping | None = None
+    ) -> None:
+        """Put `rows` in the place of some of this version's folders, in one step."""
+        self._publish(rows.schema, self._write(rows), folders, notes)
+
+    def expire(self, grace_seconds: float, wait: bool = False) -> None:
+        """Remove the folders that this object wrote and replaced so long ago, or wait for all."""
+        if wait and self._replaced:
+            time.sleep(max(self._replaced[-1][0] + grace_seconds - time.monotonic(), 0))
+        while self._replaced and self._replaced[0][0] + grace_seconds <= time.monotonic():
+            _, folder = self._replaced.popleft()
+            write = self._own_writes.pop(folder)
+            if write in self._own_writes.values():
+                write.remove_entry(posixpath.basename(folder))
+            else:
+                write.remove()
+
+    def _folders_in(self, partitions: Collection[str] | None) -> list[str]:
+        listed = self.partition_of_folder.items()
+        return [folder for folder, name in listed if partitions is None or name in partitions]
 
     def _listing(self, version: int) -> Location:
         return Location(self.spark, self.root, "versions", f"{version:012d}.json")
@@ -114,17 +144,22 @@ class VersionedTable:
             return {"version": 0, "schema": None, "partition_of_folder": {}, "notes": {}}
         return json.loads(self._listing(version).read_text())
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema)
-        if folders and self.partition_column:
-            return reader.option("basePath", self._data).parquet(*folders).select(self.schema.names)
-        return reader.parquet(*folders)
+    def _read(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema)
+        paths = [posixpath.join(self._data, folder) for folder in folders]
+        if paths and self.partition_column:
+            return reader.option("basePath", self._data).parquet(*paths).select(schema.names)
+        return reader.parquet(*paths)
 
     def _write(self, rows: DataFrame) -> dict[str, str | None]:
-        write = f"write=v{self.version + 1}-{uuid.uuid4().hex}"
+        write = OwnLocation(self.spark, self._data, f"write=v{self.version + 1}")
         writer = rows.write.option("maxRecordsPerFile", DEFAULT_ROWS_PER_FILE)
-        writer.parquet(posixpath.join(self._data, write), partitionBy=self.partition_column)
-        return self._folders_of(write)
+        writer.parquet(write.path, partitionBy=self.partition_column)
+        written = self._folders_of(write.name)
+        if not written:
+            write.remove()
+        self._own_writes |= dict.fromkeys(written, write)
+        return written
 
     def _folders_of(self, write: str) -> dict[str, str | None]:
         if not self.partition_column:
@@ -133,13 +168,19 @@ class VersionedTable:
         names = Location(self.spark, self._data, write).names()
         return {f"{write}/{n}": n.removeprefix(prefix) for n in names if n.startswith(prefix)}
 
-    def _publish(self, schema: StructType, folders: Mapping, notes: Mapping | None = None) -> None:
+    def _publish(
+        self, schema: StructType, written: Mapping, replaced: Collection[str], notes: Mapping | None
+    ) -> None:
+        replaced = set(replaced)
+        staying = {f: name for f, name in self.partition_of_folder.items() if f not in replaced}
         state = {
             "version": self.version + 1,
             "schema": schema.jsonValue(),
-            "partition_of_folder": folders,
+            "partition_of_folder": {**staying, **written},
             "notes": {**self.notes, **(notes or {})},
         }
         if not self._listing(state["version"]).publish_text(json.dumps(state)):
             raise OutputBusyError(f"another run changed {self.root} in the meantime")
         self._state = state
+        self._replaced += [(time.monotonic(), f) for f in replaced if f in self._own_writes]
+        self.expire(READER_GRACE_SECONDS)

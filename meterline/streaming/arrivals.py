@@ -9,23 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from meterline.errors import InputError
 from meterline.sources.files import Location
 from meterline.sources.schemas import TRIP_SCHEMA, UPDATE_SCHEMA
 from meterline.sources.sinks import DEFAULT_ROWS_PER_FILE, replace_table
 from meterline.sources.tables import table_path
 
 REPLAY_BATCHES = 3
+MAX_BATCH_BYTES = 256 * 1024**3
 _MIN_ROWS_PER_TASK = 25_000
 
 
 def read_arrivals(
-    spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """The Parquet files that appear in a folder, oldest first, read with a declared schema."""
+    """The Parquet files that appear in a folder, oldest first, read with a declared schema.
+
+    A batch is bounded by its bytes, or else by its files if such a limit is given.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(landing_dir)
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(landing_dir)
 
 
 def replay(
@@ -37,20 +46,18 @@ def replay(
 ) -> DataFrame:
     """All rows of a stored table as a stream of several batches, to run a job over history.
 
-    A table of many files is streamed where it lies. One of few files is cut into more, in
-    `pieces_dir`. That happens only once, so a replay that was stopped resumes with the same files.
+    A folder is always streamed where it lies, so a later run takes up the files added since. A
+    table that is a single file is first cut into pieces, in `pieces_dir`.
     """
-    reader = spark.read.schema(schema)
-    table = reader.parquet(path)
-    if Location(spark, pieces_dir, "_SUCCESS").exists():
+    if Location(spark, path).is_file():
+        _cut_into_pieces(spark.read.schema(schema).parquet(path), path, pieces_dir, batches)
         path = pieces_dir
-    elif len(table.inputFiles()) < max(batches, 2):
-        replace_table(table, pieces_dir, max_rows_per_file=_rows_per_piece(table, batches))
-        path = pieces_dir
-    files = len(reader.parquet(path).inputFiles())
-    leaving_one_for_the_last = (files - 1) // max(batches - 1, 1)
-    files_per_batch = min(math.ceil(files / batches), leaving_one_for_the_last)
-    return read_arrivals(spark, path, schema, max(files_per_batch, 1))
+    elif Location(spark, pieces_dir).exists():
+        raise InputError(f"{path} was a single file when its replay began; use a new output folder")
+    files = max(len(spark.read.schema(schema).parquet(path).inputFiles()), 1)
+    # Half a file to spare keeps a batch from closing just short of its share.
+    share = math.ceil(Location(spark, path).size() * (1 / batches + 0.5 / files))
+    return read_arrivals(spark, path, schema, bytes_per_batch=min(share + 1, MAX_BATCH_BYTES))
 
 
 def replay_trips(
@@ -86,6 +93,18 @@ def catch_up(
     return query
 
 
+def _cut_into_pieces(table: DataFrame, path: str, pieces_dir: str, batches: int) -> None:
+    """This happens once, so that a replay that was stopped resumes with the same pieces."""
+    source = Location(table.sparkSession, path)
+    record = Location(table.sparkSession, pieces_dir, "_source")
+    edition = f"{source.size()} bytes, changed at {source.modification_time()}"
+    if not record.exists():
+        replace_table(table, pieces_dir, max_rows_per_file=_rows_per_piece(table, batches))
+        record.publish_text(edition)
+    elif record.read_text() != edition:
+        raise InputError(f"{path} has changed since its replay began; use a new output folder")
+
+
 def _rows_per_piece(table: DataFrame, batches: int) -> int:
     """Small enough that every core has a piece of each batch, as far as that is worth a task."""
     per_batch = max(math.ceil(table.count() / batches), 1)

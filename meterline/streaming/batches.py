@@ -9,8 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from meterline.errors import OutputError
 from meterline.operators.first_rows import first_row_per
 from meterline.operators.keys import KeySet
-from meterline.sources.sinks import append_rows, clustered_by
-from meterline.sources.tables import partition_folders
+from meterline.sources.compaction import compact_when_due
+from meterline.sources.id_ranges import in_id_order, with_id_range
+from meterline.sources.sinks import clustered_by
 from meterline.sources.versioned import VersionedTable
 from meterline.sources.workspace import cached
 
@@ -23,6 +24,14 @@ def checkpointed(stream: DataFrame, output_dir: str, job: str) -> DataStreamWrit
     return stream.writeStream.option("checkpointLocation", checkpoint)
 
 
+def is_stored(table: VersionedTable, batch_id: int) -> bool:
+    """Whether a batch is the replay of the one last published with the note `batch_id`."""
+    last_stored = table.notes.get("batch_id", -1)
+    if batch_id not in (last_stored, last_stored + 1):
+        raise OutputError(f"{table.root} doesn't belong to this stream's checkpoint")
+    return batch_id == last_stored
+
+
 def merge_into(
     table: VersionedTable, summarise: Transform, combine: Transform
 ) -> Callable[[DataFrame, int], None]:
@@ -33,11 +42,8 @@ def merge_into(
     """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        last_stored = table.notes.get("batch_id", -1)
-        if batch_id == last_stored:
+        if is_stored(table, batch_id):
             return
-        if batch_id != last_stored + 1:
-            raise OutputError(f"{table.root} doesn't belong to this stream's checkpoint")
         # Adaptive execution doesn't merge the partitions of a cached frame.
         cores = batch.sparkSession.sparkContext.defaultParallelism
         with cached(summarise(batch).coalesce(cores)) as changes:
@@ -49,17 +55,17 @@ def merge_into(
     return merge_batch
 
 
-def append_unseen(batch: DataFrame, path: str, id_column: str, month_column: str) -> None:
-    """Append one row for each id that the Parquet table at `path` doesn't hold yet.
+def append_unseen(batch: DataFrame, table: VersionedTable, id_column: str) -> None:
+    """Append one row for each id that a table stored by id range doesn't hold yet.
 
-    The table is its own memory, so this holds across restarts and half-finished appends. It has a
-    folder per value of `month_column`, which copies share. A batch therefore reads only the ids of
-    its own months, however long the history grows.
+    The table is its own memory, so this holds across restarts. A batch reads only the stored ids of
+    its own ranges, however long the history grows.
     """
-    spark = batch.sparkSession
-    unseen = first_row_per(batch, [month_column, id_column])
-    if folders := partition_folders(batch, path, month_column):
-        stored = spark.read.schema(batch.schema).option("basePath", path).parquet(*folders)
-        seen = KeySet(batch, id_column).candidates_in(stored.select(month_column, id_column))
-        unseen = unseen.join(seen, seen.columns, "left_anti").select(batch.columns)
-    append_rows(unseen, path, month_column)
+    batch = with_id_range(batch, id_column)
+    unseen = first_row_per(batch, [id_column])
+    if table.exists:
+        stored = table.read(table.partitions_of(batch)).select(id_column)
+        seen = KeySet(batch, id_column).candidates_in(stored)
+        unseen = unseen.join(seen, id_column, "left_anti").select(batch.columns)
+    table.append(in_id_order(unseen, id_column))
+    compact_when_due(table)

@@ -8,8 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from meterline.functions.rules import DEFAULT_RULES, TripRules
 from meterline.operators.cleaning import MEASURE_COLUMNS, processed_trips
 from meterline.operators.zones import ZONE_NAME_COLUMNS
+from meterline.sources.id_ranges import ID_RANGE
 from meterline.sources.schemas import NEEDED_TRIP_COLUMNS
-from meterline.sources.tables import read_or_empty, read_table
+from meterline.sources.tables import read_table
+from meterline.sources.versioned import VersionedTable
 from meterline.sources.workspace import output_folder
 from meterline.streaming.arrivals import catch_up, replay_trips
 from meterline.streaming.batches import append_unseen, checkpointed
@@ -28,11 +30,13 @@ def processed_trips_writer(
 
 def unique_trips_writer(trips: DataFrame, output_dir: str) -> DataStreamWriter:
     """Append each raw trip the first time its id is seen, however much later a copy comes."""
+    table = _unique_trips(trips.sparkSession, output_dir)
+    writer = checkpointed(trips, output_dir, UNIQUE_TRIPS)
+    return writer.foreachBatch(lambda batch, _: append_unseen(batch, table, "trip_id"))
 
-    def store_batch(batch: DataFrame, _batch_id: int) -> None:
-        append_unseen(batch, posixpath.join(output_dir, UNIQUE_TRIPS), "trip_id", "file_month")
 
-    return checkpointed(trips, output_dir, UNIQUE_TRIPS).foreachBatch(store_batch)
+def read_unique_trips(spark: SparkSession, output_dir: str) -> DataFrame:
+    return _unique_trips(spark, output_dir).read().drop(ID_RANGE)
 
 
 def stream_processed_trips(
@@ -53,5 +57,9 @@ def stream_resend_filter(
     output_dir = output_folder(spark, output_dir)
     trips = replay_trips(spark, data_dir, output_dir, UNIQUE_TRIPS)
     catch_up(unique_trips_writer(trips, output_dir))
-    stored = read_or_empty(spark, posixpath.join(output_dir, UNIQUE_TRIPS), trips.schema)
+    stored = read_unique_trips(spark, output_dir)
     return stored.select("trip_id", *NEEDED_TRIP_COLUMNS, "file_month")
+
+
+def _unique_trips(spark: SparkSession, output_dir: str) -> VersionedTable:
+    return VersionedTable(spark, posixpath.join(output_dir, UNIQUE_TRIPS), ID_RANGE)

@@ -1,4 +1,4 @@
-"""Small live tables, published whole after each batch from Spark's streaming state.
+"""Small live tables, published in one step after each batch from Spark's streaming state.
 
 Their groups are boroughs, hours, vendors and days, so the state doesn't grow with the traffic.
 """
@@ -16,8 +16,8 @@ from meterline.operators.totals import roll_up, trip_totals, with_means
 from meterline.operators.zones import with_zone
 from meterline.session import temporary_settings
 from meterline.sources.schemas import NEEDED_TRIP_COLUMNS
-from meterline.sources.sinks import replace_table
 from meterline.sources.tables import read_table
+from meterline.sources.versioned import VersionedTable
 from meterline.sources.workspace import output_folder
 from meterline.streaming.arrivals import catch_up, replay_trips
 from meterline.streaming.batches import Transform, checkpointed
@@ -54,6 +54,14 @@ def quality_alerts_writer(
     return _publishing_writer(counts, _with_alert, output_dir, QUALITY_ALERTS)
 
 
+def read_running_stats(spark: SparkSession, output_dir: str) -> DataFrame:
+    return VersionedTable(spark, posixpath.join(output_dir, RUNNING_STATS)).read()
+
+
+def read_quality_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+    return VersionedTable(spark, posixpath.join(output_dir, QUALITY_ALERTS)).read()
+
+
 def stream_running_stats(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -62,7 +70,7 @@ def stream_running_stats(
     trips = replay_trips(spark, data_dir, output_dir, RUNNING_STATS, NEEDED_TRIP_COLUMNS)
     writer = running_stats_writer(trips, read_table(spark, data_dir, "zones"), output_dir)
     catch_up(writer, temporary_settings(spark, SMALL_STATE_SETTINGS))
-    return spark.read.parquet(posixpath.join(output_dir, RUNNING_STATS))
+    return read_running_stats(spark, output_dir)
 
 
 def stream_quality_alerts(
@@ -74,16 +82,15 @@ def stream_quality_alerts(
     trips = replay_trips(spark, data_dir, output_dir, QUALITY_ALERTS, columns)
     writer = quality_alerts_writer(trips, output_dir)
     catch_up(writer, temporary_settings(spark, SMALL_STATE_SETTINGS))
-    return spark.read.parquet(posixpath.join(output_dir, QUALITY_ALERTS))
+    return read_quality_alerts(spark, output_dir)
 
 
 def _publishing_writer(
     aggregation: DataFrame, present: Transform, output_dir: str, name: str
 ) -> DataStreamWriter:
-    def publish(state: DataFrame, _batch_id: int) -> None:
-        replace_table(present(state), posixpath.join(output_dir, name))
-
-    return checkpointed(aggregation, output_dir, name).outputMode("complete").foreachBatch(publish)
+    table = VersionedTable(aggregation.sparkSession, posixpath.join(output_dir, name))
+    writer = checkpointed(aggregation, output_dir, name).outputMode("complete")
+    return writer.foreachBatch(lambda state, _: table.replace(present(state)))
 
 
 def _per_dimension(totals: DataFrame) -> DataFrame:

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterline.errors import InputError
-from meterline.functions.clock import DAY, HOUR, epoch_second, floor_to, month_of
+from meterline.functions.clock import DAY, HOUR, epoch_second, floor_to
 from meterline.functions.measures import DROPOFF_TIME, dropoff_second
 from meterline.operators.keys import KeySet
 from meterline.plans.trip_store import TripStore
 from meterline.session import side_by_side
-from meterline.sources.sinks import replace_table
-from meterline.sources.tables import read_or_empty, read_table
+from meterline.sources.compaction import compact_when_due
+from meterline.sources.id_ranges import ID_RANGE, in_id_order, with_id_range
+from meterline.sources.tables import read_table
+from meterline.sources.versioned import VersionedTable
 from meterline.sources.workspace import output_folder
 from meterline.streaming.arrivals import catch_up, replay_updates
 from meterline.streaming.batches import append_unseen, checkpointed
@@ -33,11 +35,13 @@ def upsert_writer(updates: DataFrame, output_dir: str) -> DataStreamWriter:
     store = TripStore(updates.sparkSession, output_dir)
     if not store.snapshot.exists:
         raise InputError(f"load the trips into {output_dir} before streaming their updates")
+    seen = _table(updates.sparkSession, output_dir, SEEN_UPDATES)
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(batch: DataFrame, _batch_id: int) -> None:
         store.upsert(batch)
-        seen_path = posixpath.join(output_dir, SEEN_UPDATES, f"batch={batch_id}")
-        replace_table(batch.select("update_id", "trip_id"), seen_path)
+        ids = with_id_range(batch.select("update_id", "trip_id"), "update_id")
+        seen.append(in_id_order(ids, "update_id"))
+        compact_when_due(seen)
 
     return checkpointed(updates, output_dir, UPSERTS).foreachBatch(apply_batch)
 
@@ -45,7 +49,7 @@ def upsert_writer(updates: DataFrame, output_dir: str) -> DataStreamWriter:
 def update_outcomes(original_trips: DataFrame, output_dir: str) -> DataFrame:
     """What became of each updated trip, compared with the trips that the store started from."""
     spark = original_trips.sparkSession
-    seen = spark.read.parquet(posixpath.join(output_dir, SEEN_UPDATES))
+    seen = _table(spark, output_dir, SEEN_UPDATES).read()
     counts = seen.groupBy("trip_id").agg(F.count_distinct("update_id").alias("update_count"))
     before = (
         KeySet(seen, "trip_id")
@@ -78,21 +82,18 @@ def late_split_writer(updates: DataFrame, output_dir: str) -> DataStreamWriter:
     """
     closes_at = floor_to(dropoff_second(), DAY) + CLOSES_AFTER_SECONDS
     on_time = (epoch_second("received_at") < closes_at).eqNullSafe(True)
-    records = updates.where(~F.col("is_void")).withColumns(
-        {
-            "service_date": F.col(DROPOFF_TIME).cast("date"),
-            "received_month": month_of(F.col("received_at")),
-        }
-    )
+    service_date = F.col(DROPOFF_TIME).cast("date")
+    records = updates.where(~F.col("is_void")).withColumn("service_date", service_date)
+    belongs_in = {
+        _table(updates.sparkSession, output_dir, ON_TIME_RECORDS): on_time,
+        _table(updates.sparkSession, output_dir, LATE_RECORDS): ~on_time,
+    }
 
     def file_batch(batch: DataFrame, _batch_id: int) -> None:
-        parts = {ON_TIME_RECORDS: batch.where(on_time), LATE_RECORDS: batch.where(~on_time)}
-
-        def append_to(table: str) -> None:
-            path = posixpath.join(output_dir, table)
-            append_unseen(parts[table], path, "update_id", "received_month")
+        def append_to(table: VersionedTable) -> None:
+            append_unseen(batch.where(belongs_in[table]), table, "update_id")
 
-        side_by_side(batch.sparkSession, append_to, parts)
+        side_by_side(batch.sparkSession, append_to, belongs_in)
 
     return checkpointed(records, output_dir, LATE_SPLIT).foreachBatch(file_batch)
 
@@ -100,14 +101,10 @@ def late_split_writer(updates: DataFrame, output_dir: str) -> DataStreamWriter:
 def lateness_by_date(spark: SparkSession, output_dir: str) -> DataFrame:
     """On-time and late records per service date, from the two stored tables."""
     is_late = F.col("is_late")
-    schema = "service_date date, trip_id long, received_at timestamp_ntz"
-    on_time, late = (
-        read_or_empty(spark, posixpath.join(output_dir, table), schema)
-        for table in (ON_TIME_RECORDS, LATE_RECORDS)
-    )
+    on_time, late = (_table(spark, output_dir, t).read() for t in (ON_TIME_RECORDS, LATE_RECORDS))
     return (
         on_time.withColumn("is_late", F.lit(False))
-        .unionByName(late.withColumn("is_late", F.lit(True)), allowMissingColumns=True)
+        .unionByName(late.withColumn("is_late", F.lit(True)))
         .groupBy("service_date")
         .agg(
             F.count_if(~is_late).alias("on_time_records"),
@@ -138,3 +135,7 @@ def stream_late_split(
     output_dir = output_folder(spark, output_dir)
     catch_up(late_split_writer(replay_updates(spark, data_dir, output_dir, LATE_SPLIT), output_dir))
     return lateness_by_date(spark, output_dir)
+
+
+def _table(spark: SparkSession, output_dir: str, name: str) -> VersionedTable:
+    return VersionedTable(spark, posixpath.join(output_dir, name), ID_RANGE)

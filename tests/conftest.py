@@ -3,7 +3,9 @@ from pathlib import Path
 
 import pytest
 
-from meterline.session import build_session
+from meterline.catalog import JOBS
+from meterline.operators import keys
+from meterline.session import build_session, temporary_settings
 from tests import awkward_data
 from tests.support import write_data_folder
 
@@ -21,6 +23,7 @@ def spark(tmp_path_factory):
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.local.dir": str(tmp_path_factory.mktemp("shuffles")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("meterline-tests", settings)
@@ -63,3 +66,23 @@ def output_dir(tmp_path) -> str:
 def make_data(tmp_path_factory):
     """Writes the given tables, as lists of records, to a new data folder."""
     return lambda **tables: write_data_folder(tmp_path_factory.mktemp("data"), **tables)
+
+
+@pytest.fixture
+def rows_of(spark, make_data):
+    """A job's rows on some records: sorted with nulls first, and doubles to six places."""
+
+    def run(job: str, trips: list[dict], **tables: list[dict]) -> list[tuple]:
+        found = JOBS[job](spark, make_data(trips=trips, **tables)).collect()
+        rows = [tuple(round(v, 6) if isinstance(v, float) else v for v in row) for row in found]
+        return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+    return run
+
+
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    """Takes every job down the route that it takes for large inputs."""
+    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", 0)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -1,6 +1,7 @@
 """Building small data folders, and comparing results. All records are made up for the tests."""
 
 import math
+from contextlib import suppress
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from meterline.sources.files import Location
 from meterline.sources.schemas import TRIP_SCHEMA, UPDATE_SCHEMA, ZONE_COLUMNS
 from meterline.sql import with_shared_views
 
@@ -77,6 +79,11 @@ def trip(trip_id: int = 1, start: datetime = SATURDAY_MORNING, seconds: float =
     }
 
 
+def trips_like(field: str, values: list) -> list[dict]:
+    """One trip, numbered from 0, for each value of a column or of a parameter of `trip`."""
+    return [trip(trip_id, **{field: value}) for trip_id, value in enumerate(values)]
+
+
 def update(update_id: int, record: dict, received_at: datetime = datetime(2024, 4, 1)) -> dict:
     return {"update_id": update_id, "received_at": received_at, "is_void": False, **record}
 
@@ -119,6 +126,34 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def stop_at_publication(monkeypatch, table_name: str) -> None:
+    """Let the next change of that table write its files, and stop just before it takes effect."""
+    publish = Location.publish_text
+
+    def stop(location, text):
+        if table_name not in location.path:
+            return publish(location, text)
+        monkeypatch.undo()
+        raise ConnectionError
+
+    monkeypatch.setattr(Location, "publish_text", stop)
+
+
+def shuffled_bytes(spark, action) -> int:
+    """The size of the shuffle files that an action writes."""
+
+    def sizes() -> dict[str, int]:
+        found = {}
+        for path in Path(spark.conf.get("spark.local.dir")).glob("blockmgr-*/*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                found[path.name] = path.stat().st_size
+        return found
+
+    before = sizes()
+    action()
+    return sum(size for name, size in sizes().items() if name not in before)
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows, in any order; doubles may differ in their last digits."""
     left = actual.toArrow()

@@ -5,14 +5,18 @@ import time
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from meterline.errors import InputError, OutputBusyError, SettingsError
+from meterline.plans.etl import trip_etl_run
+from meterline.sources.compaction import compact
 from meterline.sources.lease import CLAIMS_FOLDER, exclusive_use
 from meterline.sources.tables import inline_table
 from meterline.sources.versioned import VersionedTable
 from meterline.sources.workspace import materialize, shared_folder
+from tests.support import data_files
 
 
 @pytest.fixture
@@ -73,6 +77,53 @@ def test_reading_a_table_that_was_never_written_fails(reopen):
         reopen().read()
 
 
+def test_a_writer_expires_only_what_it_wrote_and_replaced_long_enough_ago(rows, reopen):
+    reopen().replace(rows((1, "of an earlier run")))
+    table = reopen()
+    earlier = table.folders()
+    table.replace(rows((1, "a"), (2, "b")))
+    reader = reopen().read()
+    table.replace(rows((1, "c")), {"1"})
+    assert sorted(reader.collect()) == [(1, "a"), (2, "b")]
+
+    table.expire(grace_seconds=0)
+    assert table.superseded_folders() == earlier
+    assert sorted(reopen().read().collect()) == [(1, "c"), (2, "b")]
+
+
+def test_compaction_merges_small_files_and_touches_nothing_else(rows, reopen):
+    table = reopen()
+    for part, count in [(1, 60), (1, 45), (1, 45), (1, 45), (2, 70), (2, 5), (-3, 1), (-3, 1)]:
+        table.append(rows(*[(part, str(n)) for n in range(count)]).coalesce(1))
+    before, untouched = sorted(table.read().collect()), table.folders({"2"})
+
+    compact(table, rows_per_file=100)
+    files = [file for folder in table.folders() for file in data_files(folder)]
+    assert sorted(pq.read_metadata(file).num_rows for file in files) == [2, 5, 60, 67, 68, 70]
+    assert sorted(table.read().collect()) == before
+    assert table.folders({"2"}) == untouched
+    version = table.version
+    compact(table, rows_per_file=100)
+    assert table.version == version
+
+
+def test_the_batch_job_respects_the_lease(spark, awkward_dir, output_dir):
+    with exclusive_use(spark, output_dir), pytest.raises(OutputBusyError):
+        trip_etl_run(spark, awkward_dir, output_dir)
+    assert not data_files(output_dir)
+
+
+def test_a_holder_that_cannot_renew_its_claim_is_stopped(spark, output_dir):
+    slow = spark.range(600, numPartitions=1).selectExpr("reflect('java.lang.Thread', 'sleep', 100L)")
+    with pytest.raises(OutputBusyError, match="could not keep"):
+        with exclusive_use(spark, output_dir, stale_after=1.5):
+            claims = Path(output_dir, CLAIMS_FOLDER)
+            claims.rename(claims.with_name("out_of_reach"))
+            claims.touch()
+            slow.toDF("value").write.parquet(f"{output_dir}/table")
+    assert not Path(output_dir, "table", "_SUCCESS").exists()
+
+
 def test_a_folder_has_one_user_at_a_time(spark, output_dir):
     with exclusive_use(spark, output_dir, stale_after=1.5):
         time.sleep(2)

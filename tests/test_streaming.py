@@ -6,15 +6,28 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from meterline.errors import InputError
+from meterline.functions.rules import DEFAULT_RULES
+from meterline.plans import trip_store
 from meterline.plans.trip_store import TripStore
 from meterline.session import temporary_settings
+from meterline.sources import compaction, versioned
 from meterline.sources.schemas import TRIP_SCHEMA, UPDATE_SCHEMA
 from meterline.sources.tables import read_table, table_path
-from meterline.sql import load_sql
-from meterline.streaming import intake, monitors, spells, updates, windows
+from meterline.sql import load_sql, with_shared_views
+from meterline.streaming import arrivals, compacted, intake, monitors, spells, updates, windows
 from meterline.streaming.arrivals import catch_up, read_arrivals, replay
 from tests import awkward_data
-from tests.support import assert_same_rows, data_files, run_sql, trip, write_records
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    frame_of,
+    run_sql,
+    stop_at_publication,
+    trip,
+    update,
+    write_records,
+)
 
 
 class Feed:
@@ -78,7 +91,7 @@ def test_processed_trips_survive_a_restart(spark, trip_feed, zones, output_dir,
 
 def test_seen_trips_are_remembered_across_a_restart(spark, trip_feed, awkward_dir, output_dir):
     trip_feed.run_with_restart(lambda s: intake.unique_trips_writer(s, output_dir), output_dir)
-    stored = spark.read.parquet(f"{output_dir}/{intake.UNIQUE_TRIPS}")
+    stored = intake.read_unique_trips(spark, output_dir)
     assert_same_rows(stored, run_sql(awkward_dir, "SELECT DISTINCT * FROM trips"))
 
 
@@ -86,13 +99,13 @@ def test_running_statistics_survive_a_restart(spark, trip_feed, zones, output_di
     trip_feed.run_with_restart(
         lambda s: monitors.running_stats_writer(s, zones, output_dir), output_dir
     )
-    stored = spark.read.parquet(f"{output_dir}/{monitors.RUNNING_STATS}")
+    stored = monitors.read_running_stats(spark, output_dir)
     assert_same_rows(stored, expected("stream_running_stats"))
 
 
 def test_quality_alerts_survive_a_restart(spark, trip_feed, output_dir, expected):
     trip_feed.run_with_restart(lambda s: monitors.quality_alerts_writer(s, output_dir), output_dir)
-    stored = spark.read.parquet(f"{output_dir}/{monitors.QUALITY_ALERTS}")
+    stored = monitors.read_quality_alerts(spark, output_dir)
     assert_same_rows(stored, expected("stream_quality_alerts"))
 
 
@@ -132,11 +145,44 @@ def test_the_late_split_survives_a_restart(spark, update_feed, output_dir, expec
     assert_same_rows(updates.lateness_by_date(spark, output_dir), expected("stream_late_split"))
 
 
+def test_merged_months_survive_a_restart(spark, trip_feed, awkward_dir, output_dir):
+    trip_feed.run_with_restart(
+        lambda s: compacted.MonthlyTrips(spark, output_dir).writer(s, batches_per_merge=2), output_dir
+    )
+    kept = read_table(spark, awkward_dir, "trips").where(DEFAULT_RULES.is_kept())
+    assert_same_rows(compacted.MonthlyTrips(spark, output_dir).table.read(), kept)
+
+
+def test_compaction_ends_with_one_file_per_small_month(spark, data_dir, output_dir):
+    months = compacted.stream_table_compaction(spark, data_dir, output_dir)
+    totals = """SELECT file_month, count(*) AS trip_count, count(DISTINCT trip_id) AS distinct_trips,
+        sum(fare_amount) AS total_fare FROM kept GROUP BY 1"""
+    counts = months.drop("files_appended", "data_files")
+    assert_same_rows(counts, run_sql(data_dir, with_shared_views(totals)))
+    assert all(1 == row.data_files <= row.files_appended for row in months.collect())
+    assert len(data_files(f"{output_dir}/{compacted.MONTHLY_TRIPS}")) == months.count()
+
+
+def test_a_stop_in_mid_merge_loses_and_doubles_nothing(spark, trip_feed, output_dir, monkeypatch):
+    for trip_id in (1, 2, 3):
+        trip_feed.deliver([trip(trip_id)])
+    catch_up(compacted.monthly_trips_writer(trip_feed.stream, output_dir))
+    stop_at_publication(monkeypatch, compacted.MONTHLY_TRIPS)
+    with pytest.raises(ConnectionError):
+        compaction.compact(compacted.MonthlyTrips(spark, output_dir).table)
+    months = compacted.MonthlyTrips(spark, output_dir)
+    assert months.summary().first()[1:] == (3, 3, 30.0, 3, 3)
+
+    trip_feed.deliver([trip(3)])
+    catch_up(months.writer(trip_feed.stream, batches_per_merge=4))
+    assert months.summary().first()[1:] == (4, 3, 40.0, 4, 1)
+
+
 def test_late_rows_raise_an_alert_and_clear_it(spark, trip_feed, output_dir):
     def alert_after(records):
         trip_feed.deliver(records)
         catch_up(monitors.quality_alerts_writer(trip_feed.stream, output_dir))
-        return spark.read.parquet(f"{output_dir}/{monitors.QUALITY_ALERTS}").first().alert
+        return monitors.read_quality_alerts(spark, output_dir).first().alert
 
     assert not alert_after([trip(passenger_count=None)] * 3)
     assert alert_after([trip()] * 2)
@@ -175,3 +221,66 @@ def test_replaying_into_the_same_folder_again_adds_nothing(
     for _ in range(2):
         demand = windows.stream_ten_minute_demand(spark, awkward_dir, output_dir)
     assert_same_rows(demand, expected("stream_ten_minute_demand"))
+
+
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_a_second_replay_takes_up_new_files_once(spark, tmp_path, output_dir, files):
+    feed = Feed(spark, tmp_path / "trips.parquet", "trips")
+    for trip_id in range(files):
+        feed.deliver([trip(trip_id)])
+    assert monitors.stream_quality_alerts(spark, str(tmp_path), output_dir).first().row_count == files
+    feed.deliver([trip(trip_id) for trip_id in range(100, 110)])
+    resumed = monitors.stream_quality_alerts(spark, str(tmp_path), output_dir)
+    assert resumed.first().row_count == files + 10
+
+
+def test_a_replay_refuses_a_single_file_that_has_changed(spark, tmp_path):
+    path, pieces = tmp_path / "trips.parquet", str(tmp_path / "pieces")
+    write_records(path, "trips", [trip(1)])
+    replay(spark, str(path), TRIP_SCHEMA, pieces)
+    write_records(path, "trips", [trip(1), trip(2)])
+    with pytest.raises(InputError, match="has changed"):
+        replay(spark, str(path), TRIP_SCHEMA, pieces)
+
+
+def test_replayed_batches_are_bounded_by_bytes(spark, trip_feed, tmp_path, monkeypatch):
+    for trip_id in range(12):
+        trip_feed.deliver([trip(trip_id)])
+    two_files = 2 * max(path.stat().st_size for path in data_files(trip_feed.folder))
+    monkeypatch.setattr(arrivals, "MAX_BATCH_BYTES", two_files)
+    stream = replay(spark, str(trip_feed.folder), TRIP_SCHEMA, str(tmp_path / "pieces"))
+    writer = stream.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "at"))
+    assert [progress.numInputRows for progress in catch_up(writer).recentProgress] == [2] * 6
+
+
+def test_a_monitor_stays_readable_when_a_batch_stops(spark, trip_feed, output_dir, monkeypatch):
+    trip_feed.deliver([trip(1)])
+    catch_up(monitors.quality_alerts_writer(trip_feed.stream, output_dir))
+    trip_feed.deliver([trip(2)])
+    stop_at_publication(monkeypatch, monitors.QUALITY_ALERTS)
+    with pytest.raises(StreamingQueryException):
+        catch_up(monitors.quality_alerts_writer(trip_feed.stream, output_dir))
+    assert monitors.read_quality_alerts(spark, output_dir).first().row_count == 1
+
+
+@pytest.mark.parametrize(
+    ("table", "make_writer", "most_files"),
+    [
+        ("trips", intake.unique_trips_writer, 3),
+        ("trips", windows.ten_minute_demand_writer, 1),
+        ("trip_updates", updates.late_split_writer, 3),
+        ("trip_updates", updates.upsert_writer, 9),
+    ],
+)
+def test_many_batches_leave_few_files(
+    spark, tmp_path, output_dir, monkeypatch, table, make_writer, most_files
+):
+    monkeypatch.setattr(versioned, "READER_GRACE_SECONDS", 0)
+    monkeypatch.setattr(compaction, "CHANGES_PER_COMPACTION", 3)
+    monkeypatch.setattr(trip_store, "UPSERTS_PER_SNAPSHOT", 3)
+    TripStore(spark, output_dir).load(frame_of(spark, "trips", []))
+    feed = Feed(spark, tmp_path / "landing", table)
+    for number in range(10):
+        feed.deliver([update(number, trip(number))])
+    catch_up(make_writer(feed.stream, output_dir))
+    assert 1 <= len(data_files(output_dir)) <= most_files

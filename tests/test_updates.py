@@ -6,11 +6,24 @@ import pytest
 
 from meterline.plans import trip_store
 from meterline.plans.changed_days import open_days, rewrite_changed_days, store_days
-from meterline.plans.stats_refresh import BoroughStatsKeeper, borough_stats_refresh
+from meterline.plans.stats_refresh import (
+    BoroughStatsKeeper,
+    borough_stats_refresh,
+    read_current_stats,
+)
 from meterline.plans.trip_store import TripStore
-from meterline.sources.files import Location
+from meterline.sources.id_ranges import RANGE_BITS
 from meterline.sql import load_sql
-from tests.support import ZONES, assert_same_rows, frame_of, run_sql, trip, update, void
+from tests.support import (
+    ZONES,
+    assert_same_rows,
+    frame_of,
+    run_sql,
+    stop_at_publication,
+    trip,
+    update,
+    void,
+)
 
 
 @pytest.fixture
@@ -29,19 +42,6 @@ def fares_in(store: TripStore) -> dict[int, float]:
     return dict(store.trips().select("trip_id", "fare_amount").collect())
 
 
-def stop_at_publication(monkeypatch, table_name: str) -> None:
-    """Let the next change of that table write its files, and stop just before it takes effect."""
-    publish = Location.publish_text
-
-    def stop(location, text):
-        if table_name not in location.path:
-            return publish(location, text)
-        monkeypatch.undo()
-        raise ConnectionError
-
-    monkeypatch.setattr(Location, "publish_text", stop)
-
-
 @pytest.mark.parametrize("first", [TripStore.merge, TripStore.upsert])
 @pytest.mark.parametrize("second", [TripStore.merge, TripStore.upsert])
 def test_an_older_update_never_overrides_a_newer_one_or_a_void(store, updates_of, first, second):
@@ -56,29 +56,29 @@ def test_an_older_update_never_overrides_a_newer_one_or_a_void(store, updates_of
         assert store.trips().count() == 79
 
 
-def test_a_merge_rewrites_only_the_months_that_trips_leave_or_enter(spark, updates_of, output_dir):
-    in_month = {month: trip(month, file_month=date(2024, month, 1)) for month in (1, 2, 3)}
+def test_a_merge_rewrites_only_the_id_ranges_of_its_updates(spark, updates_of, output_dir):
+    ids = [number << RANGE_BITS for number in (1, 2, 3)]
     store = TripStore(spark, output_dir)
-    store.load(frame_of(spark, "trips", list(in_month.values())))
-    first_write = store.snapshot.folders()
+    store.load(frame_of(spark, "trips", [trip(trip_id) for trip_id in ids]))
+    first_write = sorted(store.snapshot.folders())
 
-    store.merge(updates_of(update(1, in_month[2] | {"trip_id": 1})))
-    assert set(first_write) & set(store.snapshot.folders()) == {max(first_write)}
+    store.merge(updates_of(update(1, trip(ids[0], file_month=date(2024, 2, 1)))))
+    assert set(first_write) & set(store.snapshot.folders()) == set(first_write[1:])
     months = store.trips().selectExpr("trip_id", "month(file_month)").collect()
-    assert sorted(months) == [(1, 2), (2, 2), (3, 3)]
+    assert sorted(months) == list(zip(ids, [2, 1, 1]))
 
 
 def test_upserts_rewrite_nothing_until_they_are_folded_in(store, updates_of, monkeypatch):
     monkeypatch.setattr(trip_store, "UPSERTS_PER_SNAPSHOT", 2)
     before = fares_in(store)
     store.upsert(updates_of(update(1, trip(1, fare_amount=11.0))))
-    first_write = set(store.recent_changes().folders())
+    first_write = set(store.recent_changes.folders())
     store.upsert(updates_of(update(2, trip(5_000_000, fare_amount=12.0))))
-    assert first_write < set(store.recent_changes().folders())
+    assert first_write < set(store.recent_changes.folders())
     assert store.snapshot.version == 1
 
     store.upsert(updates_of(update(3, trip(3, fare_amount=13.0))))
-    assert store.snapshot.version == 2 and not store.recent_changes().exists
+    assert store.snapshot.version == 2 and store.recent_changes.read().isEmpty()
     assert fares_in(store) == before | {1: 11.0, 5_000_000: 12.0, 3: 13.0}
 
 
@@ -143,6 +143,6 @@ def test_withdrawn_fares_leave_the_extremes_even_across_a_stop(
 
     for _ in range(2):
         keeper().apply(delivery)
-        stats = spark.read.parquet(f"{output_dir}/borough_stats")
+        stats = read_current_stats(spark, output_dir)
         rows = stats.select("pickup_borough", "total_trips", "min_fare", "max_fare", "trips_change")
         assert set(rows.collect()) == {("Harbour", 2, 20.0, 30.0, -2), (None, 1, 10.0, 10.0, 1)}
