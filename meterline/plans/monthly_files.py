@@ -2,16 +2,19 @@
 
 The files carry neither a record id nor their month. From one month to the next they also differ in
 the case of their column names and in their numeric types, and older ones lack the newer charges.
-Spark can't merge such schemas, so each month is read with its own and then aligned.
+Spark can't merge such schemas, so each month is read with its own and then aligned. A record that
+aligning would change, such as one with 6.5 passengers, is set aside instead.
 """
 
+import logging
 import posixpath
 import re
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from meterline.errors import InputError
 from meterline.functions.clock import date_literal
@@ -23,6 +26,10 @@ from meterline.sources.sinks import replace_partitions
 from meterline.sources.tables import missing_columns, read_or_empty, read_trips, table_path
 from meterline.sources.workspace import materialize
 
+log = logging.getLogger(__name__)
+
+UNREADABLE_TRIPS = "unreadable_trips"
+
 # A trip id is the file's month, written yyyymm, followed by this many digits of record number.
 # More would overflow 64 bits for the latest years that a file name can hold.
 RECORD_NUMBER_DIGITS = 12
@@ -37,11 +44,16 @@ def find_monthly_files(spark: SparkSession, folder: str) -> dict[str, date]:
     return {posixpath.join(folder, m[0]): date(int(m[1]), int(m[2]), 1) for m in found}
 
 
-def import_monthly_files(spark: SparkSession, folder: str, data_dir: str) -> DataFrame:
+def import_monthly_files(
+    spark: SparkSession, folder: str, data_dir: str, strict: bool = False
+) -> DataFrame:
     """Store a folder's monthly files in the table `trips` of a data folder, and return the table.
 
     Each month replaces the same month in the table, and other months stay. Ids go by a record's
     position in its month's files, so importing those again gives the same ids.
+
+    Records with a value that its column can't hold go to the table `unreadable_trips`, with their
+    `file_path` and the `misfits` as they were published. If `strict`, they are an error instead.
     """
     month_of_path = find_monthly_files(spark, folder)
     if not month_of_path:
@@ -51,11 +63,27 @@ def import_monthly_files(spark: SparkSession, folder: str, data_dir: str) -> Dat
         return _aligned(read_trips(spark, path), month_of_path[path])
 
     records = reduce(DataFrame.union, side_by_side(spark, read_month, month_of_path))
-    trips, path = _with_trip_id(records).select(TRIP_SCHEMA.names), table_path(data_dir, "trips")
-    replace_partitions(trips, path, "file_month", map(str, month_of_path.values()))
+    records, months = _with_trip_id(records), [str(month) for month in month_of_path.values()]
+    fits = F.size("misfits") == 0
+    unreadable = records.where(~fits).select(*TRIP_SCHEMA.names, "file_path", "misfits")
+    unreadable = materialize(unreadable, "unreadable-trips")
+    _report(unreadable, strict)
+    replace_partitions(unreadable, table_path(data_dir, UNREADABLE_TRIPS), "file_month", months)
+    path = table_path(data_dir, "trips")
+    replace_partitions(records.where(fits).select(TRIP_SCHEMA.names), path, "file_month", months)
     return read_or_empty(spark, path, TRIP_SCHEMA)
 
 
+def _report(unreadable: DataFrame, strict: bool) -> None:
+    count, first = unreadable.selectExpr("count(*)", "min((trip_id, file_path, misfits))").first()
+    if count:
+        example = f"{', '.join(first.misfits)} in {first.file_path}"
+        problem = f"{count} records have values that their columns can't hold, such as {example}"
+        if strict:
+            raise InputError(problem)
+        log.warning(problem)
+
+
 def _aligned(published: DataFrame, month: date) -> DataFrame:
     absent = missing_columns(published, [field.name for field in _PUBLISHED_FIELDS])
     values = [
@@ -64,8 +92,22 @@ def _aligned(published: DataFrame, month: date) -> DataFrame:
         .alias(field.name)
         for field in _PUBLISHED_FIELDS
     ]
+    findings = [_misfit(published, f) for f in _PUBLISHED_FIELDS if f.name not in absent]
+    misfits = F.array_compact(F.array(*findings)).alias("misfits")
     origin = date_literal(month).alias("file_month"), "_metadata.file_path", "_metadata.row_index"
-    return published.select(*values, *origin)
+    return published.select(*values, misfits, *origin)
+
+
+def _misfit(published: DataFrame, field: StructField) -> Column:
+    """`column=value` where the cast would lose or change the value. NaN only means none."""
+    own_type = published.select(field.name).schema[0].dataType
+    value = F.col(field.name)
+    converted = value.try_cast(field.dataType)
+    is_lossy = converted.isNull()
+    if isinstance(own_type, NumericType):
+        is_lossy = ~F.isnan(value) & ~converted.try_cast(own_type).eqNullSafe(value)
+    finding = F.concat(F.lit(f"{field.name}="), value.cast("string"))
+    return F.when(is_lossy & F.lit(own_type != field.dataType), finding)
 
 
 def _with_trip_id(records: DataFrame) -> DataFrame:

@@ -49,11 +49,18 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
 
 
 def load_zone_edition(lines: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
-    """Check and parse an edition, and write the lines that can't be used to `unusable_lines`."""
-    check_zone_header(lines, strict)
+    """Check and parse an edition, and write the lines that can't be used to `unusable_lines`.
+
+    A wrong header is listed there as line 1, with the status `wrong_header`. If `strict`, it is an
+    error instead, and nothing is written.
+    """
+    has_right_header = check_zone_header(lines, strict)
     parsed = replace_table(parse_zone_lines(lines), posixpath.join(output_dir, "zone_edition"))
     unusable = parsed.where(F.col("status") != "ok")
     report = unusable.select("line_no", "locationid", "status", "line_text")
+    if not has_right_header:
+        header = lines.where("line_no = 1")
+        report = report.union(header.selectExpr("1L", "NULL", "'wrong_header'", "max(line_text)"))
     replace_table(report, posixpath.join(output_dir, "unusable_lines"))
     return parsed.drop("line_text")
 
@@ -80,19 +87,19 @@ def upsert_zones(zones: DataFrame, edition: DataFrame) -> DataFrame:
 
 
 def zone_lookup_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """The new edition of the zone lookup as typed rows, each with its status."""
     lines = read_table(spark, data_dir, "zone_csv_lines")
-    return load_zone_edition(lines, output_folder(spark, output_dir))
+    return load_zone_edition(lines, output_folder(spark, output_dir), strict)
 
 
 def zone_lookup_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Store the upserted lookup, and show each zone's change and the pickups it affects."""
     output_dir = output_folder(spark, output_dir)
-    edition = zone_lookup_load(spark, data_dir, output_dir)
+    edition = zone_lookup_load(spark, data_dir, output_dir, strict)
     changes = materialize(upsert_zones(read_table(spark, data_dir, "zones"), edition), "zones")
     replace_table(changes.select(*ZONE_COLUMNS), posixpath.join(output_dir, "zones"))
 

@@ -13,26 +13,32 @@ from pyspark.sql import functions as F
 from meterline.functions.rules import DEFAULT_RULES, TripRules
 from meterline.operators.totals import summed
 from meterline.operators.zones import with_zone
+from meterline.quality.duplicates import RIDE_COLUMNS
 from meterline.quality.refunds import MATCH_COLUMNS
 from meterline.sources.tables import read_table
 
 
 def charged_rides(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """Each ride with kept records: their `row_count` and `id_count`, and whether it was `refunded`.
+    """Kept records that a refund can't tell apart: their rows, ids, `rides` and rides `refunded`.
 
-    Records are of one ride if they agree in vendor, times, zones and amount. A refund thus falls
-    into the group of the charge it mirrors, and no join is needed to find it.
+    A refund names vendor, times, zones and amount, so it falls into the group of the charges that it
+    could mirror, and no join is needed to find it. Rides within a group differ in distance. Each
+    refund undoes at most one of them.
     """
     fare = F.col("fare_amount")
     is_refund = reduce(and_, map(F.isnotnull, MATCH_COLUMNS), fare < 0)
     records = trips.withColumn("amount", F.abs(fare)).where(rules.is_kept() | is_refund)
-    ids = records.groupBy(*MATCH_COLUMNS, "trip_id", (fare < 0).alias("is_refund")).count()
-    rides = ids.groupBy(*MATCH_COLUMNS).agg(
-        F.expr("sum(count) FILTER (WHERE NOT is_refund) AS row_count"),
-        F.expr("count_if(NOT is_refund) AS id_count"),
-        F.expr("max(is_refund) AS refunded"),
+    ride = [*dict.fromkeys([*MATCH_COLUMNS, *RIDE_COLUMNS])]
+    rides = records.groupBy(ride).agg(
+        F.count("*").alias("row_count"), F.count_distinct("trip_id").alias("id_count")
     )
-    return rides.where("id_count > 0")
+    groups = rides.groupBy(MATCH_COLUMNS).agg(
+        F.expr("sum(row_count) FILTER (WHERE fare_amount > 0) AS row_count"),
+        F.expr("sum(id_count) FILTER (WHERE fare_amount > 0) AS id_count"),
+        F.expr("count_if(fare_amount > 0) AS rides"),
+        F.expr("sum(if(fare_amount < 0, id_count, 0)) AS refunds"),
+    )
+    return groups.where("rides > 0").withColumn("refunded", F.least("refunds", "rides"))
 
 
 def bridge_revenue(rides: DataFrame, zones: DataFrame) -> DataFrame:
@@ -40,10 +46,10 @@ def bridge_revenue(rides: DataFrame, zones: DataFrame) -> DataFrame:
     per_zone = rides.groupBy("pulocationid").agg(
         F.expr("sum(amount * row_count) AS published_revenue"),
         F.expr("sum(amount * (row_count - id_count)) AS resent_revenue"),
-        F.expr("sum(amount * (id_count - 1)) AS reentered_revenue"),
-        F.expr("sum(if(refunded, amount, 0)) AS refunded_revenue"),
-        F.expr("sum(if(refunded, 0, amount)) AS net_revenue"),
-        F.expr("count_if(NOT refunded) AS net_trips"),
+        F.expr("sum(amount * (id_count - rides)) AS reentered_revenue"),
+        F.expr("sum(amount * refunded) AS refunded_revenue"),
+        F.expr("sum(amount * (rides - refunded)) AS net_revenue"),
+        F.expr("sum(rides - refunded) AS net_trips"),
     )
     located = with_zone(per_zone, zones, "pickup")
     return located.groupBy("pickup_borough").agg(*summed(*per_zone.columns[1:]))

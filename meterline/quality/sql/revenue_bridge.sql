@@ -1,20 +1,29 @@
-WITH judged AS (
-    SELECT pickup_borough, fare_amount,
+WITH repeats AS (
+    SELECT *,
         CASE
             WHEN row_number() OVER (PARTITION BY trip_id) > 1 THEN 'resent'
             WHEN trip_id > min(trip_id) OVER (
                 PARTITION BY vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid,
-                    dolocationid, fare_amount) THEN 'reentered'
-            WHEN EXISTS (
-                FROM trips r
-                WHERE r.fare_amount = -c.fare_amount AND r.vendorid = c.vendorid
-                    AND r.tpep_pickup_datetime = c.tpep_pickup_datetime
-                    AND r.tpep_dropoff_datetime = c.tpep_dropoff_datetime
-                    AND r.pulocationid = c.pulocationid AND r.dolocationid = c.dolocationid
-            ) THEN 'refunded'
-            ELSE 'earned'
-        END AS fate
-    FROM kept c
+                    dolocationid, trip_distance, fare_amount) THEN 'reentered'
+        END AS repeat
+    FROM kept
+),
+numbered AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY repeat, vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid,
+            dolocationid, fare_amount) AS turn
+    FROM repeats
+),
+judged AS (
+    SELECT pickup_borough, fare_amount,
+        coalesce(repeat, if(turn <= (
+            SELECT count(DISTINCT r.trip_id) FROM trips r
+            WHERE r.fare_amount = -c.fare_amount AND r.vendorid = c.vendorid
+                AND r.tpep_pickup_datetime = c.tpep_pickup_datetime
+                AND r.tpep_dropoff_datetime = c.tpep_dropoff_datetime
+                AND r.pulocationid = c.pulocationid AND r.dolocationid = c.dolocationid
+        ), 'refunded', 'earned')) AS fate
+    FROM numbered c
 )
 SELECT pickup_borough, sum(fare_amount) AS published_revenue,
     sum(if(fate = 'resent', fare_amount, 0)) AS resent_revenue,

@@ -1,5 +1,6 @@
 """Importing published monthly files whose schemas differ."""
 
+import math
 from datetime import date
 
 import pyarrow as pa
@@ -7,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from meterline.errors import InputError
-from meterline.plans.monthly_files import import_monthly_files
+from meterline.plans.monthly_files import UNREADABLE_TRIPS, import_monthly_files
+from meterline.sources.tables import read_table
 from meterline.streaming.monitors import stream_quality_alerts
-from tests.support import SCHEMAS, assert_same_rows, trip
+from tests.support import SCHEMAS, assert_same_rows, data_files, trip
 
 JANUARY_IDS, FEBRUARY_IDS = 202401 * 10**12, 202402 * 10**12
 
@@ -52,3 +54,21 @@ def test_ids_fit_for_every_month_that_a_name_can_hold(spark, tmp_path, output_di
 def test_a_folder_without_monthly_files_is_refused(spark, tmp_path, output_dir):
     with pytest.raises(InputError, match="no files named"):
         import_monthly_files(spark, str(tmp_path), output_dir)
+
+
+def test_values_that_a_cast_would_change_are_set_aside(spark, tmp_path, output_dir):
+    values = [(6.5, "1"), (0.5, "2"), (2.0, "CRD"), (6.0, "01"), (math.nan, None)]
+    records = [trip(passenger_count=count, payment_type=payment) for count, payment in values]
+    pq.write_table(pa.Table.from_pylist(records), tmp_path / "cabs_2024-01.parquet")
+    with pytest.raises(InputError, match="3 records .* passenger_count=6.5 in .*cabs_2024-01"):
+        import_monthly_files(spark, str(tmp_path), output_dir, strict=True)
+    assert not data_files(output_dir)
+
+    imported = import_monthly_files(spark, str(tmp_path), output_dir).orderBy("trip_id")
+    assert imported.select("passenger_count", "payment_type").collect() == [(6, 1), (None, None)]
+    set_aside = read_table(spark, output_dir, UNREADABLE_TRIPS).orderBy("trip_id").collect()
+    assert [row.misfits for row in set_aside] == [
+        ["passenger_count=6.5"],
+        ["passenger_count=0.5"],
+        ["payment_type=CRD"],
+    ]
