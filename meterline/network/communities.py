@@ -1,29 +1,25 @@
 """Service areas: groups of zones within which most trips stay, found by raising modularity.
 
-The search starts from the boroughs, so it can only improve on them. It moves single zones and
-merges groups until neither helps. As with the flow ranks, the trips are first reduced to counts per
-pair of zones; a city-sized lookup is then searched as a matrix, and a larger one with joins.
+The trips are reduced to counts per pair of zones. Two searches then run side by side, one from the
+boroughs and one from single zones, and the better result is taken. Each moves single zones and merges
+groups until neither helps. All of it is joins, at any size, and a round makes many moves at once.
 
-Both searches use one formula. With `ends` the number of all trip ends, and `a` and `b` the trip
-ends of two disjoint sets of zones with `w` trips between them, putting the sets together changes
-modularity by `2 * (w - a * b / ends) / ends`. Below, the bracket is called their *pull*.
+With `ends` the number of all trip ends, and `a` and `b` the trip ends of two disjoint sets of zones
+with `w` trips between them, putting the sets together changes modularity by
+`2 * (w - a * b / ends) / ends`. Below, the bracket is called their *pull*.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.operators.cleaning import read_kept_trips
 from meterline.operators.totals import summed
 from meterline.operators.zones import ROUTE, within_lookup
-from meterline.sources.tables import inline_table, read_table
+from meterline.sources.tables import read_table
 from meterline.sources.workspace import materialize
 
-MAX_ZONES_IN_MATRIX = 1000
-
-# The least rise in modularity that is worth a step. Steps made of joins cost far more.
-MIN_GAIN_IN_MATRIX = 1e-9
-MIN_GAIN_BY_JOINS = 1e-4
+# A search ends when no move or merge would raise modularity by more than this.
+MIN_GAIN = 2e-4
 
 
 def zone_edges(kept: DataFrame, zones: DataFrame) -> DataFrame:
@@ -40,9 +36,18 @@ def find_communities(kept: DataFrame, zones: DataFrame) -> DataFrame:
     """Every zone with its trip ends, its community's smallest id, and the grouping's modularity."""
     edges = materialize(zone_edges(kept, zones), "zone-edges")
     trip_ends = edges.groupBy("locationid").agg(F.sum("trips").alias("trip_ends"))
-    boroughs = zones.select("locationid", F.xxhash64("borough").alias("label"))
-    search = _search_matrix if zones.count() <= MAX_ZONES_IN_MATRIX else _search_by_joins
-    members, modularity = search(edges, boroughs.join(trip_ends, "locationid"))
+    starts = zones.join(trip_ends, "locationid").selectExpr(
+        "locationid AS node",
+        "trip_ends AS size",
+        "posexplode(array(xxhash64(borough), xxhash64(locationid))) AS (search, label)",
+    )
+    ends = float(edges.agg(F.sum("trips")).first()[0] or 1)
+    links = edges.toDF("node", "other", "trips").withColumn("search", F.explode(F.lit([0, 1])))
+    nodes, modularity = _best_search(_climb(materialize(starts, "zones"), links, ends), links, ends)
+    names = nodes.groupBy("label").agg(F.min("node").alias("community_id"))
+    members = nodes.join(names, "label").selectExpr(
+        "node AS locationid", "size AS trip_ends", "community_id"
+    )
     return zones.join(members, "locationid", "left").select(
         "locationid",
         F.coalesce("trip_ends", F.lit(0)).alias("trip_ends"),
@@ -56,100 +61,95 @@ def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_communities(read_kept_trips(spark, data_dir), read_table(spark, data_dir, "zones"))
 
 
-def _search_matrix(edges: DataFrame, members: DataFrame) -> tuple[DataFrame, float]:
-    start = members.toPandas().sort_values("locationid")
-    ids, ends = start["locationid"].to_numpy(), start["trip_ends"].to_numpy(float)
-    one, other, trips = (column.to_numpy() for column in edges.toArrow())
-    pull = -np.outer(ends, ends) / ends.sum()
-    pull[np.searchsorted(ids, one), np.searchsorted(ids, other)] += trips
-    pull /= ends.sum()
-
-    def modularity(labels: np.ndarray) -> float:
-        return float(pull[labels[:, None] == labels].sum())
-
-    # Growing groups from single zones sometimes ends better than refining the boroughs does.
-    starts = (np.unique(start["label"], return_inverse=True)[1], np.arange(len(ids)))
-    best = max((_climb(2 * pull, labels) for labels in starts), key=modularity)
-    _, first_member, group = np.unique(best, return_index=True, return_inverse=True)
-    rows = zip(ids, start["trip_ends"], ids[first_member][group], strict=True)
-    schema = "locationid long, trip_ends long, community_id long"
-    return inline_table(edges.sparkSession, rows, schema), modularity(best)
-
-
-def _climb(gain: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Move zones while that helps, then merge the best two groups, and so on until stuck."""
-    np.fill_diagonal(gain, 0)
-    changed = len(labels) > 0
-    while changed:
-        changed = False
-        for zone, gains in enumerate(gain):
-            with_group = np.bincount(labels, gains, minlength=len(labels))
-            if with_group.max() - with_group[labels[zone]] > MIN_GAIN_IN_MATRIX:
-                labels[zone], changed = with_group.argmax(), True
-        if not changed:
-            groups = np.unique(labels)
-            belongs = (labels == groups[:, None]).astype(float)
-            merges = np.triu(belongs @ gain @ belongs.T, 1)
-            if merges.max() > MIN_GAIN_IN_MATRIX:
-                staying, joining = np.unravel_index(merges.argmax(), merges.shape)
-                labels[labels == groups[joining]], changed = groups[staying], True
-    return labels
-
-
-def _search_by_joins(edges: DataFrame, members: DataFrame) -> tuple[DataFrame, float]:
-    ends = float(edges.agg(F.sum("trips")).first()[0] or 1)
+def _climb(nodes: DataFrame, links: DataFrame, ends: float) -> DataFrame:
+    """Move zones while that helps, then move whole groups, and so on until both searches are stuck."""
     while True:
-        members = materialize(members, "zone-communities")
-        sizes = members.groupBy("label").agg(F.sum("trip_ends").cast("double").alias("size"))
-        neighbours = members.selectExpr("locationid AS other", "label AS target")
-        ties = edges.join(neighbours, "other").groupBy("locationid", "target").agg(*summed("trips"))
-        ties = materialize(ties.join(members, "locationid"), "community-ties")
-        steps = materialize(_independent(_possible_steps(members, sizes, ties, ends)), "steps")
-        if steps.isEmpty():
-            break
-        takes_part = F.isnotnull("target") & (F.isnull("zone") | F.expr("zone = locationid"))
-        label = F.when(takes_part, F.col("target")).otherwise(F.col("label")).alias("label")
-        members = members.join(steps, "label", "left").select("locationid", label, "trip_ends")
-
-    inside = ties.where("label = target").agg(F.sum("trips")).first()[0] or 0
-    by_chance = sizes.agg(F.sum((F.col("size") / ends) ** 2)).first()[0] or 0
-    names = members.groupBy("label").agg(F.min("locationid").alias("community_id"))
-    return members.join(names, "label"), inside / ends - by_chance
-
-
-def _possible_steps(
-    members: DataFrame, sizes: DataFrame, ties: DataFrame, ends: float
-) -> DataFrame:
-    """Worthwhile steps from the group `label` to `target`, by one `zone` or, if null, by all."""
-    trips, own_ends = F.col("trips"), F.col("trip_ends")
-    size, target_size = F.col("size"), F.col("target_size")
-    at_home = ties.where("label = target").select("locationid", "trips")
-    home_pull = F.coalesce(trips, F.lit(0)) - own_ends * (size - own_ends) / ends
-    held = members.join(sizes, "label").join(at_home, "locationid", "left")
-    held = held.select("locationid", "label", home_pull.alias("home_pull"))
-    outward = ties.where("label != target").join(sizes.toDF("target", "target_size"), "target")
-
-    departures = held.select(
-        "label", F.xxhash64("label", "locationid"), "locationid", -F.col("home_pull")
+        if (moves := _worthwhile_moves(nodes, links, ends)) is not None:
+            moved = nodes.join(moves, ["search", "node"], "left")
+        elif (moves := _worthwhile_moves(*_as_groups(nodes, links), ends)) is not None:
+            moved = nodes.join(moves.withColumnRenamed("node", "label"), ["search", "label"], "left")
+        else:
+            return nodes
+        moved = moved.withColumn("label", F.coalesce("target", "label"))
+        nodes = materialize(moved.select(nodes.columns), "zone-communities")
+
+
+def _as_groups(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The graph with a node for each group, in which a move is a merge."""
+    groups = nodes.groupBy("search", "label").agg(*summed("size")).withColumn("node", F.col("label"))
+    between = _labelled(links, nodes).where("label != target")
+    totals = between.groupBy("search", "label", "target").agg(*summed("trips"))
+    return groups, totals.toDF("search", "node", "other", "trips")
+
+
+def _labelled(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links with their node's `label` and `size`, and the label at the other end as `target`."""
+    targets = nodes.selectExpr("search", "node AS other", "label AS target")
+    return links.join(targets, ["search", "other"]).join(nodes, ["search", "node"])
+
+
+def _worthwhile_moves(nodes: DataFrame, links: DataFrame, ends: float) -> DataFrame | None:
+    """Moves that can all be made at once, or None if even the best would gain too little."""
+    moves = materialize(_best_moves(nodes, links, ends), "community-moves")
+    if moves.where(2 * F.col("gain") / ends > MIN_GAIN).isEmpty():
+        return None
+    return _compatible(moves, links, ends)
+
+
+def _best_moves(nodes: DataFrame, links: DataFrame, ends: float) -> DataFrame:
+    """Each node's best `target`, a neighbouring group or a new one, with the `gain` in pull."""
+    node = ["search", "node", "size", "label"]
+    stay_or_leave = F.explode(F.array("label", F.xxhash64("label", "node"))).alias("target")
+    options = nodes.select(*node, stay_or_leave, F.lit(0).alias("trips"))
+    ties = options.union(_labelled(links, nodes).select(options.columns))
+    sizes = nodes.groupBy("search", F.col("label").alias("target")).agg(F.sum("size").alias("total"))
+    others = F.expr("coalesce(total, 0) - if(target = label, size, 0)")
+    pulls = (
+        ties.groupBy(*node, "target")
+        .agg(*summed("trips"))
+        .join(sizes, ["search", "target"], "left")
+        .withColumn("pull", F.col("trips") - F.col("size") / ends * others)
+    )
+    best = pulls.groupBy(node).agg(
+        F.expr("max((pull, target)).target AS target"),
+        F.expr("max(pull) - max(pull) FILTER (WHERE target = label) AS gain"),
     )
-    moves = outward.join(held, ["locationid", "label"]).select(
-        "label", "target", "locationid", trips - own_ends * target_size / ends - F.col("home_pull")
+    return best.where("gain > 0")
+
+
+def _compatible(moves: DataFrame, links: DataFrame, ends: float) -> DataFrame:
+    """The moves that still gain whichever of the better ones are made too. The best always does.
+
+    A better move costs this one something if it leaves or joins the same group, or if it is a
+    neighbour's that leaves this one's target or joins its source.
+    """
+    ranked = moves.withColumn("rank", F.struct(-F.col("gain"), "node"))
+    rivals = ranked.selectExpr("search", "node AS other", "struct(label, target, rank) AS rival")
+    missed = (
+        links.join(ranked, ["search", "node"])
+        .join(rivals, ["search", "other"])
+        .where("rival.rank < rank")
+        .groupBy("search", "node")
+        .agg(F.expr("sum(trips * (int(rival.label = target) + int(rival.target = label))) AS lost"))
     )
-    between = outward.where("label > target").groupBy("label", "target", "target_size")
-    merges = (
-        between.agg(*summed("trips"))
-        .join(sizes, "label")
-        .select("label", "target", F.lit(None), trips - size * target_size / ends)
+    size = F.col("size")
+    crowd = sum(
+        F.sum(size).over(Window.partitionBy("search", group).orderBy("rank")) - size
+        for group in ("label", "target")
+    )
+    return (
+        ranked.withColumn("sure_gain", F.col("gain") - size / ends * crowd)
+        .join(missed, ["search", "node"], "left")
+        .where("sure_gain > coalesce(lost, 0)")
+        .select("search", "node", "target")
     )
-    steps = departures.union(moves).union(merges).toDF("label", "target", "zone", "pull")
-    return steps.where(2 * F.col("pull") / ends > MIN_GAIN_BY_JOINS)
 
 
-def _independent(steps: DataFrame) -> DataFrame:
-    """The steps that are best for both groups they touch. They share no group, so gains add up."""
-    offers = steps.select(
-        F.explode(F.array("label", "target")).alias("group"),
-        F.struct("pull", "label", "target", "zone").alias("step"),
-    )
-    chosen = offers.groupBy("group").agg(F.max("step").alias("step"))
-    return chosen.groupBy("step").count().where("count = 2").select("step.*")
+def _best_search(nodes: DataFrame, links: DataFrame, ends: float) -> tuple[DataFrame, float]:
+    """The nodes of the search that ended higher, the first on a tie, and their modularity."""
+    inside = _labelled(links, nodes).where("label = target").selectExpr("search", "label", "trips")
+    groups = inside.unionByName(nodes, allowMissingColumns=True).groupBy("search", "label")
+    share = F.coalesce(F.sum("trips"), F.lit(0)) / ends - (F.sum("size") / ends) ** 2
+    scores = groups.agg(share.alias("share")).groupBy("search").agg(F.sum("share")).collect()
+    search, modularity = max(sorted(scores), key=lambda row: round(row[1], 12), default=(0, 0.0))
+    return nodes.where(F.col("search") == search), modularity

@@ -1,134 +1,129 @@
-"""The inner step of the fleet plan: handing as many freed cabs as possible to later pickups.
+"""The inner step of the fleet plan: handing freed cabs to later pickups.
 
-It works on one day's counts per zone and time slot, never on trips. Sending the nearest cab comes
-within about a percent of the smallest fleet, and augmenting paths then close the gap exactly. Pairs
-are never listed: a cab that can reach a zone by some time can serve any later pickup there.
+A plan is a matrix of counts with the columns `PLAN_COLUMNS`, and zones as indexes into a matrix of
+travel times. A row without a `to` zone holds spare cabs, and one without a `from` zone unmet pickups.
+Pairs are never listed: a cab that can reach a zone by some time can serve any later pickup there.
 """
 
 from bisect import bisect
-from typing import NamedTuple
+from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
+PLAN_COLUMNS = ("from_zone", "from_second", "to_zone", "to_second", "cabs")
+FROM_ZONE, FROM_SECOND, TO_ZONE, TO_SECOND, CABS = range(5)
+NOWHERE = -1
 
-class Cells(NamedTuple):
-    """Counts per zone, given as an index into the travel matrix, and time; in order of time."""
 
-    zone: np.ndarray
-    time: np.ndarray
-    count: np.ndarray
+def run(step: Callable, rows: pa.Table, drives: pa.Table) -> pa.Table:
+    """Apply one of the steps below to part of a day's plan, given by zone ids and with nulls."""
+    ends = pa.chunked_array(rows["from_zone"].chunks + rows["to_zone"].chunks)
+    zones = ends.drop_null().unique().sort().cast(pa.int64())
 
+    def column(table: pa.Table, name: str) -> np.ndarray:
+        values = pc.index_in(table[name], zones) if name.endswith("_zone") else table[name]
+        return values.fill_null(NOWHERE).to_numpy().astype(np.int64)
 
-def plan_day(cells: pd.DataFrame, travel: pd.DataFrame) -> pd.DataFrame:
-    """How many `cabs` go from each cell of dropoffs to each cell of pickups on one day.
+    # One more row and column take the drives of zones that play no part here.
+    travel = np.full((len(zones) + 1, len(zones) + 1), np.inf, order="F")
+    travel[column(drives, "from_zone"), column(drives, "to_zone")] = column(drives, "best_seconds")
+    np.fill_diagonal(travel, 0)
+    plan = _summed(step(_summed(np.column_stack([column(rows, n) for n in PLAN_COLUMNS])), travel))
 
-    The offsets say how many of either cell's trips the rows before have already used.
-    """
-    cells = cells.sort_values(["slot", "locationid"])
-    zones = pd.Index(np.unique(cells["locationid"]))
-    origin, target = zones.get_indexer(travel["from_zone"]), zones.get_indexer(travel["to_zone"])
-    in_use = (origin >= 0) & (target >= 0)
-    seconds = np.full((len(zones), len(zones)), np.inf)
-    seconds[origin[in_use], target[in_use]] = travel["best_seconds"].to_numpy()[in_use]
-    np.fill_diagonal(seconds, 0)
-
-    freed, wanted = (
-        Cells(zones.get_indexer(side["locationid"]), *side[["slot", "count"]].to_numpy().T)
-        for side in (cells[~cells["is_pickup"]], cells[cells["is_pickup"]])
-    )
-    giver, taker, cabs = most_handovers(freed, wanted, seconds).T
-    plan = {"day": cells["day"].iloc[0], "cabs": cabs}
-    for name, side, cell in (("from", freed, giver), ("to", wanted, taker)):
-        plan[f"{name}_zone"] = zones[side.zone[cell]]
-        plan[f"{name}_slot"] = side.time[cell]
-        plan[f"{name}_offset"] = pd.Series(cabs).groupby(cell).cumsum() - cabs
-    plan["empty_seconds"] = seconds[freed.zone[giver], wanted.zone[taker]]
-    return pd.DataFrame(plan).astype(np.int64)
-
-
-def most_handovers(freed: Cells, wanted: Cells, travel: np.ndarray) -> np.ndarray:
-    """Rows of (freed cell, wanted cell, cabs), with the greatest possible sum of cabs.
+    result = {"day": pa.repeat(rows["day"][0], len(plan)), "cabs": plan[:, CABS]}
+    is_open = plan[:, [FROM_ZONE, TO_ZONE]] == NOWHERE
+    for zone, absent in zip((FROM_ZONE, TO_ZONE), is_open.T):
+        result[PLAN_COLUMNS[zone]] = zones.take(pa.array(plan[:, zone], mask=absent))
+        result[PLAN_COLUMNS[zone + 1]] = pa.array(plan[:, zone + 1], mask=absent)
+    seconds = pa.array(travel[plan[:, FROM_ZONE], plan[:, TO_ZONE]], mask=is_open.any(1))
+    return pa.table({**result, "empty_seconds": seconds.cast(pa.int64())})
+
+
+def send_nearest_cabs(plan: np.ndarray, travel: np.ndarray) -> np.ndarray:
+    """Serve unmet pickups with spare cabs, which comes close to the most handovers possible.
 
     `travel[a, b]` is the empty drive from zone a to zone b, infinite where no way is known.
     """
-    handovers = _nearest_cab_first(freed, wanted, travel)
-    # Moving many cabs at a time first keeps the number of searches from growing with the counts.
-    least = freed.count.max(initial=0)
-    while least:
-        cabs_before = handovers[:, 2].sum()
-        handovers = _augmented(handovers, freed, wanted, travel, least)
-        if handovers[:, 2].sum() == cabs_before:
-            least //= 2
-    return handovers
-
-
-def _nearest_cab_first(freed: Cells, wanted: Cells, travel: np.ndarray) -> np.ndarray:
-    """Serve each pickup from the nearest zone, with the last cab there that can still make it."""
-    ready_at, spare = freed.time.tolist(), freed.count.tolist()
-    queues = [np.flatnonzero(freed.zone == zone).tolist() for zone in range(len(travel))]
+    is_spare, is_unmet = plan[:, TO_ZONE] == NOWHERE, plan[:, FROM_ZONE] == NOWHERE
+    return np.vstack([plan[~is_spare & ~is_unmet], *_serve(plan[is_unmet], plan[is_spare], travel)])
+
+
+def with_most_handovers(plan: np.ndarray, travel: np.ndarray) -> np.ndarray:
+    """Improve a plan along augmenting paths until none is left.
+
+    An unmet pickup takes the cab of a pickup that is one level closer to the spare cabs, which then
+    does the same, and so on down. Every pass serves at least one more pickup, and mostly many.
+    """
+    while True:
+        levels = _levels(plan, travel)
+        is_unmet = plan[:, FROM_ZONE] == NOWHERE
+        deepest = levels[is_unmet].max(initial=NOWHERE)
+        if deepest == NOWHERE:
+            return plan
+        parts, unmet = [plan[(levels == NOWHERE) | (~is_unmet & (levels >= deepest))]], plan[:0]
+        for level in range(deepest, 0, -1):
+            unmet = np.vstack([unmet, plan[is_unmet & (levels == level)]])
+            *settled, unmet = _serve(unmet, plan[~is_unmet & (levels == level - 1)], travel)
+            parts += settled
+        plan = np.vstack(parts)
+
+
+def _summed(plan: np.ndarray) -> np.ndarray:
+    """In a fixed order, and with one row for each pair of ends."""
+    plan = plan[np.lexsort(plan.T[:CABS])]
+    firsts = np.flatnonzero(np.append(True, np.diff(plan[:, :CABS], axis=0).any(1)))
+    return np.column_stack([plan[firsts, :CABS], np.add.reduceat(plan[:, CABS], firsts)])
+
+
+def _levels(plan: np.ndarray, travel: np.ndarray) -> np.ndarray:
+    """Breadth first from the spare cabs, at 0: a cab of one level can serve a pickup of the next."""
+    from_zone, from_second, to_zone, to_second, _ = np.ascontiguousarray(plan.T)
+    levels = np.where(to_zone == NOWHERE, 0, NOWHERE)
+    reached, waiting = np.flatnonzero(levels == 0), np.flatnonzero(levels)
+    free_from, level = np.full(len(travel), np.inf), 0
+    while len(givers := reached[from_zone[reached] != NOWHERE]):
+        level += 1
+        np.minimum.at(free_from, from_zone[givers], from_second[givers].astype(float))
+        arrivals = (free_from[:, None] + travel).min(0)
+        in_time = arrivals[to_zone[waiting]] <= to_second[waiting]
+        reached, waiting = waiting[in_time], waiting[~in_time]
+        levels[reached] = level
+    return levels
+
+
+def _serve(unmet: np.ndarray, givers: np.ndarray, travel: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Serve each pickup from the nearest zone, with the last cab there that can still make it.
+
+    Returns the new handovers, what is left of both inputs, and the pickups that lost their cab.
+    """
+    unmet = unmet[np.lexsort((unmet[:, TO_ZONE], unmet[:, TO_SECOND]))]
+    givers = givers[np.lexsort((givers[:, FROM_SECOND], givers[:, FROM_ZONE]))]
+    ready_at, spare = givers[:, FROM_SECOND].tolist(), givers[:, CABS].tolist()
+    bounds = np.searchsorted(givers[:, FROM_ZONE], np.arange(len(travel) + 1)).tolist()
+    queues = [list(range(first, end)) for first, end in zip(bounds, bounds[1:])]
     first_ready = np.array([ready_at[queue[0]] if queue else np.inf for queue in queues], float)
-    drives_to, handovers = np.ascontiguousarray(travel.T), []
-    for taker, (zone, time, unmet) in enumerate(np.transpose(wanted).tolist()):
-        drives = drives_to[zone]
-        while unmet and (in_time := (first_ready + drives <= time).nonzero()[0]).size:
+    moves = []
+    for taker, (zone, second, wanted) in enumerate(unmet[:, TO_ZONE:].tolist()):
+        drives = travel[:, zone]
+        while wanted and (in_time := (first_ready + drives <= second).nonzero()[0]).size:
             origin = in_time[drives[in_time].argmin()]
             queue = queues[origin]
-            place = bisect(queue, time - int(drives[origin]), key=ready_at.__getitem__) - 1
+            place = bisect(queue, second - int(drives[origin]), key=ready_at.__getitem__) - 1
             giver = queue[place]
-            cabs = min(spare[giver], unmet)
-            handovers.append((giver, taker, cabs))
+            cabs = min(spare[giver], wanted)
+            moves.append((giver, taker, cabs))
             spare[giver] -= cabs
-            unmet -= cabs
+            wanted -= cabs
             if not spare[giver]:
                 del queue[place]
                 first_ready[origin] = ready_at[queue[0]] if queue else np.inf
-    return np.array(handovers, np.int64).reshape(-1, 3)
-
-
-def _augmented(
-    handovers: np.ndarray, freed: Cells, wanted: Cells, travel: np.ndarray, least: int
-) -> np.ndarray:
-    """Serve more pickups through chains of stand-ins, with `least` or more cabs at every link."""
-    giver, taker, cabs = handovers.T.copy()
-    spare = freed.count - np.bincount(giver, cabs, len(freed.count)).astype(np.int64)
-    unmet = wanted.count - np.bincount(taker, cabs, len(wanted.count)).astype(np.int64)
-    wide = np.flatnonzero(cabs >= least)
-    stand_in, released_from = _stand_ins(handovers[wide], spare >= least, freed, wanted, travel)
-    added = []
-    for cell in np.flatnonzero((stand_in >= 0) & (unmet > 0)):
-        served, undone = [cell], []
-        while (row := released_from[stand_in[served[-1]]]) >= 0:
-            served.append(taker[wide[row]])
-            undone.append(wide[row])
-        source = stand_in[served[-1]]
-        moved = min(unmet[cell], spare[source], *cabs[undone])
-        spare[source] -= moved
-        cabs[undone] -= moved
-        added.append(np.column_stack([stand_in[served], served, np.full(len(served), moved)]))
-    handovers = np.vstack([np.column_stack([giver, taker, cabs]), *added])
-    return handovers[handovers[:, 2] > 0]
-
-
-def _stand_ins(
-    handovers: np.ndarray, available: np.ndarray, freed: Cells, wanted: Cells, travel: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Search breadth first: a cab that takes over a pickup makes that pickup's cab available.
-
-    Returns the freed cell that could serve each wanted cell, and the handover that each freed cell
-    would be released from; -1 where there is none.
-    """
-    giver, taker, _ = handovers.T.copy()
-    stand_in, released_from = np.full(len(wanted.count), -1), np.full(len(freed.count), -1)
-    frontier = np.flatnonzero(available)
-    while frontier.size:
-        zones, first = np.unique(freed.zone[frontier], return_index=True)
-        longest_waiting = frontier[first]
-        arrivals = freed.time[longest_waiting, None] + travel[zones]
-        reached = (stand_in < 0) & (arrivals.min(axis=0)[wanted.zone] <= wanted.time)
-        stand_in[reached] = longest_waiting[arrivals.argmin(axis=0)][wanted.zone[reached]]
-        rows = np.flatnonzero(reached[taker])
-        rows = rows[~available[giver[rows]] & (released_from[giver[rows]] < 0)]
-        released_from[giver[rows]] = rows
-        frontier = np.unique(giver[rows])
-    return stand_in, released_from
+
+    giver, taker, cabs = np.array(moves, np.int64).reshape(-1, 3).T
+    handovers = np.column_stack([givers[giver, :TO_ZONE], unmet[taker, TO_ZONE:CABS], cabs])
+    bereft = np.column_stack([np.full((len(cabs), 2), NOWHERE), givers[giver, TO_ZONE:CABS], cabs])
+    givers[:, CABS] = spare
+    np.subtract.at(unmet[:, CABS], taker, cabs)
+    left_over = np.vstack([givers, unmet])
+    return handovers, left_over[left_over[:, CABS] > 0], bereft[bereft[:, TO_ZONE] != NOWHERE]

@@ -4,17 +4,21 @@ A cab can take another trip if it can drive empty to that trip's zone in time. E
 saves a cab, so the smallest fleet has the most handovers: a maximum matching, as in Vazifeh et al.,
 "Addressing the minimum fleet problem in on-demand urban mobility" (2018).
 
-Matching trips directly would need all pairs of a day. Instead, dropoffs are moved later and pickups
-earlier to whole time slots, which makes the trips of one zone and slot interchangeable. Each day is
-solved exactly on those counts, whose number is bounded by the lookup and the clock. The handovers
-are then dealt out to single trips by rank and traced into one run per cab, both with joins.
+Matching trips directly would need all pairs of a day. Instead, the trips that end or start in one
+zone in one second are interchangeable, and only counted. Nearly all handovers are found hour by hour,
+in parallel. A last step per day serves what the hours leave over and makes the result exact,
+changing only the handovers along augmenting paths. The handovers are then dealt out to single
+trips by rank and traced into one run per cab, both with joins.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterline.functions.clock import DAY, floor_to, wall_clock
+from meterline.functions.clock import DAY, HOUR, floor_to, wall_clock
 from meterline.functions.measures import DROPOFF_TIME, PICKUP_TIME, pickup_second
 from meterline.network import dispatch
 from meterline.network.paths import PAIR, fastest_paths, observed_links
@@ -27,22 +31,18 @@ from meterline.operators.zones import ROUTE, within_lookup
 from meterline.sources.tables import read_table
 from meterline.sources.workspace import materialize
 
-SLOT_SECONDS = 60
+BLOCK_SECONDS = HOUR
 MAX_BROADCAST_PAIRS = 1_000_000
 
-_CELL = ["day", "is_pickup", "locationid", "slot"]
-_HANDOVER_SCHEMA = (
-    "day long, from_zone long, from_slot long, from_offset long, "
-    "to_zone long, to_slot long, to_offset long, empty_seconds long, cabs long"
-)
+_CELL = ["day", "is_pickup", "locationid", "second"]
+_BLOCK = ["day", "block"]
+_PLAN = ", ".join(f"{name} long" for name in ("day", *dispatch.PLAN_COLUMNS, "empty_seconds"))
 
 # The solver travels with its tasks, so the executors need no copy of this package.
 cloudpickle.register_pickle_by_value(dispatch)
 
 
-def plan_fleet(
-    kept: DataFrame, zones: DataFrame, travel: DataFrame, slot_seconds: int = SLOT_SECONDS
-) -> DataFrame:
+def plan_fleet(kept: DataFrame, zones: DataFrame, travel: DataFrame) -> DataFrame:
     """One row per trip, with its cab, its place in the cab's day and the size of that day's fleet.
 
     `cab_id` is the id of the cab's first trip, and `empty_seconds` the drive before this trip, null
@@ -55,11 +55,9 @@ def plan_fleet(
     trips = trips.withColumn("day", floor_to(pickup_second(), DAY))
     travel = materialize(within_lookup(travel, zones, *PAIR), "travel")
 
-    allowance = F.when(F.col("is_pickup"), 0).otherwise(slot_seconds - 1)
     ends = within_lookup(trip_ends(trips, "trip_id", "day"), zones, "locationid")
-    ends = ends.withColumn("slot", floor_to(F.col("second") + allowance, slot_seconds))
     ranked_ends = with_rank(ends.select(*_CELL, "trip_id"), _CELL, ["trip_id"])
-    handovers = materialize(_solve_days(ranked_ends.groupBy(*_CELL).count(), travel), "handovers")
+    handovers = materialize(_match(ranked_ends.groupBy(*_CELL).count(), travel), "handovers")
     links = materialize(_deal_out(handovers, ranked_ends), "fleet-links")
 
     approaches = links.selectExpr("next_trip_id AS trip_id", "empty_seconds")
@@ -85,30 +83,57 @@ def minimum_fleet_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_fleet(kept, zones, fastest_paths(observed_links(kept)))
 
 
-def _solve_days(cells: DataFrame, travel: DataFrame) -> DataFrame:
-    """One task per day. The travel times are broadcast if few, and else shuffled to each day."""
-    context = cells.sparkSession.sparkContext
-    days = cells.repartition(4 * context.defaultParallelism, "day").groupBy("day")
-    if travel.count() <= MAX_BROADCAST_PAIRS:
-        shared = context.broadcast(travel.toArrow().to_pandas())
-        return days.applyInPandas(
-            lambda day: dispatch.plan_day(day, shared.value), _HANDOVER_SCHEMA
-        )
-    origins = cells.selectExpr("day", "locationid AS from_zone").distinct()
-    travel_per_day = materialize(origins.join(travel, "from_zone"), "daily-travel").groupBy("day")
-    return days.cogroup(travel_per_day).applyInPandas(dispatch.plan_day, _HANDOVER_SCHEMA)
+def _match(cells: DataFrame, travel: DataFrame) -> DataFrame:
+    """The most handovers between the counts of dropoffs and pickups of each day."""
+    unmatched = cells.selectExpr(
+        "day",
+        "if(is_pickup, NULL, locationid) AS from_zone",
+        "if(is_pickup, NULL, second) AS from_second",
+        "if(is_pickup, locationid, NULL) AS to_zone",
+        "if(is_pickup, second, NULL) AS to_second",
+        "count AS cabs",
+    )
+    hour, whole_day = floor_to(F.coalesce("from_second", "to_second"), BLOCK_SECONDS), F.col("day")
+    in_blocks = _block_runner(travel)
+    seeded = materialize(in_blocks(unmatched, hour, dispatch.send_nearest_cabs), "hourly-plans")
+    improved = in_blocks(seeded, whole_day, dispatch.with_most_handovers)
+    return improved.dropna(subset=PAIR)
+
+
+def _block_runner(travel: DataFrame) -> Callable[[DataFrame, Column, Callable], DataFrame]:
+    """Applies a step to each block of a plan. Travel times are broadcast if few, else shuffled."""
+    context = travel.sparkSession.sparkContext
+    is_small = travel.count() <= MAX_BROADCAST_PAIRS
+    shared = context.broadcast(travel.toArrow()) if is_small else None
+
+    def in_blocks(plan: DataFrame, block: Column, step: Callable) -> DataFrame:
+        plan = plan.withColumn("block", block)
+        # Few bytes are much work here, so adaptive execution must not merge the tasks.
+        blocks = plan.repartition(4 * context.defaultParallelism, *_BLOCK).groupBy(_BLOCK)
+        if shared:
+            return blocks.applyInArrow(lambda rows: dispatch.run(step, rows, shared.value), _PLAN)
+        origins = plan.select(*_BLOCK, "from_zone").distinct()
+        drives = materialize(origins.join(travel, "from_zone"), "block-travel").groupBy(_BLOCK)
+        return blocks.cogroup(drives).applyInArrow(partial(dispatch.run, step), _PLAN)
+
+    return in_blocks
 
 
 def _deal_out(handovers: DataFrame, ranked_ends: DataFrame) -> DataFrame:
     """Give each single cab of a handover the next unused trip of the cell at either end."""
 
     def ends_as(side: str, is_pickup: bool, trip_column: str) -> tuple[DataFrame, list[str]]:
-        keys = ["day", f"{side}_zone", f"{side}_slot", f"{side}_rank"]
+        keys = ["day", f"{side}_zone", f"{side}_second", f"{side}_rank"]
         ends = ranked_ends.where(F.col("is_pickup") == is_pickup)
-        chosen = ends.select("day", "locationid", "slot", "rank", "trip_id")
+        chosen = ends.select("day", "locationid", "second", "rank", "trip_id")
         return chosen.toDF(*keys, trip_column), keys
 
-    cabs = repeat_rows(handovers, "cabs").withColumns(
+    def used_before(side: str) -> Column:
+        cell = Window.partitionBy("day", f"{side}_zone", f"{side}_second")
+        return F.sum("cabs").over(cell.orderBy(*dispatch.PLAN_COLUMNS)) - F.col("cabs")
+
+    offsets = {f"{side}_offset": used_before(side) for side in ("from", "to")}
+    cabs = repeat_rows(materialize(handovers.withColumns(offsets), "offsets"), "cabs").withColumns(
         {"from_rank": F.expr("from_offset + copy"), "to_rank": F.expr("to_offset + copy")}
     )
     return (

@@ -7,8 +7,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pytest
 
-from meterline.network import fleet
-from meterline.network.dispatch import Cells, most_handovers
+from meterline.network import dispatch, fleet
 from meterline.network.paths import fastest_zone_paths
 from meterline.operators import repeat, running
 from tests.support import ask, trip
@@ -67,17 +66,32 @@ def checked_plan(spark, data_dir):
 def test_dispatch_hands_over_as_many_cabs_as_possible(seed):
     rng = np.random.default_rng(seed)
     travel = np.where(rng.random((6, 6)) < 0.4, np.inf, rng.integers(0, 12, (6, 6)))
-    freed, wanted = (
-        Cells(rng.integers(0, 6, 40), np.sort(rng.integers(0, 30, 40)), rng.integers(1, 5, 40))
-        for _ in range(2)
-    )
-    possible = freed.time[:, None] + travel[np.ix_(freed.zone, wanted.zone)] <= wanted.time
-
-    giver, taker, cabs = most_handovers(freed, wanted, travel).T
-    assert possible[giver, taker].all() and (cabs > 0).all()
-    assert (np.bincount(giver, cabs, 40) <= freed.count).all()
-    assert (np.bincount(taker, cabs, 40) <= wanted.count).all()
-    assert cabs.sum() == largest_matching(possible.repeat(freed.count, 0).repeat(wanted.count, 1))
+    freed, wanted = (rng.integers([0, 0, 1], [6, 30, 5], (40, 3)) for _ in range(2))
+    nowhere = np.full((40, 2), dispatch.NOWHERE)
+    plan = np.block([[freed[:, :2], nowhere, freed[:, 2:]], [nowhere, wanted]])
+    is_early = plan[:, [1, 3]].max(1) < 15
+    seeded = [dispatch.send_nearest_cabs(plan[half], travel) for half in (is_early, ~is_early)]
+
+    best = dispatch.with_most_handovers(np.vstack(seeded), travel)
+    cabs = best.repeat(best[:, dispatch.CABS], 0)
+    freed, wanted = (side.repeat(side[:, 2], 0)[:, :2] for side in (freed, wanted))
+    for before, after in ((freed, cabs[:, :2]), (wanted, cabs[:, 2:4])):
+        assert sorted(after[after[:, 0] >= 0].tolist()) == sorted(before.tolist())
+    origin, ready, target, due, _ = cabs[(cabs[:, [0, 2]] >= 0).all(1)].T
+    assert (ready + travel[origin, target] <= due).all()
+    possible = freed[:, 1:] + travel[np.ix_(freed[:, 0], wanted[:, 0])] <= wanted[:, 1]
+    assert len(origin) == largest_matching(possible)
+
+
+def test_a_cab_takes_a_pickup_in_the_very_second_of_its_dropoff(spark, make_data):
+    def pair(first_id: int, start: datetime, pause: int) -> list[dict]:
+        next_start = start + timedelta(seconds=610 + pause)
+        return [trip(first_id, start, 610), trip(first_id + 1, next_start, pulocationid=2)]
+
+    pauses = {1: 30, 2: 0, 3: -1}
+    trips = [t for day, s in pauses.items() for t in pair(10 * day, datetime(2024, 1, day, 10), s)]
+    plan = checked_plan(spark, make_data(trips=trips))
+    assert plan.groupby("service_date").fleet_size.first().tolist() == [1, 1, 2]
 
 
 def test_every_trip_gets_a_cab_that_can_be_there_in_time(spark, data_dir):
@@ -95,8 +109,8 @@ def test_no_smaller_fleet_exists(spark, make_data, monkeypatch, everything_is_la
     trips = [
         trip(
             trip_id,
-            evening + timedelta(minutes=rng.randrange(240)),
-            60 * rng.randint(5, 40),
+            evening + timedelta(seconds=rng.randrange(4 * 3600)),
+            rng.randint(300, 2400),
             pulocationid=rng.choice([*range(1, 10), 999]),
             dolocationid=rng.choice([*range(1, 10), None]),
         )

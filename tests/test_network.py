@@ -1,4 +1,4 @@
-"""The zone graph jobs against brute force, on both their small-graph and their join-based route."""
+"""The zone graph jobs against brute force, on every route that they can take."""
 
 import itertools
 import random
@@ -9,6 +9,7 @@ import pytest
 
 from meterline.network import communities, flow_rank, paths
 from meterline.operators.cleaning import read_kept_trips
+from meterline.session import temporary_settings
 from meterline.sources.tables import inline_table, read_table
 from tests.support import ask, assert_same_rows, trip
 
@@ -107,11 +108,22 @@ def test_no_move_or_merge_improves_the_communities(spark, data_dir):
     assert_settled_communities(spark, data_dir)
 
 
-@pytest.mark.parametrize("matrix_limit", [1000, 0])
-def test_service_areas_that_cut_across_boroughs_are_found(
-    spark, make_data, monkeypatch, matrix_limit
-):
-    monkeypatch.setattr(communities, "MAX_ZONES_IN_MATRIX", matrix_limit)
+@pytest.mark.parametrize("seed", range(3))
+def test_communities_settle_on_random_graphs_whatever_the_join_strategy(spark, make_data, seed):
+    rng = random.Random(seed)
+    zones = [{"locationid": n, "borough": rng.choice(["Harbour", "Upland", None])} for n in range(14)]
+    routes = [rng.sample(range(14), 2) for _ in range(25 + 30 * seed)]
+    trips = [trip(n, pulocationid=a, dolocationid=b) for n, (a, b) in enumerate(routes)]
+    data_dir = make_data(trips=trips, zones=zones)
+    found = assert_settled_communities(spark, data_dir)
+    assert found.modularity.iloc[0] > 0.1
+    if not seed:
+        with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            shuffled = assert_settled_communities(spark, data_dir)
+        assert shuffled.community_id.tolist() == found.community_id.tolist()
+
+
+def test_service_areas_that_cut_across_boroughs_are_found(spark, make_data):
     rng = random.Random(5)
     routes = [rng.sample(area, 2) for area in ([1, 4, 7], [2, 5, 8], [3, 6, 9]) for _ in range(100)]
     routes += [rng.sample(range(1, 10), 2) for _ in range(30)]
