@@ -1,8 +1,8 @@
 """A small weighted sample of the trips of each pickup hour, for quick exploration.
 
-Every row draws a number from its trip id and the seed, and each hour keeps its lowest draws. The
-sample therefore doesn't depend on row order, file layout or retried tasks. Copies of a resent trip
-draw separately, like any other rows.
+Every row draws a number from the seed, its trip id and its place in its file, and each hour keeps
+its lowest draws. The sample therefore doesn't depend on how tasks are cut or retried, and copies of
+a resent trip draw separately, like any other rows. Only rows with low draws leave the scan.
 """
 
 import math
@@ -12,12 +12,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterline.operators.cleaning import once_per_trip, read_kept_trips
-from meterline.operators.repeat import repeat_rows
-from meterline.operators.running import with_rank
-from meterline.operators.small import broadcast_if_small
+from meterline.operators.cleaning import read_kept_trips
+from meterline.operators.running import with_running_totals
 from meterline.sources.sinks import replace_table
-from meterline.sources.workspace import materialize, output_folder
+from meterline.sources.workspace import output_folder
 
 MIN_SAMPLE_SIZE = 200
 ONE_IN = 100
@@ -28,23 +26,26 @@ def sample_size(trip_count: int) -> int:
 
 
 def sample_by_hour(kept: DataFrame, seed: int = 0) -> DataFrame:
-    """Draw exactly `sample_size` rows per hour without replacement, each with its `weight`."""
+    """Draw exactly `sample_size` rows per hour without replacement, each with its `weight`.
+
+    The trips must be read from files.
+    """
     counts = dict(kept.groupBy("pickup_hour").count().collect())
     sizes = {hour: sample_size(count) for hour, count in counts.items()}
     cutoffs = {hour: _safe_cutoff(sizes[hour], count) for hour, count in counts.items()}
 
-    first_draw_is_low = _draw(seed, F.lit(1)) <= _per_hour(cutoffs)
-    copies = kept.groupBy("pickup_hour", "trip_id").agg(F.count("*").alias("copies"))
-    contenders = materialize(copies.where(first_draw_is_low | (F.col("copies") > 1)), "contenders")
-    draws = repeat_rows(contenders, "copies").withColumn("draw", _draw(seed, F.col("copy")))
-    low_draws = draws.where(F.col("draw") <= _per_hour(cutoffs))
-    ranked = with_rank(low_draws, ["pickup_hour"], ["draw", "trip_id", "copy"])
-    winners = ranked.where(F.col("rank") <= _per_hour(sizes)).groupBy("pickup_hour", "trip_id")
-    picks = materialize(winners.agg(F.count("*").alias("times")), "sample-picks")
+    place = kept.metadataColumn("_metadata")
+    draw = F.xxhash64(F.lit(seed), "trip_id", place.file_name, place.row_index) / 2.0**64 + 0.5
+    drawn = kept.withColumns({"draw": draw, "draws": F.lit(1)})
+    low_draws = drawn.where(F.col("draw") <= _per_hour(cutoffs))
+    ranked = with_running_totals(low_draws, ["pickup_hour"], ["draw", "trip_id"], ["draws"])
 
-    picked = materialize(_whole_records(kept, picks, first_draw_is_low), "sampled-trips")
     weights = {hour: count / sizes[hour] for hour, count in counts.items()}
-    return repeat_rows(picked, "times").select(*kept.columns, _per_hour(weights).alias("weight"))
+    weight = F.when(F.col("draws_total") >= _per_hour(sizes), _per_hour(weights)).otherwise(
+        F.raise_error("too few low draws for a whole sample; choose another seed")
+    )
+    winners = ranked.where(F.col("draws_so_far") <= _per_hour(sizes))
+    return winners.select(*kept.columns, weight.alias("weight"))
 
 
 def estimate_hourly_stats(sample: DataFrame) -> DataFrame:
@@ -66,24 +67,6 @@ def sampled_hourly_stats(
     return estimate_hourly_stats(replace_table(sample, path))
 
 
-def _whole_records(kept: DataFrame, picks: DataFrame, first_draw_is_low: Column) -> DataFrame:
-    """Each picked trip once, with the `times` it was picked.
-
-    Nearly all of them can be told by their own first draw while the trips are scanned. Only the
-    rare ones that a later copy won have to be looked up by id.
-    """
-    by_later_copy = picks.where(~first_draw_is_low).selectExpr("trip_id", "true AS by_later_copy")
-    rare = broadcast_if_small(materialize(by_later_copy, "sample-later-picks"))
-    marked = kept.join(rare, "trip_id", "left")
-    candidates = marked.where(first_draw_is_low | F.col("by_later_copy"))
-    return once_per_trip(candidates).join(picks.drop("pickup_hour"), "trip_id")
-
-
-def _draw(seed: int, copy: Column) -> Column:
-    """A uniform number from 0 to 1."""
-    return F.xxhash64(F.lit(seed), "trip_id", copy.cast("long")) / 2.0**64 + 0.5
-
-
 def _safe_cutoff(size: int, count: int) -> float:
     """A bound that at least `size` of `count` draws stay under, so that only those need ranking.
 

@@ -10,16 +10,17 @@ import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from meterline.functions.measures import PICKUP_TIME
 from meterline.models.features import distance_band, driving_effort, group_key, with_place_and_time
 from meterline.operators.cleaning import once_per_trip, read_kept_trips
 from meterline.operators.small import broadcast_if_small
 from meterline.operators.zones import ROUTE
 from meterline.sources.sinks import replace_table
 from meterline.sources.tables import read_table
-from meterline.sources.workspace import output_folder
+from meterline.sources.workspace import materialize, output_folder
 
 MIN_PEERS = 20
 ANOMALY_SCORE = 5
@@ -34,8 +35,8 @@ _NORMAL_IQR = 1.349
 class Check:
     """Compares `column / scale()` with that of the trip's peers.
 
-    `peers` go from narrow to broad; the scale keeps even the broad ones comparable. `min_spread`
-    stops near-equal peers from turning small differences into large scores.
+    `peers` go from narrow to broad, and end with all trips; the scale keeps even those comparable.
+    `min_spread` stops near-equal peers from turning small differences into large scores.
     """
 
     name: str
@@ -77,6 +78,8 @@ CHECKS = (
     ),
 )
 
+_NEEDED_COLUMNS = ("trip_id", PICKUP_TIME, "ratecodeid", *ROUTE, *(c.column for c in CHECKS))
+
 
 def fit_norms(kept: DataFrame, zones: DataFrame, path: str) -> None:
     """Store the median and spread of every peer group with enough trips, from one pass."""
@@ -104,10 +107,11 @@ def score_trips(kept: DataFrame, zones: DataFrame, path: str) -> DataFrame:
     direction, as in `fare_high`. All are null if the norms come from fewer than `MIN_PEERS` trips.
     """
     norms = broadcast_if_small(kept.sparkSession.read.parquet(path))
+    overall = _overall_norms(norms)
     scored, findings, shown = _features(kept, zones), [], []
     score = F.col("anomaly_score")
     for check in CHECKS:
-        scored = _with_deviation(scored, norms, check)
+        scored = _with_deviation(scored, norms, overall[check.name], check)
         deviation = F.col(f"{check.name}_deviation")
         too_high = F.when(deviation == score, f"{check.name}_high")
         findings.append(too_high.when(deviation == -score, f"{check.name}_low"))
@@ -126,7 +130,8 @@ def trip_anomaly_scores(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store what normal trips look like, and score every kept trip, once per id, against that."""
-    kept = once_per_trip(read_kept_trips(spark, data_dir))
+    needed = read_kept_trips(spark, data_dir).select(*_NEEDED_COLUMNS)
+    kept = materialize(once_per_trip(needed), "scored-trips")
     zones = read_table(spark, data_dir, "zones")
     path = posixpath.join(output_folder(spark, output_dir), "trip_norms")
     fit_norms(kept, zones, path)
@@ -146,14 +151,25 @@ def _features(kept: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _with_deviation(trips: DataFrame, norms: DataFrame, check: Check) -> DataFrame:
+def _overall_norms(norms: DataFrame) -> Row:
+    """Per check, the median and spread of all trips. They are constants, and need no join."""
+    norm = F.struct("median", "spread")
+    picks = [F.when(F.col("peer_group") == check.peer_groups()[-1], norm) for check in CHECKS]
+    return norms.agg(*map(F.max, picks)).toDF(*(check.name for check in CHECKS)).first()
+
+
+def _with_deviation(
+    trips: DataFrame, norms: DataFrame, overall: Row | None, check: Check
+) -> DataFrame:
     medians, spreads = [], []
-    for level, group in enumerate(check.peer_groups()):
+    for level, group in enumerate(check.peer_groups()[:-1]):
         key, median, spread = (f"{check.name}_{column}_{level}" for column in norms.columns)
         trips = trips.join(norms.toDF(key, median, spread), F.col(key) == group, "left")
         medians.append(median)
         spreads.append(spread)
-    median, spread = F.coalesce(*medians), F.greatest(F.coalesce(*spreads), F.lit(check.min_spread))
+    overall_median, overall_spread = map(F.lit, overall or (None, None))
+    median = F.coalesce(*medians, overall_median)
+    spread = F.greatest(F.coalesce(*spreads, overall_spread), F.lit(check.min_spread))
     return trips.withColumns(
         {
             f"usual_{check.name}": F.exp(median) * F.col(f"{check.name}_scale"),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.clock import DAY, HOUR, WEEK, floor_to, wall_clock
-from meterline.functions.measures import calendar_fields, pickup_second
+from meterline.functions.measures import PICKUP_TIME, calendar_fields, pickup_second
 from meterline.operators.cleaning import read_kept_trips
 from meterline.operators.zones import within_lookup
 from meterline.sources.tables import inline_table, read_table
@@ -77,9 +77,10 @@ def demand_forecast(
 
 def _hourly_pickups(kept: DataFrame, zones: DataFrame, start: int, end: int) -> DataFrame:
     zone = F.col("pulocationid").alias("locationid")
-    pickups = kept.select(zone, floor_to(pickup_second(), HOUR).alias("hour"))
-    in_period = pickups.where(F.col("hour").between(start, end - 1))
-    counts = in_period.groupBy("locationid", "hour").agg(F.count("*").alias("trips"))
+    opens, closes = (wall_clock(F.lit(second).cast("long")) for second in (start, end))
+    in_period = kept.where((F.col(PICKUP_TIME) >= opens) & (F.col(PICKUP_TIME) < closes))
+    pickups = in_period.select(zone, floor_to(pickup_second(), HOUR).alias("hour"))
+    counts = pickups.groupBy("locationid", "hour").agg(F.count("*").alias("trips"))
     stored = materialize(within_lookup(counts, zones, "locationid"), "hourly-pickups")
     return stored.withColumn("day", floor_to(F.col("hour"), DAY))
 

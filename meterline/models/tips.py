@@ -8,8 +8,8 @@ import math
 import posixpath
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +25,7 @@ from meterline.operators.cleaning import read_kept_trips
 from meterline.operators.small import broadcast_if_small
 from meterline.sources.sinks import replace_table
 from meterline.sources.tables import inline_table, read_table
-from meterline.sources.workspace import cached, materialize, output_folder
+from meterline.sources.workspace import materialize, output_folder
 
 CARD_PAYMENT = 1
 
@@ -44,9 +44,6 @@ EVERY_TRIP = "every trip"
 # How far a trait is expected to shift the log odds. This holds back the weights of rare traits.
 PRIOR_STDDEV = 0.3
 
-# The most weights that Spark's exact solver fits. Rarer traits count for nothing, like unseen ones.
-_MAX_TRAITS = 4096
-
 
 def card_trips(kept: DataFrame) -> DataFrame:
     """Card payments with a recorded tip amount, and `tipped` as 1 or 0."""
@@ -95,7 +92,8 @@ def tip_prediction(
 
 
 def _fit_weights(groups: DataFrame) -> list[tuple[int | None, str, float]]:
-    examples, lowest, highest = groups.agg(F.sum("trips"), F.min("share"), F.max("share")).first()
+    extent = groups.agg(F.count("*"), F.sum("trips"), F.min("share"), F.max("share"))
+    group_count, examples, lowest, highest = extent.first()
     if not examples:
         return []
     if highest == 0 or lowest == 1:
@@ -104,15 +102,15 @@ def _fit_weights(groups: DataFrame) -> list[tuple[int | None, str, float]]:
 
     traits = F.array(*[F.concat_ws(" ", _key_of(trait), _text_of(trait)) for trait in TRAITS])
     described = groups.select(traits.alias("traits"), "trips", "share")
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
+    every_trait = group_count * len(TRAITS)
+    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=every_trait)
     encoding = encoder.fit(described)
-    # The solver scales its penalty by the sum of p(1 - p) over the trips, at most a quarter each.
-    penalty = 4 / (PRIOR_STDDEV**2 * examples)
-    regression = GeneralizedLinearRegression(
-        family="binomial", labelCol="share", weightCol="trips", regParam=penalty, tol=1e-3
+    outcomes = encoding.transform(described).selectExpr(
+        "features", "stack(2, 1D, trips * share, 0D, trips * (1 - share)) AS (label, weight)"
     )
-    with cached(encoding.transform(described).drop("traits")) as encoded:
-        fitted = regression.fit(encoded)
+    penalty = 1 / (PRIOR_STDDEV**2 * examples)
+    regression = LogisticRegression(weightCol="weight", regParam=penalty, standardization=False)
+    fitted = regression.fit(outcomes)
     weights = [(None, EVERY_TRIP, fitted.intercept)]
     for term, weight in zip(encoding.vocabulary, fitted.coefficients.tolist(), strict=True):
         key, text = term.split(" ", 1)

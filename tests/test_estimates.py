@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from meterline.estimates import sampling
 from meterline.estimates.distinct_routes import approx_distinct_routes
 from meterline.estimates.quantiles import approx_fare_quantiles
 from meterline.estimates.sampling import sample_by_hour, sampled_hourly_stats
@@ -58,7 +59,7 @@ def test_sample_means_are_within_six_standard_errors(spark, data_dir):
             assert mean == pytest.approx(values.mean(), abs=error + 1e-9)
 
 
-def test_copies_are_sampled_like_any_other_rows_whatever_their_order(spark, make_data):
+def test_copies_are_sampled_like_any_other_rows_however_tasks_are_cut(spark, make_data):
     data_dir = make_data(trips=[trip(0)] * 10_000 + [trip(n) for n in range(1, 20_002)])
     kept = read_kept_trips(spark, data_dir)
 
@@ -71,3 +72,9 @@ def test_copies_are_sampled_like_any_other_rows_whatever_their_order(spark, make
     assert sorted(sample.values())[-2] == 1
     assert drawn(kept.repartition(7), seed=1) == sample
     assert drawn(kept, seed=2) != sample
+
+
+def test_a_short_sample_is_an_error(spark, make_data, monkeypatch):
+    monkeypatch.setattr(sampling, "_safe_cutoff", lambda size, count: size / count / 2)
+    with pytest.raises(Exception, match="too few low draws"):
+        sampled_hourly_stats(spark, make_data(trips=[trip(n) for n in range(2000)]))

@@ -93,6 +93,16 @@ def test_tip_probabilities_are_no_worse_than_the_share_of_vendor_and_borough(spa
     assert error <= 1.02 * baseline
 
 
+def test_every_trait_gets_a_weight_however_many_there_are(spark, make_data, output_dir):
+    def rides(first_id: int, **changes) -> list[dict]:
+        return [trip(first_id + n, vendorid=n, tip_amount=n % 2, **changes) for n in range(2500)]
+
+    data_dir = make_data(trips=rides(0) + rides(10_000, start=HELD_OUT))
+    rows = tips.tip_prediction(spark, data_dir, output_dir).collect()
+    assert spark.read.parquet(f"{output_dir}/tip_model").count() == 2 * 2500 + 6
+    assert all((row.tip_probability > 0.5) == row.tipped for row in rows)
+
+
 PREDICTORS = [
     (quotes.upfront_fare_prediction, quotes.predict_fares, "fare_model", []),
     (quotes.duration_prediction, quotes.predict_durations, "duration_model", ["trip_distance"]),

@@ -1,6 +1,5 @@
 """Properties of the physical plans that the jobs' speed depends on."""
 
-import inspect
 import re
 
 import pytest
@@ -14,8 +13,7 @@ from meterline.sources.tables import read_table
 REPORTS = [
     name
     for name, job in JOBS.items()
-    if job.__module__.split(".")[1] in ("analytics", "quality")
-    and "output_dir" not in inspect.signature(job).parameters
+    if job.__module__.split(".")[1] in ("analytics", "quality", "estimates", "models")
 ]
 
 
