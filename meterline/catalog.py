@@ -26,10 +26,12 @@ from meterline.plans import (
     etl,
     fleets,
     input_checks,
+    run_history,
     scheduled,
     statistics,
     stats_refresh,
     trip_store,
+    version_history,
     zone_lookup,
 )
 from meterline.quality import (
@@ -40,15 +42,17 @@ from meterline.quality import (
     duplicates,
     fare_outliers,
     funnel,
+    gaps,
     lineage,
     net_revenue,
     profile,
     refunds,
     rejects,
+    repair,
     timing,
     zone_coverage,
 )
-from meterline.streaming import intake, monitors, spells, updates, windows
+from meterline.streaming import compacted, intake, monitors, spells, updates, windows
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
@@ -58,6 +62,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         statistics.hourly_stats,
         statistics.weekend_stats,
         scheduled.scheduled_run_report,
+        run_history.run_summary_history,
         input_checks.input_check,
         zone_lookup.zone_lookup_load,
         daily_table.daily_partitioned_write,
@@ -65,6 +70,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         archive.archive_csv_ingest,
         fleets.two_fleet_borough_stats,
         trip_store.trip_updates_merge,
+        version_history.trip_version_history,
         changed_days.changed_days_rewrite,
         stats_refresh.borough_stats_refresh,
         zone_lookup.zone_lookup_upsert,
@@ -85,6 +91,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         corrections.corrected_fields,
         timing.clock_faults,
         timing.update_delays,
+        gaps.feed_gaps,
+        repair.rejected_trip_repair,
         boroughs.top_boroughs,
         prices.payment_type_stats,
         dashboard.dashboard_cube,
@@ -114,6 +122,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         spells.stream_busy_spells,
         updates.stream_late_split,
         monitors.stream_quality_alerts,
+        compacted.stream_table_compaction,
         flow_rank.zone_flow_rank,
         paths.fastest_zone_paths,
         runs.trip_chains,

@@ -4,10 +4,11 @@ import argparse
 import inspect
 import json
 import logging
+import posixpath
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, fields
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,14 +22,16 @@ from meterline.plans.backfill import Backfill
 from meterline.plans.input_checks import batch_job_inputs, check_inputs
 from meterline.plans.monthly_files import import_monthly_files
 from meterline.plans.output_checks import audit_report
+from meterline.plans.run_history import RunHistory
 from meterline.plans.scheduled import RETRIES, RETRY_DELAY_SECONDS, ScheduledJob
 from meterline.plans.trip_store import TripStore
+from meterline.plans.version_history import TRIP_HISTORY, trips_as_of
 from meterline.session import build_session, temporary_settings
 from meterline.sources.lease import exclusive_use
 from meterline.sources.schemas import TRIP_SCHEMA, UPDATE_SCHEMA
 from meterline.sources.sinks import replace_table
 from meterline.sources.tables import read_trips, read_zones
-from meterline.streaming import intake, monitors, spells, updates, windows
+from meterline.streaming import compacted, intake, monitors, spells, updates, windows
 from meterline.streaming.arrivals import catch_up, read_arrivals
 from meterline.streaming.monitors import SMALL_STATE_SETTINGS
 
@@ -45,6 +48,7 @@ class LiveJob:
 LIVE_JOBS = {
     "processed_trips": LiveJob(intake.processed_trips_writer, TRIP_SCHEMA),
     "unique_trips": LiveJob(intake.unique_trips_writer, TRIP_SCHEMA),
+    "monthly_trips": LiveJob(compacted.monthly_trips_writer, TRIP_SCHEMA),
     "running_stats": LiveJob(monitors.running_stats_writer, TRIP_SCHEMA, SMALL_STATE_SETTINGS),
     "quality_alerts": LiveJob(monitors.quality_alerts_writer, TRIP_SCHEMA, SMALL_STATE_SETTINGS),
     "ten_minute_demand": LiveJob(windows.ten_minute_demand_writer, TRIP_SCHEMA),
@@ -69,8 +73,16 @@ _LOCATIONS = {
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """check the inputs, run the batch job, verify its tables and print a report"""
     job = ScheduledJob(options.trips, options.zones, options.output, _rules(options))
-    report = job.run(spark, options.run_id, options.retries, options.retry_delay)
-    print(json.dumps(asdict(report), indent=2, default=str))
+    retrying = options.retries, options.retry_delay
+    report = job.run(spark, options.run_id, *retrying, options.execution_date)
+    RunHistory(spark, options.output).record(report)
+    print(json.dumps(asdict(report), indent=2, default=str) if options.json else report.as_text())
+
+
+def history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """show the statistics of the latest runs, and what moved from one to the next"""
+    runs = RunHistory(spark, options.output).read()
+    _show(runs.orderBy(runs.execution_date.desc(), "table_name", runs.trip_count.desc()))
 
 
 def check(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -85,7 +97,7 @@ def verify(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """import published monthly files into the trips of a data folder"""
-    trips = import_monthly_files(spark, options.files, options.data)
+    trips = import_monthly_files(spark, options.files, options.data, options.strict)
     _show(trips.groupBy("file_month").count().orderBy("file_month"))
 
 
@@ -114,6 +126,12 @@ def merge(spark: SparkSession, options: argparse.Namespace) -> None:
             raise InputError("merge needs --trips, --updates or both")
 
 
+def restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """store the trips as they were known at a moment, from the output of trip_version_history"""
+    versions = read_trips(spark, posixpath.join(options.output, TRIP_HISTORY))
+    _show(replace_table(trips_as_of(versions, options.as_of), options.result))
+
+
 def stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """run a live job on the files that have arrived since its last run"""
     live = LIVE_JOBS[options.name]
@@ -156,13 +174,18 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add(run, ["trips", "zones", "output"])
     command.add_argument("--run-id", help="the scheduler's name for this run")
+    command.add_argument("--execution-date", type=date.fromisoformat, metavar="YYYY-MM-DD")
+    command.add_argument("--json", action="store_true", help="print the report as JSON")
     command.add_argument("--retries", type=int, default=RETRIES)
     command.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="seconds")
     _add_rule_options(command)
 
     add(check, ["trips", "zones"])
     add(verify, ["output"])
-    add(ingest, ["files", "data"])
+    add(history, ["output"])
+
+    command = add(ingest, ["files", "data"])
+    command.add_argument("--strict", action="store_true", help="fail on values that don't fit")
 
     command = add(backfill, ["trips", "zones", "output"])
     command.add_argument("--reload", nargs="+", type=date.fromisoformat, metavar="YYYY-MM-01")
@@ -170,6 +193,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(merge, ["output"], ["trips", "updates"])
 
+    command = add(restore, ["output", "result"])
+    command.add_argument("--as-of", required=True, type=datetime.fromisoformat, metavar="TIME")
+
     command = add(stream, ["landing", "output"], ["zones"])
     command.add_argument("name", choices=LIVE_JOBS)
     command.add_argument("--files-per-batch", type=int)
@@ -179,7 +205,7 @@ def build_parser() -> argparse.ArgumentParser:
     purposes = (f"{name}: {inspect.getdoc(JOBS[name]).splitlines()[0]}" for name in JOBS)
     command.add_argument("name", choices=JOBS, metavar="name", help="\n".join(purposes))
     command.add_argument(
-        "--set", nargs="+", default=[], metavar="NAME=VALUE", help="such as first_day=2024-04-01"
+        "--set", nargs="+", default=[], metavar="NAME=VALUE", help="such as seed=1 or strict=true"
     )
     return parser
 
@@ -214,7 +240,7 @@ def _checked_zones(spark: SparkSession, path: str) -> DataFrame:
 
 def _job_setting(parameters: Mapping[str, inspect.Parameter], text: str) -> tuple[str, object]:
     """One `NAME=VALUE`, read as the type of the job's parameter of that name."""
-    readers = {date: date.fromisoformat, int: int}
+    readers = {date: date.fromisoformat, int: int, bool: {"true": True, "false": False}.__getitem__}
     settable = {n: readers[p.annotation] for n, p in parameters.items() if p.annotation in readers}
     name, _, value = text.partition("=")
     try:

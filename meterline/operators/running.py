@@ -1,16 +1,19 @@
-"""Exact running totals and ranks within groups of any size.
+"""Exact running totals, ranks and minima within groups of any size.
 
 A window sends each group to one task. Groups that are too large for that are cut into slices of
-similar size, at the quantiles of the ordering column. Each slice is summed by a task of its own and
-starts from the total of the slices before it. The cuts only balance the work; they don't affect the
+similar size, at the quantiles of the ordering column. Each slice is handled by a task of its own and
+starts from a summary of the other slices. The cuts only balance the work; they don't affect the
 result.
+
+Everywhere, `order` must tell the rows of a group apart, and its first column must be a finite number
+that does so nearly alone. Null keys form groups like any other.
 """
 
 import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.operators.small import broadcast_if_small
@@ -18,7 +21,6 @@ from meterline.operators.totals import summed
 from meterline.sources.workspace import materialize
 
 MAX_WINDOW_ROWS = 200_000
-_MAX_SLICES = 4096
 
 _SLICE = ["_group", "_slice"]
 
@@ -26,21 +28,12 @@ _SLICE = ["_group", "_slice"]
 def with_running_totals(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], weights: Sequence[str]
 ) -> DataFrame:
-    """Add `<weight>_so_far`, this row included, and the group's `<weight>_total` per weight.
-
-    `order` must tell the rows of a group apart, and its first column must be a finite number that
-    does so nearly alone. Null keys form groups like any other.
-    """
+    """Add `<weight>_so_far`, this row included, and the group's `<weight>_total` per weight."""
     stored = materialize(frame, "running-totals")
-    large = stored.groupBy(*keys).count().where(F.col("count") > MAX_WINDOW_ROWS)
-    large_rows = large.agg(F.sum("count")).first()[0]
-    if not large_rows:
+    sliced = _sliced(stored, keys, order[0])
+    if sliced is None:
         return _windowed(stored, keys, order, weights)
 
-    group = F.struct(*keys).alias("_group")
-    listed = materialize(large.select(group, F.lit(True).alias("_is_large")), "large-groups")
-    marked = stored.select("*", group).join(broadcast_if_small(listed), "_group", "left")
-    sliced = _with_slice(marked, order[0], math.ceil(large_rows / MAX_WINDOW_ROWS))
     offsets = broadcast_if_small(materialize(_slice_offsets(sliced, weights), "slice-offsets"))
     totals = _windowed(sliced, _SLICE, order, weights).join(offsets, _SLICE, "left")
     for weight in weights:
@@ -59,6 +52,27 @@ def with_rank(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
     return counted.withColumnRenamed("_one_so_far", "rank").drop("_one", "_one_total")
 
 
+def with_least_after(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], column: str
+) -> DataFrame:
+    """Add `least_after`, the column's minimum over the later rows of the group; null for the last."""
+    stored = materialize(frame, "running-minima")
+    sliced = _sliced(stored, keys, order[0])
+    if sliced is None:
+        return stored.withColumn("least_after", _least_after(column, keys, order))
+
+    per_slice = sliced.where("_is_large").groupBy(_SLICE).agg(F.min(column).alias("_later"))
+    later = per_slice.withColumn("_later", _least_after("_later", ["_group"], ["_slice"]))
+    joined = sliced.join(broadcast_if_small(materialize(later, "slice-minima")), _SLICE, "left")
+    least = F.least(_least_after(column, _SLICE, order), "_later")
+    return joined.select(*frame.columns, least.alias("least_after"))
+
+
+def _least_after(column: str, keys: Sequence[str], order: Sequence[str]) -> Column:
+    backwards = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    return F.min(column).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+
+
 def _windowed(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], weights: Sequence[str]
 ) -> DataFrame:
@@ -73,9 +87,17 @@ def _windowed(
     )
 
 
-def _with_slice(marked: DataFrame, column: str, slices: int) -> DataFrame:
-    """Number the slices of the large groups. Every other group is one slice."""
-    slices = min(slices, _MAX_SLICES)
+def _sliced(stored: DataFrame, keys: Sequence[str], column: str) -> DataFrame | None:
+    """Number the slices of the large groups, if there are any. Every other group is one slice."""
+    large = stored.groupBy(*keys).count().where(F.col("count") > MAX_WINDOW_ROWS)
+    large_rows = large.agg(F.sum("count")).first()[0]
+    if not large_rows:
+        return None
+    group = F.struct(*keys).alias("_group")
+    listed = materialize(large.select(group, F.lit(True).alias("_is_large")), "large-groups")
+    marked = stored.select("*", group).join(broadcast_if_small(listed), "_group", "left")
+
+    slices = math.ceil(large_rows / MAX_WINDOW_ROWS)
     shares = [index / slices for index in range(1, slices + 1)]
     cuts = sorted(set(marked.where("_is_large").approxQuantile(column, shares, 0.25 / slices)))
     slicer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=column, outputCol="_slice")

@@ -8,17 +8,27 @@ import logging
 import time
 import uuid
 from collections.abc import Callable
-from dataclasses import astuple, dataclass
-from datetime import UTC, datetime
+from dataclasses import asdict, astuple, dataclass
+from datetime import UTC, date, datetime
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meterline.functions.clock import date_literal
 from meterline.functions.rules import DEFAULT_RULES, TripRules
-from meterline.plans.etl import EtlReport, log_table_written, run_etl
+from meterline.plans.etl import EtlReport, log_table_written, publish_trips
 from meterline.plans.input_checks import batch_job_inputs, require_inputs
 from meterline.plans.output_checks import audit_outputs, file_summary
+from meterline.plans.statistics import read_statistics
 from meterline.sources.lease import exclusive_use
-from meterline.sources.tables import inline_table, table_path
+from meterline.sources.tables import (
+    inline_table,
+    missing_columns,
+    read_trips,
+    read_zones,
+    table_path,
+)
 from meterline.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -40,9 +50,25 @@ class TableSummary:
 @dataclass(frozen=True)
 class RunReport:
     run_id: str
+    execution_date: date
     finished_at: datetime
     counts: EtlReport
     tables: list[TableSummary]
+    statistics: dict[str, list[dict]]
+
+    def as_text(self) -> str:
+        """The summary for people: the run, its counts and tables, and the three statistics whole."""
+        counts = asdict(self.counts)
+        sections = {
+            "preview": counts.pop("preview"),
+            "counts": [counts],
+            **self.statistics,
+            "tables": [asdict(table) for table in self.tables],
+        }
+        lines = [f"run {self.run_id} for {self.execution_date}, finished at {self.finished_at}"]
+        for title, rows in sections.items():
+            lines += ["", title, pd.DataFrame(rows).to_string(index=False) if rows else "no rows"]
+        return "\n".join(lines)
 
 
 @dataclass(frozen=True)
@@ -61,24 +87,32 @@ class ScheduledJob:
         run_id: str | None = None,
         retries: int = RETRIES,
         retry_delay: float = RETRY_DELAY_SECONDS,
+        execution_date: date | None = None,
     ) -> RunReport:
-        """Try the job up to `1 + retries` times, and raise the last error if all attempts fail."""
+        """Try the job up to `1 + retries` times, and raise the last error if all attempts fail.
+
+        With an execution date, trips of a later `file_month` are left out, so that a past run can
+        be repeated. Without one, all trips count and the run is dated today.
+        """
         run_id = run_id or uuid.uuid4().hex
         for attempt in range(1, retries + 1):
             try:
-                return self._attempt(spark, run_id)
+                return self._attempt(spark, run_id, execution_date)
             except Exception as error:
                 log.warning("run %s failed on attempt %d: %r", run_id, attempt, error)
                 time.sleep(retry_delay)
-        return self._attempt(spark, run_id)
+        return self._attempt(spark, run_id, execution_date)
 
-    def _attempt(self, spark: SparkSession, run_id: str) -> RunReport:
+    def _attempt(self, spark: SparkSession, run_id: str, execution_date: date | None) -> RunReport:
         require_inputs(spark, batch_job_inputs(self.trips_path, self.zones_path))
-        paths = (self.trips_path, self.zones_path, self.output_dir)
+        trips, zones = read_trips(spark, self.trips_path), read_zones(spark, self.zones_path)
+        if execution_date and not missing_columns(trips, ["file_month"]):
+            trips = trips.where(F.col("file_month") <= date_literal(execution_date))
         with exclusive_use(spark, self.output_dir):
-            counts = run_etl(spark, *paths, self.rules, self.on_table_written)
+            counts = publish_trips(trips, zones, self.output_dir, self.rules, self.on_table_written)
             audits = audit_outputs(spark, self.output_dir, counts.kept_trips, strict=True)
             files = {name: sizes for name, *sizes in file_summary(spark, self.output_dir).collect()}
+            statistics = read_statistics(spark, self.output_dir)
         tables = [
             TableSummary(
                 audit.table_name,
@@ -89,7 +123,8 @@ class ScheduledJob:
             )
             for audit in audits
         ]
-        report = RunReport(run_id, datetime.now(UTC), counts, tables)
+        now = datetime.now(UTC)
+        report = RunReport(run_id, execution_date or now.date(), now, counts, tables, statistics)
         log.info("run %s finished at %s: %s", run_id, report.finished_at, tables)
         return report
 

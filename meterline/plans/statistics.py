@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterline.operators.cleaning import read_kept_trips
 from meterline.operators.totals import borough_totals, roll_up, trip_totals, with_means
+from meterline.session import side_by_side
 from meterline.sources.sinks import replace_table
 from meterline.sources.tables import read_table
 from meterline.sources.workspace import output_folder
@@ -48,6 +49,16 @@ def publish_statistics(name: str, totals: DataFrame, output_dir: str) -> DataFra
     return replace_table(statistics_table(name, totals), posixpath.join(output_dir, name))
 
 
+def read_statistics(spark: SparkSession, output_dir: str) -> dict[str, list[dict]]:
+    """The rows of the three stored tables, in their order: one per borough, hour or flag."""
+
+    def rows_of(name: str) -> list[dict]:
+        stored = spark.read.parquet(posixpath.join(output_dir, name))
+        return [row.asDict() for row in stored.collect()]
+
+    return dict(zip(STATISTICS_COLUMNS, side_by_side(spark, rows_of, STATISTICS_COLUMNS)))
+
+
 def borough_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Trips, means, revenue and fare extremes per pickup borough, the busiest first."""
     totals = borough_totals(read_kept_trips(spark, data_dir), read_table(spark, data_dir, "zones"))

@@ -31,13 +31,44 @@ def inputs(small_dir):
 
 
 def test_a_run_prints_its_report_and_its_output_verifies(meterline, inputs, output_dir, capsys):
-    assert meterline("run", "--max-distance=20", "--run-id=night", **inputs, output=output_dir) == 0
+    options = "--max-distance=20", "--run-id=night", "--json"
+    assert meterline("run", *options, **inputs, output=output_dir) == 0
     report = json.loads(capsys.readouterr().out)
     assert (report["run_id"], report["counts"]["kept_trips"]) == ("night", 1)
     assert [table["verified"] for table in report["tables"]] == [True] * 4
     assert meterline("verify", output=output_dir) == 0
 
 
+def test_a_run_shows_its_execution_date_and_statistics(meterline, inputs, output_dir, capsys):
+    options = "--run-id=night", "--execution-date=2024-01-31"
+    assert meterline("run", *options, **inputs, output=output_dir) == 0
+    heading, *sections = capsys.readouterr().out.strip().split("\n\n")
+    last_rows = {text.split()[0]: text.splitlines()[-1].split() for text in sections}
+    assert heading.startswith("run night for 2024-01-31, finished at ")
+    assert last_rows["borough_stats"][:4] == ["Harbour", "2", "16.0", "10.0"]
+    assert last_rows["hourly_stats"] == ["10", "2", "10.0", "16.0"]
+    assert last_rows["weekend_stats"] == ["1", "2", "10.0", "16.0", "10.0"]
+    assert meterline("history", output=output_dir) == 0
+    assert capsys.readouterr().out.count("2024-01-31") == 3
+
+
+def test_a_strict_upsert_stops_at_a_wrong_header(spark, meterline, make_data, output_dir):
+    texts = ["LocationID,Zone,Borough,service_zone", "1,Old Quay,Harbour,Core"]
+    lines = [{"line_no": number, "line_text": text} for number, text in enumerate(texts, 1)]
+    places = {"data": make_data(zone_csv_lines=lines), "output": output_dir}
+    assert meterline("job", "zone_lookup_upsert", **places, set="strict=true") == 1
+    assert not data_files(output_dir)
+    assert meterline("job", "zone_lookup_load", **places) == 0
+    report = spark.read.parquet(f"{output_dir}/unusable_lines")
+    assert report.collect() == [(1, None, "wrong_header", texts[0])]
+
+
+def test_past_input_is_restored_from_the_history(spark, meterline, small_dir, tmp_path, output_dir):
+    assert meterline("job", "trip_version_history", data=small_dir, output=output_dir) == 0
+    assert meterline("restore", "--as-of=2024-03-31", output=output_dir, result=tmp_path / "t") == 0
+    assert {row.trip_id for row in spark.read.parquet(f"{tmp_path}/t").collect()} == {1, 2, 3}
+
+
 def test_findings_end_with_a_failure_status(meterline, inputs, output_dir, capsys):
     assert meterline("check", **inputs) == 0
     assert meterline("verify", output=output_dir) == 1

@@ -10,7 +10,11 @@ from meterline.session import side_by_side
 from meterline.sql import load_sql
 from tests.support import assert_same_rows, run_sql
 
-STATEMENTS = {path.stem: path.parts[-3] for path in Path(files("meterline")).glob("*/sql/*.sql")}
+STATEMENTS = {
+    path.stem: package
+    for package in {job.__module__.split(".")[1] for job in JOBS.values()}
+    for path in Path(files("meterline"), package).glob("sql/*.sql")
+}
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS))

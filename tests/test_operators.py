@@ -1,6 +1,7 @@
 """The building blocks that deal with large groups, run with limits that make small groups large."""
 
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -10,11 +11,10 @@ from meterline.catalog import JOBS
 from meterline.operators import keys, repeat, running
 from meterline.operators.chains import trace_chains
 from meterline.operators.small import broadcast_if_small
-from meterline.quality.duplicates import one_record_per_ride
-from meterline.session import temporary_settings
 from meterline.sources.tables import inline_table, read_table
+from meterline.sources.workspace import materialize
 from meterline.sql import load_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, shuffled_bytes
 
 
 def test_sliced_running_totals_equal_a_plain_window(spark, monkeypatch):
@@ -40,6 +40,9 @@ def test_sliced_running_totals_equal_a_plain_window(spark, monkeypatch):
     [
         ("quality", "refund_matching"),
         ("quality", "monthly_drift"),
+        ("quality", "feed_gaps"),
+        ("quality", "rejected_trip_repair"),
+        ("plans", "trip_version_history"),
         ("analytics", "route_travel_times"),
     ],
 )
@@ -50,13 +53,6 @@ def test_jobs_stay_exact_when_their_groups_are_sliced(
     assert_same_rows(JOBS[name](spark, awkward_dir), run_sql(awkward_dir, load_sql(package, name)))
 
 
-@pytest.fixture
-def nothing_is_small(spark, monkeypatch):
-    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", 0)
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield
-
-
 @pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize(
     ("package", "name"),
@@ -64,10 +60,12 @@ def nothing_is_small(spark, monkeypatch):
         ("quality", "refund_matching"),
         ("quality", "duplicate_rides"),
         ("quality", "corrected_fields"),
+        ("plans", "trip_updates_merge"),
         ("plans", "changed_days_rewrite"),
         ("plans", "borough_stats_refresh"),
         ("streaming", "stream_resend_filter"),
         ("streaming", "stream_updates_upsert"),
+        ("streaming", "stream_late_split"),
     ],
 )
 def test_jobs_stay_exact_with_too_many_keys_to_broadcast(spark, awkward_dir, package, name):
@@ -75,12 +73,23 @@ def test_jobs_stay_exact_with_too_many_keys_to_broadcast(spark, awkward_dir, pac
 
 
 @pytest.mark.usefixtures("nothing_is_small")
-def test_both_sides_of_a_split_share_one_shuffle(spark, awkward_dir, capsys):
-    rides = one_record_per_ride(read_table(spark, awkward_dir, "trips"))
-    rides.toArrow()
-    rides.explain()
-    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
-    assert final_plan.count("FileScan parquet [trip_id") == 1
+def test_both_sides_of_a_split_share_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_FILTER_WORDS", 0)
+    table = materialize(spark.range(50_000).selectExpr("id", "md5(string(id)) AS load"), "wide")
+    whole = shuffled_bytes(spark, table.repartition("id").toArrow)
+    matches, others = keys.KeySet(spark.range(0, 50_001, 100), "id").split(table)
+    assert 0.5 * whole < shuffled_bytes(spark, matches.union(others).toArrow) < 1.2 * whole
+
+
+@pytest.mark.parametrize(("broadcast_keys", "filter_words"), [(1000, 0), (0, 1000), (0, 8), (0, 0)])
+def test_a_key_set_splits_alike_at_every_size(spark, monkeypatch, broadcast_keys, filter_words):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(keys, "MAX_FILTER_WORDS", filter_words)
+    ids, wanted = [None, *range(-500, 2000)], range(-100, 1300, 7)
+    key_set = keys.KeySet(inline_table(spark, zip(wanted), "id int"), "id")
+    matches, others = key_set.split(inline_table(spark, zip(ids), "id long"))
+    assert sorted(row.id for row in matches.collect()) == list(wanted)
+    assert Counter(row.id for row in others.collect()) == Counter(set(ids) - set(wanted))
 
 
 def test_rows_repeat_exactly_across_chunks(spark, monkeypatch):
