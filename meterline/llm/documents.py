@@ -41,6 +41,11 @@ def words(text: Column, pattern: str = WORD) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def run_of(array: Column, start: Column, length: int) -> list[Column]:
+    """Consecutive elements, null beyond the end. In a lambda, `slice` copies the whole array."""
+    return [F.get(array, start + offset) for offset in range(length)]
+
+
 def spare_name(frame: DataFrame, name: str) -> str:
     """A variant of the name that none of the frame's columns has."""
     taken = {column.lower() for column in frame.columns}

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.llm.documents import spare_name, whole_text, words
+from meterline.llm.documents import run_of, spare_name, whole_text, words
 
 _LARGEST_HASH = 2**63 - 1
 
@@ -31,9 +31,9 @@ class BottomK:
         """Case and white space don't count. A text shorter than a shingle is a single one."""
 
         def shingles(hashes: Column) -> Column:
-            count = F.greatest(F.size(hashes) - self.shingle_words + 1, F.lit(1))
-            firsts = F.when(F.size(hashes) > 0, F.sequence(F.lit(1), count)).otherwise(F.array())
-            return F.transform(firsts, lambda n: F.xxhash64(F.slice(hashes, n, self.shingle_words)))
+            last = F.greatest(F.size(hashes) - self.shingle_words, F.lit(0))
+            starts = F.when(F.size(hashes) > 0, F.sequence(F.lit(0), last)).otherwise(F.array())
+            return F.transform(starts, lambda n: F.xxhash64(*run_of(hashes, n, self.shingle_words)))
 
         word_hashes = F.transform(words(F.lower(text)), lambda word: F.xxhash64(word))
         return self._smallest(_computed_once(word_hashes, shingles))
