@@ -1,8 +1,9 @@
 """Service areas: groups of zones within which most trips stay, found by raising modularity.
 
 The trips are reduced to counts per pair of zones. Two searches then run side by side, one from the
-boroughs and one from single zones, and the better result is taken. Each moves single zones and merges
-groups until neither helps. All of it is joins, at any size, and a round makes many moves at once.
+boroughs and one from single zones, and the better result is taken. Each moves single zones and
+merges groups until neither helps. All of it is joins, at any size, and a round makes many moves at
+once.
 
 With `ends` the number of all trip ends, and `a` and `b` the trip ends of two disjoint sets of zones
 with `w` trips between them, putting the sets together changes modularity by
@@ -62,12 +63,13 @@ def zone_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _climb(nodes: DataFrame, links: DataFrame, ends: float) -> DataFrame:
-    """Move zones while that helps, then move whole groups, and so on until both searches are stuck."""
+    """Move zones while that helps, then whole groups, and so on until both searches are stuck."""
     while True:
         if (moves := _worthwhile_moves(nodes, links, ends)) is not None:
             moved = nodes.join(moves, ["search", "node"], "left")
         elif (moves := _worthwhile_moves(*_as_groups(nodes, links), ends)) is not None:
-            moved = nodes.join(moves.withColumnRenamed("node", "label"), ["search", "label"], "left")
+            merges = moves.withColumnRenamed("node", "label")
+            moved = nodes.join(merges, ["search", "label"], "left")
         else:
             return nodes
         moved = moved.withColumn("label", F.coalesce("target", "label"))
@@ -76,7 +78,7 @@ def _climb(nodes: DataFrame, links: DataFrame, ends: float) -> DataFrame:
 
 def _as_groups(nodes: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The graph with a node for each group, in which a move is a merge."""
-    groups = nodes.groupBy("search", "label").agg(*summed("size")).withColumn("node", F.col("label"))
+    groups = nodes.groupBy("search", "label").agg(*summed("size"), F.col("label").alias("node"))
     between = _labelled(links, nodes).where("label != target")
     totals = between.groupBy("search", "label", "target").agg(*summed("trips"))
     return groups, totals.toDF("search", "node", "other", "trips")
@@ -102,7 +104,7 @@ def _best_moves(nodes: DataFrame, links: DataFrame, ends: float) -> DataFrame:
     stay_or_leave = F.explode(F.array("label", F.xxhash64("label", "node"))).alias("target")
     options = nodes.select(*node, stay_or_leave, F.lit(0).alias("trips"))
     ties = options.union(_labelled(links, nodes).select(options.columns))
-    sizes = nodes.groupBy("search", F.col("label").alias("target")).agg(F.sum("size").alias("total"))
+    sizes = nodes.groupBy("search", "label").sum("size").toDF("search", "target", "total")
     others = F.expr("coalesce(total, 0) - if(target = label, size, 0)")
     pulls = (
         ties.groupBy(*node, "target")

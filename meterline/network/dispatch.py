@@ -1,8 +1,9 @@
 """The inner step of the fleet plan: handing freed cabs to later pickups.
 
 A plan is a matrix of counts with the columns `PLAN_COLUMNS`, and zones as indexes into a matrix of
-travel times. A row without a `to` zone holds spare cabs, and one without a `from` zone unmet pickups.
-Pairs are never listed: a cab that can reach a zone by some time can serve any later pickup there.
+travel times. A row without a `to` zone holds spare cabs, and one without a `from` zone unmet
+pickups. Pairs are never listed: a cab that can reach a zone by some time can serve any later pickup
+there.
 """
 
 from bisect import bisect
@@ -78,7 +79,7 @@ def _summed(plan: np.ndarray) -> np.ndarray:
 
 
 def _levels(plan: np.ndarray, travel: np.ndarray) -> np.ndarray:
-    """Breadth first from the spare cabs, at 0: a cab of one level can serve a pickup of the next."""
+    """Breadth first from the spare cabs, at 0: one level's cabs can serve the next's pickups."""
     from_zone, from_second, to_zone, to_second, _ = np.ascontiguousarray(plan.T)
     levels = np.where(to_zone == NOWHERE, 0, NOWHERE)
     reached, waiting = np.flatnonzero(levels == 0), np.flatnonzero(levels)

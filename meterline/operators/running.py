@@ -1,12 +1,12 @@
 """Exact running totals, ranks and minima within groups of any size.
 
 A window sends each group to one task. Groups that are too large for that are cut into slices of
-similar size, at the quantiles of the ordering column. Each slice is handled by a task of its own and
-starts from a summary of the other slices. The cuts only balance the work; they don't affect the
+similar size, at the quantiles of the ordering column. Each slice is handled by a task of its own
+and starts from a summary of the other slices. The cuts only balance the work; they don't affect the
 result.
 
-Everywhere, `order` must tell the rows of a group apart, and its first column must be a finite number
-that does so nearly alone. Null keys form groups like any other.
+Everywhere, `order` must tell the rows of a group apart, and its first column must be a finite
+number that does so nearly alone. Null keys form groups like any other.
 """
 
 import math
@@ -55,7 +55,7 @@ def with_rank(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 def with_least_after(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], column: str
 ) -> DataFrame:
-    """Add `least_after`, the column's minimum over the later rows of the group; null for the last."""
+    """Add `least_after`, the column's minimum over the group's later rows; null for the last."""
     stored = materialize(frame, "running-minima")
     sliced = _sliced(stored, keys, order[0])
     if sliced is None:

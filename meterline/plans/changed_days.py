@@ -51,7 +51,7 @@ def rewrite_changed_days(table: VersionedTable, updates: DataFrame, since: date)
         candidates, unchanged = updated.sift(before)
         spared = candidates.join(winners, "trip_id", "left_anti")
         moved = incoming.join(changes, "pickup_date", "left_semi").unionByName(spared)
-        # Unchanged rows are read date by date and never shuffled, so only the others need gathering.
+        # Unchanged rows are read date by date and stay in their tasks. The others are gathered.
         table.replace(unchanged.unionByName(clustered_by(moved, "pickup_date")), days)
     return (
         changes.join(_trips_per_date(before, "trips_before"), "pickup_date", "left")

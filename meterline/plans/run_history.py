@@ -29,9 +29,7 @@ class RunHistory:
 
     def record(self, report: RunReport) -> None:
         """Keep a run's statistics, in place of any earlier ones of the same execution date."""
-        rows = [
-            _figures(name, row) for name, table in report.statistics.items() for row in table
-        ]
+        rows = [_figures(name, row) for name, table in report.statistics.items() for row in table]
         day = report.execution_date
         figures = inline_table(self._spark, rows, _FIGURES).coalesce(1)
         dated = figures.select(date_literal(day).alias("execution_date"), "*")
@@ -66,7 +64,7 @@ def run_summary_history(
     output_dir: str | None = None,
     show: Callable[[str], None] = print,
 ) -> DataFrame:
-    """Run the batch job at the end of each file month, repeat the last run, and return the history."""
+    """Run the batch job as of each file month's end, the last twice, and return the history."""
     output_dir = output_folder(spark, output_dir)
     inputs = table_path(data_dir, "trips"), table_path(data_dir, "zones")
     job, history = ScheduledJob(*inputs, output_dir), RunHistory(spark, output_dir)

@@ -57,7 +57,7 @@ class RunReport:
     statistics: dict[str, list[dict]]
 
     def as_text(self) -> str:
-        """The summary for people: the run, its counts and tables, and the three statistics whole."""
+        """A summary for people: the run, its counts and tables, and all three statistics."""
         counts = asdict(self.counts)
         sections = {
             "preview": counts.pop("preview"),

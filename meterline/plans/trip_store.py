@@ -1,9 +1,9 @@
 """The stored trip table: one raw record per trip, kept current as updates come in.
 
 Trips are stored by ranges of ids. A merge rewrites only the ranges that its updates fall in, and
-shuffles only the rows that they may concern. Small, frequent deliveries would still spend their time
-copying unchanged trips. They are added to a table of recent changes that is laid over the snapshot
-on reading, and folded into it from time to time.
+shuffles only the rows that they may concern. Small, frequent deliveries would still spend their
+time copying unchanged trips. They are added to a table of recent changes that is laid over the
+snapshot on reading, and folded into it from time to time.
 """
 
 import posixpath

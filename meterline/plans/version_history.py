@@ -27,7 +27,8 @@ VERSION_COLUMNS = ("version_no", "update_id", "valid_from", "valid_to", "is_void
 def version_history(trips: DataFrame, updates: DataFrame) -> DataFrame:
     """All trip columns and `VERSION_COLUMNS`. A null bound is open, and `valid_to` is excluded.
 
-    Only the trips that may have been updated are sorted, and one trip may have any number of updates.
+    Only the trips that may have been updated are sorted, and one trip may have any number of
+    updates.
     """
     candidates, untouched = KeySet(updates, "trip_id").sift(trips)
     details = [name for name in trips.columns if name != "trip_id"]

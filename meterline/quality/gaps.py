@@ -86,7 +86,6 @@ def _silences(counts: DataFrame, start: int, end: int, longest_pause: int) -> Da
             "next": F.lead("first", default=end).over(vendor.orderBy("first")),
         }
     )
-    spans = neighbours.selectExpr(
-        "vendorid", "own_records", f"stack(2, {start}L, opening, last, next) AS (gap_start, gap_end)"
-    )
+    both_sides = f"stack(2, {start}L, opening, last, next) AS (gap_start, gap_end)"
+    spans = neighbours.selectExpr("vendorid", "own_records", both_sides)
     return spans.where(F.col("gap_end") - F.col("gap_start") > longest_pause)

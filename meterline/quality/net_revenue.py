@@ -21,8 +21,8 @@ from meterline.sources.tables import read_table
 def charged_rides(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
     """Kept records that a refund can't tell apart: their rows, ids, `rides` and rides `refunded`.
 
-    A refund names vendor, times, zones and amount, so it falls into the group of the charges that it
-    could mirror, and no join is needed to find it. Rides within a group differ in distance. Each
+    A refund names vendor, times, zones and amount, so it falls into the group of the charges that
+    it could mirror, and no join is needed to find it. Rides within a group differ in distance. Each
     refund undoes at most one of them.
     """
     fare = F.col("fare_amount")

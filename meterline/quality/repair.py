@@ -43,7 +43,7 @@ def donor_medians(kept: DataFrame) -> DataFrame:
 
 
 def fill_missing_values(trips: DataFrame, rules: TripRules = DEFAULT_RULES) -> DataFrame:
-    """Each trip, once, that lacks a value: filled, with its originals, and whether it is `recovered`.
+    """Each trip, once, that lacks a value: filled, with its originals and whether `recovered`.
 
     A value is missing if it is null, NaN or zero. Without any kept trips it becomes null.
     """

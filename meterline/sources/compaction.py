@@ -50,7 +50,7 @@ def file_counts(table: VersionedTable, rows_per_file: int = DEFAULT_ROWS_PER_FIL
 
 
 def _merged(table: VersionedTable, folders: list[Row], rows_per_file: int) -> DataFrame:
-    """The rows as one file if they fit, and else as equal files of about three quarters the limit."""
+    """The rows as one file if they fit, else as equal files of about three quarters the limit."""
     rows = sum(folder.rows for folder in folders)
     files = 1 if rows <= rows_per_file else max(round(rows / (0.75 * rows_per_file)), 2)
     return table.read_folders([folder.name for folder in folders]).repartition(files)

@@ -1,8 +1,8 @@
 """A layout for tables that are searched and changed by id: one partition per range of ids.
 
 A row's partition follows from its id alone, and ids that were issued together share one, so a
-delivery of recent records reads and rewrites a small part of a long history. The ranges wrap around,
-which bounds the number of partitions however scattered the ids are.
+delivery of recent records reads and rewrites a small part of a long history. The ranges wrap
+around, which bounds the number of partitions however scattered the ids are.
 """
 
 from pyspark.sql import DataFrame

@@ -2,8 +2,8 @@
 
 A run leaves a claim file of its own in the folder and then looks for others. Of two runs that start
 together, at least one sees the other's claim and backs off. The holder keeps its claim fresh; the
-claim of a run that was killed goes stale and is ignored from then on. A holder that cannot renew its
-claim has its Spark jobs cancelled, well before another run could take the folder.
+claim of a run that was killed goes stale and is ignored from then on. A holder that cannot renew
+its claim has its Spark jobs cancelled, well before another run could take the folder.
 """
 
 import logging

@@ -8,8 +8,8 @@ that now make up the table::
     <root>/versions/<number>.json
 
 Until that list appears, readers and reruns see the table as it was. A writer later removes the
-folders that it has both written and replaced, once readers have had time to finish. It never removes
-what an earlier run wrote.
+folders that it has both written and replaced, once readers have had time to finish. It never
+removes what an earlier run wrote.
 """
 
 import json

@@ -45,7 +45,7 @@ class MonthlyTrips:
         return checkpointed(kept, self._output_dir, MONTHLY_TRIPS).foreachBatch(store_batch)
 
     def summary(self) -> DataFrame:
-        """Per month: its rows, trips and fares, the files ever appended and the files it has now."""
+        """Per month: its rows, trips and fares, the files ever appended and those it has now."""
         rows = self.table.read().select("file_month", "trip_id", "fare_amount")
         appended, stored = self.table.notes["files_appended"], _files_per_month(rows)
         files = inline_table(

@@ -135,7 +135,8 @@ def test_a_gap_is_over_600_seconds_with_20_other_records_strictly_inside(rows_of
     def at(second: int) -> datetime:
         return datetime(2024, 1, 1) + timedelta(seconds=second)
 
-    quiet, busy = [0, 600, 1201, 1802], [300] * 20 + [1200] * 20 + [1201] + [1500] * 19 + [1803] * 20
+    quiet = [0, 600, 1201, 1802]
+    busy = [300] * 20 + [1200] * 20 + [1201] + [1500] * 19 + [1803] * 20
     trips = [trip(n, at(s), vendorid=1 + (n >= len(quiet))) for n, s in enumerate(quiet + busy)]
     assert rows_of("feed_gaps", [*trips, trips[50]]) == [
         (1, at(600), at(1201), 601, 20, 1, False),
@@ -158,6 +159,10 @@ def test_missing_values_take_the_lower_median_of_the_route(spark, make_data, out
         (6, 7, 1.0, "distance", "route", 2, False),
     ]
     stored = spark.read.parquet(f"{output_dir}/repaired_trips")
-    marks = stored.select("trip_id", "passenger_count", "original_passenger_count", "missing_values")
-    assert sorted(marks.collect())[2:] == [(3, 5, 5, None), (4, 1, None, "both"), (5, 4, 0, "passengers")]
+    marks = ["trip_id", "passenger_count", "original_passenger_count", "missing_values"]
+    assert sorted(stored.select(marks).collect())[2:] == [
+        (3, 5, 5, None),
+        (4, 1, None, "both"),
+        (5, 4, 0, "passengers"),
+    ]
     assert spark.read.parquet(f"{output_dir}/repair_report").collect() == [(2, 20.0)]

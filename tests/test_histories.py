@@ -13,7 +13,7 @@ def april(day: int) -> datetime:
     return datetime(2024, 4, day)
 
 
-def test_overtaken_updates_leave_no_version_and_any_moment_can_be_read(spark, make_data, output_dir):
+def test_overtaken_updates_leave_no_version_and_the_past_can_be_read(spark, make_data, output_dir):
     updates = [
         update(1, trip(1, fare_amount=11.0), april(2)),
         update(2, trip(1, fare_amount=12.0), april(2)),
@@ -43,7 +43,7 @@ def test_a_repeated_run_replaces_only_its_own_history(spark, make_data, output_d
     later = trip(2, fare_amount=30.0, pulocationid=None, file_month=date(2024, 3, 1))
     printed = []
     run_summary_history(spark, make_data(trips=[trip(1), later]), output_dir, printed.append)
-    assert [f"for {day}," in text for day, text in zip([january, march, march], printed)] == [True] * 3
+    assert [text.split()[3] for text in printed] == [f"{day}," for day in (january, march, march)]
 
     revised = make_data(trips=[trip(1, pulocationid=None)] * 3)
     job = ScheduledJob(table_path(revised, "trips"), table_path(revised, "zones"), output_dir)

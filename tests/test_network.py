@@ -111,7 +111,7 @@ def test_no_move_or_merge_improves_the_communities(spark, data_dir):
 @pytest.mark.parametrize("seed", range(3))
 def test_communities_settle_on_random_graphs_whatever_the_join_strategy(spark, make_data, seed):
     rng = random.Random(seed)
-    zones = [{"locationid": n, "borough": rng.choice(["Harbour", "Upland", None])} for n in range(14)]
+    zones = [{"locationid": n, "borough": rng.choice(["East", "West", None])} for n in range(14)]
     routes = [rng.sample(range(14), 2) for _ in range(25 + 30 * seed)]
     trips = [trip(n, pulocationid=a, dolocationid=b) for n, (a, b) in enumerate(routes)]
     data_dir = make_data(trips=trips, zones=zones)

@@ -76,7 +76,7 @@ def test_the_heatmap_has_every_hour_and_divides_totals(rows_of):
 
 
 def test_the_trend_goes_by_calendar_days(rows_of):
-    days = [datetime(2024, 1, 25), datetime(2024, 1, 31), datetime(2024, 2, 1), datetime(2024, 2, 1)]
+    days = [datetime(2024, 1, 25), datetime(2024, 1, 31), *[datetime(2024, 2, 1)] * 2]
     assert rows_of("daily_borough_trend", trips_like("start", days)) == [
         ("Harbour", date(2024, 1, 25), 1, 10, 0.142857, 0, None, 10),
         ("Harbour", date(2024, 1, 31), 1, 10, 0.285714, 0, None, 20),
@@ -86,7 +86,8 @@ def test_the_trend_goes_by_calendar_days(rows_of):
 
 def test_a_trip_between_airports_counts_at_both(rows_of):
     between = trip(pulocationid=5, dolocationid=6, ratecodeid=2, passenger_count=3)
-    assert rows_of("airport_traffic", [between, trip(pulocationid=None, dolocationid=5), trip()]) == [
+    trips = [between, trip(pulocationid=None, dolocationid=5), trip()]
+    assert rows_of("airport_traffic", trips) == [
         (5, "from", "Upland", "North Field", 1, 3, 10, 10, 1),
         (5, "to", None, "North Field", 1, 1, 10, 10, 0),
         (6, "to", "Évenholm", "South Field", 1, 3, 10, 10, 1),
@@ -102,7 +103,10 @@ def test_a_band_holds_its_lower_bound_and_ratios_round_half_up(rows_of):
 
 
 def test_the_balance_starts_anew_at_midnight(rows_of):
-    trips = [trip(1, after(-600, MONDAY), dolocationid=1), trip(2, after(-3601, MONDAY), dolocationid=None)]
+    trips = [
+        trip(1, after(-600, MONDAY), dolocationid=1),
+        trip(2, after(-3601, MONDAY), dolocationid=None),
+    ]
     assert rows_of("zone_hourly_balance", trips) == [
         (1, datetime(2024, 1, 7, 22), 1, 0, -1, -1),
         (1, datetime(2024, 1, 7, 23), 1, 0, -1, -2),
@@ -112,7 +116,7 @@ def test_the_balance_starts_anew_at_midnight(rows_of):
 
 def test_route_quantiles_interpolate_between_equal_values_too(rows_of):
     trips = [trip(seconds=60 * minutes, fare_amount=5.0 + minutes) for minutes in (1, 1, 3, 13)]
-    assert rows_of("route_travel_times", [*trips, trip(dolocationid=1), trip(dolocationid=None)]) == [
+    assert rows_of("route_travel_times", trips + trips_like("dolocationid", [1, None])) == [
         (1, 1, 1, 10, 10, 10),
         (1, 2, 4, 2, 10, 7),
     ]

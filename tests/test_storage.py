@@ -114,7 +114,7 @@ def test_the_batch_job_respects_the_lease(spark, awkward_dir, output_dir):
 
 
 def test_a_holder_that_cannot_renew_its_claim_is_stopped(spark, output_dir):
-    slow = spark.range(600, numPartitions=1).selectExpr("reflect('java.lang.Thread', 'sleep', 100L)")
+    slow = spark.range(600).coalesce(1).selectExpr("reflect('java.lang.Thread', 'sleep', 100L)")
     with pytest.raises(OutputBusyError, match="could not keep"):
         with exclusive_use(spark, output_dir, stale_after=1.5):
             claims = Path(output_dir, CLAIMS_FOLDER)

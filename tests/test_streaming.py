@@ -146,17 +146,19 @@ def test_the_late_split_survives_a_restart(spark, update_feed, output_dir, expec
 
 
 def test_merged_months_survive_a_restart(spark, trip_feed, awkward_dir, output_dir):
-    trip_feed.run_with_restart(
-        lambda s: compacted.MonthlyTrips(spark, output_dir).writer(s, batches_per_merge=2), output_dir
-    )
+    def writer(stream):
+        return compacted.MonthlyTrips(spark, output_dir).writer(stream, batches_per_merge=2)
+
+    trip_feed.run_with_restart(writer, output_dir)
     kept = read_table(spark, awkward_dir, "trips").where(DEFAULT_RULES.is_kept())
     assert_same_rows(compacted.MonthlyTrips(spark, output_dir).table.read(), kept)
 
 
 def test_compaction_ends_with_one_file_per_small_month(spark, data_dir, output_dir):
     months = compacted.stream_table_compaction(spark, data_dir, output_dir)
-    totals = """SELECT file_month, count(*) AS trip_count, count(DISTINCT trip_id) AS distinct_trips,
-        sum(fare_amount) AS total_fare FROM kept GROUP BY 1"""
+    totals = """SELECT file_month, count(*) AS trip_count,
+        count(DISTINCT trip_id) AS distinct_trips, sum(fare_amount) AS total_fare
+        FROM kept GROUP BY 1"""
     counts = months.drop("files_appended", "data_files")
     assert_same_rows(counts, run_sql(data_dir, with_shared_views(totals)))
     assert all(1 == row.data_files <= row.files_appended for row in months.collect())
@@ -228,7 +230,8 @@ def test_a_second_replay_takes_up_new_files_once(spark, tmp_path, output_dir, fi
     feed = Feed(spark, tmp_path / "trips.parquet", "trips")
     for trip_id in range(files):
         feed.deliver([trip(trip_id)])
-    assert monitors.stream_quality_alerts(spark, str(tmp_path), output_dir).first().row_count == files
+    first_run = monitors.stream_quality_alerts(spark, str(tmp_path), output_dir)
+    assert first_run.first().row_count == files
     feed.deliver([trip(trip_id) for trip_id in range(100, 110)])
     resumed = monitors.stream_quality_alerts(spark, str(tmp_path), output_dir)
     assert resumed.first().row_count == files + 10
