@@ -5,7 +5,6 @@ trips where the route has none. The medians are exact, and are read off running
 """
 
 import logging
-import posixpath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
