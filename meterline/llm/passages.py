@@ -39,18 +39,20 @@ _PASSAGES = (
 )
 
 
-def shared_passages(texts: DataFrame, unit: Unit, window: int, gram: int) -> DataFrame:
+def shared_passages(
+    texts: DataFrame, unit: Unit, window: int, gram: int, keep_keys: bool = False
+) -> DataFrame:
     """Passages that together hold every window that occurs more than once.
 
     `texts` has `doc_id`, `digest`, `text` and `start`, the position of the text in its document.
     A passage has the digest of its `parent` text, its `offset` in that, its `start` in the document
     and its `length`. Equal windows lie in passages with the same `key`. Only a passage that
     `is_source` can hold a window that comes again later, and only one that `is_target` a window
-    that came before.
+    that came before. With `keep_keys`, the texts are passages already, and are only trimmed.
     """
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = group_count(texts.sparkSession, size, _TEXT_BYTES_PER_GROUP)
-    search = _Search(unit, window, gram, groups)
+    search = _Search(unit, window, gram, keep_keys, groups)
 
     # Spark reads the calling convention off the signature, and would count a method's `self`.
     def return_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,6 +75,7 @@ class _Search:
     unit: Unit
     window: int
     gram: int
+    keep_keys: bool
     groups: int
 
     def send_pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +102,8 @@ class _Search:
 
     def cut_passages(self, texts: pa.Table, packets: pa.Table) -> pa.Table:
         """Join neighbouring pieces with the same key, and cut their text out."""
-        runs = _join_neighbours(_records(packets["records"].combine_chunks(), _SHARED_PIECE))
+        pieces = _records(packets["records"].combine_chunks(), _SHARED_PIECE)
+        runs = _join_neighbours(pieces, [] if self.keep_keys else ["key"])
         owners, starts, windows = buffers.chunks(
             runs["start"], runs["windows"], MAX_PASSAGE_WINDOWS
         )
@@ -112,7 +116,8 @@ class _Search:
         byte_spans = self.unit.byte_spans(data, rows, offsets, offsets + lengths)
         return pa.table(
             {
-                **{name: runs[name] for name in ("doc_id", "key", "is_source", "is_target")},
+                **{name: runs[name] for name in ("doc_id", "is_source", "is_target")},
+                "key": texts["key"].take(rows) if self.keep_keys else runs["key"],
                 "parent": runs["digest"],
                 "offset": offsets,
                 "start": starts,
@@ -217,12 +222,12 @@ def _shared(pieces: np.ndarray, keys: np.ndarray, is_source, is_target) -> np.nd
     return shared
 
 
-def _join_neighbours(pieces: np.ndarray) -> np.ndarray:
-    """Repeated rows send each of their pieces twice, and those are joined as well."""
+def _join_neighbours(pieces: np.ndarray, equal_in: list[str]) -> np.ndarray:
+    """Join a text's adjacent pieces that are equal in these fields, and copies of a piece."""
     pieces = pieces.take(np.lexsort((pieces["start"], pieces["digest"], pieces["doc_id"])))
     ends = pieces["start"] + pieces["windows"]
     gaps = np.cumsum(pieces["start"] > np.roll(ends, 1))
-    firsts = buffers.run_starts(pieces["doc_id"], pieces["digest"], pieces["key"], gaps)
+    firsts = buffers.run_starts(gaps, *(pieces[name] for name in ("doc_id", "digest", *equal_in)))
     runs = pieces.take(firsts)
     runs["windows"] = np.maximum.reduceat(ends, firsts) - runs["start"]
     for role in ("is_source", "is_target"):

@@ -4,13 +4,15 @@ Streaming every document through every shard's index would be quadratic. Instead
 may repeat are dealt to shards so that equal windows meet (see `passages`), and each is streamed
 through the index of its own shard only. No match is lost that way.
 
-Two steps keep shards bounded however skewed the corpus is. Copies of a passage are collapsed into
-their first occurrence. The passages of a key that is still too large, such as the many contexts of
-one common line, are cut up again with whole windows as anchors.
+Shards stay bounded however skewed the corpus is. Copies of a passage are collapsed into their first
+occurrence. The passages of a key that is still too large, such as the many contexts of one common
+line, are trimmed with whole windows as anchors, and collapsed again. If even that leaves too much,
+they are cut into parts with keys of their own.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ MATCHES = "doc_id long, digest long, start long, end long"
 
 _SPANS = "array<struct<start: long, end: long>>"
 
+_Cut = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class RepeatSearch:
@@ -55,7 +59,9 @@ class RepeatSearch:
 def cut_repeats(docs: DataFrame, search: RepeatSearch) -> tuple[DataFrame, str]:
     """Add a struct of the maximal repeated `spans` and the `kept` bytes, and return its name."""
     texts = keyed_texts(docs).withColumn("start", F.lit(0).cast("long"))
-    spans = _repeated_spans(texts, search, search.anchor_gram)
+    cut = partial(shared_passages, unit=search.unit, window=search.window, gram=search.window)
+    cuts = [partial(cut, gram=search.anchor_gram), partial(cut, keep_keys=True), cut]
+    spans = _repeated_spans(texts, search, cuts)
     listed = spans.groupBy(ROW_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     joined, found = with_findings(docs, lookup(listed, "repeated-spans"))
     # Only texts that change make the trip to Python.
@@ -91,10 +97,10 @@ def matches_table(targets: pa.Table, repeated: Ragged, window: int) -> pa.Table:
     return matched.append_column("start", [starts]).append_column("end", [ends])
 
 
-def _repeated_spans(texts: DataFrame, search: RepeatSearch, gram: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, search: RepeatSearch, cuts: Sequence[_Cut]) -> DataFrame:
     """`MATCHES` that cover exactly the repeated windows of the texts. They may overlap."""
-    passages = shared_passages(texts, search.unit, search.window, gram)
-    passages = stored(passages.withColumn("digest", F.xxhash64("text")), "passages")
+    cut, *finer_cuts = cuts
+    passages = stored(cut(texts).withColumn("digest", F.xxhash64("text")), "passages")
     first = F.min(F.struct("doc_id", "start", "is_source", "is_target", "text")).alias("first")
     distinct = passages.groupBy("key", "digest").agg(first).select("key", "digest", "first.*")
     distinct = stored(distinct, "distinct-passages")
@@ -108,22 +114,22 @@ def _repeated_spans(texts: DataFrame, search: RepeatSearch, gram: int) -> DataFr
     )
     matched = (
         passages.drop("start")
-        .join(_matches(distinct, search, gram), ROW_KEY)
+        .join(_matches(distinct, search, finer_cuts), ROW_KEY)
         .selectExpr("doc_id", "parent AS digest", "offset + start AS start", "offset + end AS end")
     )
     return copies.unionByName(matched)
 
 
-def _matches(distinct: DataFrame, search: RepeatSearch, gram: int) -> DataFrame:
+def _matches(distinct: DataFrame, search: RepeatSearch, finer_cuts: Sequence[_Cut]) -> DataFrame:
     sizes = distinct.groupBy("key").agg(F.sum(F.octet_length("text")).alias("bytes"))
     total, largest = sizes.agg(F.sum("bytes"), F.max("bytes")).first()
     shards = group_count(distinct.sparkSession, total or 0, search.shard_bytes)
     sharded = distinct.withColumn("shard", F.pmod("key", F.lit(shards)))
-    if gram == search.window or (largest or 0) <= search.shard_bytes:
+    if not finer_cuts or (largest or 0) <= search.shard_bytes:
         return search.match(sharded)
     too_large = lookup(sizes.where(F.col("bytes") > search.shard_bytes), "large-keys")
-    again = distinct.join(too_large, "key", "left_semi").select(*ROW_KEY, "text", "start")
-    refined = _repeated_spans(stored(again, "crowded-passages"), search, search.window)
+    again = distinct.join(too_large, "key", "left_semi").drop("is_source", "is_target")
+    refined = _repeated_spans(stored(again, "crowded-passages"), search, finer_cuts)
     return search.match(sharded.join(too_large, "key", "left_anti")).unionByName(refined)
 
 
