@@ -7,6 +7,9 @@ full sets. A bucket's pairs are never listed, and no bucket is capped:
 1. Each member is compared with its bucket's first. That joins most groups, in linear work.
 2. Buckets that still hold several groups are cut into tiles of bounded size, which compare members
    of different groups only, and return just enough links to connect what belongs together.
+
+A passage that very many documents share fills some buckets with documents that are otherwise
+unrelated. Before such a bucket is tiled, those that have too much text of their own leave it.
 """
 
 from collections.abc import Iterator
@@ -28,10 +31,14 @@ from meterline.llm.stages import lookup, stored
 BLOCK_SHINGLES = 500_000
 _LEAST_SHINGLES = 2000
 
+# A bucket is crowded if more blocks than this would have to meet each other.
+_CROWDED_BLOCKS = 4
+
 _SIGNED = (
     "doc_id long, digest long, n_shingles long, set_hash long, signature binary, bands array<long>"
 )
 _PARTNERS = "tile long, slot long, doc_id long, digest long, component long, partners binary"
+_SHINGLES = "doc_id long, digest long, component long, shingle long"
 _LINKS = "one long, other long"
 
 
@@ -77,7 +84,8 @@ def _memberships(docs: DataFrame, minhash: MinHash, block_shingles: int) -> Data
     in_buckets = lookup(members.select("doc_id").distinct(), "candidate-ids")
     texts = stored(texts.join(in_buckets, "doc_id", "left_semi"), "candidate-texts")
     first_groups = connected_components(_links_to_leaders(members, distinct, texts, minhash))
-    tiles = _tiles(members, distinct, first_groups, block_shingles)
+    followers = _followers(members, distinct, first_groups, block_shingles)
+    tiles = _tiles(*_without_loners(followers, texts, minhash))
     groups = connected_components(_links_in_tiles(tiles, texts, minhash).union(first_groups))
 
     return (
@@ -153,40 +161,81 @@ def _confirmed_pairs(
             yield pairs.select(["one", "other"]).filter(similar)
 
 
-def _tiles(
+def _followers(
     members: DataFrame, distinct: DataFrame, groups: DataFrame, block_shingles: int
 ) -> DataFrame:
-    """Lists of members that cover every pair of a bucket not yet compared or connected.
-
-    A large bucket's largest group gets blocks of its own, numbered last, which never meet each
-    other. One big group and a few strays thus take linear work.
-    """
+    """Bucket members other than leaders, with their sketch, `component` and `load` in blocks."""
+    shingles = F.greatest("n_shingles", F.lit(_LEAST_SHINGLES))
     sketches = distinct.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         *ROW_KEY,
         "signature",
         "bands",
         F.coalesce("component", "doc_id").alias("component"),
-        (F.greatest("n_shingles", F.lit(_LEAST_SHINGLES)) / block_shingles).alias("load"),
+        F.least(shingles / block_shingles, F.lit(1.0)).alias("load"),
     )
-    followers = members.where("doc_id != leader").join(sketches, "doc_id")
-    followers = followers.withColumn("load", F.least("load", F.lit(1.0)))
-    open_buckets = (
-        followers.groupBy("bucket", "component")
-        .agg(F.sum("load").alias("load"))
-        .groupBy("bucket")
-        .agg(
-            F.count("*").alias("groups"),
-            F.sum("load").alias("load"),
-            F.max(F.struct("load", "component")).alias("largest"),
-        )
-        .where("groups > 1")
-        .selectExpr(
-            "bucket",
-            "largest.component AS largest",
-            "greatest(ceil(load - largest.load), 1) AS mixed_blocks",
-            "if(load <= 1, 0, ceil(largest.load)) AS uniform_blocks",
-        )
+    return members.where("doc_id != leader").join(sketches, "doc_id")
+
+
+def _open_buckets(followers: DataFrame) -> DataFrame:
+    """The buckets that hold several groups, and the blocks that each is cut into.
+
+    A large bucket's largest group gets uniform blocks of its own, which never meet each other. One
+    big group and a few strays thus take linear work.
+    """
+    groups = followers.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
+    buckets = groups.groupBy("bucket").agg(
+        F.count("*").alias("groups"),
+        F.sum("load").alias("load"),
+        F.max(F.struct("load", "component")).alias("largest"),
+    )
+    layouts = buckets.where("groups > 1").selectExpr(
+        "bucket",
+        "largest.component AS largest",
+        "greatest(ceil(load - largest.load), 1) AS mixed_blocks",
+        "if(load <= 1, 0, ceil(largest.load)) AS uniform_blocks",
     )
+    return lookup(layouts, "open-buckets")
+
+
+def _without_loners(
+    followers: DataFrame, texts: DataFrame, minhash: MinHash
+) -> tuple[DataFrame, DataFrame]:
+    """The followers and open buckets left once crowded buckets have shed what can't be linked.
+
+    A document's similarity to any other is at most the share of its shingles that occur outside its
+    own group. Counting shingles among the crowd gives that bound in linear work.
+    """
+    buckets = _open_buckets(followers)
+    crowded = buckets.where(F.col("mixed_blocks") > _CROWDED_BLOCKS)
+    if not crowded.count():
+        return followers, buckets
+    crowd = followers.join(crowded, "bucket", "left_semi").select("bucket", *ROW_KEY, "component")
+    crowd = stored(crowd, "crowd")
+    their_texts = crowd.drop("bucket").distinct().join(texts, ROW_KEY)
+    shingles = their_texts.mapInArrow(partial(_shingle_rows, minhash), _SHINGLES)
+    shingles = stored(shingles, "crowd-shingles")
+    holders = shingles.groupBy("shingle").agg(F.expr("min(component) < max(component) AS shared"))
+    shared = F.count("shared")
+    bounds = (
+        shingles.join(lookup(holders.where("shared"), "shared-shingles"), "shingle", "left")
+        .groupBy(ROW_KEY)
+        .agg(minhash.is_similar(shared, F.count("*"), shared).alias("may_link"))
+    )
+    loners = lookup(crowd.join(bounds.where("NOT may_link"), ROW_KEY, "left_semi"), "loners")
+    remaining = followers.join(loners, ["bucket", *ROW_KEY], "left_anti")
+    return remaining, _open_buckets(remaining)
+
+
+def _shingle_rows(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in buffers.text_slices(batch["text"]):
+            sets = minhash.shingle_sets(batch["text"][part])
+            rows = batch[part].drop_columns("text").take(sets.rows_of(np.arange(len(sets.values))))
+            yield rows.append_column("shingle", pa.array(sets.values.view(np.int64)))
+
+
+def _tiles(followers: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Lists of members that cover every pair of a bucket not yet compared or connected."""
     block = F.expr(
         """if(uniform_blocks > 0 AND component = largest,
               mixed_blocks + pmod(xxhash64(doc_id), uniform_blocks),
@@ -196,7 +245,7 @@ def _tiles(
     earlier_bands = F.expr("slice(bands, 1, int(array_position(bands, bucket)) - 1)")
     member = F.struct(*ROW_KEY, "component", "block", "signature", earlier_bands.alias("bands"))
     return (
-        followers.join(lookup(open_buckets, "open-buckets"), "bucket")
+        followers.join(buckets, "bucket")
         .where(F.array_contains("bands", F.col("bucket")))
         .withColumn("block", block)
         .withColumn("other", F.explode(F.expr(other_blocks)))

@@ -2,11 +2,13 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from meterline.llm import near_duplicates
 from meterline.llm.components import connected_components
 from meterline.llm.minhash import MinHash
 from meterline.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -27,13 +29,14 @@ def smallest_reachable(nodes, links) -> dict:
     return names
 
 
-@pytest.mark.parametrize("block_shingles", [15_000, 10**6])
+@pytest.mark.parametrize("block_shingles", [8000, 10**6])
 def test_groups_equal_those_of_all_pairs(spark, block_shingles):
     original, template, chain = prose(1, 120), prose(2, 100, "de"), [prose(3, 150, "es")]
     for seed in range(100, 125):
         chain.append(edited(chain[-1], seed, 3))
     texts = [original] * 20 + [edited(original, seed, 1 + seed % 4) for seed in range(60)]
     texts += [f"{template} {prose(n % 25, 14)} {n}" for n in range(40)]
+    texts += [f"{template} {prose(n, 19, 'es')}" for n in range(150)]
     texts += [*chain, None, "", " ", "One two", "one\nTWO", "ÉTÉ", "été", original.upper()]
     random.Random(0).shuffle(texts)
 
@@ -49,6 +52,15 @@ def test_groups_equal_those_of_all_pairs(spark, block_shingles):
         assert rows[doc_id][-3:] == (len(sets[doc_id]), component, component == doc_id)
 
 
+def test_a_shared_passage_alone_makes_no_quadratic_work(spark):
+    passage = prose(1, 100)
+    docs = corpus(spark, [f"{passage} {prose(n, 30, 'es')}" for n in range(1500)])
+    compare_tiles = near_duplicates._links_in_tiles
+    with patch.object(near_duplicates, compare_tiles.__name__, wraps=compare_tiles) as spy:
+        assert group_near_duplicates(docs, block_shingles=20_000).where("kept").count() == 1500
+    assert spy.call_args.args[0].count() < 10 * MinHash().bands
+
+
 def test_the_threshold_itself_links_and_one_of_repeated_rows_stays(spark):
     one, other = ([f"{letter}{n}" for n in range(104)] for letter in "ab")
     texts = [(9, one), (3, one[:84]), (4, other), (5, other[:83]), (4, other), (None, one)]
