@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Odd, so that no vote ties. The largest is one below a power of two, so that full adders suffice.
+# The next such size would outgrow the 8000 bytes up to which the JVM compiles a method.
 WINDOW_SIZES = (1, 3, 5, 7, 11, 15, 23, 31)
 _VOTES = WINDOW_SIZES[-1]
 
@@ -19,19 +20,15 @@ _VOTES = WINDOW_SIZES[-1]
 def with_fingerprint(windows: DataFrame) -> DataFrame:
     """Replace the array `hashes` by the `fingerprint` of its `size` elements from index `start`."""
     others = [name for name in windows.columns if name != "hashes"]
+    frame = windows.selectExpr(*others, "slice(hashes, start + 1, size) AS hashes")
     # Beyond the window, votes of all zeros and of all ones cancel in pairs.
-    votes = {
-        f"vote_{n}": f"coalesce(if({n} < size, get(hashes, start + {n}), NULL), {-(n % 2)}L)"
-        for n in range(_VOTES)
-    }
-    frame = windows.selectExpr(*others, *[f"{sql} AS {name}" for name, sql in votes.items()])
-    wires, majority = {1: list(votes)}, (_VOTES + 1) // 2
-    while majority not in wires:
-        layer = _adder_layer(wires)
-        wires = {weight: [f"sum_{weight}_{n}" for n in range(len(layer[weight]))] for weight in layer}
+    layer = {1: [f"coalesce(get(hashes, {n}), {-(n % 2)}L)" for n in range(_VOTES)]}
+    majority = (_VOTES + 1) // 2
+    while majority not in layer:
+        wires = {w: [f"wire_{w}_{n}" for n in range(len(layer[w]))] for w in layer}
         named = [f"{sql} AS {name}" for w in layer for sql, name in zip(layer[w], wires[w])]
-        frame = frame.selectExpr(*others, *named)
-    return frame.selectExpr(*others, f"{wires[majority][0]} AS fingerprint")
+        frame, layer = frame.selectExpr(*others, *named), _adder_layer(wires)
+    return frame.selectExpr(*others, f"{layer[majority][0]} AS fingerprint")
 
 
 def block_keys(fingerprint: Column, size: Column, radius: int) -> Column:
@@ -53,6 +50,6 @@ def _adder_layer(wires: dict[int, list[str]]) -> dict[int, list[str]]:
     for weight, names in wires.items():
         for a, b, c in zip(names[0::3], names[1::3], names[2::3]):
             layer[weight].append(f"{a} ^ {b} ^ {c}")
-            layer[2 * weight].append(f"({a} & {b}) | ({a} & {c}) | ({b} & {c})")
+            layer[2 * weight].append(f"({a} & {b}) | ({c} & ({a} | {b}))")
         layer[weight] += names[len(names) // 3 * 3 :]
     return layer

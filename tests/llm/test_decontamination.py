@@ -28,6 +28,12 @@ def test_each_bit_is_the_majority_of_the_window(spark):
         assert fingerprint == signed(sum(1 << bit for bit in range(64) if 2 * votes[bit] > size))
 
 
+def test_the_adder_tree_is_small_enough_to_be_compiled(spark, capsys):
+    windows = spark.range(9).selectExpr("sequence(id, 99) hashes", "int(id) size", "int(id) start")
+    simhash.with_fingerprint(windows).explain("codegen")
+    assert 0 < int(re.search(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)[1]) < 7000
+
+
 @pytest.mark.parametrize("radius", [0, 3, 6])
 def test_fingerprints_within_the_radius_share_a_block(spark, radius):
     rng = random.Random(radius)
