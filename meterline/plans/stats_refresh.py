@@ -19,6 +19,7 @@ from meterline.operators.keys import KeySet
 from meterline.operators.totals import summed
 from meterline.operators.updates import as_versions, newest_versions
 from meterline.operators.zones import with_zone
+from meterline.sources.compaction import compact_when_due, last_merge
 from meterline.sources.id_ranges import ID_RANGE, in_id_order, with_id_range
 from meterline.sources.tables import read_table
 from meterline.sources.versioned import VersionedTable
@@ -58,7 +59,8 @@ class BoroughStatsKeeper:
 
     def publish(self) -> DataFrame:
         """Add the entries that the totals lack, then store and return the statistics."""
-        included = self._totals.notes.get("ledger_version", 0)
+        # The ledger's files are merged only when the totals include all of it.
+        included = max(self._totals.notes.get("ledger_version", 0), last_merge(self._ledger))
         if included < self._ledger.version:
             totals = _as_totals(self._ledger.read_appended_after(included))
             if self._totals.exists:
@@ -67,6 +69,7 @@ class BoroughStatsKeeper:
             per_fare = totals.groupBy("pulocationid", "fare_amount").agg(*sums)
             self._totals.replace(per_fare, notes={"ledger_version": self._ledger.version})
         self._stats.replace(_statistics(self._totals.read(), self._zones))
+        compact_when_due(self._ledger)
         return self._stats.read()
 
     def _book(self, entries: DataFrame) -> None:

@@ -18,18 +18,28 @@ _PARTITIONS_PER_WRITE = 32
 def compact(table: VersionedTable, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> None:
     """Leave each partition with at most one file of under half of `rows_per_file` rows.
 
-    Only folders that hold small files are rewritten, and only where a partition has several such
-    files. Each merge is published in one step, so readers see every row once throughout, and a
-    stopped one leaves the table as it was.
+    Only partitions changed since the last merge are examined. Their folders with small files are
+    rewritten, if there are several such files. Each merge is published in one step, so readers see
+    every row once throughout, and a stopped one leaves the table as it was.
     """
+    added = table.folders_added_after(table.notes.get("compact_as_of", 0))
+    changed = table.read({table.partition_of_folder[folder] for folder in added})
     folders_of = defaultdict(list)
-    for folder in file_counts(table, rows_per_file).where("small_files > 0").collect():
+    for folder in _folders_with_small_files(changed, rows_per_file).collect():
         folders_of[table.partition_of_folder[folder.name]].append(folder)
     merges = [listed for listed in folders_of.values() if sum(f.small_files for f in listed) > 1]
     for first in range(0, len(merges), _PARTITIONS_PER_WRITE):
         together = merges[first : first + _PARTITIONS_PER_WRITE]
         rows = reduce(DataFrame.union, (_merged(table, f, rows_per_file) for f in together))
-        table.replace_folders(rows, [folder.name for listed in together for folder in listed])
+        notes = {"last_merge": table.version + 1}
+        if together[-1] is merges[-1]:
+            notes["compact_as_of"] = table.version + 1
+        table.replace_folders(rows, [f.name for listed in together for f in listed], notes)
+
+
+def last_merge(table: VersionedTable) -> int:
+    """The version that the latest merge published, or 0."""
+    return table.notes.get("last_merge", 0)
 
 
 def compact_when_due(table: VersionedTable) -> None:
@@ -38,15 +48,13 @@ def compact_when_due(table: VersionedTable) -> None:
         compact(table)
 
 
-def file_counts(table: VersionedTable, rows_per_file: int = DEFAULT_ROWS_PER_FILE) -> DataFrame:
-    """Per folder: its `name`, `rows`, `files` and `small_files`. Only file footers are read."""
-    files = table.read().groupBy("_metadata.file_path").count()
-    folder = F.regexp_extract("file_path", "([^/]+/[^/]+)/[^/]+$", 1)
-    return files.groupBy(folder.alias("name")).agg(
-        F.sum("count").alias("rows"),
-        F.count("*").alias("files"),
-        F.count_if(2 * F.col("count") < rows_per_file).alias("small_files"),
-    )
+def _folders_with_small_files(stored: DataFrame, rows_per_file: int) -> DataFrame:
+    """Each with its `name`, `rows` and `small_files`. Only file footers are read."""
+    files = stored.groupBy("_metadata.file_path").count()
+    name = F.regexp_extract("file_path", "([^/]+/[^/]+)/[^/]+$", 1).alias("name")
+    small_files = F.count_if(2 * F.col("count") < rows_per_file).alias("small_files")
+    folders = files.groupBy(name).agg(F.sum("count").alias("rows"), small_files)
+    return folders.where("small_files > 0")
 
 
 def _merged(table: VersionedTable, folders: list[Row], rows_per_file: int) -> DataFrame:

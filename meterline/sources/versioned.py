@@ -89,10 +89,12 @@ class VersionedTable:
         """The rows of the given partitions, or of all. Later changes don't affect the frame."""
         return self.read_folders(self._folders_in(partitions))
 
+    def folders_added_after(self, version: int) -> set[str]:
+        return self.partition_of_folder.keys() - self._state_of(version)["partition_of_folder"]
+
     def read_appended_after(self, version: int) -> DataFrame:
         """The rows that were written after an earlier version."""
-        earlier = self._state_of(version)["partition_of_folder"]
-        return self.read_folders(self.partition_of_folder.keys() - earlier.keys())
+        return self.read_folders(self.folders_added_after(version))
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         return self._read(folders, self.schema)

@@ -12,6 +12,7 @@ from meterline.plans.stats_refresh import (
     read_current_stats,
 )
 from meterline.plans.trip_store import TripStore
+from meterline.sources import compaction
 from meterline.sources.id_ranges import RANGE_BITS
 from meterline.sql import load_sql
 from tests.support import (
@@ -121,7 +122,10 @@ def test_only_dates_that_differ_are_rewritten(spark, updates_of, output_dir):
     assert table.version == 2
 
 
-def test_applying_all_deliveries_again_changes_no_statistic(spark, awkward_dir, output_dir):
+def test_applying_all_deliveries_again_or_merging_files_changes_no_statistic(
+    spark, awkward_dir, output_dir, monkeypatch
+):
+    monkeypatch.setattr(compaction, "CHANGES_PER_COMPACTION", 3)
     expected = run_sql(awkward_dir, load_sql("plans", "borough_stats_refresh"))
     for _ in range(2):
         assert_same_rows(borough_stats_refresh(spark, awkward_dir, output_dir), expected)
