@@ -1,6 +1,7 @@
 """Building small data folders, and comparing results. All records are made up for the tests."""
 
 import math
+from collections.abc import Iterator
 from contextlib import suppress
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -9,7 +10,9 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from meterline.sources.files import Location
@@ -126,6 +129,19 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def failing_once(frame: DataFrame, witness: Path) -> DataFrame:
+    """The same rows, but each task's first attempt fails after it has handed them out."""
+
+    @F.arrow_udf("boolean")
+    def passes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (pa.repeat(True, len(batch)) for batch in batches)
+        if TaskContext.get().attemptNumber() == 0:
+            witness.touch()
+            raise ConnectionError("a failure made up for the test")
+
+    return frame.where(passes(frame.columns[0]))
+
+
 def stop_at_publication(monkeypatch, table_name: str) -> None:
     """Let the next change of that table write its files, and stop just before it takes effect."""
     publish = Location.publish_text

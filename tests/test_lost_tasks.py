@@ -1,7 +1,6 @@
 """Results stay the same when tasks die half way and are run again, as on a lost executor."""
 
 import pytest
-from pyspark import TaskContext
 
 from meterline.estimates.sampling import sample_by_hour
 from meterline.operators.cleaning import kept_trips
@@ -9,22 +8,14 @@ from meterline.plans.etl import publish_trips
 from meterline.plans.trip_store import TripStore
 from meterline.sources.tables import read_table
 from meterline.sql import load_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, failing_once, run_sql
 
 
 @pytest.fixture
 def flaky_trips(spark, tiny_dir, tmp_path):
     """The trips, from a source whose every task fails once after it has handed out its rows."""
     witness = tmp_path / "a task failed"
-
-    def fail_once(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            witness.touch()
-            raise ConnectionError("a failure made up for the test")
-
-    trips = read_table(spark, tiny_dir, "trips")
-    yield trips.mapInArrow(fail_once, trips.schema)
+    yield failing_once(read_table(spark, tiny_dir, "trips"), witness)
     assert witness.exists()
 
 
