@@ -2,8 +2,9 @@
 
 One tolerant lexer covers what most languages share: `name = value`, `name: value`, `:=` and `=>`,
 quoted keys, subscripts and type annotations. It also reads `#define`, XML elements, command-line
-flags, two-argument setters and the password of a URL. Values are followed through earlier constants,
-`+` concatenation and `${NAME}` interpolation, so a literal is known by every name that it reaches.
+flags, two-argument setters and the password of a URL. Values are followed through earlier
+constants, `+` concatenation and `${NAME}` interpolation, so a literal is known by every name that
+it reaches.
 """
 
 import re

@@ -139,7 +139,7 @@ def find_words(texts: Ragged) -> Words:
 
 
 def word_hashes(texts: Ragged) -> Ragged:
-    """A 64-bit hash of every word: the sum over its eight-byte chunks, each mixed with its place."""
+    """A 64-bit hash of every word: the sum of its eight-byte chunks, each mixed with its place."""
     starts, ends, bounds = find_words(texts)
     eight_bytes = packed_bytes(texts.values, np.uint64)
 

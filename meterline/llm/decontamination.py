@@ -5,8 +5,9 @@ documents at a stride short enough for one window to lie wholly inside any copy
 verbatim copy is always found. Windows down to half that size are indexed too, as they fit between
 the edits of a changed copy.
 
-A join on blocks of fingerprint bits finds every pair of windows within the Hamming radius. Each pair
-says where the item would lie in the document, and that stretch is compared with the item exactly.
+A join on blocks of fingerprint bits finds every pair of windows within the Hamming radius. Each
+pair says where the item would lie in the document, and that stretch is compared with the item
+exactly.
 """
 
 from dataclasses import dataclass
@@ -44,9 +45,10 @@ def find_contamination(
 ) -> DataFrame:
     """Add `contaminated` and `matches`: each item found, its best `similarity` and `start_word`.
 
-    `benchmark` has `item_id` and `text`. Words are runs of letters and digits in lower case, counted
-    from 0. Items with the same words are reported under their smallest id, and of equally good
-    places the first. An item or document that is null or shorter than a shingle matches nothing.
+    `benchmark` has `item_id` and `text`. Words are runs of letters and digits in lower case,
+    counted from 0. Items with the same words are reported under their smallest id, and of equally
+    good places the first. An item or document that is null or shorter than a shingle matches
+    nothing.
     """
     listed = F.sort_array(F.collect_list(F.struct("item_id", "start_word", "similarity")))
     matches = _matches(docs, benchmark, overlap).groupBy(ROW_KEY).agg(listed.alias("matches"))

@@ -2,8 +2,8 @@
 
 Rates of bad pages form a hierarchy: all pages, public suffix, registered domain, host. Each node's
 rate is drawn from a beta distribution around its parent's, and its labelled pages are binomial. How
-closely a level's nodes follow their parents is fitted from the data by the method of moments. A host
-with many labels is thus judged by its own record, and one with few by its relatives.
+closely a level's nodes follow their parents is fitted from the data by the method of moments. A
+host with many labels is thus judged by its own record, and one with few by its relatives.
 """
 
 import math

@@ -80,11 +80,11 @@ def standard_rules() -> list[Rule]:
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
-    """Add `n_words`, `detections`, the sorted distinct `licenses` that stand, and their top `score`.
+    """Add `n_words`, `detections`, the sorted `licenses` that stand, and their best `score`.
 
-    Detections are in text order, suppressed ones included, and count words from 0, the end excluded.
-    Of two with the same span and priority, the earlier rule stands. A null or empty text has no
-    detections and scores 0. Nothing is shuffled.
+    Detections are in text order, suppressed ones included, and count words from 0, the end
+    excluded. Of two with the same span and priority, the earlier rule stands. A null or empty text
+    has no detections and scores 0. Nothing is shuffled.
     """
     scanner = LicenseScanner(standard_rules() if rules is None else rules)
 

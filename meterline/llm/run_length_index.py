@@ -70,7 +70,7 @@ class RunLengthIndex(NamedTuple):
         )
 
     def first_occurrences(self, queries: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The query positions whose window is indexed, with the row and offset of its first copy."""
+        """The query positions whose window is indexed, and its first copy's row and offset."""
         found = np.full(len(queries.values), -1)
         for positions, places, lengths in self._stream(queries):
             long = lengths == self.window
@@ -116,7 +116,7 @@ class RunLengthIndex(NamedTuple):
         return after
 
     def _jump(self, symbols, above, places, lengths) -> tuple[np.ndarray, ...]:
-        """Go on from the end of the run above or the start of the one below, whichever keeps more."""
+        """Go on from the end of the run above or the start of the one below, if that is closer."""
         below = np.minimum(above + 1, len(self.run_keys) - 1)
         samples = np.stack([self.last_samples[above], self.first_samples[below]])
         windows = sliding_window_view(self.text, self.window)

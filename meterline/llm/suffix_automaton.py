@@ -40,7 +40,7 @@ class SuffixAutomaton(NamedTuple):
         )
 
     def first_occurrences(self, queries: Ragged, window: int) -> np.ndarray:
-        """For the window that starts at each symbol, where it first starts in the sequence, or -1."""
+        """For the window at each query symbol, where it first starts in the sequence, or -1."""
         _, starts, counts = buffers.chunks(
             queries.bounds[:-1], queries.lengths - window + 1, _LANE_WINDOWS
         )

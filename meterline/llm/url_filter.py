@@ -52,10 +52,10 @@ def url_path(url: Column) -> Column:
 def judge_urls(pages: DataFrame, outcomes: DataFrame, policy: UrlPolicy = UrlPolicy()) -> DataFrame:
     """Add `host`, `path`, `rule`, `verdict`, and the host's `bad_rate` and `bad_rate_bound`.
 
-    `pages` needs only a `url`. `outcomes` has the `url` of labelled pages and whether each `is_bad`;
-    a null there is no label, and a repeated row counts again. Of several fitting rules the longest
-    wins, and of equally long ones the first. A URL that is null or has no `://` has an empty host
-    and path, and all such pages share one reputation. Without labels, only rules block.
+    `pages` needs only a `url`. `outcomes` has the `url` of labelled pages and whether each
+    `is_bad`; a null there is no label, and a repeated row counts again. Of several fitting rules
+    the longest wins, and of equally long ones the first. A URL that is null or has no `://` has an
+    empty host and path, and all such pages share one reputation. Without labels, only rules block.
     """
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     seen = outcomes.select(host.alias("host"), "is_bad").unionByName(

@@ -1,4 +1,4 @@
-"""What every operator promises for odd rows, empty tables and columns with clashing names."""
+"""What every operator promises for odd rows, empty tables, clashing names and failing tasks."""
 
 from collections import Counter
 
@@ -15,7 +15,9 @@ from meterline.llm.near_duplicates import group_near_duplicates
 from meterline.llm.secret_scan import scan_secrets
 from meterline.llm.substring_dedup import remove_repeated_words
 from meterline.llm.url_filter import judge_urls
-from tests.llm.support import odd_documents, with_clashing_columns
+from meterline.sources.tables import read_table
+from tests.llm.support import by_id, odd_documents, with_clashing_columns
+from tests.support import failing_once
 
 # Each operator, and what it adds to a row whose text is null or empty.
 OPERATORS = {
@@ -24,7 +26,7 @@ OPERATORS = {
     "repeated bytes": (remove_repeated_bytes, {"kept_bytes": b"", "removed_spans": []}),
     "licenses": (scan_licenses, {"n_words": 0, "detections": [], "licenses": [], "score": 0}),
     "contamination": (
-        lambda docs: find_contamination(docs, docs.selectExpr("doc_id AS item_id", "text").limit(9)),
+        lambda docs: find_contamination(docs, docs.selectExpr("doc_id item_id", "text").limit(9)),
         {"contaminated": False, "matches": []},
     ),
     "languages": (
@@ -69,3 +71,10 @@ def test_an_empty_table_gives_an_empty_result(docs, name):
     result = operator(docs.where("doc_id = -1"))
     assert result.collect() == []
     assert set(result.columns) >= {*docs.columns, *added}
+
+
+@pytest.mark.parametrize("name", ["mixing", "repeated bytes", "near duplicates"])
+def test_stored_stages_survive_tasks_that_fail_half_way(spark, tiny_dir, tmp_path, name):
+    (operator, _), docs = OPERATORS[name], read_table(spark, tiny_dir, "documents")
+    assert by_id(operator(failing_once(docs, tmp_path / "failed"))) == by_id(operator(docs))
+    assert (tmp_path / "failed").exists()

@@ -24,7 +24,8 @@ def test_each_bit_is_the_majority_of_the_window(spark):
     rows = [(hashes, size, start) for size in simhash.WINDOW_SIZES for start in (0, 40 - size)]
     windows = inline_table(spark, rows, "hashes array<long>, size int, start int")
     for size, start, fingerprint in simhash.with_fingerprint(windows).collect():
-        votes = [sum(value >> bit & 1 for value in hashes[start : start + size]) for bit in range(64)]
+        window = hashes[start : start + size]
+        votes = [sum(value >> bit & 1 for value in window) for bit in range(64)]
         assert fingerprint == signed(sum(1 << bit for bit in range(64) if 2 * votes[bit] > size))
 
 

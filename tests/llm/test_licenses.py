@@ -72,7 +72,8 @@ def test_suppression_equals_a_comparison_of_all_pairs(seed):
 
 def test_the_report_counts_every_plain_name(spark, tiny_dir, tmp_path):
     texts = [row.text for row in read_table(spark, tiny_dir, "documents").collect()]
-    texts += [*STATEMENTS, None, "MIT_license mit\x00LICENSE apache license", "émit license MİT license"]
+    texts += [*STATEMENTS, None]
+    texts += ["MIT_license mit\x00LICENSE apache license", "émit license MİT license"]
     corpus(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
     names = {"mit": "mit license", "apache": "apache license", "gpl": "general public license"}
     for doc_id, row in by_id(license_scan(spark, str(tmp_path))).items():

@@ -40,7 +40,8 @@ def assert_exact_budgets(rows: list) -> None:
     weights = {source: (3, 1, 2)[n % 3] for n, source in enumerate(ordered)}
     targets = reshared(sizes, weights, 1.5 * sizes.total(), 2)
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) <= 0.5
         epochs = taken[row.source] // max(row.source_size, 1)
         assert epochs * row.size <= row.taken <= min(epochs + 1, 2) * row.size
@@ -95,9 +96,10 @@ def test_named_weights_repeat_a_source_and_cut_inside_a_document(spark):
 
 @pytest.mark.usefixtures("many_slices")
 def test_prefix_sums_equal_a_plain_window(spark):
-    rows = spark.range(3000).selectExpr("least(id % 9, 3) AS g", "xxhash64(id) AS at", "id % 7 AS n")
+    rows = spark.range(3000).selectExpr("least(id % 9, 3) g", "xxhash64(id) AS at", "id % 7 n")
     before = F.sum("n").over(Window.partitionBy("g").orderBy("at")) - F.col("n")
-    assert_same_rows(with_prefix_sums(rows, "g", ["at"], ["n"]), rows.withColumn("n_before", before))
+    summed = with_prefix_sums(rows, "g", ["at"], ["n"])
+    assert_same_rows(summed, rows.withColumn("n_before", before))
 
 
 @pytest.mark.parametrize("weights", [(), (1, -1), {"web": float("nan")}])

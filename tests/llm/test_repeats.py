@@ -73,7 +73,9 @@ def test_word_spans_are_exact_however_the_automata_travel(repetitive, broadcast_
     assert_words_match(repetitive, 13, shard_bytes=2000, broadcast_text_bytes=broadcast_text_bytes)
 
 
-@pytest.mark.parametrize(("window", "shard_bytes"), [(100, 2000), (100, 10**6), (5, 10**4), (40, 150)])
+@pytest.mark.parametrize(
+    ("window", "shard_bytes"), [(100, 2000), (100, 10**6), (5, 10**4), (40, 150)]
+)
 def test_byte_spans_are_exact_at_any_shard_size(repetitive, window, shard_bytes):
     assert_bytes_match(repetitive, window, shard_bytes=shard_bytes)
 

@@ -16,7 +16,7 @@ TALLIES = "host string, labelled long, bad long"
 
 def test_the_longest_rule_wins_and_labels_judge_the_rest(spark, tmp_path):
     cases = {
-        "https://WWW.Example.ORG/es/1?x=/y#z": ("www.example.org", "/es/1", "example.org/es/", BLOCK),
+        "https://M.Example.ORG/es/1?x=/y#z": ("m.example.org", "/es/1", "example.org/es/", BLOCK),
         "http://example.org/en/17": ("example.org", "/en/17", "example.org/en/1", BLOCK),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", ALLOW),
         "http://anexample.org/es/": ("anexample.org", "/es/", "org/", ALLOW),
@@ -27,7 +27,8 @@ def test_the_longest_rule_wins_and_labels_judge_the_rest(spark, tmp_path):
         None: ("", "", None, ALLOW),
         "http://spam.net/new": ("spam.net", "/new", None, BLOCK),
     }
-    urls = [*cases, *(f"http://{'spam' if n < 120 else f'fine{n % 4}'}.net/en/{n}" for n in range(100, 200))]
+    hosts = ["spam"] * 20 + ["a", "b", "c", "d"] * 20
+    urls = [*cases, *(f"http://{host}.net/en/{n}" for n, host in enumerate(hosts, 100))]
     labels = [(n, int(n >= 110), int(n < 120)) for n in range(100, 200)]
     inline_table(spark, enumerate(urls), "page_id long, url string").write.parquet(
         f"{tmp_path}/pages.parquet"
