@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from meterline.llm.byte_dedup import remove_repeated_bytes
 from meterline.llm.decontamination import find_contamination
-from meterline.llm.documents import whole_text, words
+from meterline.llm.documents import words
+from meterline.llm.fingerprints import fingerprint_documents
 from meterline.llm.language import identify_languages, train_language_model
 from meterline.llm.licenses import distinct_labels, scan_licenses
 from meterline.llm.minhash import MinHash
@@ -135,7 +136,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each document holds secrets, with counts and a digest of the plain patterns' matches."""
+    """Where each document holds secrets, with counts and a digest of the pattern matches."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
@@ -150,3 +151,26 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and about how many distinct shingles it has."""
+    sketched = fingerprint_documents(read_table(spark, data_dir, "documents"))
+    return sketched.select("doc_id", "fingerprint", "distinct_shingles")
+
+
+REPORTS = {
+    report.__name__: report
+    for report in (
+        language_id,
+        url_verdicts,
+        license_scan,
+        secret_spans,
+        document_fingerprints,
+        near_duplicate_groups,
+        substring_dedup,
+        suffix_array_dedup,
+        benchmark_contamination,
+        source_mix,
+    )
+}
