@@ -5,6 +5,8 @@ the last return the columns that they were given. Odd rows are treated as the op
 texts that are null or have no letter go in the first stage, and repeated rows in the second.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from meterline.llm.near_duplicates import drop_near_duplicates
 from meterline.llm.queries import TRAINING_MIXTURE
 from meterline.llm.secret_scan import redact_secrets
 from meterline.llm.stages import stored
+from meterline.session import build_session
 from meterline.sources.tables import read_table
 
 
@@ -69,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _with_lengths(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="a folder with documents and a benchmark")
+    parser.add_argument("--result", required=True, help="a new folder for the mixture, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.data).write.parquet(options.result)
