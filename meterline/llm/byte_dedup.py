@@ -13,14 +13,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm import buffers, repeats
+from meterline.llm import buffers
 from meterline.llm.buffers import Ragged
+from meterline.llm.repeats import (
+    MATCHES,
+    SHARD_BYTES,
+    RepeatSearch,
+    covered_length,
+    cut_repeats,
+    matches_table,
+    useful_sources,
+)
 from meterline.llm.run_length_index import RunLengthIndex
 from meterline.llm.units import ByteUnit
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_bytes: int = 100, shard_bytes: int = repeats.SHARD_BYTES
+    docs: DataFrame, min_bytes: int = 100, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Add `kept_bytes`, `removed_spans` and `n_removed`. Spans count UTF-8 bytes, end excluded.
 
@@ -30,7 +39,7 @@ def remove_repeated_bytes(
     equal in id and text don't remove each other, and a null text is kept as no bytes.
     `shard_bytes` affects only how the work is divided.
     """
-    search = repeats.RepeatSearch(
+    search = RepeatSearch(
         ByteUnit(),
         window=min_bytes,
         anchor_gram=(2 * min_bytes + 4) // 5,
@@ -38,18 +47,18 @@ def remove_repeated_bytes(
         match=partial(_match, min_bytes),
         shard_bytes=shard_bytes,
     )
-    cut, found = repeats.cut_repeats(docs, search)
+    cut, found = cut_repeats(docs, search)
     added = {
         "kept_bytes": F.col(found)["kept"],
         "removed_spans": F.col(found)["spans"],
-        "n_removed": repeats.covered_length(F.col(found)["spans"]),
+        "n_removed": covered_length(F.col(found)["spans"]),
     }
     return cut.withColumns(added).drop(found)
 
 
 def _match(window: int, passages: DataFrame) -> DataFrame:
     def match_shard(shard: pa.Table) -> pa.Table:
-        sources, targets = repeats.useful_sources(shard), shard.filter(shard["is_target"])
+        sources, targets = useful_sources(shard), shard.filter(shard["is_target"])
         index = RunLengthIndex.of(buffers.byte_rows(sources["text"].combine_chunks()), window)
         queries = buffers.byte_rows(targets["text"].combine_chunks())
         positions, source_rows, offsets = index.first_occurrences(queries)
@@ -60,9 +69,9 @@ def _match(window: int, passages: DataFrame) -> DataFrame:
         repeated[positions] = np.where(
             first_id == own_id, first_start < own_start, first_id < own_id
         )
-        return repeats.matches_table(targets, Ragged(repeated, queries.bounds), window)
+        return matches_table(targets, Ragged(repeated, queries.bounds), window)
 
-    return passages.groupBy("shard").applyInArrow(match_shard, repeats.MATCHES)
+    return passages.groupBy("shard").applyInArrow(match_shard, MATCHES)
 
 
 def _places(passages: pa.Table, rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:

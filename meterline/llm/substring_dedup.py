@@ -22,8 +22,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterline.llm import buffers, repeats
+from meterline.llm import buffers
 from meterline.llm.buffers import Ragged
+from meterline.llm.repeats import (
+    MATCHES,
+    SHARD_BYTES,
+    RepeatSearch,
+    covered_length,
+    cut_repeats,
+    matches_table,
+    useful_sources,
+)
 from meterline.llm.suffix_automaton import SuffixAutomaton
 from meterline.llm.units import WordUnit
 
@@ -35,7 +44,7 @@ _MAX_BROADCAST_SHARDS = 64
 def remove_repeated_words(
     docs: DataFrame,
     min_words: int = 13,
-    shard_bytes: int = repeats.SHARD_BYTES,
+    shard_bytes: int = SHARD_BYTES,
     broadcast_text_bytes: int = MAX_BROADCAST_TEXT_BYTES,
 ) -> DataFrame:
     """Add `kept_text`, `removed_spans` and `n_removed`. Spans count words from 0, end excluded.
@@ -45,7 +54,7 @@ def remove_repeated_words(
     around a removed span stays. Repeats within one document, or among rows with the same id, stay.
     A null text is kept as an empty one. The two sizes affect only how the work is divided.
     """
-    search = repeats.RepeatSearch(
+    search = RepeatSearch(
         WordUnit(),
         window=min_words,
         anchor_gram=(min_words + 1) // 2,
@@ -53,11 +62,11 @@ def remove_repeated_words(
         match=partial(_match, min_words, broadcast_text_bytes),
         shard_bytes=shard_bytes,
     )
-    cut, found = repeats.cut_repeats(docs, search)
+    cut, found = cut_repeats(docs, search)
     added = {
         "kept_text": F.col(found)["kept"].cast("string"),
         "removed_spans": F.col(found)["spans"],
-        "n_removed": repeats.covered_length(F.col(found)["spans"]),
+        "n_removed": covered_length(F.col(found)["spans"]),
     }
     return cut.withColumns(added).drop(found)
 
@@ -72,7 +81,7 @@ class _Reference(NamedTuple):
 
     @classmethod
     def of(cls, shard: pa.Table) -> "_Reference":
-        sources = repeats.useful_sources(shard)
+        sources = useful_sources(shard)
         words, bounds = _words(sources)
         encoded = words.dictionary_encode()
         symbols = np.insert(encoded.indices.to_numpy(), bounds[1:], len(encoded.dictionary))
@@ -97,7 +106,7 @@ class _Reference(NamedTuple):
         first_ids = self.doc_ids[np.searchsorted(self.starts, first[repeated], "right") - 1]
         own_ids = np.repeat(targets["doc_id"].to_numpy(), queries.lengths)
         repeated[repeated] = first_ids < own_ids[repeated]
-        return repeats.matches_table(targets, Ragged(repeated, bounds), window)
+        return matches_table(targets, Ragged(repeated, bounds), window)
 
 
 def _words(passages: pa.Table) -> tuple[pa.Array, np.ndarray]:
@@ -119,10 +128,8 @@ def _match(window: int, broadcast_text_bytes: int, passages: DataFrame) -> DataF
     automata = passages.sparkSession.sparkContext.broadcast(
         dict(zip(built["shard"].to_pylist(), built["packed"].to_pylist()))
     )
-    streamed = near.where("is_target").mapInArrow(
-        partial(_stream, automata, window), repeats.MATCHES
-    )
-    return far.groupBy("shard").applyInArrow(build_and_stream, repeats.MATCHES).union(streamed)
+    streamed = near.where("is_target").mapInArrow(partial(_stream, automata, window), MATCHES)
+    return far.groupBy("shard").applyInArrow(build_and_stream, MATCHES).union(streamed)
 
 
 def _shards_to_broadcast(passages: DataFrame, text_bytes: int) -> list[int]:

@@ -1,8 +1,11 @@
 """What every operator promises for odd rows, empty tables, clashing names and failing tasks."""
 
+import subprocess
+import sys
 from collections import Counter
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import functions as F
 
 from meterline.llm.byte_dedup import remove_repeated_bytes
@@ -48,6 +51,19 @@ def docs(spark):
     return odd_documents(spark).withColumn("url", F.col("text"))
 
 
+@pytest.fixture
+def executors_without_the_library(monkeypatch):
+    """Fails a test whose task code could be loaded only by importing the library."""
+
+    def checked_dumps(serializer, task, dumps=CloudPickleSerializer.dumps) -> bytes:
+        data, load = dumps(serializer, task), "import pickle, sys; pickle.load(sys.stdin.buffer)"
+        without_library = f"import sys; sys.modules['meterline'] = None; {load}"
+        subprocess.run([sys.executable, "-c", without_library], input=data, check=True)
+        return data
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked_dumps)
+
+
 @pytest.mark.parametrize("name", OPERATORS)
 def test_odd_rows_and_foreign_columns_pass_through(docs, name):
     operator, without_text = OPERATORS[name]
@@ -65,6 +81,7 @@ def test_odd_rows_and_foreign_columns_pass_through(docs, name):
     assert one == other
 
 
+@pytest.mark.usefixtures("executors_without_the_library")
 @pytest.mark.parametrize("name", OPERATORS)
 def test_an_empty_table_gives_an_empty_result(docs, name):
     operator, added = OPERATORS[name]
