@@ -15,6 +15,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterline.llm.stages import stored
+from meterline.operators.keys import KeySet
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -80,5 +83,15 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]
     return with_lookup(docs, F.struct(*_row_key()), keyed, "row_key")
 
 
+def with_sparse_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
+    """Like `with_findings`, if most documents have none. Those are sifted out, not shuffled."""
+    findings = stored(findings, "findings")
+    keys = KeySet(findings.select(F.xxhash64(*ROW_KEY).alias("hash")), "hash")
+    packed = docs.select(F.struct("*").alias("row"), F.xxhash64(*_row_key()).alias("hash"))
+    candidates, rest = (part.select("row.*") for part in keys.sift(packed))
+    joined, found = with_findings(candidates, findings)
+    return joined.union(rest.withColumn(found, F.lit(None))), found
+
+
 def _row_key() -> list[Column]:
     return [ordering_id().alias("doc_id"), F.xxhash64(whole_text()).alias("digest")]

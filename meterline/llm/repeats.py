@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm import buffers
 from meterline.llm.buffers import Ragged
-from meterline.llm.documents import ROW_KEY, keyed_texts, whole_text, with_findings
+from meterline.llm.documents import ROW_KEY, keyed_texts, whole_text, with_sparse_findings
 from meterline.llm.passages import shared_passages
 from meterline.llm.stages import group_count, lookup, stored
 from meterline.llm.units import Unit
@@ -63,7 +63,7 @@ def cut_repeats(docs: DataFrame, search: RepeatSearch) -> tuple[DataFrame, str]:
     cuts = [partial(cut, gram=search.anchor_gram), partial(cut, keep_keys=True), cut]
     spans = _repeated_spans(texts, search, cuts)
     listed = spans.groupBy(ROW_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    joined, found = with_findings(docs, lookup(listed, "repeated-spans"))
+    joined, found = with_sparse_findings(docs, listed)
     # Only texts that change make the trip to Python.
     has_repeats = F.col(found).isNotNull()
     changed = _span_cutter(search.unit)(
