@@ -31,6 +31,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """For code that decodes the text: bytes that aren't UTF-8 become replacement characters."""
+    return F.make_valid_utf8(whole_text())
+
+
 def ordering_id() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
 

@@ -20,11 +20,11 @@ from pyspark.sql.types import StructType
 from meterline.errors import InputError
 from meterline.llm import buffers
 from meterline.llm.buffers import Ragged
-from meterline.llm.documents import spare_name, whole_text, with_fields
+from meterline.llm.documents import spare_name, valid_text, with_fields
 
 UNDETERMINED = "und"
 
-# A model takes `4 << _BUCKET_BITS` bytes per language, so at most 64 MB are collected and broadcast.
+# A model takes `4 << _BUCKET_BITS` bytes per language, so at most 64 MB are broadcast.
 MAX_LANGUAGES = 256
 _BUCKET_BITS = 16
 _GRAM_BYTES = 4
@@ -68,7 +68,7 @@ class MixtureSettings:
 def train_language_model(labelled: DataFrame) -> LanguageModel:
     """Count the n-grams of all rows that have a `lang` and a `text` with letters."""
     rows = labelled.where(F.col("lang").isNotNull()).select(
-        F.col("lang").cast("string").alias("lang"), whole_text().alias("text")
+        F.col("lang").cast("string").alias("lang"), valid_text().alias("text")
     )
     counts = (
         rows.mapInArrow(_count_grams, "lang string, bucket int, grams long")
@@ -101,7 +101,7 @@ def identify_languages(
     that its part of the text is in no other language. A text that is null or has no letter gets
     `und`, 0 and no languages, and so does every text if the model knows no language.
     """
-    prediction = _predictor(docs, model, settings)(whole_text())
+    prediction = _predictor(docs, model, settings)(valid_text())
     return with_fields(docs, prediction, StructType.fromDDL(_RESULT).names)
 
 
@@ -113,7 +113,7 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, whose text has a language with at least this score."""
     held = spare_name(docs, "_prediction")
-    judged = docs.withColumn(held, _predictor(docs, model, settings)(whole_text()))
+    judged = docs.withColumn(held, _predictor(docs, model, settings)(valid_text()))
     known, score = F.col(held)["lang_pred"] != UNDETERMINED, F.col(held)["score"]
     return judged.where(known & (score >= min_score)).drop(held)
 

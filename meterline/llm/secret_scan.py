@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from meterline.llm.assignments import Value, assignments
-from meterline.llm.documents import whole_text
+from meterline.llm.documents import valid_text
 
 PATTERN_KINDS = ("assign", "access", "hex")
 LITERAL = "literal"
@@ -67,7 +67,7 @@ _SECRETS = pa.list_(
 
 
 class Secret(NamedTuple):
-    """A span of code points, the end excluded. Anything before `value_start` only names the secret."""
+    """A span of code points, the end excluded. What precedes `value_start` only names it."""
 
     kind: str
     start: int
@@ -88,7 +88,7 @@ def scan_secrets(docs: DataFrame, min_score: float = DEFAULT_MIN_SCORE) -> DataF
     def scan(texts: pa.Array) -> pa.Array:
         return pa.array([find_secrets(text.as_py(), min_score) for text in texts], _SECRETS)
 
-    return docs.withColumn("secrets", scan.asNondeterministic()(F.make_valid_utf8(whole_text())))
+    return docs.withColumn("secrets", scan.asNondeterministic()(valid_text()))
 
 
 def redact_secrets(
@@ -100,7 +100,7 @@ def redact_secrets(
     def changed_texts(texts: pa.Array) -> pa.Array:
         return pa.array([_redacted(text.as_py(), marker, min_score) for text in texts], pa.string())
 
-    changed = changed_texts.asNondeterministic()(F.make_valid_utf8(whole_text()))
+    changed = changed_texts.asNondeterministic()(valid_text())
     return docs.withColumn("text", F.coalesce(changed, "text"))
 
 
