@@ -45,6 +45,13 @@ OPERATORS = {
     "near duplicates": (group_near_duplicates, {"n_shingles": 0, "kept": True}),
 }
 
+BARE_EXECUTOR = """
+import pickle, sys, pyspark.core.broadcast
+sys.modules["meterline"] = None
+pyspark.core.broadcast._from_id = id
+pickle.load(sys.stdin.buffer)
+"""
+
 
 @pytest.fixture(scope="module")
 def docs(spark):
@@ -56,9 +63,8 @@ def executors_without_the_library(monkeypatch):
     """Fails a test whose task code could be loaded only by importing the library."""
 
     def checked_dumps(serializer, task, dumps=CloudPickleSerializer.dumps) -> bytes:
-        data, load = dumps(serializer, task), "import pickle, sys; pickle.load(sys.stdin.buffer)"
-        without_library = f"import sys; sys.modules['meterline'] = None; {load}"
-        subprocess.run([sys.executable, "-c", without_library], input=data, check=True)
+        data = dumps(serializer, task)
+        subprocess.run([sys.executable, "-c", BARE_EXECUTOR], input=data, check=True)
         return data
 
     monkeypatch.setattr(CloudPickleSerializer, "dumps", checked_dumps)
