@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from meterline.llm import buffers
 from meterline.llm.components import connected_components
-from meterline.llm.documents import ROW_KEY, keyed_texts, with_findings
+from meterline.llm.documents import ROW_KEY, keyed_texts, with_findings, with_sparse_findings
 from meterline.llm.minhash import MinHash
 from meterline.llm.stages import lookup, stored
 
@@ -67,7 +67,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     """The kept rows, unchanged. Of those equal in id and text, one stays, if the text has words."""
     memberships = _memberships(docs, minhash, BLOCK_SHINGLES)
     affected = memberships.where("component != doc_id OR rows > 1").drop("n_shingles")
-    grouped, found = with_findings(docs, lookup(affected, "duplicates"))
+    grouped, found = with_sparse_findings(docs, affected)
     repeated = grouped.where(F.col(found)["component"] == F.col("doc_id")).dropDuplicates([found])
     return grouped.where(F.col(found).isNull()).union(repeated).drop(found)
 
