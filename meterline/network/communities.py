@@ -2,7 +2,7 @@
 
 The trips are reduced to counts per pair of zones. Two searches then run side by side, one from the
 boroughs and one from single zones, and the better result is taken. Each moves single zones and
-merges groups until neither helps. All of it is joins, at any size, and a round makes many moves at
+merges groups until neither helps. All of it is joins, at any size, and a pass makes many moves at
 once.
 
 With `ends` the number of all trip ends, and `a` and `b` the trip ends of two disjoint sets of zones

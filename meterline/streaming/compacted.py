@@ -78,19 +78,20 @@ def stream_table_compaction(
     data_dir: str,
     output_dir: str | None = None,
     batches_per_merge: int = 2,
-    reader_grace_seconds: int = 0,
+    reader_grace_seconds: int = 30,
 ) -> DataFrame:
     """Stream the kept trips into a table by month while merging its files, and describe each month.
 
     Before it ends, the job gives readers of older versions so many seconds, and then deletes the
-    files that it has replaced.
+    files that it has replaced. A fresh output folder has no readers to wait for.
     """
+    grace_seconds = reader_grace_seconds if output_dir else 0
     output_dir = output_folder(spark, output_dir)
     months = MonthlyTrips(spark, output_dir)
     trips = replay_trips(spark, data_dir, output_dir, MONTHLY_TRIPS)
     catch_up(months.writer(trips, batches_per_merge=batches_per_merge))
     compact(months.table)
-    months.table.expire(reader_grace_seconds, wait=True)
+    months.table.expire(grace_seconds, wait=True)
     return months.summary()
 
 

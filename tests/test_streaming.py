@@ -155,7 +155,7 @@ def test_merged_months_survive_a_restart(spark, trip_feed, awkward_dir, output_d
 
 
 def test_compaction_ends_with_one_file_per_small_month(spark, data_dir, output_dir):
-    months = compacted.stream_table_compaction(spark, data_dir, output_dir)
+    months = compacted.stream_table_compaction(spark, data_dir, output_dir, reader_grace_seconds=1)
     totals = """SELECT file_month, count(*) AS trip_count,
         count(DISTINCT trip_id) AS distinct_trips, sum(fare_amount) AS total_fare
         FROM kept GROUP BY 1"""
