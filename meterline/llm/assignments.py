@@ -46,7 +46,7 @@ _OPERAND = re.compile(
     re.VERBOSE | re.ASCII,
 )
 
-_REFERENCE = re.compile(r"\$?\{(\w+)\}|\$(\w+)", re.ASCII)
+_INTERPOLATION = re.compile(r"\$?\{(\w+)\}|\$(\w+)", re.ASCII)
 
 
 class Value(NamedTuple):
@@ -120,10 +120,10 @@ def _literal(match: re.Match, group: str, constants: dict[str, Value]) -> Value:
         shown = match.string[position : min(stop, position + _JUDGED_CHARACTERS)]
         return Value(shown, (position, stop), is_quoted=group != "bare")
 
-    for reference in _REFERENCE.finditer(match.string, position, end):
-        if known := constants.get(reference[reference.lastindex]):
-            parts += [own_part(reference.start()), known]
-            position = reference.end()
+    for mention in _INTERPOLATION.finditer(match.string, position, end):
+        if known := constants.get(mention[mention.lastindex]):
+            parts += [own_part(mention.start()), known]
+            position = mention.end()
     return _joined([part for part in (*parts, own_part(end)) if part.text])
 
 

@@ -4,7 +4,8 @@ A table of documents has an integer `doc_id` and a string `text`. Unless an oper
 
 - it returns every input row once, with all its columns, and adds its own;
 - an input column named like an added one, in any case, is replaced, and no other name clashes;
-- a null text is treated as an empty one, and texts of any length are processed whole;
+- a null text is treated as an empty one;
+- a text is processed whole, in working memory of up to about forty times its size;
 - ids should be unique, but need not be: a null id sorts after all others, rows that share an id
   tie in that order, and rows that are equal in id and text get equal results;
 - an empty table gives an empty result with the same columns.

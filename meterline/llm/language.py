@@ -31,7 +31,7 @@ _GRAM_BYTES = 4
 
 # The part of each language's n-gram distribution that is borrowed from the mean of all languages.
 _SHARED_MASS = 0.01
-_ROUNDS = 8
+_ITERATIONS = 8
 
 _RESULT = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
 
@@ -246,7 +246,7 @@ class _Mixtures:
 
     def _fit(self, proportions: np.ndarray) -> np.ndarray:
         """Expectation-maximisation. A language that starts without a share stays without."""
-        for _ in range(_ROUNDS):
+        for _ in range(_ITERATIONS):
             proportions = self._per_document(self._responsibilities(proportions)) / self._counts
         return proportions
 

@@ -142,7 +142,7 @@ def _sort_suffixes(text: np.ndarray, size: int, window: int) -> tuple[np.ndarray
     rows = tied = np.arange(size, dtype=np.int32)
     first_occurrences = np.arange(size)
     while len(rows):
-        # After the first round the keys are nearly in order, which the stable sort exploits.
+        # After the first pass the keys are nearly in order, which the stable sort exploits.
         order = np.argsort(keys, kind=None if depth <= _SYMBOLS_PER_KEY else "stable")
         suffixes[rows] = tied = tied[order]
         starts = buffers.run_starts(keys[order])

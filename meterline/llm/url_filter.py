@@ -28,7 +28,10 @@ class UrlRule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlPolicy:
-    """Where no rule fits, a host is blocked if its rate of bad pages is surely above the limit."""
+    """Where no rule fits, a host is blocked if its rate of bad pages is surely above the limit.
+
+    Rules become one expression, which suits up to some hundreds of them.
+    """
 
     rules: Sequence[UrlRule] = ()
     max_bad_rate: float = 0.5
