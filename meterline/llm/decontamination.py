@@ -11,16 +11,24 @@ exactly.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm import simhash
-from meterline.llm.documents import ROW_KEY, keyed_texts, whole_text, with_findings, words
+from meterline.llm.documents import (
+    ROW_KEY,
+    keyed_texts,
+    run_of,
+    whole_text,
+    with_sparse_findings,
+    words,
+)
 from meterline.llm.stages import lookup, stored
 
-# Beyond this, the windows of all documents are shuffled, so the bound is a generous one.
-MAX_INDEX_BYTES = 32 << 20
+# The index of about 8000 short items. A larger one is broadcast in parts, with a scan for each.
+MAX_INDEX_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -52,7 +60,7 @@ def find_contamination(
     """
     listed = F.sort_array(F.collect_list(F.struct("item_id", "start_word", "similarity")))
     matches = _matches(docs, benchmark, overlap).groupBy(ROW_KEY).agg(listed.alias("matches"))
-    joined, found = with_findings(docs, lookup(matches, "contaminated"))
+    joined, found = with_sparse_findings(docs, matches)
     added = {
         "contaminated": F.col(found).isNotNull(),
         "matches": F.coalesce(F.col(found)["matches"], F.array()),
@@ -65,7 +73,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, unchanged, in which `find_contamination` finds no item."""
     matches = _matches(docs, benchmark, overlap).select(ROW_KEY).distinct()
-    joined, found = with_findings(docs, lookup(matches, "contaminated"))
+    joined, found = with_sparse_findings(docs, matches)
     return joined.where(F.col(found).isNull()).drop(found)
 
 
@@ -119,14 +127,21 @@ def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
     index = _keyed_windows(items.drop("item_id"), own_sizes, F.lit(1), radius).selectExpr(
         "key", "item", "item_words", "size", "start AS item_start", "fingerprint AS item_print"
     )
-    index = lookup(index, "benchmark-index", MAX_INDEX_BYTES)
+    index = stored(index, "benchmark-index")
+    parts = index.count() // MAX_INDEX_ROWS + 1
+    part = F.pmod(F.xxhash64("item", "size", "item_start"), F.lit(parts))
+    scans = (_close_windows(texts, index.where(part == n), radius) for n in range(parts))
+    return reduce(DataFrame.union, (stored(scan.distinct(), "close-windows") for scan in scans))
+
+
+def _close_windows(texts: DataFrame, index: DataFrame, radius: int) -> DataFrame:
     sizes = F.lit(sorted(index.agg(F.collect_set("size")).first()[0])).cast("array<int>")
     windows = _keyed_windows(
         texts.select(*ROW_KEY, _words().alias("words")), sizes, _stride(F.col("size")), radius
     )
     place = F.struct("item", "item_words", (F.col("start") - F.col("item_start")).alias("start"))
     return (
-        windows.join(index.drop("size"), "key")
+        windows.join(F.broadcast(index.drop("size")), "key")
         .where(F.expr("bit_count(fingerprint ^ item_print)") <= radius)
         .select(*ROW_KEY, place.alias("place"))
     )
@@ -135,9 +150,10 @@ def _candidates(texts: DataFrame, items: DataFrame, radius: int) -> DataFrame:
 def _stretches(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     """The `words` that each candidate covers, as far as they lie inside the document."""
     places = candidates.groupBy(ROW_KEY).agg(F.collect_set("place").alias("places"))
+    joined, found = with_sparse_findings(texts, places)
     stretches = (
-        texts.join(lookup(places, "benchmark-candidates"), ROW_KEY)
-        .select(*ROW_KEY, "places", _words().alias("words"))
+        joined.where(F.col(found).isNotNull())
+        .select(*ROW_KEY, f"{found}.places", _words().alias("words"))
         .select(*ROW_KEY, "words", F.inline("places"))
         .withColumn("start_word", F.greatest("start", F.lit(0)))
         .withColumn("words", F.expr("slice(words, start_word + 1, item_words + least(start, 0))"))
@@ -146,9 +162,11 @@ def _stretches(texts: DataFrame, candidates: DataFrame) -> DataFrame:
 
 
 def _with_similarity(stretches: DataFrame, items: DataFrame, shingle_words: int) -> DataFrame:
-    count = F.size("words") - shingle_words + 1
-    firsts = F.when(count > 0, F.sequence(F.lit(1), count))
-    shingles = F.transform(firsts, lambda n: F.array_join(F.slice("words", n, shingle_words), " "))
+    last = F.size("words") - shingle_words
+    shingles = F.transform(
+        F.when(last >= 0, F.sequence(F.lit(0), last)),
+        lambda start: F.concat_ws(" ", *run_of(F.col("words"), start, shingle_words)),
+    )
     shingle = F.explode(F.array_distinct(shingles)).alias("shingle")
 
     listed = items.select("item", "item_id", shingle, F.lit(True).alias("in_item"))

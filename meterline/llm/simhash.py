@@ -1,10 +1,13 @@
 """SimHash fingerprints of word windows, and their multi-index keys. DataFrame functions only.
 
-Bit b of a fingerprint is the majority of bit b over the hashes of the window's words (Charikar,
-2002). All 64 majorities are taken at once by a tree of bitwise full adders, which Spark compiles to
+Bit b of a fingerprint is the majority of bit b over the hashes of the window's features (Charikar,
+2002). A feature is a word at its place in the window, so a common word cannot outvote the others.
+
+All 64 majorities are taken at once by a tree of bitwise full adders, which Spark compiles to
 straight-line code. No row is made per word or per bit, and nothing is shuffled.
 """
 
+import hashlib
 from collections import defaultdict
 from itertools import pairwise
 
@@ -21,8 +24,7 @@ def with_fingerprint(windows: DataFrame) -> DataFrame:
     """Replace the array `hashes` by the `fingerprint` of its `size` elements from index `start`."""
     others = [name for name in windows.columns if name != "hashes"]
     frame = windows.selectExpr(*others, "slice(hashes, start + 1, size) AS hashes")
-    # Beyond the window, votes of all zeros and of all ones cancel in pairs.
-    layer = {1: [f"coalesce(get(hashes, {n}), {-(n % 2)}L)" for n in range(_VOTES)]}
+    layer = {1: [_vote(place) for place in range(_VOTES)]}
     majority = (_VOTES + 1) // 2
     while majority not in layer:
         wires = {w: [f"wire_{w}_{n}" for n in range(len(layer[w]))] for w in layer}
@@ -44,6 +46,12 @@ def block_keys(fingerprint: Column, size: Column, radius: int) -> Column:
     return F.array(*[F.xxhash64(size, F.lit(n), bits) for n, bits in enumerate(blocks)])
 
 
+def _vote(place: int) -> str:
+    """Beyond the window, votes of all zeros and of all ones cancel in pairs."""
+    salt = int.from_bytes(hashlib.sha256(bytes([place])).digest()[:8], signed=True)
+    return f"coalesce(get(hashes, {place}), {-(place % 2) ^ salt}L) ^ {salt}L"
+
+
 def _adder_layer(wires: dict[int, list[str]]) -> dict[int, list[str]]:
     """Turn each three words of one weight into their sum and a carry of twice the weight."""
     layer = defaultdict(list)

@@ -1,5 +1,6 @@
 """Fingerprints bit by bit, and matches against a scan of every stretch of every document."""
 
+import hashlib
 import random
 import re
 from collections import Counter, defaultdict
@@ -7,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from meterline.llm import simhash
+from meterline.llm import decontamination, simhash
 from meterline.llm.decontamination import Overlap, find_contamination
 from meterline.llm.queries import benchmark_contamination
 from meterline.sources.tables import inline_table, read_table
@@ -24,7 +25,8 @@ def test_each_bit_is_the_majority_of_the_window(spark):
     rows = [(hashes, size, start) for size in simhash.WINDOW_SIZES for start in (0, 40 - size)]
     windows = inline_table(spark, rows, "hashes array<long>, size int, start int")
     for size, start, fingerprint in simhash.with_fingerprint(windows).collect():
-        window = hashes[start : start + size]
+        salts = (int.from_bytes(hashlib.sha256(bytes([n])).digest()[:8]) for n in range(size))
+        window = [value ^ salt for value, salt in zip(hashes[start:], salts)]
         votes = [sum(value >> bit & 1 for value in window) for bit in range(64)]
         assert fingerprint == signed(sum(1 << bit for bit in range(64) if 2 * votes[bit] > size))
 
@@ -65,7 +67,9 @@ def similar_stretches(texts: list[str], items: list[str], threshold: float) -> d
     return similar
 
 
-def test_matches_equal_a_scan_of_all_stretches(spark):
+@pytest.mark.parametrize("index_rows", [2000, 10**6])
+def test_matches_equal_a_scan_of_all_stretches(spark, monkeypatch, index_rows):
+    monkeypatch.setattr(decontamination, "MAX_INDEX_ROWS", index_rows)
     template = "which of the following statements about the passage is true"
     items = [prose(n, n, "de") for n in (5, 6, 8, 12, 13, 17, 27, 37, 38, 60, 150)]
     items += [f"{template} {prose(n, 9)}" for n in range(4)]
