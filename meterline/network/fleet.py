@@ -5,7 +5,7 @@ saves a cab, so the smallest fleet has the most handovers: a maximum matching, a
 "Addressing the minimum fleet problem in on-demand urban mobility" (2018).
 
 Matching trips directly would need all pairs of a day. Instead, the trips that end or start in one
-zone in one second are interchangeable, and only counted. Nearly all handovers are found hour by
+zone in one second are interchangeable, and only counted. Most handovers are found hour by
 hour, in parallel. A last step per day serves what the hours leave over and makes the result exact,
 changing only the handovers along augmenting paths. The handovers are then dealt out to single trips
 by rank and traced into one run per cab, both with joins.
