@@ -10,6 +10,7 @@ only if there are too many sources to broadcast those.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from meterline.llm.documents import WORD, ordering_id, spare_name, whole_text, with_lookup, words
 from meterline.llm.prefix_sums import with_prefix_sums
 from meterline.llm.stages import lookup, stored
-from meterline.sources.tables import inline_table
 
 
 @dataclass(frozen=True)
@@ -110,10 +110,9 @@ def _budgets(draws: DataFrame, mixture: Mixture) -> DataFrame:
 
 def _with_weights(sizes: DataFrame, weights: Mapping | Sequence) -> DataFrame:
     if isinstance(weights, Mapping):
-        rows = [(source, float(weight)) for source, weight in weights.items()]
-        named = inline_table(sizes.sparkSession, rows, "source string, weight double")
-        named = named.select(_source_key(F.col("source")).alias("source_key"), "weight")
-        return sizes.join(named, "source_key", "left").fillna({"weight": 0.0})
+        entries = [(_source_key(F.lit(name)), F.lit(float(w))) for name, w in weights.items()]
+        named = F.try_element_at(F.create_map(*chain(*entries)), "source_key")
+        return sizes.withColumn("weight", F.coalesce(named, F.lit(0.0)))
     counted = sizes.withColumns({"corpus": F.lit(0), "sources": F.lit(1)})
     ranked = with_prefix_sums(counted, "corpus", ["source_key"], ["sources"])
     cycle = F.lit([float(weight) for weight in weights])
