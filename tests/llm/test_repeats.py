@@ -89,7 +89,8 @@ def test_both_are_exact_on_the_sample(spark, tiny_dir):
 def test_a_run_of_words_goes_from_the_threshold_on(spark):
     texts = ["a b c d e", "x\ta  b c\ny", "x b c y c d", "q r s q r s", "A B C"]
     rows = by_id(remove_repeated_words(corpus(spark, texts), min_words=3))
-    assert [rows[n].kept_text for n in range(5)] == [texts[0], "x\t\ny", *texts[2:]]
+    # "b c y" goes from the third text although the second one loses its own "b c".
+    assert [rows[n].kept_text for n in range(5)] == [texts[0], "x\t\ny", "x  c d", *texts[3:]]
 
 
 def test_bytes_may_overlap_their_first_occurrence_but_not_cross_documents(spark):
