@@ -25,6 +25,7 @@ from meterline.llm.components import connected_components
 from meterline.llm.documents import ROW_KEY, keyed_texts, with_findings, with_sparse_findings
 from meterline.llm.minhash import MinHash
 from meterline.llm.stages import lookup, stored
+from meterline.operators.keys import KeySet
 
 # A tile holds two blocks of about this many shingles. Short documents count as longer ones, which
 # bounds the number of pairs too.
@@ -81,10 +82,11 @@ def _memberships(docs: DataFrame, minhash: MinHash, block_shingles: int) -> Data
     distinct = stored(signed.groupBy(same_set).agg(first).select(*same_set, "first.*"), "sets")
 
     members = _bucket_members(distinct)
-    in_buckets = lookup(members.select("doc_id").distinct(), "candidate-ids")
-    texts = stored(texts.join(in_buckets, "doc_id", "left_semi"), "candidate-texts")
-    first_groups = connected_components(_links_to_leaders(members, distinct, texts, minhash))
-    followers = _followers(members, distinct, first_groups, block_shingles)
+    in_buckets = KeySet(stored(members.select("doc_id").distinct(), "candidate-ids"), "doc_id")
+    texts = stored(in_buckets.candidates_in(texts), "candidate-texts")
+    sketches = in_buckets.candidates_in(distinct)
+    first_groups = connected_components(_links_to_leaders(members, sketches, texts, minhash))
+    followers = _followers(members, sketches, first_groups, block_shingles)
     tiles = _tiles(*_without_loners(followers, texts, minhash))
     groups = connected_components(_links_in_tiles(tiles, texts, minhash).union(first_groups))
 
@@ -120,12 +122,13 @@ def _bucket_members(distinct: DataFrame) -> DataFrame:
     """The members of each band's buckets that have several, with the smallest id as `leader`."""
     banded = distinct.select("doc_id", F.explode("bands").alias("bucket"))
     buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
-    shared = buckets.where("n > 1").drop("n")
-    return stored(banded.join(lookup(shared, "buckets"), "bucket"), "bucket-members")
+    shared = stored(buckets.where("n > 1").drop("n"), "buckets")
+    likely_members = KeySet(shared, "bucket").candidates_in(banded)
+    return stored(likely_members.join(shared, "bucket"), "bucket-members")
 
 
 def _links_to_leaders(
-    members: DataFrame, distinct: DataFrame, texts: DataFrame, minhash: MinHash
+    members: DataFrame, sketches: DataFrame, texts: DataFrame, minhash: MinHash
 ) -> DataFrame:
     def with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
         for side in ("one", "other"):
@@ -133,7 +136,7 @@ def _links_to_leaders(
         return pairs
 
     pairs = members.where("doc_id != leader").select("doc_id", "leader").toDF("one", "other")
-    likely = with_both(pairs.distinct(), distinct, "signature").mapInArrow(
+    likely = with_both(pairs.distinct(), sketches, "signature").mapInArrow(
         partial(_likely_pairs, minhash), _LINKS
     )
     return with_both(likely, texts, "text").mapInArrow(partial(_confirmed_pairs, minhash), _LINKS)
@@ -162,18 +165,18 @@ def _confirmed_pairs(
 
 
 def _followers(
-    members: DataFrame, distinct: DataFrame, groups: DataFrame, block_shingles: int
+    members: DataFrame, sketches: DataFrame, groups: DataFrame, block_shingles: int
 ) -> DataFrame:
     """Bucket members other than leaders, with their sketch, `component` and `load` in blocks."""
     shingles = F.greatest("n_shingles", F.lit(_LEAST_SHINGLES))
-    sketches = distinct.join(groups, F.col("doc_id") == F.col("node"), "left").select(
+    described = sketches.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         *ROW_KEY,
         "signature",
         "bands",
         F.coalesce("component", "doc_id").alias("component"),
         F.least(shingles / block_shingles, F.lit(1.0)).alias("load"),
     )
-    return members.where("doc_id != leader").join(sketches, "doc_id")
+    return members.where("doc_id != leader").join(described, "doc_id")
 
 
 def _open_buckets(followers: DataFrame) -> DataFrame:
