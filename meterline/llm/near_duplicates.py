@@ -51,8 +51,8 @@ def group_near_duplicates(
     Documents are linked if the Jaccard similarity of their shingle sets reaches the threshold. A
     component is named after its smallest id, and that document is kept. A text without words has no
     shingles and no links. A row without an id is not examined: it is kept, with 0 shingles and a
-    null component. Rows that share an id act as one document with several texts.
-    `block_shingles` affects only how the work is divided.
+    null component. Rows that share an id share their links, but one whose set a smaller id has too
+    follows only that. `block_shingles` affects only how the work is divided.
     """
     grouped, found = with_findings(docs, _memberships(docs, minhash, block_shingles))
     component = F.coalesce(F.col(found)["component"], F.col("doc_id").cast("long"))
