@@ -4,6 +4,9 @@ A model holds the likelihood of every hashed byte n-gram in each language. A doc
 short segments, each taken to be written in one language that is drawn from the document's own
 proportions. Expectation-maximisation estimates those proportions. A language stays in the mixture
 only if it raises the likelihood by more than a penalty.
+
+One more component, `und`, finds all hashes equally likely. A language explains its own text better
+than that and unrelated text worse, so `und` takes whatever no learned language accounts for.
 """
 
 from collections.abc import Iterator
@@ -24,7 +27,7 @@ from meterline.llm.documents import spare_name, valid_text, with_fields
 
 UNDETERMINED = "und"
 
-# A model takes `4 << _BUCKET_BITS` bytes per language, so at most 64 MB are broadcast.
+# A model takes `4 << _BUCKET_BITS` bytes per language, so at most 65 MB are broadcast.
 MAX_LANGUAGES = 256
 _BUCKET_BITS = 16
 _GRAM_BYTES = 4
@@ -35,6 +38,9 @@ _ITERATIONS = 8
 
 _RESULT = "lang_pred string, score double, languages array<struct<lang: string, share: double>>"
 
+# Keys, hashes and codes belong to no language, and must not make a text look foreign.
+_WORD_WITH_DIGIT = "[a-z0-9]*[0-9][a-z0-9]*"
+
 _SPACE = 0x20
 _LETTERS_ONLY = np.array(
     [byte if byte > 0x7F or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8
@@ -43,7 +49,7 @@ _LETTERS_ONLY = np.array(
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Sorted language labels, and a column of n-gram log-likelihoods for each."""
+    """Sorted language labels, a column of n-gram log-likelihoods for each, and one for `und`."""
 
     languages: tuple[str, ...]
     log_likelihoods: np.ndarray
@@ -66,10 +72,9 @@ class MixtureSettings:
 
 
 def train_language_model(labelled: DataFrame) -> LanguageModel:
-    """Count the n-grams of all rows that have a `lang` and a `text` with letters."""
-    rows = labelled.where(F.col("lang").isNotNull()).select(
-        F.col("lang").cast("string").alias("lang"), valid_text().alias("text")
-    )
+    """Count the n-grams of all rows that have a `lang` other than `und`, and letters in `text`."""
+    lang = F.col("lang").cast("string")
+    rows = labelled.where(lang != UNDETERMINED).select(lang, valid_text()).toDF("lang", "text")
     counts = (
         rows.mapInArrow(_count_grams, "lang string, bucket int, grams long")
         .groupBy("lang", "bucket")
@@ -88,7 +93,8 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
         shares[buckets, column] = grams / grams.sum()
     pooled = (shares.sum(1, keepdims=True) + 1 / len(shares)) / (len(counts) + 1)
     smoothed = (1 - _SHARED_MASS) * shares + _SHARED_MASS * pooled
-    return LanguageModel(tuple(counts["lang"].to_pylist()), np.log(smoothed))
+    uniform = np.full((len(shares), 1), 1 / len(shares), np.float32)
+    return LanguageModel(tuple(counts["lang"].to_pylist()), np.log(np.hstack([smoothed, uniform])))
 
 
 def identify_languages(
@@ -96,10 +102,13 @@ def identify_languages(
 ) -> DataFrame:
     """Add `lang_pred`, `score` and `languages`, judging by the text alone. Nothing is shuffled.
 
-    `languages` lists the selected mixture, the largest share first, and `lang_pred` is that first
-    language; a tie goes to the label that sorts first. `score` is its share times the probability
-    that its part of the text is in no other language. A text that is null or has no letter gets
-    `und`, 0 and no languages, and so does every text if the model knows no language.
+    `languages` lists the selected mixture, the largest share first, with `und` for the part that is
+    in no learned language. `lang_pred` is the learned language with the largest share; a tie goes
+    to the label that sorts first. `score` is its share times the probability that its part of the
+    text is in no other language. A wholly foreign text gets the least unlikely language, and 0.
+
+    A text that is null or has no letter gets `und`, 0 and no languages, and so does every text if
+    the model knows no language.
     """
     prediction = _predictor(docs, model, settings)(valid_text())
     return with_fields(docs, prediction, StructType.fromDDL(_RESULT).names)
@@ -136,6 +145,7 @@ def _gram_buckets(texts: pa.Array) -> Ragged:
     """Per text, the hashed n-gram at every byte of its lower-cased words, one space around each."""
     has_letter = pc.match_substring_regex(texts, r"\pL")
     lowered = pc.utf8_lower(texts.cast(pa.string()))
+    lowered = pc.replace_substring_regex(lowered, _WORD_WITH_DIGIT, " ")
     padded = pc.if_else(has_letter, pc.binary_join_element_wise("", lowered, "", " "), "")
     data, bounds = buffers.byte_rows(padded)
     data = _LETTERS_ONLY.take(data)
@@ -144,8 +154,8 @@ def _gram_buckets(texts: pa.Array) -> Ragged:
     repeated[bounds] = False
     bounds = bounds - np.searchsorted(np.flatnonzero(repeated), bounds)
     grams = buffers.packed_bytes(data[~repeated[:-1]], np.uint32).copy()
-    ends = bounds[1:][np.diff(bounds) > 0]
     for own_bytes in range(1, _GRAM_BYTES):
+        ends = bounds[1:][np.diff(bounds) >= own_bytes]
         grams[ends - own_bytes] &= np.uint32((1 << 8 * own_bytes) - 1)
     return Ragged((grams * np.uint32(0x9E3779B1)) >> np.uint32(32 - _BUCKET_BITS), bounds)
 
@@ -181,8 +191,8 @@ def _predict(model: LanguageModel, settings: MixtureSettings, texts: pa.Array) -
         segments = _segment_likelihoods(model, grams, judged, settings.segment_bytes)
         mixtures = _Mixtures(*segments)
         selected = mixtures.select(settings)
-        shares[judged, :-1] = selected.T
-        best[judged], scores[judged] = selected.argmax(0), mixtures.confidence(selected)
+        shares[judged], best[judged] = selected.T, mixtures.leaders(selected)
+        scores[judged] = mixtures.confidence(selected, best[judged])
     rows, columns = np.nonzero(shares)
     order = np.lexsort((-shares[rows, columns], rows))
     entries = pa.StructArray.from_arrays(
@@ -204,7 +214,7 @@ def _segment_likelihoods(
     offsets = numbers * np.repeat(lengths, counts) // np.repeat(counts, counts)
     bounds = np.append(np.repeat(grams.bounds[rows], counts) + offsets, len(grams.values))
     sums = []
-    for part in buffers.slices(bounds, buffers.SLICE_BYTES // len(model.languages)):
+    for part in buffers.slices(bounds, buffers.SLICE_BYTES // model.log_likelihoods.shape[1]):
         first, end = bounds[part.start], bounds[part.stop]
         per_gram = model.log_likelihoods.take(grams.values[first:end], axis=0)
         sums.append(np.add.reduceat(per_gram, bounds[part] - first))
@@ -213,7 +223,7 @@ def _segment_likelihoods(
 
 
 class _Mixtures:
-    """Mixture inference for many documents at once. Arrays have a row per language."""
+    """Mixture inference for many documents at once. Arrays have a row per language, `und` last."""
 
     def __init__(self, log_likelihoods: np.ndarray, segment_counts: np.ndarray):
         self._logs = log_likelihoods - log_likelihoods.max(0)
@@ -236,13 +246,18 @@ class _Mixtures:
             best_value = np.maximum(value, best_value)
         return best
 
-    def confidence(self, proportions: np.ndarray) -> np.ndarray:
-        """The leading share, times the posterior of its language on the segments given to it."""
-        leading = np.arange(len(proportions))[:, None] == proportions.argmax(0)
+    def leaders(self, proportions: np.ndarray) -> np.ndarray:
+        """The learned language with the largest share, or the likeliest if none has any."""
+        learned, likeliest = proportions[:-1], self._per_document(self._logs[:-1]).argmax(0)
+        return np.where(learned.any(0), learned.argmax(0), likeliest)
+
+    def confidence(self, proportions: np.ndarray, leaders: np.ndarray) -> np.ndarray:
+        """The leader's share, times the posterior of its language on the segments given to it."""
+        leading = np.arange(len(proportions))[:, None] == leaders
         given = (self._responsibilities(proportions) * self._per_segment(leading)).sum(0)
         evidence = self._per_document(self._logs * given)
         odds = np.exp(evidence - evidence.max(0))
-        return proportions.max(0) * (odds * leading).sum(0) / odds.sum(0)
+        return (proportions * odds * leading).sum(0) / odds.sum(0)
 
     def _fit(self, proportions: np.ndarray) -> np.ndarray:
         """Expectation-maximisation. A language that starts without a share stays without."""

@@ -1,5 +1,6 @@
 """Accuracy on held-out documents, and the proportions of mixed ones."""
 
+import random
 import zlib
 
 import pytest
@@ -15,7 +16,7 @@ from tests.llm.support import DOCUMENT_COLUMNS, by_id, corpus, prose
 @pytest.fixture(scope="module")
 def labelled(spark):
     rows = [(prose(n, 200, lang), lang) for n in range(10) for lang in ("en", "de", "es")]
-    rows += [(None, "fr"), ("12 34", "fr"), ("unlabelled", None)]
+    rows += [(None, "fr"), ("12 34", "fr"), ("unlabelled", None), ("undetermined", "und")]
     return inline_table(spark, rows, "text string, lang string")
 
 
@@ -55,7 +56,7 @@ def test_proportions_follow_the_text_and_a_stray_word_adds_no_language(spark, mo
 
 
 def test_a_prediction_depends_on_no_other_row(spark, model):
-    texts = ["th", "SCH", prose(1, 5, "es"), "a", "!?", prose(2, 50)]
+    texts = ["th", "SCH", prose(1, 5, "es"), "a", "b2", "!?", prose(2, 50)]
     together, apart = (
         by_id(identify_languages(docs, model))
         for docs in (corpus(spark, texts).coalesce(1), corpus(spark, texts).repartition(6))
@@ -70,6 +71,37 @@ def test_texts_without_letters_or_a_majority_are_rejected(spark, model):
     assert keep_identified(docs, model).collect() == docs.collect()[4:]
 
 
+def foreign(first_letter: str, n_words: int) -> str:
+    """Words of random letters from one script, made up for the test."""
+    rng, letters = random.Random(n_words), [chr(ord(first_letter) + n) for n in range(26)]
+    return " ".join("".join(rng.choices(letters, k=6)) for _ in range(n_words))
+
+
+def test_texts_in_no_learned_language_score_nothing_and_are_rejected(spark, model):
+    docs = corpus(spark, [foreign(letter, n) for letter in "aб丁" for n in (3, 30, 3000)])
+    for row in identify_languages(docs, model).collect():
+        assert row.lang_pred in model.languages
+        assert (row.score, row.languages) == (0, [("und", 1)])
+    assert keep_identified(docs, model).isEmpty()
+
+
+def test_a_foreign_passage_takes_only_its_own_share(spark, model):
+    known = prose(99, 300, "de")
+    docs = corpus(spark, [f"{known} {foreign('б', n)}" for n in (60, 900)])
+    for row in identify_languages(docs, model).collect():
+        share = len(known.encode()) / len(row.text.encode())
+        assert dict(row.languages) == pytest.approx({"de": share, "und": 1 - share}, abs=0.02)
+        assert (row.lang_pred, row.score) == ("de", pytest.approx(share, abs=0.02))
+    assert [row.doc_id for row in keep_identified(docs, model).collect()] == [0]
+
+
+def test_codes_are_no_evidence_for_or_against_a_language(spark, model):
+    words, code = prose(99, 6, "es"), "3fQ9zkx0PvW7bj" * 5
+    rows = by_id(identify_languages(corpus(spark, [words, f"{code} {words}", code]), model))
+    assert (rows[0].lang_pred, rows[0].score) == (rows[1].lang_pred, rows[1].score)
+    assert rows[2].lang_pred in model.languages and rows[2].score < 0.5
+
+
 def test_the_number_of_languages_is_checked(labelled, monkeypatch):
     monkeypatch.setattr(language, "MAX_LANGUAGES", 2)
     with pytest.raises(InputError, match="more than 2"):
