@@ -2,9 +2,10 @@
 
 One tolerant lexer covers what most languages share: `name = value`, `name: value`, `:=` and `=>`,
 quoted keys, subscripts and type annotations. It also reads `#define`, XML elements, command-line
-flags, two-argument setters and the password of a URL. Values are followed through earlier
-constants, `+` concatenation and `${NAME}` interpolation, so a literal is known by every name that
-it reaches.
+flags, setters, entries of a `name` and a `value`, and the password of a URL. Literals may span
+lines, in triple quotes, backticks or a YAML block. Values are followed through earlier constants,
+`+` concatenation, `${NAME}` interpolation and the defaults of lookups, so a literal is known by
+every name that it reaches.
 """
 
 import re
@@ -29,6 +30,7 @@ _STATEMENT = re.compile(
       | (?<=<)(?P<tag>{_NAME})>(?P<content>[^<>\n]++)</
       | (?<=-)-(?P<flag>{_NAME})[ \t]++(?![-=:])
       | (?<=\()["'](?P<argument>{_NAME})["'][ \t]*+,
+      | (?<=\w\()(?P<call>)
     )""",
     re.VERBOSE | re.ASCII,
 )
@@ -38,14 +40,31 @@ _REVERSED_TARGET = re.compile(
     r"""[ \t]*+(?:(?i:rts&?|gnirts|setyb|lanif)[ \t]*+:|\]\d*\[)?\]?["']?([\w.-]++)""", re.ASCII
 )
 
+_SETTER = re.compile(r"(?:^|\.)(?i:set|with)[A-Z_]\w*+$", re.ASCII)
+
+# In an entry such as `<add key="..." value="..."/>`, these fields say what the value is called.
+_NAMING_FIELDS = ("name", "key")
+
 _OPERAND = re.compile(
     r"""[ \t]*+(?:
-        [bfru@]?(?P<quote>\"\"\"|'''|["'`])(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])*+)(?P=quote)
-      | (?P<bare>(?:\$\{\w++\}|[^\s"'`,;&(){}\[\]<>])++)(?P<call>[(\[])?
+        [bfru@]?(?P<quote>(?P<multiline>\"\"\"|'''|`)|["'])
+        (?P<quoted>(?:\\[\s\S]|(?!(?P=quote))(?(multiline)[^\\]|[^\\\n]))*+)(?P=quote)
+      | (?:(?:Basic|Bearer|Token)[ \t]++)?
+        (?P<bare>(?:\$\{\w++\}|[^\s"'`,;&(){}\[\]<>])++)(?P<call>[(\[])?
     )(?P<plus>[ \t]*+\+\s*+|[ \t]++\.[ \t]++)?""",
     re.VERBOSE | re.ASCII,
 )
 
+_YAML_BLOCK = re.compile(
+    r"[ \t]++[|>][+-]?[ \t\r]*+\n(?P<indent> ++)(?P<block>[^\r\n]*+(?:\r?\n(?P=indent)[^\r\n]*+)*+)"
+)
+
+# What precedes a default, as in `os.getenv("NAME") or` and `process.env.NAME ||`.
+_LOOKUP = re.compile(
+    r"[ \t]*+[\w$]++(?=[.(\[])[\w.]*+(?:[(\[][^()\[\]\n]*+[)\]])?[ \t]*+(?:or\b|\|\||\?\?)",
+    re.ASCII,
+)
+
 _INTERPOLATION = re.compile(r"\$?\{(\w+)\}|\$(\w+)", re.ASCII)
 
 
@@ -58,9 +77,14 @@ class Value(NamedTuple):
     is_quoted: bool = False
 
 
-def assignments(text: str) -> Iterator[tuple[str, Value]]:
+def assignments(text: str) -> list[tuple[str, Value]]:
     """Each name that is given a value, in text order. A later assignment replaces an earlier."""
-    return _statements(text, 0, len(text), constants={}, depth=0)
+    found = []
+    for name, value in _statements(text, 0, len(text), constants={}, depth=0):
+        if name.lower() == "value" and found and found[-1][0].lower() in _NAMING_FIELDS:
+            name = found.pop()[1].text
+        found.append((name, value))
+    return found
 
 
 def _statements(
@@ -73,8 +97,11 @@ def _statements(
             continue
         if statement.lastgroup in ("url_password", "content"):
             value = _literal(statement, statement.lastgroup, constants)
+        elif block := _YAML_BLOCK.match(text, position, end):
+            value, position = _literal(block, "block", constants), block.end()
         else:
-            value, position = _expression(text, position, constants)
+            lookup = _LOOKUP.match(text, position)
+            value, position = _expression(text, lookup.end() if lookup else position, constants)
         if value:
             constants[name] = value
             yield name, value
@@ -87,11 +114,12 @@ def _statements(
 def _target(text: str, statement: re.Match) -> str | None:
     if statement.lastgroup == "url_password":
         return "url.password"
-    if statement.lastgroup != "operator":
+    if statement.lastgroup not in ("operator", "call"):
         return statement["tag"] or statement[statement.lastgroup]
     before = text[max(statement.start() - _LONGEST_TARGET, 0) : statement.start()]
     target = _REVERSED_TARGET.match(before[::-1])
-    return target and target[1][::-1].strip("-.")
+    name = target[1][::-1].strip("-.") if target else ""
+    return name if statement.lastgroup == "operator" or _SETTER.search(name) else None
 
 
 def _expression(text: str, position: int, constants: dict[str, Value]) -> tuple[Value | None, int]:

@@ -30,13 +30,15 @@ _ASSIGN = re.compile(
 _SHORTEST_ASSIGNED = 12
 _BARE_KEYS = {"access": re.compile("AKIA[A-Z0-9]{14,}"), "hex": re.compile("[0-9a-f]{16,}")}
 
-# How surely a name holds a credential, by its last word or last two words run together.
+# How surely a name holds a credential, by its last two words run together, or else its last.
 _SENSITIVITY = {
     **dict.fromkeys(["password", "passwd", "passphrase", "secret", "secretkey", "privatekey"], 1.0),
     **dict.fromkeys(["apikey", "accesskey", "signingkey", "encryptionkey", "masterkey"], 1.0),
     **dict.fromkeys(["token", "pwd", "credential", "credentials", "authorization", "bearer"], 0.9),
     **dict.fromkeys(["pass", "auth", "sessionid", "cookie", "salt", "dsn"], 0.7),
     "key": 0.55,
+    **dict.fromkeys(["publickey", "primarykey", "foreignkey", "partitionkey", "sortkey"], 0.0),
+    **dict.fromkeys(["cachekey", "pagetoken"], 0.0),
 }
 # Endings that name a variant of a value, not something about it as `token_url` does.
 _QUALIFIERS = {"value", "str", "string", "hex", "base", "b", "prod", "live", "old", "new"}
@@ -50,6 +52,8 @@ _PLACEHOLDER = re.compile(
       | change.?me | your[_ -] | example | placeholder | redacted | x{4} | \*{3} | \.{3}""",
     re.VERBOSE | re.IGNORECASE,
 )
+_PEM_ARMOUR = re.compile("-----[A-Z ]+-----")
+_WORD_GAP = re.compile(r"(?<=\S) +(?=\S)")
 _PLAIN_WORD = re.compile(r"\W*(?:[^\W\d_][^\W\dA-Z_]*|[A-Z_]+|[a-z]+(?:[._][a-z]+)+)\W*")
 
 _SECRETS = pa.list_(
@@ -114,8 +118,8 @@ def sensitivity(name: str) -> float:
     words = [word.lower() for word in _NAME_WORD.findall(name)]
     while words and words[-1] in _QUALIFIERS:
         words.pop()
-    endings = ["".join(words[-count:]) for count in (1, 2)]
-    return max(_SENSITIVITY.get(ending, 0.0) for ending in endings)
+    last_two, last = ("".join(words[-count:]) for count in (2, 1))
+    return _SENSITIVITY.get(last_two, _SENSITIVITY.get(last, 0.0))
 
 
 def _pattern_matches(text: str) -> Iterator[Secret]:
@@ -149,8 +153,8 @@ def _assigned_literals(text: str, min_score: float) -> Iterator[Secret]:
 
 def _plausibility(value: Value) -> float:
     """How much a value looks like a credential: from 0, up to 1 at 64 bits of character entropy."""
-    text = value.text
-    is_prose = text.count(" ") > 3 if value.is_quoted else _PLAIN_WORD.fullmatch(text)
+    text = _PEM_ARMOUR.sub("", value.text).strip()
+    is_prose = len(_WORD_GAP.findall(text)) > 3 if value.is_quoted else _PLAIN_WORD.fullmatch(text)
     if len(text) < 4 or is_prose or _PLACEHOLDER.search(text):
         return 0.0
     bits = sum(count * math.log2(len(text) / count) for count in Counter(text).values())
