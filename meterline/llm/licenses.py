@@ -31,6 +31,12 @@ _SHORTHANDS = {
 # Words are made of ASCII letters, digits and everything beyond ASCII.
 _NORMALISED = bytes(n if n > 0x7F or chr(n).isalnum() else 0x20 for n in range(256)).lower()
 
+# In UTF-8: the no-break space, guillemets, U+2000 to U+203F with typographic spaces, dashes and
+# quotes, and East Asian spaces, stops and brackets. Rules read these like ASCII punctuation.
+_TYPOGRAPHY = re.compile(
+    rb"\xc2[\xa0\xab\xbb]|\xe2\x80[\x80-\xbf]|\xe3\x80[\x80-\x82\x88-\x91]|\xef\xbc[\x88\x89\x8c]"
+)
+
 _DETECTION = pa.struct(
     {
         "label": pa.string(),
@@ -83,8 +89,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataF
     """Add `n_words`, `detections`, the sorted `licenses` that stand, and their best `score`.
 
     Detections are in text order, suppressed ones included, and count words from 0, the end
-    excluded. Of two with the same span and priority, the earlier rule stands. A null or empty text
-    has no detections and scores 0. Nothing is shuffled.
+    excluded. Only ASCII separates the words that are counted, so a `phrase` keeps any typographic
+    marks. Of two with the same span and priority, the earlier rule stands. A null or empty text has
+    no detections and scores 0. Nothing is shuffled.
     """
     scanner = LicenseScanner(standard_rules() if rules is None else rules)
 
@@ -107,9 +114,10 @@ def distinct_labels(detections: Column) -> Column:
 
 
 class _Hit(NamedTuple):
-    start_word: int
-    end_word: int
-    phrase: str
+    """A match, counted in terms: the parts of words between typographic marks."""
+
+    start: int
+    end: int
     rule_number: int
 
 
@@ -126,38 +134,50 @@ class LicenseScanner:
 
     def scan(self, text: bytes) -> tuple[int, list[Detection]]:
         """The number of words, and the detections."""
-        words = text.translate(_NORMALISED).split()
-        keywords = self._keywords.intersection(words)
+        normalised = text.translate(_NORMALISED)
+        words, (spaced, marks) = normalised.split(), _TYPOGRAPHY.subn(b" ", normalised)
+        terms = spaced.split() if marks else words
+        keywords = self._keywords.intersection(terms)
         if not keywords:
             return len(words), []
-        joined = b" ".join([b"", *words, b""])
+        joined = b" ".join([b"", *terms, b""])
         numbers = [number for keyword in keywords for number in self._gated_by[keyword]]
         hits = [hit for number in numbers for hit in self._hits(number, joined)]
-        return len(words), list(self._resolved(hits))
+        word_of = _word_of_each_term(words) if marks else range(len(words))
+        detections = []
+        for hit, rule, suppressed in self._resolved(hits):
+            first, end = word_of[hit.start], word_of[hit.end - 1] + 1
+            place = b" ".join(words[first:end]).decode(errors="replace"), first, end
+            detections.append(Detection(rule.label, *place, rule.confidence, suppressed))
+        return len(words), detections
 
     def _hits(self, number: int, joined: bytes) -> Iterator[_Hit]:
         if number not in self._patterns:
             self._patterns[number] = re.compile(f" ({self._rules[number].pattern})(?= )".encode())
-        position = word = 0
+        position = term = 0
         for match in self._patterns[number].finditer(joined):
-            word += joined.count(b" ", position, match.start())
+            term += joined.count(b" ", position, match.start())
             position = match.start()
-            yield _Hit(word, word + match[0].count(b" "), match[1].decode(errors="replace"), number)
+            yield _Hit(term, term + match[0].count(b" "), number)
 
-    def _resolved(self, hits: list[_Hit]) -> Iterator[Detection]:
-        """One sweep, in an order that puts each hit after all that can suppress it."""
+    def _resolved(self, hits: list[_Hit]) -> Iterator[tuple[_Hit, Rule, bool]]:
+        """Whether each hit is suppressed, in one sweep that meets all that can do so before it."""
 
         def outermost_first(hit: _Hit) -> tuple:
             priority = self._rules[hit.rule_number].priority
-            return hit.start_word, -hit.end_word, -priority, hit.rule_number
+            return hit.start, -hit.end, -priority, hit.rule_number
 
         reach_by_priority: dict[int, int] = {}
-        for start, end, phrase, number in sorted(hits, key=outermost_first):
-            rule = self._rules[number]
+        for hit in sorted(hits, key=outermost_first):
+            rule = self._rules[hit.rule_number]
             suppressed = any(
-                priority >= rule.priority and reach >= end
+                priority >= rule.priority and reach >= hit.end
                 for priority, reach in reach_by_priority.items()
             )
             if not suppressed:
-                reach_by_priority[rule.priority] = end
-            yield Detection(rule.label, phrase, start, end, rule.confidence, suppressed)
+                reach_by_priority[rule.priority] = hit.end
+            yield hit, rule, suppressed
+
+
+def _word_of_each_term(words: list[bytes]) -> list[int]:
+    return [n for n, word in enumerate(words) for term in _TYPOGRAPHY.split(word) if term]

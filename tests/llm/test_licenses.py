@@ -34,6 +34,10 @@ STATEMENTS = {
     "Dual licensed: 3-clause BSD license or MPL 2.0": {"bsd-3-clause", "mpl-2.0"},
     "Copyright (c) 2021. All rights reserved.": {"copyright-notice", "all-rights-reserved"},
     "Tous droits réservés.": {"all-rights-reserved"},
+    "Released under the “MIT License”—see below.": {"mit"},
+    "Text: CC\u00a0BY\u2011SA\u00a04.0": {"cc-by-sa-4.0"},
+    "« Tous droits réservés », sauf — Apache License …": {"all-rights-reserved", "apache"},
+    "本项目（MIT License）。": {"mit"},
     "This file is not licensed under the GNU General Public License, version 2.": set(),
     "Submit licenses to the apache tribe, mit freundlichen Grüßen.": set(),
 }
@@ -46,6 +50,11 @@ def test_the_most_specific_signature_stands(statement):
     assert labels - {NO_LICENSE} == STATEMENTS[statement]
 
 
+def test_typographic_marks_do_not_shift_the_count_of_words():
+    n_words, (found,) = LicenseScanner(standard_rules()).scan("a—b — “MIT License” c".encode())
+    assert (n_words, found.phrase, found.start_word, found.end_word) == (5, "“mit license”", 2, 4)
+
+
 def test_every_alternative_of_every_rule_holds_its_keyword():
     rules = standard_rules()
     assert len(rules) > 200
