@@ -15,15 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterline.llm.stages import lookup, stored
+from meterline.operators.totals import summed
 
-# Common public suffixes of two labels. Pass a fuller list where that matters.
+# Common public suffixes of two labels. Pass a fuller list, of any depth, where that matters.
 TWO_LABEL_SUFFIXES = (
     *("ac.uk", "co.uk", "gov.uk", "org.uk", "com.au", "edu.au", "net.au", "org.au", "co.nz"),
     *("ac.jp", "co.jp", "ne.jp", "or.jp", "co.kr", "com.cn", "com.hk", "com.sg", "com.tw", "co.in"),
     *("com.ar", "com.br", "com.mx", "com.tr", "co.il", "co.za", "blogspot.com", "github.io"),
 )
 
-_LEVELS = ("suffix", "domain", "host")
+_LEVELS = ["suffix", "domain", "host"]
 
 # In pages' worth of evidence: what a prior may count for, and counts for if nothing shows it.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR, _UNFITTED_PRIOR = 1.0, 1000.0, 10.0
@@ -44,18 +45,17 @@ def host_reputations(
     hosts = stored(tallies.withColumns(_ancestors(F.col("host"), suffixes)), "host-tallies")
     labelled, bad = (total or 0 for total in hosts.agg(F.sum("labelled"), F.sum("bad")).first())
     parents = None
-    for depth, level in enumerate(_LEVELS):
-        nodes = hosts.groupBy(*_LEVELS[: depth + 1]).agg(
-            F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad")
-        )
+    for depth in range(1, len(_LEVELS) + 1):
+        lineage = _LEVELS[:depth]
+        nodes = hosts.groupBy(lineage).agg(*summed("labelled", "bad"))
         if parents is None:
             root = {"parent_mass": F.lit(labelled + 2.0), "parent_alpha": F.lit(bad + 1.0)}
             nodes = nodes.withColumns({**root, "parent_labelled": F.lit(labelled)})
         else:
-            nodes = nodes.join(lookup(parents, "parent-rates"), _LEVELS[depth - 1])
+            nodes = nodes.join(lookup(parents, "parent-rates"), lineage[:-1])
         nodes = _with_posterior(nodes, _prior_strength(nodes))
-        parents = nodes.select(level, "mass", "alpha", "labelled").toDF(
-            level, "parent_mass", "parent_alpha", "parent_labelled"
+        parents = nodes.select(*lineage, "mass", "alpha", "labelled").toDF(
+            *lineage, "parent_mass", "parent_alpha", "parent_labelled"
         )
 
     @F.arrow_udf("double")
@@ -94,11 +94,13 @@ def _ancestors(host: Column, suffixes: Collection[str]) -> dict[str, Column]:
     """User and port are ignored. A numeric address is its own domain, under an empty suffix."""
     name = F.regexp_replace(host, r"(?s)^.*@|\.?(:\d*)?\z", "")
     is_address = name.rlike(r"^(\[.*]|[\d.]*)\z")
-    one, two, three = (F.substring_index(name, ".", -labels) for labels in (1, 2, 3))
-    is_long = two.isin(list(suffixes))
+    domain = F.substring_index(name, ".", -2)
+    for labels in sorted({suffix.count(".") + 1 for suffix in suffixes}):
+        is_listed = F.substring_index(name, ".", -labels).isin(list(suffixes))
+        domain = F.when(is_listed, F.substring_index(name, ".", -labels - 1)).otherwise(domain)
     return {
-        "domain": F.when(is_address, name).when(is_long, three).otherwise(two),
-        "suffix": F.when(is_address, "").when(is_long, two).otherwise(one),
+        "domain": F.when(is_address, name).otherwise(domain),
+        "suffix": F.when(is_address, "").otherwise(F.regexp_replace(domain, r"^[^.]*\.", "")),
     }
 
 

@@ -59,6 +59,21 @@ def test_a_host_without_labels_is_judged_by_its_relatives(spark):
     assert dict(judged.select("url", "verdict").collect()) == verdicts
 
 
+def test_each_host_gets_one_row_under_its_longest_listed_suffix(spark):
+    ancestors = [
+        ("1.2", "1.2", ""),
+        ("a.1.2", "1.2", "2"),
+        ("ca.us", "ca.us", "us"),
+        ("intranet", "intranet", "intranet"),
+        ("www.city.ca.us", "city.ca.us", "ca.us"),
+        ("www.school.k12.ca.us", "school.k12.ca.us", "k12.ca.us"),
+        ("www.shop.us", "shop.us", "us"),
+    ]
+    tallies = inline_table(spark, [(host, 3, 1) for host, *_ in ancestors], TALLIES)
+    rows = host_reputations(tallies, suffixes={"ca.us", "k12.ca.us"}).collect()
+    assert sorted(row[:3] for row in rows) == ancestors
+
+
 def test_shrunk_rates_beat_raw_ones_and_their_bounds_hold(spark):
     rng = np.random.default_rng(1)
     domain_rates = rng.beta(1.5, 4.5, 1000).repeat(8)
