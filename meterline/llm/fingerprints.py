@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.llm.documents import run_of, spare_name, whole_text, words
+from meterline.llm.stages import shuffle_partitions
 
 _LARGEST_HASH = 2**63 - 1
 
@@ -105,16 +106,16 @@ def merge_sketches(
 ) -> DataFrame:
     """One `sketch` per group, such as the chapters of a book or all documents of a source.
 
-    Every task passes on only its k smallest hashes of a group, so groups may be of any size. Null
-    keys form a group, and a null sketch counts as an empty one.
+    A group's hashes are dealt out to many tasks, and each passes on only its k smallest, so groups
+    may be of any size. Null keys form a group, and a null sketch counts as an empty one.
     """
     value, rank = spare_name(parts, "_hash"), spare_name(parts, "_rank")
     hashes = parts.select(*keys, F.explode_outer("sketch").alias(value)).distinct()
-    ascending = Window.partitionBy(*keys).orderBy(F.asc_nulls_last(value))
-    smallest = hashes.withColumn(rank, F.row_number().over(ascending)).where(
-        F.col(rank) <= bottom_k.k
-    )
-    return smallest.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("sketch"))
+    salt = F.pmod(F.col(value), F.lit(shuffle_partitions(parts.sparkSession)))
+    for group in ([*keys, salt], keys):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.asc_nulls_last(value)))
+        hashes = hashes.withColumn(rank, place).where(F.col(rank) <= bottom_k.k).drop(rank)
+    return hashes.groupBy(*keys).agg(F.sort_array(F.collect_list(value)).alias("sketch"))
 
 
 def _computed_once(value: Column, use: Callable[[Column], Column]) -> Column:

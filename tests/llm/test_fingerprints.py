@@ -45,6 +45,12 @@ def test_the_sketches_of_parts_merge_into_that_of_the_whole(spark):
     assert spark.range(1).select(merged).first()[0] == whole
 
 
+def test_a_large_group_merges_into_its_smallest_hashes_for_a_large_k(spark):
+    parts = spark.range(3000).selectExpr("'web' AS source", "array(id - 1500, id) AS sketch")
+    merged = assert_runs_no_python(lambda: merge_sketches(parts, ["source"], BottomK(k=1024)))
+    assert merged.collect() == [("web", list(range(-1500, -476)))]
+
+
 def test_fingerprints_are_made_without_python_and_read_back(spark):
     docs = corpus(spark, [prose(1, 500), prose(1, 500), prose(2, 3), None])
     sketched = assert_runs_no_python(lambda: fingerprint_documents(docs))
