@@ -6,7 +6,8 @@ proportions. Expectation-maximisation estimates those proportions. A language st
 only if it raises the likelihood by more than a penalty.
 
 One more component, `und`, finds all hashes equally likely. A language explains its own text better
-than that and unrelated text worse, so `und` takes whatever no learned language accounts for.
+than that and unrelated text worse, so `und` takes whatever no learned language accounts for. It
+pays the penalty even where it stands alone, as a rare word or two don't make a text foreign.
 """
 
 from collections.abc import Iterator
@@ -105,7 +106,7 @@ def identify_languages(
     `languages` lists the selected mixture, the largest share first, with `und` for the part that is
     in no learned language. `lang_pred` is the learned language with the largest share; a tie goes
     to the label that sorts first. `score` is its share times the probability that its part of the
-    text is in no other language. A wholly foreign text gets the least unlikely language, and 0.
+    text is in no other learned one. A wholly foreign text gets the least unlikely language, and 0.
 
     A text that is null or has no letter gets `und`, 0 and no languages, and so does every text if
     the model knows no language.
@@ -236,12 +237,12 @@ class _Mixtures:
         languages = len(self._logs)
         everything = self._fit(np.full((languages, len(self._counts)), 1 / languages))
         ranks = np.argsort(np.argsort(-everything, axis=0, kind="stable"), axis=0)
-        best = (ranks == 0).astype(float)
+        best = (np.arange(languages)[:, None] == self.leaders(everything)).astype(float)
         best_value = self._log_likelihood(best)
         cost = settings.penalty + np.log(self._counts) / 2
-        for size in range(2, min(settings.max_languages, languages) + 1):
+        for size in range(1, min(settings.max_languages, languages) + 1):
             proportions = self._fit(np.where(ranks < size, everything, 0))
-            value = self._log_likelihood(proportions) - (size - 1) * cost
+            value = self._log_likelihood(proportions) - max(size - 1, 1) * cost
             best = np.where(value > best_value, proportions, best)
             best_value = np.maximum(value, best_value)
         return best
@@ -255,9 +256,9 @@ class _Mixtures:
         """The leader's share, times the posterior of its language on the segments given to it."""
         leading = np.arange(len(proportions))[:, None] == leaders
         given = (self._responsibilities(proportions) * self._per_segment(leading)).sum(0)
-        evidence = self._per_document(self._logs * given)
+        evidence = self._per_document(self._logs[:-1] * given)
         odds = np.exp(evidence - evidence.max(0))
-        return (proportions * odds * leading).sum(0) / odds.sum(0)
+        return ((proportions * leading)[:-1] * odds).sum(0) / odds.sum(0)
 
     def _fit(self, proportions: np.ndarray) -> np.ndarray:
         """Expectation-maximisation. A language that starts without a share stays without."""

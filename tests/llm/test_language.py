@@ -85,6 +85,11 @@ def test_texts_in_no_learned_language_score_nothing_and_are_rejected(spark, mode
     assert keep_identified(docs, model).isEmpty()
 
 
+def test_one_unknown_word_does_not_make_a_text_foreign(spark, model):
+    for row in identify_languages(corpus(spark, ["x", "Zyx."]), model).collect():
+        assert row.lang_pred in model.languages and row.languages == [(row.lang_pred, 1)]
+
+
 def test_a_foreign_passage_takes_only_its_own_share(spark, model):
     known = prose(99, 300, "de")
     docs = corpus(spark, [f"{known} {foreign('б', n)}" for n in (60, 900)])
