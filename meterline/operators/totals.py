@@ -39,6 +39,15 @@ def roll_up(totals: DataFrame, *keys: str) -> DataFrame:
     return totals.groupBy(*keys).agg(*combined_totals())
 
 
+def gathered(totals: DataFrame) -> DataFrame:
+    """A few rows of finished totals in one partition.
+
+    `coalesce(1)` would move their aggregation into one task too, which then builds a hash table
+    for each shuffle partition in turn.
+    """
+    return totals.repartition(1)
+
+
 def borough_totals(kept: DataFrame, zones: DataFrame, *keys: str) -> DataFrame:
     """Totals per `pickup_borough` and further keys. Unmatched pickups form the null borough."""
     per_zone = trip_totals(kept, "pulocationid", *keys)

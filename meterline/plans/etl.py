@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.functions.rules import DEFAULT_RULES, TripRules
 from meterline.operators.cleaning import processed_trips, with_time_measures
-from meterline.operators.totals import trip_totals
+from meterline.operators.totals import gathered, trip_totals
 from meterline.operators.zones import count_unique_zones, with_zone
 from meterline.plans.statistics import STATISTICS_COLUMNS, statistics_table
 from meterline.session import side_by_side
@@ -108,7 +108,7 @@ def _totals_by_outcome(trips: DataFrame, zones: DataFrame, rules: TripRules) ->
     outcomes = {"is_valid": rules.is_valid(), "is_kept": rules.is_kept()}
     judged = with_zone(with_time_measures(trips), zones, "pickup").withColumns(outcomes)
     keys = [columns[0] for columns in STATISTICS_COLUMNS.values()]
-    return trip_totals(judged, *outcomes, *keys).coalesce(1)
+    return gathered(trip_totals(judged, *outcomes, *keys))
 
 
 def _row_counts(totals: DataFrame) -> DataFrame:

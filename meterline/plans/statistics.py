@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.operators.cleaning import read_kept_trips
-from meterline.operators.totals import borough_totals, roll_up, trip_totals, with_means
+from meterline.operators.totals import borough_totals, gathered, roll_up, trip_totals, with_means
 from meterline.session import side_by_side
 from meterline.sources.sinks import replace_table
 from meterline.sources.tables import read_table
@@ -35,7 +35,7 @@ def statistics_table(name: str, totals: DataFrame) -> DataFrame:
     The totals may be finer than the table, as long as they are grouped by its key.
     """
     key = STATISTICS_COLUMNS[name][0]
-    table = with_means(roll_up(totals.coalesce(1), key))
+    table = with_means(roll_up(gathered(totals), key))
     order = [F.asc_nulls_last(key)]
     if name == "borough_stats":
         renames = {"trip_count": "total_trips", "avg_distance": "avg_trip_distance"}

@@ -16,7 +16,7 @@ from meterline.functions.clock import month_of
 from meterline.functions.measures import duration_seconds
 from meterline.functions.rules import DEFAULT_RULES, TripRules
 from meterline.operators.keys import KeySet
-from meterline.operators.totals import summed
+from meterline.operators.totals import gathered, summed
 from meterline.operators.updates import as_versions, newest_versions
 from meterline.operators.zones import with_zone
 from meterline.sources.compaction import compact_when_due, last_merge
@@ -145,4 +145,4 @@ def _statistics(totals: DataFrame, zones: DataFrame) -> DataFrame:
         F.expr("min(fare_amount) FILTER (WHERE trips > 0) AS min_fare"),
         F.expr("sum(trips - opening_trips) AS trips_change"),
     )
-    return stats.where("total_trips > 0").coalesce(1)
+    return gathered(stats.where("total_trips > 0"))

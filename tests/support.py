@@ -1,10 +1,13 @@
 """Building small data folders, and comparing results. All records are made up for the tests."""
 
+import io
 import math
+import re
 from collections.abc import Iterator
-from contextlib import suppress
+from contextlib import redirect_stdout, suppress
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
@@ -170,6 +173,22 @@ def shuffled_bytes(spark, action) -> int:
     return sum(size for name, size in sizes().items() if name not in before)
 
 
+def assert_totalled_in_parallel(spark, job, data_dir: str, times: int = 1) -> None:
+    """The job caches its totals that many times, each time gathered only once they are complete."""
+    frame_type, last_steps = type(spark.range(0)), []
+    persist = frame_type.persist
+
+    def explained(frame: DataFrame) -> DataFrame:
+        with redirect_stdout(io.StringIO()) as plan:
+            frame.explain("formatted")
+        last_steps.append(re.findall(r"^\(\d+\) (\w+)", plan.getvalue(), re.MULTILINE)[-3:-1])
+        return persist(frame)
+
+    with patch.object(frame_type, "persist", explained):
+        job(spark, data_dir)
+    assert last_steps == [["HashAggregate", "Exchange"]] * times, last_steps
+
+
 def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     """Equal names, types and rows, in any order; doubles may differ in their last digits."""
     left = actual.toArrow()

@@ -8,6 +8,7 @@ from meterline.catalog import JOBS
 from meterline.operators.cleaning import processed_trips, read_kept_trips
 from meterline.operators.totals import trip_totals
 from meterline.operators.updates import apply_updates
+from meterline.plans.statistics import statistics_table
 from meterline.sources.tables import read_table
 
 REPORTS = [
@@ -57,3 +58,11 @@ def test_a_merge_shuffles_once_and_only_one_row_per_trip_and_task(spark, tiny_di
 def test_reports_join_on_keys_and_run_no_python(spark, tiny_dir, plan_of, name):
     operators = " ".join(operators_in(plan_of(JOBS[name](spark, tiny_dir))))
     assert not re.search("Cartesian|NestedLoop|Python|Pandas", operators)
+
+
+def test_statistics_gather_their_totals_only_once_they_are_complete(spark, tiny_dir, plan_of):
+    totals = trip_totals(read_kept_trips(spark, tiny_dir), "pickup_hour", "is_weekend")
+    operators = operators_in(plan_of(statistics_table("hourly_stats", totals)))
+    first_shuffle = operators.index("Exchange")
+    assert operators[first_shuffle + 1 : first_shuffle + 3] == ["HashAggregate", "Exchange"]
+    assert operators.count("Exchange") == 2
