@@ -6,7 +6,7 @@ from meterline.plans.run_history import RunHistory, run_summary_history
 from meterline.plans.scheduled import ScheduledJob
 from meterline.plans.version_history import TRIP_HISTORY, trip_version_history, trips_as_of
 from meterline.sources.tables import table_path
-from tests.support import trip, update, void
+from tests.support import assert_totalled_in_parallel, trip, update, void
 
 
 def april(day: int) -> datetime:
@@ -54,3 +54,7 @@ def test_a_repeated_run_replaces_only_its_own_history(spark, make_data, output_d
         (march, None, 1, 30.0, -2, 10.0),
         (march, "Harbour", 1, 10.0, 1, None),
     }
+
+
+def test_every_run_of_a_history_totals_its_trips_in_parallel(spark, make_data):
+    assert_totalled_in_parallel(spark, run_summary_history, make_data(trips=[trip()]), times=2)
