@@ -17,7 +17,15 @@ from meterline.sources.lease import exclusive_use
 from meterline.sources.schemas import NEEDED_TRIP_COLUMNS
 from meterline.sources.tables import read_table, table_path
 from meterline.sql import load_sql
-from tests.support import ZONES, ask, assert_same_rows, data_files, run_sql, trip
+from tests.support import (
+    ZONES,
+    ask,
+    assert_same_rows,
+    assert_totalled_in_parallel,
+    data_files,
+    run_sql,
+    trip,
+)
 
 
 def inputs_in(data_dir):
@@ -199,3 +207,7 @@ def test_the_audit_tells_kinds_of_damage_apart(spark, tiny_dir, output_dir):
     ]
     with pytest.raises(OutputError, match="borough_stats.*hourly_stats.*weekend_stats"):
         audit_outputs(spark, output_dir, strict=True)
+
+
+def test_a_scheduled_run_totals_its_trips_in_parallel(spark, make_data):
+    assert_totalled_in_parallel(spark, scheduled_run_report, make_data(trips=[trip()]))
