@@ -10,6 +10,7 @@ from meterline.operators.totals import trip_totals
 from meterline.operators.updates import apply_updates
 from meterline.plans.statistics import statistics_table
 from meterline.sources.tables import read_table
+from tests.support import assert_totalled_in_parallel, trip
 
 REPORTS = [
     name
@@ -66,3 +67,7 @@ def test_statistics_gather_their_totals_only_once_they_are_complete(spark, tiny_
     first_shuffle = operators.index("Exchange")
     assert operators[first_shuffle + 1 : first_shuffle + 3] == ["HashAggregate", "Exchange"]
     assert operators.count("Exchange") == 2
+
+
+def test_the_batch_job_totals_its_trips_in_parallel(spark, make_data):
+    assert_totalled_in_parallel(spark, JOBS["trip_etl_run"], make_data(trips=[trip()]))
