@@ -5,12 +5,15 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from meterline.session import side_by_side
+from meterline.session import side_by_side, temporary_settings
 from meterline.sources.files import Location
 from meterline.sources.tables import partition_names
 
 DEFAULT_ROWS_PER_FILE = 1_000_000
 
+# A task that meets this many partitions sorts the rest of its rows instead of opening more files.
+_OPEN_FILES_PER_TASK = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 def replace_table(
     frame: DataFrame,
@@ -34,10 +37,14 @@ def replace_tables(output_dir: str, **tables: DataFrame) -> list[DataFrame]:
 def replace_partitions(
     frame: DataFrame, path: str, partition_by: str, values: Iterable[str]
 ) -> None:
-    """Make the frame the whole content of the partitions with these values. The others stay."""
+    """Make the frame the whole content of the partitions with these values. The others stay.
+
+    A task keeps one file open per partition, so it needn't hold all its rows to sort them first.
+    """
     stored = set(Location(frame.sparkSession, path).names())
     replaced = {value for value in values if f"{partition_by}={value}" in stored}
-    _writer(frame, "dynamic", DEFAULT_ROWS_PER_FILE).parquet(path, partitionBy=partition_by)
+    with temporary_settings(frame.sparkSession, _OPEN_FILES_PER_TASK):
+        _writer(frame, "dynamic", DEFAULT_ROWS_PER_FILE).parquet(path, partitionBy=partition_by)
     if replaced:
         # Spark leaves a partition as it was if no rows are written to it.
         no_rows = frame.drop(partition_by).limit(0)

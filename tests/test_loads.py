@@ -1,5 +1,6 @@
 """What the loading and splitting jobs leave in their output folders."""
 
+import time
 from datetime import date, datetime
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from meterline.plans.scheduled import ScheduledJob
 from meterline.plans.zone_lookup import check_zone_header, zone_lookup_load, zone_lookup_upsert
 from meterline.quality.duplicates import RIDE_COLUMNS, duplicate_rides
 from meterline.quality.rejects import reject_quarantine
+from meterline.sources.sinks import replace_partitions
 from meterline.sources.tables import read_table, table_path
 from meterline.sql import with_shared_views
 from tests.awkward_data import ARCHIVE_LINES, ZONE_LINES
@@ -155,3 +157,21 @@ def test_each_ride_is_stored_as_its_record_with_the_smallest_id(spark, awkward_d
     expected = run_sql(awkward_dir, first_records)
     stored = spark.read.parquet(f"{output_dir}/unique_rides")
     assert_same_rows(stored.select(expected.column_names), expected)
+
+
+def test_a_year_of_mixed_months_is_written_without_holding_rows_back(spark, tmp_path, output_dir):
+    witness = tmp_path / "files-open-before-the-last-row"
+
+    def watch_files(batches):
+        yield from batches
+        for _ in range(100):
+            if len(list(Path(output_dir).rglob("*.parquet"))) == 12:
+                witness.touch()
+                return
+            time.sleep(0.2)
+
+    rows = spark.range(120_000, numPartitions=1).selectExpr("id", "int(id % 12) AS month")
+    watched = rows.mapInArrow(watch_files, rows.schema)
+    replace_partitions(watched, output_dir, "month", map(str, range(12)))
+    assert witness.exists()
+    assert_same_rows(spark.read.parquet(output_dir), rows)
