@@ -14,12 +14,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PLAN_COLUMNS = ("from_zone", "from_second", "to_zone", "to_second", "cabs")
+OFFSET_COLUMNS = ("from_offset", "to_offset")
 FROM_ZONE, FROM_SECOND, TO_ZONE, TO_SECOND, CABS = range(5)
 NOWHERE = -1
 
 
 def run(step: Callable, rows: pa.Table, drives: pa.Table) -> pa.Table:
-    """Apply one of the steps below to part of a day's plan, given by zone ids and with nulls."""
+    """Apply one of the steps below to part of a day's plan, given by zone ids and with nulls.
+
+    A handover's `OFFSET_COLUMNS` count the cabs of earlier ones with that same zone and second.
+    """
     ends = pa.chunked_array(rows["from_zone"].chunks + rows["to_zone"].chunks)
     zones = ends.drop_null().unique().sort().cast(pa.int64())
 
@@ -38,6 +42,9 @@ def run(step: Callable, rows: pa.Table, drives: pa.Table) -> pa.Table:
     for zone, absent in zip((FROM_ZONE, TO_ZONE), is_open.T):
         result[PLAN_COLUMNS[zone]] = zones.take(pa.array(plan[:, zone], mask=absent))
         result[PLAN_COLUMNS[zone + 1]] = pa.array(plan[:, zone + 1], mask=absent)
+    handed_over = np.where(is_open.any(1), 0, plan[:, CABS])
+    for zone, name in zip((FROM_ZONE, TO_ZONE), OFFSET_COLUMNS):
+        result[name] = _cabs_before(np.roll(plan[:, :CABS], -zone, axis=1), handed_over)
     seconds = pa.array(travel[plan[:, FROM_ZONE], plan[:, TO_ZONE]], mask=is_open.any(1))
     return pa.table({**result, "empty_seconds": seconds.cast(pa.int64())})
 
@@ -78,6 +85,16 @@ def _summed(plan: np.ndarray) -> np.ndarray:
     return np.column_stack([plan[firsts, :CABS], np.add.reduceat(plan[:, CABS], firsts)])
 
 
+def _cabs_before(ends: np.ndarray, cabs: np.ndarray) -> np.ndarray:
+    """Per row of two ends, the cabs of the rows that share its first and have a smaller second."""
+    order = np.lexsort(ends.T[::-1])
+    so_far = np.cumsum(cabs[order]) - cabs[order]
+    is_first = np.append(True, np.diff(ends[order, :2], axis=0).any(1))
+    before = np.empty_like(so_far)
+    before[order] = so_far - np.maximum.accumulate(so_far * is_first)
+    return before
+
+
 def _levels(plan: np.ndarray, travel: np.ndarray) -> np.ndarray:
     """Breadth first from the spare cabs, at 0: one level's cabs can serve the next's pickups."""
     from_zone, from_second, to_zone, to_second, _ = np.ascontiguousarray(plan.T)

@@ -28,15 +28,20 @@ from meterline.operators.repeat import repeat_rows
 from meterline.operators.running import with_rank
 from meterline.operators.timeline import trip_ends
 from meterline.operators.zones import ROUTE, within_lookup
+from meterline.session import temporary_settings
 from meterline.sources.tables import read_table
 from meterline.sources.workspace import materialize
 
 BLOCK_SECONDS = HOUR
 MAX_BROADCAST_PAIRS = 1_000_000
 
-_CELL = ["day", "is_pickup", "locationid", "second"]
+_CELL = ["day", "locationid", "second"]
 _BLOCK = ["day", "block"]
-_PLAN = ", ".join(f"{name} long" for name in ("day", *dispatch.PLAN_COLUMNS, "empty_seconds"))
+_COUNTS = ["day", *dispatch.PLAN_COLUMNS]
+_PLAN = ", ".join(f"{name} long" for name in (*_COUNTS, *dispatch.OFFSET_COLUMNS, "empty_seconds"))
+
+# Lets a join on cell and rank leave the trips in the tasks that ranked them by cell.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 # The solver travels with its tasks, so the executors need no copy of this package.
 cloudpickle.register_pickle_by_value(dispatch)
@@ -56,14 +61,18 @@ def plan_fleet(kept: DataFrame, zones: DataFrame, travel: DataFrame) -> DataFram
     travel = materialize(within_lookup(travel, zones, *PAIR), "travel")
 
     ends = within_lookup(trip_ends(trips, "trip_id", "day"), zones, "locationid")
-    ranked_ends = with_rank(ends.select(*_CELL, "trip_id"), _CELL, ["trip_id"])
-    handovers = materialize(_match(ranked_ends.groupBy(*_CELL).count(), travel), "handovers")
-    links = materialize(_deal_out(handovers, ranked_ends), "fleet-links")
+    dropoffs, pickups = (
+        with_rank(ends.where(side).select(*_CELL, "trip_id"), _CELL, ["trip_id"])
+        for side in ("NOT is_pickup", "is_pickup")
+    )
+    handovers = materialize(_match(dropoffs, pickups, travel), "handovers")
+    with temporary_settings(kept.sparkSession, _JOIN_IN_PLACE):
+        links = materialize(_deal_out(handovers, dropoffs, pickups), "fleet-links")
 
     approaches = links.selectExpr("next_trip_id AS trip_id", "empty_seconds")
     fleet_sizes = materialize(_fleet_sizes(trips, handovers), "fleet-sizes")
     return (
-        with_chain(trips, trace_chains(links))
+        with_chain(trips, trace_chains(links, "hour"))
         .join(approaches, "trip_id", "left")
         .join(fleet_sizes, "day")
         .select(
@@ -83,19 +92,15 @@ def minimum_fleet_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_fleet(kept, zones, fastest_paths(observed_links(kept)))
 
 
-def _match(cells: DataFrame, travel: DataFrame) -> DataFrame:
+def _match(dropoffs: DataFrame, pickups: DataFrame, travel: DataFrame) -> DataFrame:
     """The most handovers between the counts of dropoffs and pickups of each day."""
-    unmatched = cells.selectExpr(
-        "day",
-        "if(is_pickup, NULL, locationid) AS from_zone",
-        "if(is_pickup, NULL, second) AS from_second",
-        "if(is_pickup, locationid, NULL) AS to_zone",
-        "if(is_pickup, second, NULL) AS to_second",
-        "count AS cabs",
-    )
+    spare = dropoffs.groupBy(*_CELL).count().toDF("day", "from_zone", "from_second", "cabs")
+    unmet = pickups.groupBy(*_CELL).count().toDF("day", "to_zone", "to_second", "cabs")
+    unmatched = spare.unionByName(unmet, allowMissingColumns=True)
     hour, whole_day = floor_to(F.coalesce("from_second", "to_second"), BLOCK_SECONDS), F.col("day")
     in_blocks = _block_runner(travel)
-    seeded = materialize(in_blocks(unmatched, hour, dispatch.send_nearest_cabs), "hourly-plans")
+    hourly = in_blocks(unmatched, hour, dispatch.send_nearest_cabs)
+    seeded = materialize(hourly.select(_COUNTS), "hourly-plans")
     improved = in_blocks(seeded, whole_day, dispatch.with_most_handovers)
     return improved.dropna(subset=PAIR)
 
@@ -119,27 +124,21 @@ def _block_runner(travel: DataFrame) -> Callable[[DataFrame, Column, Callable],
     return in_blocks
 
 
-def _deal_out(handovers: DataFrame, ranked_ends: DataFrame) -> DataFrame:
+def _deal_out(handovers: DataFrame, dropoffs: DataFrame, pickups: DataFrame) -> DataFrame:
     """Give each single cab of a handover the next unused trip of the cell at either end."""
 
-    def ends_as(side: str, is_pickup: bool, trip_column: str) -> tuple[DataFrame, list[str]]:
+    def ends_as(side: str, ends: DataFrame, trip_column: str) -> tuple[DataFrame, list[str]]:
         keys = ["day", f"{side}_zone", f"{side}_second", f"{side}_rank"]
-        ends = ranked_ends.where(F.col("is_pickup") == is_pickup)
-        chosen = ends.select("day", "locationid", "second", "rank", "trip_id")
-        return chosen.toDF(*keys, trip_column), keys
-
-    def used_before(side: str) -> Column:
-        cell = Window.partitionBy("day", f"{side}_zone", f"{side}_second")
-        return F.sum("cabs").over(cell.orderBy(*dispatch.PLAN_COLUMNS)) - F.col("cabs")
+        return ends.select(*_CELL, "rank", "trip_id").toDF(*keys, trip_column), keys
 
-    offsets = {f"{side}_offset": used_before(side) for side in ("from", "to")}
-    cabs = repeat_rows(materialize(handovers.withColumns(offsets), "offsets"), "cabs").withColumns(
+    cabs = repeat_rows(handovers, "cabs").withColumns(
         {"from_rank": F.expr("from_offset + copy"), "to_rank": F.expr("to_offset + copy")}
     )
+    hour = floor_to(F.col("to_second"), HOUR).alias("hour")
     return (
-        cabs.join(*ends_as("from", False, "trip_id"))
-        .join(*ends_as("to", True, "next_trip_id"))
-        .select("trip_id", "next_trip_id", "empty_seconds")
+        cabs.join(*ends_as("from", dropoffs, "trip_id"))
+        .join(*ends_as("to", pickups, "next_trip_id"))
+        .select("trip_id", "next_trip_id", "empty_seconds", hour)
     )
 
 

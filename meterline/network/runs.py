@@ -16,7 +16,7 @@ def link_trips(kept: DataFrame, max_idle: int = MAX_IDLE_SECONDS) -> DataFrame:
 
     A trip's candidate is the next pickup in its dropoff zone within `max_idle` seconds, and of the
     trips that share a candidate the latest dropoff gets it; ties go to the smallest id. So a link
-    is simply a second with a dropoff that is followed directly by a second with a pickup.
+    is simply a `second` with a dropoff that is followed directly by a second with a pickup.
     """
     trip_id, is_pickup, second = F.col("trip_id"), F.col("is_pickup"), F.col("second")
     moments = (
@@ -35,13 +35,13 @@ def link_trips(kept: DataFrame, max_idle: int = MAX_IDLE_SECONDS) -> DataFrame:
         }
     )
     in_time = followed.where(F.col("at_home") & (F.col("idle") <= max_idle))
-    return in_time.select("trip_id", "next_trip_id").dropna()
+    return in_time.select("trip_id", "next_trip_id", second).dropna()
 
 
 def chain_trips(kept: DataFrame, max_idle: int = MAX_IDLE_SECONDS) -> DataFrame:
     """One row per trip, with its successor, its chain, its position and the chain's length."""
     links = materialize(link_trips(kept, max_idle), "trip-links")
-    traced = trace_chains(links)
+    traced = trace_chains(links, "second")
     per_chain = traced.groupBy("chain_id").agg(F.max("chain_position").alias("chain_length"))
     # Stored, because Spark can split a very long chain's join only if neither side is an aggregate.
     lengths = materialize(per_chain, "chain-lengths")

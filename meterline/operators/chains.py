@@ -1,29 +1,95 @@
-"""Finding the start of every chain in a set of one-to-one links, by pointer doubling."""
+"""Finding the start of every chain in a set of one-to-one links.
 
+Each task joins up its share of the links into pieces of chains. Only the pieces are then traced
+across tasks, so a link is shuffled the same few times however long its chain is.
+"""
+
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.errors import ConvergenceError
 from meterline.sources.workspace import materialize
 
-# Each step doubles the distance covered, so only a cycle can outlast this many.
-_MAX_STEPS = 62
+LINKS_PER_TASK = 1_000_000
 
 
-def trace_chains(links: DataFrame) -> DataFrame:
+def trace_chains(links: DataFrame, *order: str) -> DataFrame:
     """For links `(trip_id, next_trip_id)`, the `chain_id` and `chain_position` of each next trip.
 
-    A chain is named after its first trip, which has position 1 and no row here. Every trip points
-    at an earlier one and repeatedly jumps to where that one points. A chain of n trips thus takes
-    about log2(n) joins, on keys that are never hot, and no task has to hold it.
+    A chain is named after its first trip, which has position 1 and no row here. The links, best a
+    stored table, are cut into even shares along the columns `order`. One that keeps a chain's links
+    close together, such as their time, saves work; the cuts don't affect the result.
     """
-    moving = links.selectExpr(
-        "next_trip_id AS trip_id", "trip_id AS anchor", "1L AS hops", "false AS at_start"
+    count = links.count()
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, count // LINKS_PER_TASK + 1)
+    needed = links.select("trip_id", "next_trip_id", *order)
+    shares = needed.repartitionByRange(tasks, *order, "next_trip_id")
+    pieces = materialize(_pieces(shares), "chain-pieces")
+
+    tails = pieces.selectExpr(
+        "element_at(followers, -1) AS trip_id", "anchor", "bigint(size(followers)) AS hops"
+    )
+    # Each step doubles the distance covered, so only a cycle can outlast this many.
+    starts = _jump_to_starts(tails, max_steps=count.bit_length() + 1)
+    placed = pieces.join(starts.toDF("anchor", "start", "hops"), "anchor", "left")
+    return placed.select("*", F.posexplode("followers").alias("place", "trip_id")).selectExpr(
+        "trip_id",
+        "coalesce(start, anchor) AS chain_id",
+        "coalesce(hops, 0) + place + 2 AS chain_position",
+    )
+
+
+def with_chain(trips: DataFrame, traced: DataFrame) -> DataFrame:
+    """Add the result of `trace_chains` to all trips. Those it doesn't list start a chain."""
+    return trips.join(traced, "trip_id", "left").withColumns(
+        {
+            "chain_id": F.coalesce("chain_id", "trip_id"),
+            "chain_position": F.coalesce("chain_position", F.lit(1)),
+        }
     )
-    arrived = []
-    for _ in range(_MAX_STEPS):
+
+
+def _pieces(links: DataFrame) -> DataFrame:
+    """The unbroken runs within each partition: a trip as `anchor`, and its `followers` in order."""
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (share := list(batches)):
+            return
+        trips, next_trips = (ids.combine_chunks() for ids in pa.Table.from_batches(share).columns)
+        before = pc.index_in(trips, next_trips, skip_nulls=True).fill_null(-1).to_numpy()
+        own, follows = np.arange(len(before)), before >= 0
+        first, hops = np.where(follows, before, own), follows.astype(np.int64)
+        for _ in range(len(own).bit_length()):
+            if not follows[first].any():
+                break
+            first, hops = first[first], hops + hops[first]
+        in_cycle = follows[first]
+        first[in_cycle], hops[in_cycle] = own[in_cycle], 0
+
+        in_order = np.lexsort((hops, first))
+        starts = np.flatnonzero(hops[in_order] == 0)
+        followers = pa.ListArray.from_arrays(np.append(starts, len(own)), next_trips.take(in_order))
+        yield pa.record_batch({"anchor": trips.take(in_order[starts]), "followers": followers})
+
+    id_type = links.schema["trip_id"].dataType.simpleString()
+    pairs = links.select("trip_id", "next_trip_id")
+    return pairs.mapInArrow(join_up, f"anchor {id_type}, followers array<{id_type}>")
+
+
+def _jump_to_starts(tails: DataFrame, max_steps: int) -> DataFrame:
+    """Move each trip's `anchor`, which lies `hops` links before it, to the start of its chain.
+
+    Every trip repeatedly jumps to where its anchor points. A chain of n pieces thus takes about
+    log2(n) joins, on keys that are never hot, and no task has to hold it.
+    """
+    moving, arrived = tails.withColumn("at_start", F.lit(False)), []
+    for _ in range(max_steps):
         pointers = reduce(DataFrame.unionByName, arrived, moving)
         ahead = pointers.toDF("anchor", "next_anchor", "more_hops", "next_at_start")
         jumped = moving.join(ahead, "anchor", "left").selectExpr(
@@ -36,17 +102,5 @@ def trace_chains(links: DataFrame) -> DataFrame:
         arrived.append(jumped.where("at_start"))
         moving = jumped.where("NOT at_start")
         if moving.isEmpty():
-            return reduce(DataFrame.unionByName, arrived).selectExpr(
-                "trip_id", "anchor AS chain_id", "hops + 1 AS chain_position"
-            )
+            return reduce(DataFrame.unionByName, arrived).drop("at_start")
     raise ConvergenceError("the links form a cycle")
-
-
-def with_chain(trips: DataFrame, traced: DataFrame) -> DataFrame:
-    """Add the result of `trace_chains` to all trips. Those it doesn't list start a chain."""
-    return trips.join(traced, "trip_id", "left").withColumns(
-        {
-            "chain_id": F.coalesce("chain_id", "trip_id"),
-            "chain_position": F.coalesce("chain_position", F.lit(1)),
-        }
-    )

@@ -87,8 +87,19 @@ def _windowed(
     )
 
 
+def _may_have_large_groups(stored: DataFrame, keys: Sequence[str]) -> bool:
+    """No group is larger than its hash bucket, and counting a few buckets shuffles very little."""
+    rows = stored.count()
+    if rows <= MAX_WINDOW_ROWS:
+        return False
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(4 * rows // MAX_WINDOW_ROWS)) if keys else F.lit(True)
+    return stored.groupBy(bucket).count().agg(F.max("count")).first()[0] > MAX_WINDOW_ROWS
+
+
 def _sliced(stored: DataFrame, keys: Sequence[str], column: str) -> DataFrame | None:
     """Number the slices of the large groups, if there are any. Every other group is one slice."""
+    if not _may_have_large_groups(stored, keys):
+        return None
     large = stored.groupBy(*keys).count().where(F.col("count") > MAX_WINDOW_ROWS)
     large_rows = large.agg(F.sum("count")).first()[0]
     if not large_rows:

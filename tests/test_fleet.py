@@ -10,6 +10,7 @@ import pytest
 from meterline.network import dispatch, fleet
 from meterline.network.paths import fastest_zone_paths
 from meterline.operators import repeat, running
+from meterline.sources.workspace import materialize
 from tests.support import ask, trip
 
 TRIPS = """
@@ -125,3 +126,16 @@ def test_no_smaller_fleet_exists(spark, make_data, monkeypatch, everything_is_la
         arrivals = ends[:, :1] + drive(ends[:, 1:], day.pickup_zone_id.to_numpy())
         handovers = largest_matching(arrivals <= day.pickup_second.to_numpy())
         assert day.fleet_size.iloc[0] == len(day) - handovers
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_trips_are_not_shuffled_again_once_they_are_ranked(spark, make_data, monkeypatch, capsys):
+    def explained(frame, purpose):
+        frame.explain()
+        return materialize(frame, purpose)
+
+    monkeypatch.setattr(fleet, "materialize", explained)
+    fleet.minimum_fleet_plan(spark, make_data(trips=[trip()]))
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hash" in line]
+    assert shuffles
+    assert not [line for line in shuffles if "rank" in line]

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from meterline.catalog import JOBS
+from meterline.errors import ConvergenceError
 from meterline.operators import keys, repeat, running
 from meterline.operators.chains import trace_chains
 from meterline.operators.small import broadcast_if_small
@@ -108,6 +109,35 @@ def test_chains_of_every_length_are_traced_to_their_start(spark):
     assert sorted(traced.collect()) == sorted(expected)
 
 
+def test_tracing_stores_far_fewer_rows_than_there_are_links(spark, monkeypatch):
+    stored = []
+
+    def recorded(frame, purpose):
+        stored.append(materialize(frame, purpose))
+        return stored[-1]
+
+    monkeypatch.setattr("meterline.operators.chains.materialize", recorded)
+    links = spark.range(6400).selectExpr("id AS trip_id", "id + 50 AS next_trip_id")
+    expected = spark.range(6400).selectExpr(
+        "id + 50 AS trip_id", "id % 50 AS chain_id", "id div 50 + 2 AS chain_position"
+    )
+    assert_same_rows(trace_chains(links), expected)
+    assert sum(table.count() for table in stored) < 6400 / 5
+
+
+def test_a_cycle_of_links_is_reported(spark):
+    links = inline_table(spark, [(1, 1), (2, 3), (3, 2)], "trip_id long, next_trip_id long")
+    with pytest.raises(ConvergenceError):
+        trace_chains(links)
+
+
+def test_buckets_tell_small_groups_from_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr(running, "MAX_WINDOW_ROWS", 500)
+    assert not running._may_have_large_groups(spark.range(5000), ["id"])
+    skewed = spark.range(5000).selectExpr("if(id > 500, id, NULL) AS id")
+    assert running._may_have_large_groups(skewed, ["id"])
+
+
 def test_only_tables_of_checked_size_are_broadcast(spark, awkward_dir):
     zones = read_table(spark, awkward_dir, "zones")
     unmeasured = spark.range(3)
