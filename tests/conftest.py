@@ -26,7 +26,10 @@ def spark(tmp_path_factory):
         "spark.local.dir": str(tmp_path_factory.mktemp("shuffles")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = build_session("meterline-tests", settings)
+    with pytest.MonkeyPatch.context() as patch:
+        # This variable outranks the setting, by which tests find the shuffle files.
+        patch.setenv("SPARK_LOCAL_DIRS", settings["spark.local.dir"])
+        session = build_session("meterline-tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
